@@ -4,3 +4,8 @@
 def quoted(name: str) -> str:
     """A column name as an identifier, safe whatever dots, spaces or backticks it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def as_number(name: str) -> str:
+    """A numeric column as a double, in which NaN is missing just as null is."""
+    return f"nanvl(double({quoted(name)}), NULL)"

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.names import quoted
@@ -69,3 +69,9 @@ def join_null_safe(
     twins = {key: f"_right_{position}" for position, key in enumerate(keys)}
     matches = " AND ".join(f"{quoted(key)} <=> {twin}" for key, twin in twins.items())
     return left.join(right.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
+
+
+def as_rows(records: Iterable[Mapping[str, Column]]) -> Column:
+    """A generator that turns one row into several, given as ``{column: expression}`` each."""
+    structs = [F.struct(*(v.alias(name) for name, v in record.items())) for record in records]
+    return F.inline(F.array(*structs))
