@@ -1,3 +1,11 @@
 """Delivery-time analytics on Spark: operations reports, prediction models and their explanation."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run inside tasks travel with the job, so executors need no copy of the
+# package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

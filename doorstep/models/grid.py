@@ -1,0 +1,119 @@
+"""The coarse grid of candidate splits that a stage of boosting works on.
+
+Each feature's bins are put in a line, and the line is cut where the residuals change most, for as
+long as the product of the numbers of segments stays within a budget. A grid is drawn anew for every
+stage, so over a run the trees get to use whichever thresholds and sets of levels matter.
+"""
+
+import math
+import sys
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from doorstep.models.cells import Binning
+from doorstep.models.growth import Candidate, Rule, Splitter
+
+GRID_CELLS = 4096
+
+
+@dataclass(frozen=True)
+class Grid:
+    """The segment of each bin of each feature, and the splits between neighbouring segments."""
+
+    segments: list[np.ndarray]
+    splitter: Splitter
+
+    @property
+    def shape(self) -> tuple[int, ...]:
+        return tuple(int(segment.max()) + 1 for segment in self.segments)
+
+
+def draw_grid(
+    binning: Binning,
+    margins: Sequence[np.ndarray],
+    rule: Rule,
+    level_orders: dict[str, np.ndarray],
+    unseen_like: dict[str, int],
+) -> Grid:
+    """A grid for residuals whose count and sum per bin are ``margins``.
+
+    Levels are lined up by ``level_orders`` where it has the feature, and else by mean residual. An
+    unseen level goes the way of the level in ``unseen_like``, and else of the most frequent one.
+    """
+    orders = []
+    for name, margin in zip(binning.sizes, margins):
+        if name in binning.thresholds:
+            orders.append(_order_with_missing(margin, rule))
+        else:
+            orders.append(level_orders.get(name, np.argsort(rule.value(*margin), kind="stable")))
+    cuts = _choose_cuts([margin[:, order] for margin, order in zip(margins, orders)], rule)
+
+    segments, candidates = [], []
+    for feature, (name, order) in enumerate(zip(binning.sizes, orders)):
+        segments.append(np.searchsorted(cuts[feature], np.argsort(order), side="right"))
+        for last, cut in enumerate(cuts[feature]):
+            test, flipped = {"feature": name, "input_column": name}, False
+            if name in binning.thresholds:
+                test |= _numeric_test(order[:cut], binning.thresholds[name])
+            else:
+                flipped = unseen_like.get(name, margins[feature][0].argmax()) in order[:cut]
+                listed = sorted(order[cut:] if flipped else order[:cut])
+                test["left_levels"] = [binning.encoding.levels[name][code] for code in listed]
+            candidates.append(Candidate(feature, 0, last, test, flipped))
+    return Grid(segments, Splitter([len(places) + 1 for places in cuts], candidates))
+
+
+def _order_with_missing(margin: np.ndarray, rule: Rule) -> np.ndarray:
+    """A number's bins in order, with the missing bin where it allows the best split.
+
+    At either end, missing values can be split off on their own; in the middle they follow the
+    larger side of every split.
+    """
+    missing = margin.shape[1] - 1
+    counts = margin[0, :missing].cumsum()
+    middle = np.searchsorted(counts, counts[-1] / 2)
+    orders = [np.insert(np.arange(missing), place, missing) for place in (middle, 0, missing)]
+    return max(orders, key=lambda order: _best_cut(margin[:, order], [], rule)[0])
+
+
+def _choose_cuts(lines: list[np.ndarray], rule: Rule) -> list[list[int]]:
+    """Cut positions per feature, taken greedily by gain per growth of the grid.
+
+    Every feature gets its first cut before any gets a second, so that a feature which matters only
+    in combination with another is still on offer.
+    """
+    cuts = [[] for _ in lines]
+    offers = {feature: _best_cut(line, [], rule) for feature, line in enumerate(lines)}
+
+    def merit(feature: int) -> tuple[bool, float]:
+        return not cuts[feature], offers[feature][0] / math.log1p(1 / (len(cuts[feature]) + 1))
+
+    size = 1
+    while offers:
+        feature = max(offers, key=merit)
+        gain, cut = offers.pop(feature)
+        larger = size // (len(cuts[feature]) + 1) * (len(cuts[feature]) + 2)
+        if gain >= 0 and larger <= GRID_CELLS:
+            size, cuts[feature] = larger, sorted([*cuts[feature], cut])
+            offers[feature] = _best_cut(lines[feature], cuts[feature], rule)
+    return cuts
+
+
+def _best_cut(line: np.ndarray, cuts: list[int], rule: Rule) -> tuple[float, int]:
+    """Gain and position of the best further cut; the gain is negative if none is possible."""
+    running = np.column_stack([np.zeros(2), line.cumsum(axis=1)])
+    places, edges = np.arange(line.shape[1]), np.array([0, *cuts, line.shape[1]])
+    segment = np.searchsorted(edges, places, side="right") - 1
+    left = running[:, places] - running[:, edges[segment]]
+    right = running[:, edges[segment + 1]] - running[:, places]
+    weight = left[0] * right[0] / np.maximum(left[0] + right[0], 1)
+    gains = np.where(weight > 0, weight * (rule.value(*left) - rule.value(*right)) ** 2, -1.0)
+    return float(gains.max()), int(gains.argmax())
+
+
+def _numeric_test(left_bins: np.ndarray, thresholds: list[float]) -> dict:
+    null_left = len(thresholds) + 1 in left_bins
+    limits = [-sys.float_info.max, *thresholds, sys.float_info.max]
+    return {"threshold": limits[len(left_bins) - null_left], "null_left": null_left}

@@ -145,3 +145,12 @@ def override(settings: T, changes: Mapping[str, Any]) -> T:
             value = override(current, value)
         values[name] = tuple(value) if isinstance(value, list) else value
     return replace(settings, **values)
+
+
+@dataclass(frozen=True)
+class Fit:
+    """A model to train. With ``held_out`` it leaves that fold out, and predicts only that fold."""
+
+    name: str
+    settings: ModelSettings
+    held_out: int | None = None
