@@ -41,6 +41,17 @@ class Models:
     trees: DataFrame | None = None
     held_out: dict[str, int] = field(default_factory=dict)
 
+    def only(self, names: Iterable[str]) -> "Models":
+        """The named models alone."""
+        names = list(names)
+        ensembles = [name for name in names if name not in self.linear]
+        return Models(
+            self.spec,
+            {name: self.linear[name] for name in names if name in self.linear},
+            self.trees.where(F.col("model").isin(ensembles)) if ensembles else None,
+            {name: self.held_out[name] for name in names if name in self.held_out},
+        )
+
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, which must identify a row, with ``model`` and ``y_pred``."""
         parts = []
@@ -62,7 +73,7 @@ class Models:
         if name in self.linear:
             description["linear"] = self.linear[name].to_dict()
         else:
-            write_parquet(self.trees.where(F.col("model") == name), files.join(folder, "trees"))
+            write_parquet(self.only([name]).trees, files.join(folder, "trees"))
         files.write_json(spark, files.join(folder, "model.json"), description)
 
 

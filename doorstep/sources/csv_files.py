@@ -1,6 +1,7 @@
 """CSV tables with a header, written and read so that any text survives."""
 
 from collections.abc import Sequence
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,16 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     )
 
 
+def distinct_names(names: Sequence[str]) -> list[str]:
+    """Header names that Spark can tell apart: a name that repeats, in any case, gets a number."""
+    taken: dict[str, str] = {}
+    for name in names:
+        options = chain([name], (f"{name}_{number}" for number in count(2)))
+        free = next(option for option in options if option.lower() not in taken)
+        taken[free.lower()] = free
+    return list(taken.values())
+
+
 def read_written_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read back what :func:`write_csv` wrote. Only an empty string changes: it becomes null.
 
