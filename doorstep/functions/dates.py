@@ -36,3 +36,8 @@ def day_or_today(day: date | None) -> Column:
 def midnight(day: Column) -> Column:
     """The first moment of a date. Comparing a bare column with it lets the filter reach the scan."""
     return day.cast("timestamp_ntz")
+
+
+def year_quarter(moment: Column | str) -> Column:
+    """The quarter as ``year * 10 + quarter``."""
+    return F.year(moment) * 10 + F.quarter(moment)

@@ -21,7 +21,7 @@ from doorstep.operators.profiling import long_numbers
 from doorstep.operators.ranking import with_ranges
 from doorstep.session import concurrently
 from doorstep.settings import FeatureSpec
-from doorstep.sources.workspace import checkpointed
+from doorstep.sources.workspace import cached, checkpointed
 
 MAX_BINS = 64
 
@@ -123,11 +123,8 @@ def cached_cells(rows: DataFrame, keys: Sequence[str], label: str) -> Iterator[C
     if count == 0:
         raise ValueError("there are no rows to fit a model on")
     blocks = max(MIN_BLOCKS, math.ceil(count / BLOCK_CELLS))
-    table = cells.repartition(blocks, *keys).sortWithinPartitions(*keys).persist()
-    try:
+    with cached(cells.repartition(blocks, *keys).sortWithinPartitions(*keys)) as table:
         yield Cells(table, count, blocks)
-    finally:
-        table.unpersist()
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,16 @@ from doorstep.operators.cleaning import plausible_time
 # The sketch's rank error is the inverse of this, a tenth of the 0.001 that the report allows.
 _PERCENTILE_ACCURACY = 10_000
 
+CONDITIONS = ("traffic_condition", "weather_condition")
+CONDITION_MEANS = (
+    "avg_rating",
+    "avg_delivery_time_min",
+    "avg_actual_delivery_time_min",
+    "avg_order_value",
+    "avg_distance_km",
+    "avg_speed_km_per_min",
+)
+
 
 def slowest_customer_areas(
     deliveries: DataFrame, as_of: date | None = None, days: int = 30, k: int = 5
@@ -81,31 +91,15 @@ def weekday_weekend_by_area(
     )
 
 
-CONDITIONS = ("traffic_condition", "weather_condition")
-
-
-def condition_figures(sums: DataFrame) -> DataFrame:
-    """The columns of the traffic and weather summary, from its sums."""
-    return sums.select(
-        *CONDITIONS,
-        "n_deliveries",
-        *service.means(
-            "avg_rating",
-            "avg_delivery_time_min",
-            "avg_actual_delivery_time_min",
-            "avg_order_value",
-            "avg_distance_km",
-            "avg_speed_km_per_min",
-        ),
-    )
-
-
 def traffic_weather_summary(
     deliveries: DataFrame, orders: DataFrame, restaurants: DataFrame
 ) -> DataFrame:
     """Service measures for each pairing of traffic and weather."""
-    sums = service.ordered_delivery_sums(deliveries, orders, restaurants, *CONDITIONS)
-    return condition_figures(sums).orderBy(*map(F.asc_nulls_last, CONDITIONS))
+    return (
+        service.ordered_delivery_sums(deliveries, orders, restaurants, *CONDITIONS)
+        .select(*CONDITIONS, "n_deliveries", *service.means(*CONDITION_MEANS))
+        .orderBy(*map(F.asc_nulls_last, CONDITIONS))
+    )
 
 
 def time_rating_by_month(deliveries: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.functions.names import quoted
 
@@ -97,6 +97,12 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
 
 
+def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
+    """No rows, in a form that the optimizer drops from joins and unions."""
+    nulls = [f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items()]
+    return spark.range(1).selectExpr(*nulls).where("false")
+
+
 def conform(table: DataFrame, columns: Columns, table_name: str) -> DataFrame:
     """The declared columns of a table, in order. Names match in any case; others are left out."""
     found = {name.lower(): kind for name, kind in table.dtypes}
