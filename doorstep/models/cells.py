@@ -107,6 +107,8 @@ class Cells:
     table: DataFrame
     count: int
     blocks: int
+    n_rows: int
+    label_total: float
 
 
 @contextmanager
@@ -119,12 +121,12 @@ def cached_cells(rows: DataFrame, keys: Sequence[str], label: str) -> Iterator[C
     cells = checkpointed(
         rows.groupBy(*keys).agg(F.expr("count(*) AS n"), F.expr(f"sum({as_number(label)}) AS total"))
     )
-    count = cells.count()
+    ((count, *sums),) = cells.selectExpr("count(*)", "sum(n)", "sum(total)").collect()
     if count == 0:
         raise ValueError("there are no rows to fit a model on")
     blocks = max(MIN_BLOCKS, math.ceil(count / BLOCK_CELLS))
     with cached(cells.repartition(blocks, *keys).sortWithinPartitions(*keys)) as table:
-        yield Cells(table, count, blocks)
+        yield Cells(table, count, blocks, *sums)
 
 
 @dataclass(frozen=True)

@@ -130,6 +130,10 @@ def fit_forests(
     with cached_cells(rows, [*binning.columns, "fold", "label"], label) as cells:
         while woods.has(OPEN):
             _split_open_nodes(cells, woods)
+        for tree in trees:
+            # With a handful of rows a sample can come out empty; that tree predicts the mean.
+            if tree.nodes["n"][0] == 0:
+                tree.nodes = new_nodes([1], cells.n_rows, cells.label_total)
         parts = train.sparkSession.range(len(trees)).selectExpr("int(id) AS tree", "X'' AS nodes")
         if woods.has(DELEGATED):
             parts = parts.union(_grow_delegated(cells, woods))

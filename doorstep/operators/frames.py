@@ -12,6 +12,7 @@ from doorstep.sources.schemas import Columns, ddl
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
+_SMALL_INPUT_BYTES = 256 * 2**20
 
 
 class TooLargeError(ValueError):
@@ -39,11 +40,16 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of costly per-row work when the input is only a file or two."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() >= cores:
+    """Give every core a share of costly per-row work when the input is only a small file or two."""
+    if rows.isStreaming or estimated_bytes(rows) > _SMALL_INPUT_BYTES:
         return rows
-    return rows.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a result's size, from the sizes of the files behind it."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:

@@ -4,8 +4,11 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 
 from doorstep.operators.frames import small_frame
+from doorstep.settings import ORDERS
 from doorstep.sources.schemas import TABLES
 
 _DUCKDB_TYPES = {
@@ -25,6 +28,31 @@ def table(spark, name, rows, **shared):
     return small_frame(spark, [[row.get(column) for column in columns] for row in filled], columns)
 
 
+def random_orders(count, seed=0):
+    """Finished orders, made up for the tests, whose time follows from their features plus noise."""
+    random = np.random.default_rng(seed)
+    delays = {"Clear": 0, "Rainy": 8, "rainy": 9, "": 3, None: 5}
+    rows = []
+    for order_id in range(count):
+        distance, kitchen = int(random.integers(1, 20)), int(random.integers(5, 15))
+        weather = list(delays)[random.choice(5, p=[0.5, 0.25, 0.05, 0.05, 0.15])]
+        minutes = 10 + 3 * distance + kitchen + delays[weather] + random.normal(0, 3)
+        rows.append(
+            {
+                "order_id": order_id,
+                "distance_km": float(distance),
+                "weather": weather,
+                "traffic_level": str(random.choice(["Low", "High", "High "])),
+                "time_of_day": str(random.choice(["Morning", "Night"])),
+                "vehicle_type": "Bike",
+                "preparation_time_min": kitchen,
+                "courier_experience_yrs": float(order_id % 7) if order_id % 10 else None,
+                "delivery_time_min": round(minutes),
+            }
+        )
+    return rows
+
+
 def write_tables(folder, **tables):
     """Lay out an input folder and return its path."""
     for name, rows in tables.items():
@@ -45,6 +73,24 @@ def by_key(frame, *keys):
     return found
 
 
+def encode_by_hand(train, rows):
+    """The encoded inputs of clean pandas ``rows``, worked out plainly from those in ``train``."""
+    inputs = {}
+    for name in ORDERS.numeric:
+        known = train[name].astype(float)
+        filled = rows[name].astype(float).fillna(known.mean())
+        inputs[name] = (filled - known.min()) / (known.max() - known.min() or 1)
+    for name in ORDERS.categorical:
+        levels = sorted(set(train[name]))
+        levels.remove("Unknown" if "Unknown" in levels else levels[0])
+        inputs |= {f"{name}_{level}": (rows[name] == level).astype(float) for level in levels}
+    return pd.DataFrame(inputs)
+
+
+def rmse(errors):
+    return math.sqrt(np.mean(np.square(errors)))
+
+
 def duckdb_over(folder):
     """A connection in which each table of a folder is a view."""
     connection = duckdb.connect()
