@@ -13,8 +13,7 @@ only from rows that are earlier in a random order, never from the row itself.
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.names import quoted
-from doorstep.models.cells import Binning, Block, cached_cells
-from doorstep.models.grid import Grid, draw_grid
-from doorstep.models.growth import Rule, Splitter, new_nodes
+from doorstep.models.cells import Binning, Block, Cells, add_up, cached_cells
+from doorstep.models.grid import Grid, draw_grid, single_cell_grid
+from doorstep.models.growth import NODE, Rule, new_nodes
 from doorstep.settings import CategoricalBoostingSettings, FeatureSpec, Fit
 from doorstep.sources.schemas import TABLES, ddl
 
 # Later trees change the residuals less, so stages lengthen from the first figure to the second.
-_FIRST_STAGE_TREES, _LONGEST_STAGE_TREES = 10, 40
+_FIRST_STAGE_TREES, _LONGEST_STAGE_TREES = 20, 100
+
+# A stage's lookup table keeps this many binary digits of the mean label. Residuals of whole-number
+# labels then add up without rounding, so the trees do not depend on how the cells are partitioned.
+_STEP_BITS = 26
 
 # The random order of rows is coarse: it has this many cohorts, each as large as all before it.
 _COHORTS = 8
@@ -48,13 +51,54 @@ class _Recipe:
     held_out: int | None
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Progress:
-    """What a task needs to know of a model. A layout maps each feature's code to a grid offset."""
+    """What it takes to sum a model's residuals. A layout maps each feature's code to a grid offset."""
 
     held_out: int | None
+    finished_stages: list[tuple[list[np.ndarray], np.ndarray]]
     layout: list[np.ndarray]
-    finished_stages: list[tuple[list[np.ndarray], np.ndarray]] = field(default_factory=list)
+    grid_size: int
+
+    def residual_sums(self, block: Block, codes: np.ndarray) -> np.ndarray:
+        """A row of counts and one of residual sums: by each feature's code, then by grid cell."""
+
+        def grid_cell(layout: list[np.ndarray]) -> np.ndarray:
+            return sum(offsets.take(of_feature) for offsets, of_feature in zip(layout, codes))
+
+        fitted = sum(steps.take(grid_cell(layout)) for layout, steps in self.finished_stages)
+        used = block.outside(self.held_out)
+        groupings = [*zip(codes, map(len, self.layout)), (grid_cell(self.layout), self.grid_size)]
+        return np.array(
+            [
+                np.concatenate([np.bincount(index, weight, size) for index, size in groupings])
+                for weight in (block.n * used, (block.total - block.n * fitted) * used)
+            ]
+        )
+
+
+@dataclass(frozen=True)
+class _Stage:
+    """The next trees of a model, which are grown on one grid."""
+
+    recipe: _Recipe
+    grid: Grid
+    n_trees: int
+
+    def grow(self, sums: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """The trees, and what they add to the prediction in each grid cell."""
+        recipe, splitter, by_cell = self.recipe, self.grid.splitter, sums[:, -self.grid.size :]
+        occupied = np.flatnonzero(by_cell[0])
+        segments = np.array(np.unravel_index(occupied, self.grid.shape))
+        (n, residual), added, trees = by_cell[:, occupied], 0.0, []
+        for _ in range(self.n_trees):
+            tree = splitter.grow(1, recipe.depth, segments, n, residual - n * added, recipe.rule)
+            values = recipe.learning_rate * recipe.rule.value(tree["n"], tree["total"])
+            added = added + values[splitter.locate(tree, segments)]
+            trees.append(tree)
+        steps = np.zeros(self.grid.size)
+        steps[occupied] = added
+        return trees, steps
 
 
 def fit_boosted(
@@ -69,19 +113,10 @@ def fit_boosted(
     boosters = [_Booster(r, max(wanted.values()), binning, cohorts) for r, wanted in lengths.items()]
 
     rows = _with_cohorts(binning.with_bins(train), binning, spec.key, seed, cohorts)
-    with cached_cells(rows, [*binning.columns, "fold"], spec.label) as cells:
-        while active := [booster for booster in boosters if booster.unfinished]:
-            summing = partial(_residual_sums, [booster.progress for booster in active])
-            sums = (
-                cells.table.mapInArrow(summing, "model int, slot int, n double, residual float")
-                .groupBy("model", "slot")
-                .sum("n", "residual")
-                .toArrow()
-            )
-            model, slot, n, residual = (column.to_numpy() for column in sums.columns)
-            for number, booster in enumerate(active):
-                own = model == number
-                booster.advance(slot[own], n[own], residual[own])
+    code_counts = dict(zip(binning.columns, map(len, boosters[0].bin_of_code)))
+    with cached_cells(rows, code_counts, spec.label) as cells:
+        while active := [booster for booster in boosters if booster.n_trees < booster.length]:
+            _add_stage(cells, active)
 
     tables = [
         booster.table(name, length)
@@ -113,41 +148,44 @@ def _with_cohorts(rows: DataFrame, binning: Binning, key: str, seed: int, cohort
     return rows.withColumns(codes)
 
 
-def _residual_sums(
-    models: Sequence[_Progress], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A block's counts and residual sums per model: by each feature's code, then by grid cell.
+def _add_stage(cells: Cells, boosters: Sequence["_Booster"]) -> None:
+    """One job: the blocks sum each model's residuals, and a task per model grows its next trees."""
+    progress = [booster.progress() for booster in boosters]
+    stages = [booster.next_stage() for booster in boosters]
 
-    The sums leave as 32-bit floats. Spark adds those as doubles without rounding, so the total does
-    not depend on the order in which the blocks arrive.
-    """
-    for block in Block.read(batches):
+    def residual_sums(block: Block) -> Iterator[tuple]:
+        codes = block.bins.astype(np.intp)
+        for model, so_far in enumerate(progress):
+            yield model, so_far.residual_sums(block, codes).tobytes()
 
-        def grid_cell(layout: list[np.ndarray]) -> np.ndarray:
-            return sum(offsets.take(codes) for offsets, codes in zip(layout, block.bins))
-
-        for number, model in enumerate(models):
-            fitted = sum(steps.take(grid_cell(layout)) for layout, steps in model.finished_stages)
-            used = block.outside(model.held_out)
-            weights = block.n * used, (block.total - block.n * fitted) * used
-            groupings = [*zip(block.bins, map(len, model.layout)), (grid_cell(model.layout), 1)]
-            n, residual = (
-                np.concatenate([np.bincount(index, weight, size) for index, size in groupings])
-                for weight in weights
-            )
-            slots = np.flatnonzero(n).astype(np.int32)
-            yield pa.record_batch(
-                {
-                    "model": np.full(len(slots), number, dtype=np.int32),
-                    "slot": slots,
-                    "n": n[slots],
-                    "residual": residual[slots].astype(np.float32),
-                }
-            )
+    def grow(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        model, sums = key[0].as_py(), add_up(batches, "sums").reshape(2, -1)
+        trees, steps = stages[model].grow(sums)
+        yield pa.record_batch(
+            {
+                "model": [model],
+                "sums": [sums.tobytes()],
+                "steps": [steps.tobytes()],
+                "trees": pa.array([[tree.tobytes() for tree in trees]], pa.list_(pa.binary())),
+            }
+        )
+
+    partials = cells.map_blocks(residual_sums, "model bigint, sums binary")
+    grown = (
+        partials.selectExpr("int(model) AS model", "sums")
+        .repartitionById(len(boosters), "model")
+        .groupBy("model")
+        .applyInArrow(grow, "model bigint, sums binary, steps binary, trees array<binary>")
+    )
+    for model, sums, steps, trees in grown.collect():
+        trees = [np.frombuffer(tree, NODE) for tree in trees]
+        boosters[model].advance(np.frombuffer(sums).reshape(2, -1), trees, np.frombuffer(steps))
 
 
 class _Booster:
-    """One sequence of trees, extended by a stage each time Spark returns its sums."""
+    """One sequence of trees. Its first job has a grid of one cell, and yields the mean label."""
 
     def __init__(self, recipe: _Recipe, length: int, binning: Binning, cohorts: int):
         self.recipe, self.length, self.binning = recipe, length, binning
@@ -155,44 +193,41 @@ class _Booster:
             np.tile(np.arange(size), cohorts if name in binning.encoding.levels else 1)
             for name, size in binning.sizes.items()
         ]
-        self.progress = _Progress(recipe.held_out, [np.zeros_like(b) for b in self.bin_of_code])
-        self.grid: Grid | None = None
+        self.grid = single_cell_grid(binning)
         self.level_orders, self.unseen_like = {}, {}
-        self.stages: list[pa.ListArray] = []
-        self.n_trees = 0
-
-    @property
-    def unfinished(self) -> bool:
-        return self.n_trees < self.length
-
-    def advance(self, slot: np.ndarray, n: np.ndarray, residual: np.ndarray) -> None:
-        """Grow a stage from one job's sums, and lay out the grid of the next."""
-        ends = np.cumsum([len(bins) for bins in self.bin_of_code])
-        sums = np.zeros((2, ends[-1] + (math.prod(self.grid.shape) if self.grid else 1)))
-        sums[:, slot] = n, residual
-        *by_code, by_cell = np.split(sums, ends, axis=1)
-
-        if self.grid is None:
-            steps = self._start(by_code, *by_cell)
-            shifts = [steps] * len(by_code)
+        self.finished_stages, self.stored, self.n_trees, self.step_unit = [], [], 0, 1.0
+
+    def progress(self) -> _Progress:
+        return _Progress(self.recipe.held_out, self.finished_stages, self._layout(), self.grid.size)
+
+    def next_stage(self) -> _Stage:
+        count = min(max(_FIRST_STAGE_TREES, self.n_trees // 3), _LONGEST_STAGE_TREES)
+        remaining = self.length - self.n_trees if self.stored else 0
+        return _Stage(self.recipe, self.grid, min(count, remaining))
+
+    def advance(self, sums: np.ndarray, trees: list[np.ndarray], steps: np.ndarray) -> None:
+        """Take in a grown stage and the sums behind it, and draw the grid of the next."""
+        *by_code, by_cell = np.split(sums, np.cumsum([*map(len, self.bin_of_code)]), axis=1)
+        if trees:
+            self.stored.append(self.grid.splitter.stored(trees, self.recipe.rule))
+            self.n_trees += len(trees)
         else:
-            steps = self._grow_stage(*by_cell)
-            shifts = self._mean_step_per_bin(by_cell[0], steps)
-        self.progress.finished_stages.append((self.progress.layout, steps))
+            steps = self._start(by_code, *by_cell)
+        steps = np.rint(steps / self.step_unit) * self.step_unit
+        self.finished_stages.append((self._layout(), steps))
 
-        # The new trees' effect on each bin is known only per segment. That is enough to draw a grid.
+        # The new trees' effect on a bin is known only per segment. That is enough to draw a grid.
         margins = []
         for bins, size, (count, total), shift in zip(
-            self.bin_of_code, self.binning.sizes.values(), by_code, shifts
+            self.bin_of_code,
+            self.binning.sizes.values(),
+            by_code,
+            self.grid.mean_per_bin(by_cell[0], steps),
         ):
             count, total = np.bincount(bins, count, size), np.bincount(bins, total, size)
             margins.append(np.array([count, total - count * shift]))
         rule = self.recipe.rule
         self.grid = draw_grid(self.binning, margins, rule, self.level_orders, self.unseen_like)
-        self.progress.layout = [
-            segment[bins] * math.prod(self.grid.shape[feature + 1 :])
-            for feature, (segment, bins) in enumerate(zip(self.grid.segments, self.bin_of_code))
-        ]
 
     def table(self, name: str, length: int) -> pa.Table:
         """The constant first tree and the ``length`` trees after it, in stored form."""
@@ -201,15 +236,19 @@ class _Booster:
                 "tree_id": np.arange(length + 1),
                 "model": [name] * (length + 1),
                 "weight": [1.0] + [float(self.recipe.learning_rate)] * length,
-                "nodes": pa.concat_arrays(self.stages).take(np.arange(length + 1)),
+                "nodes": pa.concat_arrays(self.stored).take(np.arange(length + 1)),
             }
         )
 
+    def _layout(self) -> list[np.ndarray]:
+        return [offsets[bins] for offsets, bins in zip(self.grid.offsets(), self.bin_of_code)]
+
     def _start(self, by_code: list[np.ndarray], n: np.ndarray, total: np.ndarray) -> np.ndarray:
         """Begin with the mean label. Nothing is fitted yet, so the sums are those of the labels."""
         if not n.any():
             raise ValueError("there are no rows to fit a model on")
-        self.stages.append(Splitter([1], []).stored([new_nodes([1], n, total)], Rule(0)))
+        self.stored.append(self.grid.splitter.stored([new_nodes([1], n, total)], Rule(0)))
+        self.step_unit = 2.0 ** (math.frexp(total[0] / n[0])[1] - _STEP_BITS)
         if self.recipe.rule.symmetric:
             for feature, (name, size) in enumerate(self.binning.sizes.items()):
                 if name in self.binning.encoding.levels:
@@ -219,30 +258,6 @@ class _Booster:
                     self.unseen_like[name] = statistics.unseen_like
         return total / n
 
-    def _grow_stage(self, all_n: np.ndarray, all_residual: np.ndarray) -> np.ndarray:
-        """Add the stage's trees, and return what they add to the prediction in each grid cell."""
-        recipe, splitter = self.recipe, self.grid.splitter
-        occupied = np.flatnonzero(all_n)
-        segments = np.array(np.unravel_index(occupied, self.grid.shape))
-        n, steps, trees = all_n[occupied], np.zeros(len(all_n)), []
-        count = min(max(_FIRST_STAGE_TREES, self.n_trees // 4), _LONGEST_STAGE_TREES)
-        for _ in range(min(count, self.length - self.n_trees)):
-            residual = all_residual[occupied] - n * steps[occupied]
-            tree = splitter.grow(1, recipe.depth, segments, n, residual, recipe.rule)
-            values = recipe.rule.value(tree["n"], tree["total"])
-            steps[occupied] += recipe.learning_rate * values[splitter.locate(tree, segments)]
-            trees.append(tree)
-        self.stages.append(splitter.stored(trees, recipe.rule))
-        self.n_trees += len(trees)
-        return steps
-
-    def _mean_step_per_bin(self, n: np.ndarray, steps: np.ndarray) -> list[np.ndarray]:
-        cell_segments = np.unravel_index(np.arange(len(n)), self.grid.shape)
-        return [
-            Rule(0).value(np.bincount(of_cell, n), np.bincount(of_cell, n * steps))[of_bin]
-            for of_cell, of_bin in zip(cell_segments, self.grid.segments)
-        ]
-
 
 @dataclass(frozen=True)
 class OrderedStatistics:

@@ -6,13 +6,13 @@ pass reads only the cells, whose number stops growing however many orders there
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from doorstep.functions.names import as_number
@@ -25,10 +25,13 @@ from doorstep.sources.workspace import cached, checkpointed
 
 MAX_BINS = 64
 
-# Cells are dealt into blocks that a task can hold. The number of blocks depends on the cells alone,
-# so the same rows and seed give the same model on any cluster.
-BLOCK_CELLS = 2**18
-MIN_BLOCKS = 8
+# A task holds one block of about this many cells at a time.
+BLOCK_CELLS = 2**17
+
+# Cells are stored as packed arrays of this many, which reach a task far faster than rows do.
+_PACKET_CELLS = 512
+
+_BATCH_BYTES = 2**20
 
 # Values are counted in steps of 1/512 on a log scale (0.2%) to find thresholds. Unlike a sketch,
 # this does not depend on the order of the rows, and the range of a double bounds the steps.
@@ -100,54 +103,119 @@ def _count_value_steps(train: DataFrame, columns: Sequence[str]) -> list:
     )
 
 
+@dataclass(frozen=True)
+class Block:
+    """One partition of the cells inside a task; ``bins`` has a row per feature."""
+
+    bins: np.ndarray
+    fold: np.ndarray
+    hash: np.ndarray
+    n: np.ndarray
+    total: np.ndarray
+
+    def outside(self, fold: int | None) -> np.ndarray:
+        """1 for the cells that a model which holds this fold out may learn from, else 0."""
+        return np.ones(len(self.fold)) if fold is None else (self.fold != fold).astype(float)
+
+
 @dataclass(frozen=True)
 class Cells:
-    """The cell table, cached as one block per partition."""
+    """The packed cells, cached as one block per partition, with the layout of a cell."""
 
     table: DataFrame
-    count: int
+    record: np.dtype
     blocks: int
-    n_rows: int
+    count: int
+    n_rows: float
     label_total: float
 
+    def map_blocks(self, work: Callable[[Block], Iterable[tuple]], schema: str) -> DataFrame:
+        """The rows that ``work`` yields for each block."""
+        record = self.record
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            packets = (packet for batch in batches for packet in batch["cells"].to_pylist())
+            cells = np.frombuffer(b"".join(packets), record)
+            if len(cells):
+                yield from _in_batches(work(Block(*(cells[n].T.copy() for n in record.names))))
+
+        return self.table.mapInArrow(run, schema)
+
+    def grouped(self, parts: DataFrame, *keys: str) -> GroupedData:
+        """Group the blocks' results. Few bytes stand for much work, so no tasks are merged."""
+        return parts.repartition(self.blocks, *keys).groupBy(*keys)
+
 
 @contextmanager
-def cached_cells(rows: DataFrame, keys: Sequence[str], label: str) -> Iterator[Cells]:
-    """Fold rows into ``keys`` (the bins and ``fold`` at least), ``n`` and the label's ``total``.
+def cached_cells(
+    rows: DataFrame, bin_counts: Mapping[str, int], label: str, by_label: bool = False
+) -> Iterator[Cells]:
+    """Fold rows by their ``fold`` and bin columns, which ``bin_counts`` names with their sizes.
 
-    The cells are checkpointed before they are cached, so losing an executor costs a read of the
-    checkpoint and not of the orders.
+    With ``by_label``, only rows with the same label share a cell. The cells are checkpointed before
+    they are cached, so losing an executor costs a read of the checkpoint and not of the orders.
     """
-    cells = checkpointed(
-        rows.groupBy(*keys).agg(F.expr("count(*) AS n"), F.expr(f"sum({as_number(label)}) AS total"))
+    columns, bin_type = list(bin_counts), np.min_scalar_type(max(bin_counts.values()))
+    record = np.dtype(
+        [
+            ("bins", bin_type, (len(columns),)),
+            ("fold", "i4"),
+            ("hash", "i8"),
+            ("n", "f8"),
+            ("total", "f8"),
+        ]
     )
-    ((count, *sums),) = cells.selectExpr("count(*)", "sum(n)", "sum(total)").collect()
-    if count == 0:
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = np.empty(len(batch), record)
+            cells["bins"] = np.column_stack([batch[name] for name in columns])
+            for name in record.names[1:]:
+                cells[name] = batch[name]
+            packets = np.array_split(cells, math.ceil(len(cells) / _PACKET_CELLS))
+            yield pa.record_batch(
+                {
+                    "cells": [packet.tobytes() for packet in packets],
+                    "size": [len(packet) for packet in packets],
+                    "n": [packet["n"].sum() for packet in packets],
+                    "total": [packet["total"].sum() for packet in packets],
+                }
+            )
+
+    keys = [*columns, "fold", *(["y"] if by_label else [])]
+    packed = checkpointed(
+        rows.selectExpr(*columns, "fold", f"{as_number(label)} AS y")
+        .groupBy(*keys)
+        .agg(F.expr("count(*) AS n"), F.expr("sum(y) AS total"))
+        .selectExpr("*", f"xxhash64({', '.join(keys)}) AS hash")
+        .mapInArrow(pack, "cells binary, size bigint, n double, total double")
+    )
+    ((count, *sums),) = packed.selectExpr("sum(size)", "sum(n)", "sum(total)").collect()
+    if not count:
         raise ValueError("there are no rows to fit a model on")
-    blocks = max(MIN_BLOCKS, math.ceil(count / BLOCK_CELLS))
-    with cached(cells.repartition(blocks, *keys).sortWithinPartitions(*keys)) as table:
-        yield Cells(table, count, blocks, *sums)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(count / BLOCK_CELLS), min(math.ceil(count / _PACKET_CELLS), cores))
+    with cached(packed.select("cells").repartition(blocks)) as table:
+        yield Cells(table, record, blocks, count, *sums)
 
 
-@dataclass(frozen=True)
-class Block:
-    """One partition of the cells inside a task; ``bins`` has a row per feature."""
+def add_up(batches: Iterable[pa.RecordBatch], column: str) -> np.ndarray:
+    """The sum of the blocks' packed arrays of doubles, taken one at a time."""
+    return sum(np.frombuffer(packed.as_buffer()) for batch in batches for packed in batch[column])
 
-    bins: np.ndarray
-    fold: np.ndarray
-    n: np.ndarray
-    total: np.ndarray
 
-    @classmethod
-    def read(cls, batches: Iterable[pa.RecordBatch]) -> Iterator["Block"]:
-        """The partition as a block, or nothing if it is empty."""
-        batches = list(batches)
-        if batches:
-            table = pa.Table.from_batches(batches)
-            bins = [table[name].to_numpy() for name in table.column_names if name.startswith("bin_")]
-            others = (table[name].to_numpy() for name in ("fold", "n", "total"))
-            yield cls(np.array(bins, dtype=np.intp), *others)
+def _in_batches(rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    """Batches of moderate size, from rows whose last value is a packed array."""
 
-    def outside(self, fold: int | None) -> np.ndarray:
-        """Which cells a model that holds this fold out may learn from."""
-        return np.full(len(self.fold), True) if fold is None else self.fold != fold
+    def batch(group: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch({str(place): column for place, column in enumerate(zip(*group))})
+
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(row)
+        size += len(row[-1])
+        if size >= _BATCH_BYTES:
+            yield batch(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield batch(waiting)

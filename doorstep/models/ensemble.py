@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from doorstep.models.growth import SMALL_TREE_NODES, walk_small_tree
 from doorstep.operators.cleaning import UNKNOWN
 
 # A batch is cut so that its table of test outcomes has at most this many entries.
@@ -20,7 +21,7 @@ class Ensemble:
         lists = trees["nodes"].combine_chunks()
         nodes = pa.Table.from_struct_array(lists.flatten())
         sizes = lists.value_lengths().to_numpy()
-        self.roots = np.cumsum(sizes, dtype=np.intp) - sizes
+        self.sizes, self.roots = sizes, np.cumsum(sizes, dtype=np.intp) - sizes
 
         def numbers(name: str) -> np.ndarray:
             return nodes[name].fill_null(0).to_numpy()
@@ -34,7 +35,6 @@ class Ensemble:
             self.is_split, children + np.repeat(self.roots, sizes), np.arange(len(nodes))
         ).T.copy()
         self.tests, self.test = _distinct_tests(nodes)
-        self.depths = self._depths(np.repeat(np.arange(len(sizes)), sizes))
 
     def outcomes(self, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
         """For one slice of the rows after another: 1 where a test sends a row right, by test."""
@@ -44,14 +44,25 @@ class Ensemble:
 
     def predict(self, goes_right: np.ndarray) -> np.ndarray:
         """The weighted sum of the leaves that each row reaches."""
-        row = np.arange(goes_right.shape[1])
-        test_start, prediction = self.test * len(row), np.zeros(len(row))
-        for node, depth in zip(self.roots, self.depths):
-            for _ in range(depth):
-                node = self.children.take(2 * node + goes_right.take(test_start.take(node) + row))
-            prediction += self.value.take(node)
+        prediction = np.zeros(goes_right.shape[1])
+        for root, size in zip(self.roots, self.sizes):
+            tree = slice(root, root + size)
+            prediction += self.value[tree].take(self._leaves_reached(tree, goes_right))
         return prediction
 
+    def _leaves_reached(self, tree: slice, goes_right: np.ndarray) -> np.ndarray:
+        children, test, is_split = self.children[tree] - tree.start, self.test[tree], self.is_split[tree]
+        if len(children) <= SMALL_TREE_NODES:
+            splits = dict(zip(np.flatnonzero(is_split).tolist(), children[is_split].tolist()))
+            return walk_small_tree(splits, lambda split: goes_right[test[split]])
+
+        row = np.arange(goes_right.shape[1])
+        test_start, node, level = test * len(row), np.zeros_like(row), np.array([0])
+        while len(level := level[is_split[level]]):
+            node = children.take(2 * node + goes_right.take(test_start.take(node) + row))
+            level = children[level].ravel()
+        return node
+
     def _outcomes(self, rows: pa.RecordBatch) -> np.ndarray:
         goes_right = np.empty((len(self.tests), len(rows)), dtype=bool)
         columns = {}
@@ -70,13 +81,6 @@ class Ensemble:
                 outcome[:] = np.array([level not in listed for level in levels]).take(codes)
         return goes_right.view(np.uint8)
 
-    def _depths(self, tree_of_node: np.ndarray) -> np.ndarray:
-        depths, level = np.zeros(len(self.roots), dtype=int), self.roots
-        while len(level := level[self.is_split[level]]):
-            depths[np.unique(tree_of_node[level])] += 1
-            level = self.children[level].ravel()
-        return depths
-
 
 def ensembles_by_model(trees: pa.Table) -> dict[str, Ensemble]:
     names = sorted(trees["model"].unique().to_pylist())

@@ -9,6 +9,7 @@ delegated: its cells are shuffled to one task, which finishes that subtree.
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from doorstep.functions.names import as_number
-from doorstep.models.cells import Binning, Block, Cells, cached_cells
+from doorstep.models.bootstrap import Bootstrap
+from doorstep.models.cells import Binning, Block, Cells, add_up, cached_cells
 from doorstep.models.growth import (
     DELEGATED,
     LEAF,
     OPEN,
     Candidate,
+    JointBins,
     Rule,
     Splitter,
     depth_of,
@@ -39,7 +41,7 @@ _NODES_PER_GROUP = 32
 # No task is given more cells than this, nor more than a third of all cells.
 MAX_DELEGATED_CELLS = 2**20
 
-_PARTS = "tree int, nodes binary"
+_PARTS = "tree bigint, nodes binary"
 
 _Batches = Iterator[pa.RecordBatch]
 _Key = tuple[pa.Scalar, ...]
@@ -73,41 +75,24 @@ class _Woods:
     splitter: Splitter
     seed: int
 
-    @property
-    def bin_type(self) -> np.dtype:
-        return np.min_scalar_type(self.splitter.n_slots)
-
     def has(self, mark: int) -> bool:
         return any(len(tree.marked(mark)) for tree in self.trees)
 
-    def samples(self, batches: _Batches, mark: int) -> Iterator[tuple]:
-        """For each tree, a block's sampled cells that sit in nodes with the given mark.
+    def samples(self, block: Block, mark: int) -> Iterator[tuple]:
+        """For each tree that has nodes with the mark: its index, their paths, and two values per cell.
 
-        Each row is drawn a Poisson number of times. The draws are seeded by tree and block, so
-        every pass and every retry of a task sees the same sample.
+        These are which of the nodes the cell is in (their count, if none), and how often it is drawn.
         """
-        for block in Block.read(batches):
-            labels, all_bins = block.total / block.n, block.bins.astype(self.bin_type)
-            number = draws = None
-            for index, tree in enumerate(self.trees):
-                marked = tree.marked(mark)
-                if not len(marked):
-                    continue
-                if tree.number != number:
-                    number = tree.number
-                    seeds = [self.seed % 2**64, number, TaskContext.get().partitionId()]
-                    draws = np.random.default_rng(seeds).poisson(block.n).astype(float)
-                drawn = np.flatnonzero((draws > 0) & block.outside(tree.fits[0].held_out))
-                bins = all_bins.take(drawn, 1)
-
-                numbering = np.full(len(tree.nodes), -1)
+        bootstrap = Bootstrap(block.n, block.hash, self.seed)
+        draw, outside = lru_cache(maxsize=1)(bootstrap.draw), cache(block.outside)
+        for index, tree in enumerate(self.trees):
+            marked = tree.marked(mark)
+            if len(marked):
+                numbering = np.full(len(tree.nodes), len(marked))
                 numbering[marked] = np.arange(len(marked))
-                node = numbering.take(self.splitter.locate(tree.nodes, bins))
-                inside = np.flatnonzero(node >= 0)
-                if len(inside) < len(node):
-                    node, bins, drawn = node[inside], bins.take(inside, 1), drawn[inside]
-                n = draws[drawn]
-                yield index, tree.nodes["path"][marked], node, bins, n, n * labels[drawn]
+                node = numbering.take(self.splitter.locate(tree.nodes, block.bins))
+                n = draw(tree.number) * outside(tree.fits[0].held_out)
+                yield index, tree.nodes["path"][marked], node, n
 
 
 def fit_forests(
@@ -123,21 +108,23 @@ def fit_forests(
         for number in range(fit.settings.trees):
             shared[number, fit.settings.min_samples_leaf, fit.held_out].append(fit)
     trees = [_Tree(key[0], users, new_nodes([1], split=OPEN)) for key, users in shared.items()]
-    woods = _Woods(sorted(trees, key=lambda tree: tree.number), _splitter(binning), seed)
+    trees.sort(key=lambda tree: tree.number)
 
-    rows = binning.with_bins(binning.encoding.impute(train))
-    rows = rows.withColumn("label", F.expr(as_number(label)))
-    with cached_cells(rows, [*binning.columns, "fold", "label"], label) as cells:
+    spark, rows = train.sparkSession, binning.with_bins(binning.encoding.impute(train))
+    bin_counts = dict(zip(binning.columns, binning.sizes.values()))
+    with cached_cells(rows, bin_counts, label, by_label=True) as cells:
+        woods = _Woods(trees, _splitter(binning), seed)
         while woods.has(OPEN):
             _split_open_nodes(cells, woods)
         for tree in trees:
             # With a handful of rows a sample can come out empty; that tree predicts the mean.
             if tree.nodes["n"][0] == 0:
                 tree.nodes = new_nodes([1], cells.n_rows, cells.label_total)
-        parts = train.sparkSession.range(len(trees)).selectExpr("int(id) AS tree", "X'' AS nodes")
+
+        parts = spark.range(len(trees), numPartitions=1).selectExpr("id AS tree", "X'' AS nodes")
         if woods.has(DELEGATED):
             parts = parts.union(_grow_delegated(cells, woods))
-        return checkpointed(_assemble(_grouped(parts, cells, "tree"), woods))
+        return checkpointed(_assemble(cells.grouped(parts, "tree"), woods))
 
 
 def _splitter(binning: Binning) -> Splitter:
@@ -160,21 +147,21 @@ def _split_open_nodes(cells: Cells, woods: _Woods) -> None:
     splitter, blocks = woods.splitter, cells.blocks
     delegation_limit = min(MAX_DELEGATED_CELLS, cells.count // 3)
 
-    def histograms(batches: _Batches) -> _Batches:
+    def histograms(block: Block) -> Iterator[tuple]:
         """A block's histogram of each open node, followed by the node's number of cells."""
-        for index, paths, node, bins, n, total in woods.samples(batches, OPEN):
-            histogram = splitter.histogram(bins, node, len(paths), n, total).reshape(len(paths), -1)
-            sums = np.column_stack([histogram, np.bincount(node, minlength=len(paths))])
-            firsts = np.arange(0, len(paths), _NODES_PER_GROUP, dtype=np.int32)
-            groups = [sums[first : first + _NODES_PER_GROUP].tobytes() for first in firsts]
-            yield _batch(index, first=firsts, sums=groups)
+        bins, labels = JointBins(splitter, block.bins), block.total / block.n
+        for index, paths, node, n in woods.samples(block, OPEN):
+            histogram = bins.histogram(node, len(paths) + 1, n, n * labels)
+            sizes = np.bincount(node, minlength=len(histogram))
+            sums = np.column_stack([histogram.reshape(len(histogram), -1), sizes])[:-1]
+            for first in range(0, len(paths), _NODES_PER_GROUP):
+                yield index, first, sums[first : first + _NODES_PER_GROUP].tobytes()
 
     def choose_splits(key: _Key, batches: _Batches) -> _Batches:
         index, first = (part.as_py() for part in key)
         tree = woods.trees[index]
         paths = tree.nodes["path"][tree.marked(OPEN)[first : first + _NODES_PER_GROUP]]
-        partial_sums = (np.frombuffer(s.as_buffer()) for batch in batches for s in batch["sums"])
-        sums = sum(partial_sums).reshape(len(paths), -1)
+        sums = add_up(batches, "sums").reshape(len(paths), -1)
         nodes, children = splitter.split(paths, sums[:, :-1].reshape(len(paths), 2, -1), tree.rule)
 
         levels_left = tree.max_depth - depth_of(paths[0]) - 1
@@ -184,10 +171,10 @@ def _split_open_nodes(cells: Cells, woods: _Woods) -> None:
             small = most_cells <= min(delegation_limit, histogram_slots // 2)
             children["split"] = np.where(small, DELEGATED, OPEN)
             children["split"][children["n"] < 2 * tree.rule.min_leaf] = LEAF
-        yield _batch(index, nodes=[nodes.tobytes() + children.tobytes()])
+        yield pa.record_batch({"tree": [index], "nodes": [nodes.tobytes() + children.tobytes()]})
 
-    partials = cells.table.mapInArrow(histograms, "tree int, first int, sums binary")
-    level = _grouped(partials, cells, "tree", "first").applyInArrow(choose_splits, _PARTS)
+    partials = cells.map_blocks(histograms, "tree bigint, first bigint, sums binary")
+    level = cells.grouped(partials, "tree", "first").applyInArrow(choose_splits, _PARTS)
     decided = defaultdict(list)
     for index, nodes in level.collect():
         decided[index].append(nodes)
@@ -197,32 +184,29 @@ def _split_open_nodes(cells: Cells, woods: _Woods) -> None:
 
 def _grow_delegated(cells: Cells, woods: _Woods) -> DataFrame:
     """The subtree below each delegated node, grown by the task that gathers the node's cells."""
-
-    def pieces(batches: _Batches) -> _Batches:
-        for index, paths, node, bins, n, total in woods.samples(batches, DELEGATED):
-            ends = np.bincount(node, minlength=len(paths)).cumsum()
-            members = np.split(np.argsort(node, kind="stable"), ends[:-1])
-            yield _batch(
-                index,
-                path=paths,
-                bins=[bins.take(chosen, 1).tobytes("F") for chosen in members],
-                n=[n[chosen].tobytes() for chosen in members],
-                total=[total[chosen].tobytes() for chosen in members],
-            )
+    sampled = np.dtype([("bins", cells.record["bins"]), ("n", "f8"), ("label", "f8")])
+
+    def pieces(block: Block) -> Iterator[tuple]:
+        sample = np.empty(len(block.n), sampled)
+        sample["bins"], sample["label"] = block.bins.T, block.total / block.n
+        for index, paths, node, n in woods.samples(block, DELEGATED):
+            sample["n"], node[n == 0] = n, len(paths)
+            ends = np.bincount(node, minlength=len(paths))[: len(paths)].cumsum()
+            order = np.argsort(node.astype(np.min_scalar_type(len(paths))), kind="stable")
+            for path, members in zip(paths, np.split(sample.take(order[: ends[-1]]), ends[:-1])):
+                yield index, path, members.tobytes()
 
     def subtree(key: _Key, gathered: pa.Table) -> pa.Table:
         index, path = (part.as_py() for part in key)
         tree = woods.trees[index]
-        bins, n, total = (b"".join(gathered[name].to_pylist()) for name in ("bins", "n", "total"))
-        n, total = np.frombuffer(n), np.frombuffer(total)
-        bins = np.frombuffer(bins, woods.bin_type).reshape(len(n), -1).T.copy()
+        sample = np.frombuffer(b"".join(gathered["sample"].to_pylist()), sampled)
+        bins, n, total = sample["bins"].T.copy(), sample["n"].copy(), sample["n"] * sample["label"]
         levels = tree.max_depth - depth_of(path)
         nodes = woods.splitter.grow(path, levels, bins, n, total, tree.rule)
-        return pa.Table.from_batches([_batch(index, nodes=[nodes.tobytes()])])
+        return pa.table({"tree": [index], "nodes": [nodes.tobytes()]})
 
-    schema = "tree int, path bigint, bins binary, n binary, total binary"
-    by_node = _grouped(cells.table.mapInArrow(pieces, schema), cells, "tree", "path")
-    return by_node.applyInArrow(subtree, _PARTS)
+    scattered = cells.map_blocks(pieces, "tree bigint, path bigint, sample binary")
+    return cells.grouped(scattered, "tree", "path").applyInArrow(subtree, _PARTS)
 
 
 def _assemble(parts_by_tree: GroupedData, woods: _Woods) -> DataFrame:
@@ -245,14 +229,3 @@ def _assemble(parts_by_tree: GroupedData, woods: _Woods) -> DataFrame:
         )
 
     return parts_by_tree.applyInArrow(versions, ddl(TABLES["model_trees"]))
-
-
-def _grouped(parts: DataFrame, cells: Cells, *keys: str) -> GroupedData:
-    """Group in a fixed number of tasks: few bytes stand for much work, so none should be merged."""
-    tasks = max(cells.blocks, parts.sparkSession.sparkContext.defaultParallelism)
-    return parts.repartition(tasks, *keys).groupBy(*keys)
-
-
-def _batch(tree: int, **columns) -> pa.RecordBatch:
-    length = len(next(iter(columns.values())))
-    return pa.record_batch({"tree": np.full(length, tree, dtype=np.int32), **columns})

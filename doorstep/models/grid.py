@@ -27,7 +27,32 @@ class Grid:
 
     @property
     def shape(self) -> tuple[int, ...]:
-        return tuple(int(segment.max()) + 1 for segment in self.segments)
+        return tuple(np.diff(self.splitter.starts).tolist())
+
+    @property
+    def size(self) -> int:
+        return math.prod(self.shape)
+
+    def offsets(self) -> list[np.ndarray]:
+        """For each feature, what each bin adds to the number of a row's grid cell."""
+        kind = np.min_scalar_type(self.size)
+        return [
+            (of_bin * math.prod(self.shape[feature + 1 :])).astype(kind)
+            for feature, of_bin in enumerate(self.segments)
+        ]
+
+    def mean_per_bin(self, n: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+        """For each feature and bin, the mean over the bin's segment of a value given per cell."""
+        cell_segments = np.unravel_index(np.arange(self.size), self.shape)
+        return [
+            Rule(0).value(np.bincount(of_cell, n), np.bincount(of_cell, n * values))[of_bin]
+            for of_cell, of_bin in zip(cell_segments, self.segments)
+        ]
+
+
+def single_cell_grid(binning: Binning) -> Grid:
+    segments = [np.zeros(size, dtype=np.intp) for size in binning.sizes.values()]
+    return Grid(segments, Splitter([1] * len(segments), []))
 
 
 def draw_grid(

@@ -6,7 +6,7 @@ the children of ``p`` are ``2p`` and ``2p + 1``. Parts of a tree that were grown
 therefore join by concatenation.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +31,12 @@ STORED_TEST = pa.struct(
 # A gain below this share of a node's score is rounding noise.
 _MIN_RELATIVE_GAIN = 1e-12
 
+# The positions in such a tree fit in a byte.
+SMALL_TREE_NODES = 255
+
+# Features are counted together while their bins have no more combinations than this.
+_JOINT_BINS = 512
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -130,6 +136,18 @@ class Splitter:
 
     def locate(self, tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
         """The position in the tree of the last node that each cell reaches."""
+        if 1 < len(tree) <= SMALL_TREE_NODES:
+            positions = np.flatnonzero(tree["split"] >= 0).tolist()
+            children = {node: (2 * rank + 1, 2 * rank + 2) for rank, node in enumerate(positions)}
+
+            def goes_right(node: int) -> np.ndarray:
+                split = tree["split"][node]
+                values, first = bins[self.feature[split]], int(self.first[split])
+                beyond = values > int(self.last[split])
+                return (beyond | (values < first) if first else beyond).view(np.uint8)
+
+            return walk_small_tree(children, goes_right).astype(np.intp)
+
         node = np.zeros(bins.shape[1], dtype=np.intp)
         for _ in range(depth_of(tree["path"][-1])):
             node = self._descend(tree, node, bins, first_child=1, at_leaf=np.arange(len(tree)))
@@ -165,6 +183,49 @@ class Splitter:
         return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields.values(), fields))
 
 
+class JointBins:
+    """A block's bins with several features to a code, so that a histogram takes fewer passes."""
+
+    def __init__(self, splitter: Splitter, bins: np.ndarray):
+        self.starts, self.sizes = splitter.starts, np.diff(splitter.starts)
+        self.groups: list[list[int]] = []
+        for feature in np.argsort(-self.sizes, kind="stable"):
+            roomy = (g for g in self.groups if self.sizes[[*g, feature]].prod() <= _JOINT_BINS)
+            if (group := next(roomy, None)) is None:
+                self.groups.append(group := [])
+            group.insert(0, feature)
+        self.codes = [np.ravel_multi_index(bins[group], self.sizes[group]) for group in self.groups]
+
+    def histogram(self, node: np.ndarray, n_nodes: int, n, total) -> np.ndarray:
+        """As :meth:`Splitter.histogram`."""
+        sums = np.empty((n_nodes, 2, self.starts[-1]))
+        for group, codes in zip(self.groups, self.codes):
+            size = self.sizes[group].prod()
+            index = node * size + codes
+            for side, weights in enumerate((n, total)):
+                joint = np.bincount(index, weights, n_nodes * size).reshape(-1, *self.sizes[group])
+                for axis, feature in enumerate(group, start=1):
+                    slots = slice(self.starts[feature], self.starts[feature + 1])
+                    sums[:, side, slots] = np.einsum(joint, range(joint.ndim), [0, axis])
+        return sums
+
+
+def walk_small_tree(
+    children: dict[int, Sequence[int]], goes_right: Callable[[int], np.ndarray], node: int = 0
+) -> np.ndarray:
+    """The position of the leaf that each row reaches, given every split's children and outcomes.
+
+    All splits are applied to all rows, in byte arithmetic. For a small tree that is several times
+    faster than looking up each row's next node level by level.
+    """
+    if node not in children:
+        return np.array(node, dtype=np.uint8)
+    left, right = (walk_small_tree(children, goes_right, child) for child in children[node])
+    reached = goes_right(node) * (right - left)
+    reached += left
+    return reached
+
+
 def new_nodes(paths, n=0.0, total=0.0, split: int = LEAF) -> np.ndarray:
     nodes = np.zeros(len(paths), dtype=NODE)
     nodes["path"], nodes["split"], nodes["n"], nodes["total"] = paths, split, n, total

@@ -6,7 +6,7 @@ Filling, scaling and one-hot coding are linear in these terms, so any number of
 each with an encoding of its own, is then solved from the same small matrices.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import combinations_with_replacement
 
@@ -46,19 +46,14 @@ class LinearModel:
     def named_coefficients(self) -> list[tuple[str, float]]:
         return list(zip(self.encoding.input_names(), self.coefficients))
 
-    def formula(self, coding: Encoding) -> str:
-        """The prediction as a SQL expression, on raw numbers and the level codes of ``coding``."""
-        weights = iter(self.coefficients)
-        terms = [f"{self.intercept!r}d"]
+    def in_raw_units(self) -> tuple[float, dict[str, float], dict[tuple[str, str], float]]:
+        """The prediction at mean numbers and baseline levels, the slopes, and each level's effect."""
+        weights, typical, slopes = iter(self.coefficients), self.intercept, {}
         for (name, stats), weight in zip(self.encoding.numeric.items(), weights):
-            if weight:
-                filled = f"coalesce({as_number(name)}, {stats.mean!r}d)"
-                terms.append(f"{weight / stats.width!r}d * ({filled} - {stats.lo!r}d)")
+            slopes[name] = weight / stats.width
+            typical += slopes[name] * (stats.mean - stats.lo) if weight else 0.0
         effects = {(n, level): w for (n, _, level), w in zip(self.encoding.dummy_levels(), weights)}
-        for name, levels in coding.levels.items():
-            by_code = [f"{effects.get((name, level), 0.0)!r}d" for level in [*levels, None]]
-            terms.append(f"array({', '.join(by_code)})[{quoted(f'{name}_code')}]")
-        return " + ".join(terms)
+        return typical, slopes, effects
 
 
 def fit_linear(train: DataFrame, spec: FeatureSpec, fits: Sequence[Fit]) -> dict[str, LinearModel]:
@@ -73,23 +68,43 @@ def predict_linear(
     keep: Sequence[str],
     held_out: Mapping[str, int],
 ) -> DataFrame:
-    """The ``keep`` columns with ``model`` and ``y_pred``, in one projection for all models."""
-    levels: dict[str, set[str]] = {}
-    for model in models.values():
-        for name, known in model.encoding.levels.items():
-            levels.setdefault(name, set()).update(known)
-    coding = Encoding({}, {name: sorted(known) for name, known in levels.items()})
-    formulas = [
-        f"if(fold = {held_out[name]}, {model.formula(coding)}, NULL)"
-        if name in held_out
-        else model.formula(coding)
-        for name, model in models.items()
-    ]
+    """The ``keep`` columns with ``model`` and ``y_pred``.
+
+    One formula serves all models: it looks its figures up by the model's position, so the generated
+    code stays small however many there are.
+    """
+    encodings = [model.encoding for model in models.values()]
+    typicals, slopes, effects = zip(*(model.in_raw_units() for model in models.values()))
+    levels = {n: sorted({v for e in encodings for v in e.levels[n]}) for n in encodings[0].levels}
+
+    def look_up(figures: Iterable[float], index: str = "position") -> str:
+        return f"array({', '.join(f'{figure!r}d' for figure in figures)})[{index}]"
+
+    terms = [look_up(typicals)]
+    for name in encodings[0].numeric:
+        mean = look_up(encoding.numeric[name].mean or 0.0 for encoding in encodings)
+        slope = look_up(of_model[name] for of_model in slopes)
+        terms.append(f"{slope} * zeroifnull({as_number(name)} - {mean})")
+    for name, known in levels.items():
+        figures = (of_model.get((name, v), 0.0) for of_model in effects for v in [*known, None])
+        terms.append(look_up(figures, f"position * {len(known) + 1} + {quoted(f'{name}_code')}"))
+
+    def positions(fold: int | None) -> str:
+        used = (str(i) for i, name in enumerate(models) if held_out.get(name, fold) == fold)
+        return f"array({', '.join(used)})"
+
+    applicable = positions(None)
+    for fold in set(held_out.values()):
+        applicable = f"if(fold = {fold}, {positions(fold)}, {applicable})"
     return (
-        coding.with_codes(rows)
-        .selectExpr(*keep, f"posexplode(array({', '.join(formulas)})) AS (position, y_pred)")
-        .where("y_pred IS NOT NULL")
-        .select(*keep, F.get(F.lit(list(models)), "position").alias("model"), "y_pred")
+        Encoding({}, levels)
+        .with_codes(rows)
+        .withColumn("position", F.expr(f"explode({applicable})"))
+        .select(
+            *keep,
+            F.get(F.lit(list(models)), "position").alias("model"),
+            F.expr(" + ".join(terms)).alias("y_pred"),
+        )
     )
 
 

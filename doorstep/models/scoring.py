@@ -9,17 +9,19 @@ over trees.
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from doorstep.functions.names import quoted
 from doorstep.models.ensemble import Ensemble, ensembles_by_model
 from doorstep.models.shapley import Explainer
-from doorstep.operators.frames import spread
+from doorstep.operators.evaluation import MAX_MODELS
+from doorstep.operators.frames import collect_at_most, small_frame, spread
 from doorstep.settings import ORDERS
 from doorstep.sources.schemas import ddl
 
@@ -27,6 +29,9 @@ from doorstep.sources.schemas import ddl
 MAX_BROADCAST_NODES = 500_000
 _ROWS_PER_BLOCK = 500_000
 
+# Every node costs a few array operations per batch, so small batches are joined up to this size.
+_ROWS_PER_BATCH = 50_000
+
 # Given an ensemble, returns the function that computes result columns for a batch of rows.
 _Kernel = Callable[[Ensemble], Callable[[pa.RecordBatch], dict]]
 
@@ -104,31 +109,53 @@ def _apply(
     schema = ddl(columns | {name: kind for name, (kind, _) in results.items()})
     run = partial(_run_kernel, kernel, list(keep), held_out)
 
-    ((n_nodes,),) = trees.selectExpr("coalesce(sum(size(nodes)), 0)").collect()
-    if n_nodes <= MAX_BROADCAST_NODES:
+    by_model = trees.groupBy("model").agg(F.expr("sum(size(nodes))"))
+    sizes = dict(sorted(collect_at_most(by_model, MAX_MODELS, "models")))
+    if sum(sizes.values()) <= MAX_BROADCAST_NODES:
         return spread(rows).mapInArrow(partial(run, ensembles_by_model(trees.toArrow())), schema)
 
     def run_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
         batches = list(run(ensembles_by_model(shard), block.to_batches()))
         return pa.Table.from_batches(batches) if batches else pa.table({})
 
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    shards = math.ceil(n_nodes / MAX_BROADCAST_NODES)
-    blocks = max(math.ceil(rows.count() / _ROWS_PER_BLOCK), math.ceil(cores / shards), 2)
-    row_side = _paired(rows, f"pmod(xxhash64({', '.join(map(quoted, keep))}), {blocks})", 1, shards, blocks)
-    tree_side = _paired(trees, f"pmod(xxhash64(model, tree_id), {shards})", blocks, blocks, 1)
     return (
-        row_side.cogroup(tree_side)
+        _blocks_with_shards(rows, keep, trees, sizes)
         .applyInArrow(run_shard, schema)
         .groupBy(*map(quoted, columns))
         .agg(*(total.alias(name) for name, (_, total) in results.items()))
     )
 
 
-def _paired(side: DataFrame, own: str, own_stride: int, partners: int, partner_stride: int):
-    """Group a side by meeting: each of its parts is repeated once for every part of the other."""
-    meetings = f"transform(sequence(0, {partners - 1}), p -> {own} * {own_stride} + p * {partner_stride})"
-    return side.selectExpr("*", f"explode({meetings}) AS meeting").groupBy("meeting")
+def _blocks_with_shards(
+    rows: DataFrame, keys: Sequence[str], trees: DataFrame, sizes: dict[str, int]
+) -> PandasCogroupedOps:
+    """A group for each block of rows and shard of trees; both are of bounded size.
+
+    Models fill the shards one after another, so most are scored in a single shard.
+    """
+    spark = rows.sparkSession
+    shards = math.ceil(sum(sizes.values()) / MAX_BROADCAST_NODES)
+    idle_cores = math.ceil(spark.sparkContext.defaultParallelism / shards)
+    blocks = max(math.ceil(rows.count() / _ROWS_PER_BLOCK), idle_cores, 2)
+
+    extents = zip(sizes, accumulate(sizes.values(), initial=0), sizes.values())
+    extents = small_frame(spark, extents, {"model": "string", "start": "bigint", "size": "bigint"})
+    sharded = trees.join(F.broadcast(extents), "model").selectExpr(
+        *trees.columns,
+        f"(start + pmod(xxhash64(tree_id), size)) DIV {MAX_BROADCAST_NODES} AS shard",
+        f"explode(sequence(0, {blocks - 1})) AS block",
+    )
+    blocked = rows.selectExpr(
+        "*",
+        f"explode(sequence(0, {shards - 1})) AS shard",
+        f"pmod(xxhash64({', '.join(map(quoted, keys))}), {blocks}) AS block",
+    )
+
+    def by_task(side: DataFrame) -> GroupedData:
+        numbered = side.selectExpr("* EXCEPT (shard, block)", f"int(shard * {blocks} + block) AS task")
+        return numbered.repartitionById(shards * blocks, "task").groupBy("task")
+
+    return by_task(blocked).cogroup(by_task(sharded))
 
 
 def _run_kernel(
@@ -139,7 +166,7 @@ def _run_kernel(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     prepared = {}
-    for batch in batches:
+    for batch in _larger(batches):
         for model, ensemble in ensembles.items():
             rows = batch
             if model in held_out:
@@ -149,3 +176,14 @@ def _run_kernel(
                     prepared[model] = kernel(ensemble)
                 kept = {name: rows[name] for name in keep} | {"model": pa.repeat(model, len(rows))}
                 yield pa.record_batch(kept | prepared[model](rows))
+
+
+def _larger(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _ROWS_PER_BATCH:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)

@@ -89,9 +89,14 @@ def courier_dashboard(
     active_only: bool = False,
 ) -> DataFrame:
     """Tenure and service measures for each courier, fastest first."""
+    sums = service.ordered_delivery_sums(deliveries, orders, restaurants, "delivery_person_id")
+    return dashboard_report(sums, couriers.where("is_active") if active_only else couriers, as_of)
+
+
+def dashboard_report(sums: DataFrame, couriers: DataFrame, as_of: date | None) -> DataFrame:
+    """The dashboard, from each courier's sums."""
     return (
-        service.ordered_delivery_sums(deliveries, orders, restaurants, "delivery_person_id")
-        .join(couriers.where("is_active") if active_only else couriers, "delivery_person_id")
+        sums.join(couriers, "delivery_person_id")
         .select(
             "delivery_person_id",
             "name",

@@ -13,6 +13,7 @@ from doorstep.operators.cleaning import plausible_time
 # The sketch's rank error is the inverse of this, a tenth of the 0.001 that the report allows.
 _PERCENTILE_ACCURACY = 10_000
 
+AREA_DAYS = ("customer_area", "day_type")
 CONDITIONS = ("traffic_condition", "weather_condition")
 CONDITION_MEANS = (
     "avg_rating",
@@ -67,39 +68,43 @@ def monthly_delivery_summary(deliveries: DataFrame) -> DataFrame:
     return monthly_figures(deliveries).orderBy(F.asc_nulls_last("year_month"))
 
 
+def with_day_type(deliveries: DataFrame) -> DataFrame:
+    return deliveries.withColumn("day_type", day_type("order_placed_at"))
+
+
 def weekday_weekend_by_area(
     deliveries: DataFrame, orders: DataFrame, restaurants: DataFrame
 ) -> DataFrame:
     """Service measures of each customer area, on weekdays and at weekends."""
-    keys = ["customer_area", "day_type"]
-    labelled = deliveries.withColumn("day_type", day_type("order_placed_at"))
-    return (
-        service.ordered_delivery_sums(labelled, orders, restaurants, *keys)
-        .select(
-            *keys,
-            "n_deliveries",
-            *service.means(
-                "avg_order_value",
-                "avg_rating",
-                "avg_delivery_time_min",
-                "avg_actual_delivery_time_min",
-                "avg_distance_km",
-                "avg_speed_km_per_min",
-            ),
-        )
-        .orderBy(*map(F.asc_nulls_last, keys))
+    sums = service.ordered_delivery_sums(with_day_type(deliveries), orders, restaurants, *AREA_DAYS)
+    return area_day_report(sums)
+
+
+def area_day_report(sums: DataFrame) -> DataFrame:
+    """The weekday and weekend report, from its sums."""
+    means = service.means(
+        "avg_order_value",
+        "avg_rating",
+        "avg_delivery_time_min",
+        "avg_actual_delivery_time_min",
+        "avg_distance_km",
+        "avg_speed_km_per_min",
     )
+    return sums.select(*AREA_DAYS, "n_deliveries", *means).orderBy(*map(F.asc_nulls_last, AREA_DAYS))
 
 
 def traffic_weather_summary(
     deliveries: DataFrame, orders: DataFrame, restaurants: DataFrame
 ) -> DataFrame:
     """Service measures for each pairing of traffic and weather."""
-    return (
-        service.ordered_delivery_sums(deliveries, orders, restaurants, *CONDITIONS)
-        .select(*CONDITIONS, "n_deliveries", *service.means(*CONDITION_MEANS))
-        .orderBy(*map(F.asc_nulls_last, CONDITIONS))
-    )
+    sums = service.ordered_delivery_sums(deliveries, orders, restaurants, *CONDITIONS)
+    return conditions_report(sums)
+
+
+def conditions_report(sums: DataFrame) -> DataFrame:
+    """The traffic and weather summary, from its sums."""
+    figures = sums.select(*CONDITIONS, "n_deliveries", *service.means(*CONDITION_MEANS))
+    return figures.orderBy(*map(F.asc_nulls_last, CONDITIONS))
 
 
 def time_rating_by_month(deliveries: DataFrame) -> DataFrame:

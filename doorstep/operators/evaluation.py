@@ -28,7 +28,8 @@ SQUARED_ERROR = f"{ERROR} * {ERROR}"
 METRICS = ("r2", "mae", "mape", "rmse")
 SEGMENT_FEATURES = ("traffic_level", "weather", "vehicle_type")
 
-_MAX_MODELS = 100_000
+# A list of models with a few figures each is small; a longer one means that a column is mixed up.
+MAX_MODELS = 100_000
 
 
 def regression_metrics(predictions: DataFrame, *by: str) -> DataFrame:
@@ -92,7 +93,7 @@ def model_summary(predictions: DataFrame, models: Sequence[str] = MODELS) -> Dat
 def rank_models(predictions: DataFrame) -> DataFrame:
     """The models that have test rows, best first, with the gap between test and training RMSE."""
     errors = train_and_test_errors(predictions).where("n_test > 0")
-    found = collect_at_most(errors, _MAX_MODELS, "models")
+    found = collect_at_most(errors, MAX_MODELS, "models")
     ranked = enumerate(sorted(found, key=lambda row: (row.test_rmse, row.model)), start=1)
     return small_frame(
         predictions.sparkSession,

@@ -12,7 +12,8 @@ from doorstep.sources.workspace import checkpointed
 
 def latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     """Each key's whole row with the greatest ``order``. Tasks keep one per key before shuffling."""
-    return rows.groupBy(key).agg(F.max_by(F.struct("*"), order).alias("row")).select("row.*")
+    rest = F.struct(order, *(name for name in rows.columns if name not in (key, order)))
+    return rows.groupBy(key).agg(F.max(rest).alias("rest")).select(key, "rest.*").select(rows.columns)
 
 
 def upsert(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -> None:

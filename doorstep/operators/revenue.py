@@ -1,4 +1,4 @@
-"""Reports on where order value comes from. Money is summed as decimals, so rankings are exact."""
+"""Reports on where order value comes from. Money is summed in cents, so rankings are exact."""
 
 from datetime import date
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.dates import day_or_today, midnight
 from doorstep.functions.numbers import round_half_away
+from doorstep.operators.service import ORDER_CENTS
+
+_TOTAL_CENTS = f"sum(bigint({ORDER_CENTS})) AS cents"
 
 
 def top_revenue_areas(
@@ -22,14 +25,14 @@ def top_revenue_areas(
         .groupBy("delivery_id", "restaurant_area")
         .agg(F.expr("count(*) AS n_reports"))
     )
-    values = orders.groupBy("delivery_id").agg(F.expr("sum(order_value) AS value"))
+    values = orders.groupBy("delivery_id").agg(F.expr(_TOTAL_CENTS))
     return (
         reports.join(values, "delivery_id")
         .groupBy("restaurant_area")
-        .agg(F.expr("sum(value * n_reports) AS total"))
-        .orderBy(F.desc_nulls_last("total"), F.asc_nulls_last("restaurant_area"))
+        .agg(F.expr("sum(CAST(cents AS decimal(20)) * n_reports) AS cents"))
+        .orderBy(F.desc_nulls_last("cents"), F.asc_nulls_last("restaurant_area"))
         .limit(k)
-        .selectExpr("restaurant_area", "double(total) AS total")
+        .selectExpr("restaurant_area", "cents / 100d AS total")
     )
 
 
@@ -39,16 +42,16 @@ def top_customers(orders: DataFrame, k: int = 20) -> DataFrame:
         orders.groupBy("customer_id")
         .agg(
             F.expr("count(*) AS n_deliveries"),
-            F.expr("sum(order_value) AS total"),
+            F.expr(_TOTAL_CENTS),
             F.expr("count(order_value) AS n_valued"),
         )
-        .orderBy(F.desc_nulls_last("total"), F.asc_nulls_last("customer_id"))
+        .orderBy(F.desc_nulls_last("cents"), F.asc_nulls_last("customer_id"))
         .limit(k)
         .select(
             "customer_id",
             "n_deliveries",
-            F.expr("double(total) AS total_order_value"),
-            round_half_away(F.try_divide("total", "n_valued"), 2).alias("avg_order_value"),
+            F.expr("cents / 100d AS total_order_value"),
+            round_half_away(F.expr("try_divide(cents, 100 * n_valued)"), 2).alias("avg_order_value"),
         )
     )
 
@@ -63,7 +66,7 @@ def top_customers_by_area_cuisine(
     """
     market = ["area", "cuisine_type"]
     ranking = Window.partitionBy(*market).orderBy(
-        F.desc("is_market"), F.desc_nulls_last("total"), F.asc_nulls_last("customer_id")
+        F.desc("is_market"), F.desc_nulls_last("cents"), F.asc_nulls_last("customer_id")
     )
     return (
         orders.join(restaurants, "restaurant_id")
@@ -71,18 +74,18 @@ def top_customers_by_area_cuisine(
         .agg(
             F.grouping("customer_id").alias("is_market"),
             F.expr("count(*) AS n_orders"),
-            F.expr("sum(order_value) AS total"),
+            F.expr(_TOTAL_CENTS),
         )
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= k + 1)
-        .withColumn("market_value", F.first("total").over(ranking))
+        .withColumn("market_cents", F.first("cents").over(ranking))
         .where("is_market = 0")
         .selectExpr(
             *market,
             "position - 1 AS place",
             "customer_id",
             "n_orders",
-            "double(total) AS total_order_value",
-            "double(market_value) AS market_value",
+            "cents / 100d AS total_order_value",
+            "market_cents / 100d AS market_value",
         )
     )

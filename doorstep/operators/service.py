@@ -6,10 +6,16 @@ combinations: each side is summed per delivery first, and the join multiplies th
 that is repeated a million times on both sides therefore costs one joined row, not a million squared.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.numbers import round_half_away
+from doorstep.sources.workspace import checkpointed
+
+# Whole cents add up exactly, as decimals do, but several times faster.
+ORDER_CENTS = "rint(double(order_value) * 100)"
 
 _DELIVERY_MEASURES = {
     "rating": "delivery_rating",
@@ -18,15 +24,15 @@ _DELIVERY_MEASURES = {
     "speed": "try_divide(delivery_distance_km, delivery_time_min)",
 }
 
-# Report column: the measure that it averages, and its decimal places.
+# Report column: its dividend and divisor, and its decimal places.
 _MEANS = {
-    "avg_time": ("time", 2),
-    "avg_rating": ("rating", 2),
-    "avg_delivery_time_min": ("time", 2),
-    "avg_actual_delivery_time_min": ("travel", 2),
-    "avg_order_value": ("value", 2),
-    "avg_distance_km": ("distance", 2),
-    "avg_speed_km_per_min": ("speed", 3),
+    "avg_time": ("time_sum", "time_n", 2),
+    "avg_rating": ("rating_sum", "rating_n", 2),
+    "avg_delivery_time_min": ("time_sum", "time_n", 2),
+    "avg_actual_delivery_time_min": ("travel_sum", "travel_n", 2),
+    "avg_order_value": ("cents_sum", "100d * cents_n", 2),
+    "avg_distance_km": ("distance_sum", "distance_n", 2),
+    "avg_speed_km_per_min": ("speed_sum", "speed_n", 3),
 }
 
 
@@ -46,32 +52,15 @@ def order_sums(orders: DataFrame, restaurants: DataFrame, *keys: str) -> DataFra
         .groupBy("delivery_id", *keys)
         .agg(
             F.expr("count(*) AS n_orders"),
-            *_sum_and_count("value", "order_value"),
+            *_sum_and_count("cents", ORDER_CENTS),
             *_sum_and_count("kitchen", "avg_preparation_time_min"),
         )
     )
 
 
 def combine_sums(per_delivery: DataFrame, per_order: DataFrame, *keys: str) -> DataFrame:
-    """Sums per key over every combination of a delivery row and one of its order rows.
-
-    ``travel`` is the delivery time less the restaurant's usual kitchen time.
-    """
-    products = {
-        "n_deliveries": "n_deliveries * n_orders",
-        "value_sum": "value_sum * n_deliveries",
-        "value_n": "value_n * n_deliveries",
-        "travel_sum": "time_sum * kitchen_n - kitchen_sum * time_n",
-        "travel_n": "time_n * kitchen_n",
-    }
-    for measure in _DELIVERY_MEASURES:
-        products[f"{measure}_sum"] = f"{measure}_sum * n_orders"
-        products[f"{measure}_n"] = f"{measure}_n * n_orders"
-    return (
-        per_delivery.join(per_order, "delivery_id")
-        .groupBy(*keys)
-        .agg(*(F.expr(f"sum({product}) AS {name}") for name, product in products.items()))
-    )
+    """Sums per key over every combination of a delivery row and one of its order rows."""
+    return per_delivery.join(per_order, "delivery_id").groupBy(*keys).agg(*_combined_sums())
 
 
 def ordered_delivery_sums(
@@ -82,15 +71,45 @@ def ordered_delivery_sums(
     return combine_sums(per_delivery, order_sums(orders, restaurants), *keys)
 
 
+def ordered_delivery_sums_by_each(
+    deliveries: DataFrame, orders: DataFrame, restaurants: DataFrame, *key_sets: Sequence[str]
+) -> list[DataFrame]:
+    """:func:`ordered_delivery_sums` for several sets of keys, none shared, from a single join."""
+    keys = [key for key_set in key_sets for key in key_set]
+    which = F.coalesce(*(F.when(F.grouping(own[0]) == 0, n) for n, own in enumerate(key_sets)))
+    sums = checkpointed(
+        delivery_sums(deliveries, "delivery_id", *keys)
+        .join(order_sums(orders, restaurants), "delivery_id")
+        .groupingSets([list(key_set) for key_set in key_sets], *keys)
+        .agg(which.alias("key_set"), *_combined_sums())
+    )
+    return [sums.where(f"key_set = {number}") for number in range(len(key_sets))]
+
+
 def means(*columns: str, rounded: bool = True) -> list[Column]:
     """The named report columns, from the sums. A mean of no values is null."""
     result = []
     for column in columns:
-        measure, places = _MEANS[column]
-        mean = F.expr(f"try_divide({measure}_sum, {measure}_n)")
+        total, count, places = _MEANS[column]
+        mean = F.expr(f"try_divide({total}, {count})")
         result.append((round_half_away(mean, places) if rounded else mean).alias(column))
     return result
 
 
+def _combined_sums() -> list[Column]:
+    """``travel`` is the delivery time less the restaurant's usual kitchen time."""
+    products = {
+        "n_deliveries": "n_deliveries * n_orders",
+        "cents_sum": "cents_sum * n_deliveries",
+        "cents_n": "cents_n * n_deliveries",
+        "travel_sum": "time_sum * kitchen_n - kitchen_sum * time_n",
+        "travel_n": "time_n * kitchen_n",
+    }
+    for measure in _DELIVERY_MEASURES:
+        products[f"{measure}_sum"] = f"{measure}_sum * n_orders"
+        products[f"{measure}_n"] = f"{measure}_n * n_orders"
+    return [F.expr(f"sum({product}) AS {name}") for name, product in products.items()]
+
+
 def _sum_and_count(measure: str, value: str) -> list[Column]:
     return [F.expr(f"sum({value}) AS {measure}_sum"), F.expr(f"count({value}) AS {measure}_n")]

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.operators import couriers, delays, revenue
+from doorstep.operators import couriers, delays, revenue, service
 from doorstep.operators.frames import stack_labelled
 from doorstep.plans.business.queries import REPORT_DATE, SOURCE_TABLES
 from doorstep.sources.tables import read_tables, store_reports
@@ -48,14 +48,20 @@ def write_business_insights(
 ) -> dict[str, DataFrame]:
     """Replace the five insight reports, as of today unless a day is given, and return them."""
     deliveries, orders, restaurants, persons = read_tables(spark, input_dir, *SOURCE_TABLES)
+    by_courier, by_area_day, by_conditions = service.ordered_delivery_sums_by_each(
+        delays.with_day_type(deliveries),
+        orders,
+        restaurants,
+        ["delivery_person_id"],
+        delays.AREA_DAYS,
+        delays.CONDITIONS,
+    )
     reports = {
         "top_customers": revenue.top_customers(orders),
         "monthly_delivery_summary": delays.monthly_delivery_summary(deliveries),
-        "courier_dashboard": couriers.courier_dashboard(
-            deliveries, orders, restaurants, persons, as_of
-        ),
-        "weekday_weekend_by_area": delays.weekday_weekend_by_area(deliveries, orders, restaurants),
-        "traffic_weather_summary": delays.traffic_weather_summary(deliveries, orders, restaurants),
+        "courier_dashboard": couriers.dashboard_report(by_courier, persons, as_of),
+        "weekday_weekend_by_area": delays.area_day_report(by_area_day),
+        "traffic_weather_summary": delays.conditions_report(by_conditions),
     }
     return store_reports(reports, output_dir)
 

@@ -43,18 +43,19 @@ def parse_lines(lines: DataFrame, columns: Columns) -> DataFrame:
         f"if(is_valid, {_cast(field, kind)}, NULL) AS {quoted(name)}"
         for field, (name, kind) in zip(raw, columns.items())
     ]
-    # Exploding a single element keeps a later filter from being pushed below the split, where the
-    # pattern would be matched again for every field that the filter mentions.
+    # The last step is a generator of one row. It keeps a later filter from being pushed below the
+    # split, where the pattern would be matched again for every field that the filter depends on.
     return (
         lines.where(r"line_no != 1 AND line_text NOT IN ('', '\r')")
-        .select(*ORIGIN, F.explode(F.array(fields)).alias("fields"))
+        .select(*ORIGIN, fields.alias("fields"))
         .selectExpr(
             *ORIGIN,
             "size(fields) AS n_fields",
             *(f"{_unquoted(f'get(fields, {i})')} AS {field}" for i, field in enumerate(raw)),
         )
         .withColumn("is_valid", reduce(and_, checks))
-        .selectExpr(*ORIGIN, "is_valid", *typed)
+        .selectExpr(*ORIGIN, f"struct(is_valid, {', '.join(typed)}) AS parsed")
+        .selectExpr(*ORIGIN, "inline(array(parsed))")
     )
 
 

@@ -34,7 +34,7 @@ class CourierTrend:
     def __init__(self, spark: SparkSession, output_dir: str, couriers: DataFrame):
         self.spark, self.output_dir, self.couriers = spark, output_dir, couriers
         monthly, trend = files.join(output_dir, "monthly"), files.join(output_dir, "trend")
-        self.monthly = VersionedTable(spark, monthly, _MONTHLY, F.col("year_month"))
+        self.monthly = VersionedTable(spark, monthly, _MONTHLY, F.expr("year_month DIV 100"))
         self.trend = VersionedTable(spark, trend, _TREND)
 
     def start(self, deliveries_feed: str, pace: feeds.Pace = feeds.CATCH_UP) -> StreamingQuery:

@@ -12,7 +12,6 @@ from doorstep.session import concurrently
 from doorstep.sources import files
 from doorstep.sources.schemas import TABLES
 from doorstep.sources.versioned import BatchTable
-from doorstep.sources.workspace import cached
 from doorstep.streaming import feeds
 
 _REPORT = ["delivery_id", "recorded_at"]
@@ -39,26 +38,26 @@ class DeliveryIntake:
         return feeds.start(reports.writeStream.foreachBatch(self.store), self.output_dir, pace)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        reports = batch.withColumn("recorded_month", year_month("recorded_at"))
-        months = [month for (month,) in reports.select("recorded_month").distinct().collect()]
-        seen = self._stored().where(F.col("recorded_month").isin(months)).where(f"batch < {batch_id}")
         by_distance = F.expr("if(delivery_distance_km > 0, 'accepted', 'bad_distance')")
-        unseen = (
-            reports.distinct()
-            .join(seen, _REPORT, "left_anti")
-            .withColumn("status", F.when(plausible_time(), by_distance).otherwise("bad_time"))
-            .hint("rebalance", "recorded_month")
+        reports = batch.withColumns(
+            {
+                "status": F.when(plausible_time(), by_distance).otherwise("bad_time"),
+                "recorded_month": year_month("recorded_at"),
+            }
+        )
+        months = [month for (month,) in reports.select("recorded_month").distinct().collect()]
+
+        def append(table: BatchTable, rows: DataFrame) -> None:
+            seen = table.read().where(F.col("recorded_month").isin(months)).where(f"batch < {batch_id}")
+            table.write(batch_id, rows.distinct().join(seen, _REPORT, "left_anti"))
+
+        concurrently(
+            self.spark,
+            partial(append, self.accepted, reports.where("status = 'accepted'")),
+            partial(append, self.quarantine, reports.where("status != 'accepted'")),
         )
-        with cached(unseen):
-            concurrently(
-                self.spark,
-                partial(self.accepted.write, batch_id, unseen.where("status = 'accepted'")),
-                partial(self.quarantine.write, batch_id, unseen.where("status != 'accepted'")),
-            )
 
     def result(self) -> DataFrame:
         """Both tables together: every report taken in so far, with its status."""
-        return self._stored().select(*TABLES["deliveries"], "status")
-
-    def _stored(self) -> DataFrame:
-        return self.accepted.read().unionByName(self.quarantine.read())
+        stored = self.accepted.read().unionByName(self.quarantine.read())
+        return stored.select(*TABLES["deliveries"], "status")
