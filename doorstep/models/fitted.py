@@ -41,6 +41,16 @@ class Models:
     trees: DataFrame | None = None
     held_out: dict[str, int] = field(default_factory=dict)
 
+    def __or__(self, other: "Models") -> "Models":
+        """The models of both, which are then applied in one pass."""
+        trees = [models.trees for models in (self, other) if models.trees is not None]
+        return Models(
+            self.spec,
+            self.linear | other.linear,
+            union_all(trees) if trees else None,
+            self.held_out | other.held_out,
+        )
+
     def only(self, names: Iterable[str]) -> "Models":
         """The named models alone."""
         names = list(names)
@@ -73,7 +83,7 @@ class Models:
         if name in self.linear:
             description["linear"] = self.linear[name].to_dict()
         else:
-            write_parquet(self.only([name]).trees, files.join(folder, "trees"))
+            write_parquet(self.only([name]).trees.hint("rebalance"), files.join(folder, "trees"))
         files.write_json(spark, files.join(folder, "model.json"), description)
 
 
@@ -102,7 +112,7 @@ def fit_models(
     """
     spark = train.sparkSession
     held_out = {fit.name: fit.held_out for fit in fits if fit.held_out is not None}
-    if not held_out:
+    if not held_out and "fold" not in train.columns:
         train = train.withColumn("fold", F.lit(0))
     linear = [fit for fit in fits if isinstance(fit.settings, LinearSettings)]
     forests = [fit for fit in fits if isinstance(fit.settings, ForestSettings)]

@@ -13,9 +13,7 @@ from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
 
 from doorstep.models.bootstrap import Bootstrap
 from doorstep.models.cells import Binning, Block, Cells, add_up, cached_cells

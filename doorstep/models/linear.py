@@ -9,6 +9,7 @@ each with an encoding of its own, is then solved from the same small matrices.
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import combinations_with_replacement
+from statistics import median_low
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from doorstep.settings import FeatureSpec, Fit
 MAX_TERMS = 4096
 _MAX_PRODUCTS = 2_000_000
 
+_GLIMPSE_ROWS = 25
 _RANK_TOLERANCE = 1e-11
 _LASSO_TOLERANCE = 1e-11
 _LASSO_MAX_SWEEPS = 100_000
@@ -111,15 +113,18 @@ def predict_linear(
 class _TermProducts:
     """Sums of products of every two terms, and the range of each number, per fold.
 
-    Numbers are measured from one of their own values, which keeps the sums from cancelling when a
-    column lies far from zero.
+    Numbers are measured from a typical value among the first rows. The fit does not depend on that
+    origin; it only keeps the sums from cancelling when a column lies far from zero.
     """
 
     def __init__(self, train: DataFrame, spec: FeatureSpec):
         self.spec = spec
         numbers = spec.numeric_and_label
-        sample = train.selectExpr(*map(as_number, numbers)).toDF(*numbers).dropna().first()
-        self.origins = dict(zip(numbers, sample or [0.0] * len(numbers)))
+        glimpse = train.selectExpr(*map(as_number, numbers)).head(_GLIMPSE_ROWS)
+        self.origins = {
+            name: median_low([row[place] for row in glimpse if row[place] is not None] or [0.0])
+            for place, name in enumerate(numbers)
+        }
 
         kinds = [("one", "")]
         kinds += [("level", name) for name in spec.categorical]

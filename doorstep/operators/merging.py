@@ -19,7 +19,7 @@ def latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
 def upsert(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -> None:
     """Replace or add the rows of some keys, in a table whose partition follows from the keys.
 
-    ``changes`` is read several times, so it should be cached or checkpointed.
+    ``changes`` is read several times, so it should be checkpointed.
     """
     touched = table.partitions_of(changes)
     if touched:

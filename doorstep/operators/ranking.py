@@ -12,18 +12,24 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.operators.frames import join_null_safe
+from doorstep.operators.frames import broadcast_if_small, join_null_safe
 
-# Several ranges per shuffle partition even out the luck of hashing ranges to partitions.
+# Several ranges per shuffle partition even out the luck of hashing ranges to partitions. Beyond the
+# first few, ranges are not made smaller than is worth their bookkeeping.
 _RANGES_PER_PARTITION = 4
+_FEW_RANGES = 32
+_MIN_RANGE_ROWS = 50_000
 
 
 def range_cuts(rows: DataFrame, value: str) -> list[float]:
     """Ascending values that cut the rows into ranges of about equal size."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = _RANGES_PER_PARTITION * partitions
-    shares = [step / ranges for step in range(1, ranges)]
-    return sorted(set(filter(math.isfinite, rows.approxQuantile(value, shares, 0.25 / ranges))))
+    most = max(_RANGES_PER_PARTITION * partitions, _FEW_RANGES)
+    shares = ", ".join(f"{step / most}d" for step in range(most))
+    sketch = f"percentile_approx({value}, array({shares}), {4 * most})"
+    ((n_rows, starts),) = rows.selectExpr("count(*)", sketch).collect()
+    stride = max(most // max(n_rows // _MIN_RANGE_ROWS, _FEW_RANGES), 1)
+    return sorted(set(filter(math.isfinite, (starts or [])[stride::stride])))
 
 
 def with_ranges(rows: DataFrame, columns: dict[str, tuple[str, Sequence[float]]]) -> DataFrame:
@@ -85,7 +91,7 @@ def running_totals(
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumns({f"{w}_running": F.sum(w).over(so_far) for w in weights})
     return (
-        join_null_safe(local, offsets, [*keys, "value_range"])
+        join_null_safe(local, broadcast_if_small(offsets), [*keys, "value_range"])
         .withColumns({f"{w}_running": F.expr(f"{w}_running + {w}_offset") for w in weights})
         .drop("value_range", *(f"{w}_offset" for w in weights))
     )

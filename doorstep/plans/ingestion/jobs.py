@@ -113,3 +113,22 @@ def csv_export_reload(
     """Export the orders with their restaurants as CSV, and return what reading the files gives."""
     rows = facts.orders_with_restaurants(*read_tables(spark, input_dir, "food_orders", "restaurants"))
     return store_csv(rows, files.join(output_folder(spark, output_dir, "order-export"), "orders"))
+
+
+def csv_sink(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    table: str = "delivery_persons",
+) -> DataFrame:
+    """Copy a source table to ``<table>.csv``, for tools that read nothing else, and read it back."""
+    path = files.join(output_folder(spark, output_dir, "csv-copy"), f"{table}.csv")
+    return store_csv(read_table(spark, input_dir, table), path)
+
+
+def parquet_io(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, table: str = "deliveries"
+) -> DataFrame:
+    """Copy a source table to ``<table>.parquet``, which is far faster to query than CSV."""
+    path = files.join(output_folder(spark, output_dir, "parquet-copy"), f"{table}.parquet")
+    return store_parquet(read_table(spark, input_dir, table), path)

@@ -4,7 +4,8 @@ Each stage reads what the stage before it wrote, and everything a run knows is i
 so stages can run apart and a stopped run can be resumed::
 
     inputs/       cleaned, split, labels and encoded as CSV; native as Parquet; encoding.json
-    models/       a folder per model, with its training error and cross-validation in scores.json
+    models/       a folder per model, which any session can load
+    scores/       a folder per model, with its training error and cross-validated metrics
     predictions/  CSV, by model and dataset
     reports/      CSV: summary, training scores, coefficients, importances and Shapley means
 """
@@ -66,21 +67,24 @@ class ModellingRun:
         start, end = STAGES.index(first), STAGES.index(last)
         if start > end:
             raise ValueError(f"{first} comes after {last}")
-        steps = [self._prepare, self._train, self._predict, self._report]
-        for position, step in enumerate(steps[: end + 1]):
-            step(reuse=resume or position < start)
+        # Scores take five more fits per tree model, so they are not made only in order to predict.
+        train = partial(self._train, with_scores=(first, last) != ("predict", "predict"))
+        for position, step in enumerate([self._prepare, train, self._predict, self._report]):
+            if position <= end:
+                step(reuse=resume or position < start)
 
     def inputs(self) -> DataFrame:
         """The prepared orders, with ``dataset``, ``fold`` and the codes of their categories."""
         return self.spark.read.parquet(self.path("inputs", "native"))
 
-    def models(self) -> Models:
-        return load_models(self.spark, [self.path("models", name) for name in self.settings])
+    def models(self, names: Sequence[str] | None = None) -> Models:
+        """The saved models, or some of them."""
+        return load_models(self.spark, [self.path("models", n) for n in names or self.settings])
 
     def scores(self) -> DataFrame:
         """Each model's training RMSE and, for the tree models, mean cross-validated metrics."""
         saved = [
-            files.read_json(self.spark, self.path("models", name, "scores.json"))
+            files.read_json(self.spark, self.path("scores", name, "scores.json"))
             for name in self.settings
         ]
         return small_frame(self.spark, [list(map(row.get, _SCORES)) for row in saved], _SCORES)
@@ -126,37 +130,43 @@ class ModellingRun:
                 lambda: write_parquet(encoding.with_codes(split), place("native"), by_dataset),
             )
 
-    def _train(self, reuse: bool) -> None:
-        wanted = {
-            name: settings
-            for name, settings in self.settings.items()
-            if not (reuse and self._is_current(f"models/{name}", [name]))
-        }
-        if not wanted:
-            return
-        validated = {name: settings for name, settings in wanted.items() if name in TREE_MODELS}
-        fits = [Fit(name, settings) for name, settings in wanted.items()]
+    def _train(self, reuse: bool, with_scores: bool) -> None:
+        def due(output: str) -> list[str]:
+            names = list(self.settings)
+            return [n for n in names if not (reuse and self._is_current(f"{output}/{n}", [n]))]
+
+        to_fit, to_score = due("models"), due("scores") if with_scores else []
+        validated = {name: self.settings[name] for name in to_score if name in TREE_MODELS}
+        fits = [Fit(name, self.settings[name]) for name in to_fit]
         fits += selection.fold_fits(validated, self.parameters.folds)
         train = self.inputs().where(IS_TRAIN)
-        models = fit_models(train, fits, self.spec, self.parameters.seed)
-
-        # A final model scores all rows and a fold's model its own fold, so each is one group.
-        metrics = regression_metrics(models.predict_labelled(train), "model")
-        is_final = F.col("model").isin(*wanted)
-        scores = metrics.groupBy(selection.candidate_of("model").alias("model")).agg(
-            F.max(F.when(is_final, F.col("n"))).alias("n_train"),
-            F.max(F.when(is_final, F.col("rmse"))).alias("train_rmse"),
-            *(F.avg(F.when(~is_final, F.col(name))).alias(f"cv_{name}") for name in METRICS),
+        fitted = fit_models(train, fits, self.spec, self.parameters.seed)
+        concurrently(self.spark, *(partial(self._save_model, fitted, name) for name in to_fit))
+        self.fitted += to_fit
+        if to_score:
+            self._save_scores(train, to_score, fitted.only(fitted.held_out))
+
+    def _save_model(self, models: Models, name: str) -> None:
+        with ledger.making(self.spark, self.path("models", name), self._ingredients([name])):
+            models.save(self.spark, name, self.path("models", name))
+
+    def _save_scores(self, train: DataFrame, names: list[str], fold_models: Models) -> None:
+        """A saved model predicts all training rows and a fold's model its fold: a group each."""
+        predictions = (self.models(names) | fold_models).predict_labelled(train)
+        is_saved = F.col("model").isin(names)
+        scores = (
+            regression_metrics(predictions, "model")
+            .groupBy(selection.candidate_of("model").alias("model"))
+            .agg(
+                F.max(F.when(is_saved, F.col("n"))).alias("n_train"),
+                F.max(F.when(is_saved, F.col("rmse"))).alias("train_rmse"),
+                *(F.avg(F.when(~is_saved, F.col(name))).alias(f"cv_{name}") for name in METRICS),
+            )
         )
-        saves = [partial(self._save_model, models, row.asDict()) for row in scores.collect()]
-        concurrently(self.spark, *saves)
-        self.fitted += wanted
-
-    def _save_model(self, models: Models, scores: dict) -> None:
-        name, folder = scores["model"], self.path("models", scores["model"])
-        with ledger.making(self.spark, folder, self._ingredients([name])):
-            models.save(self.spark, name, folder)
-            files.write_json(self.spark, files.join(folder, "scores.json"), scores)
+        for row in scores.collect():
+            folder = self.path("scores", row.model)
+            with ledger.making(self.spark, folder, self._ingredients([row.model])):
+                files.write_json(self.spark, files.join(folder, "scores.json"), row.asDict())
 
     def _predict(self, reuse: bool) -> None:
         if reuse and self._is_current("predictions", self.settings):

@@ -9,7 +9,7 @@ from doorstep.operators import service
 from doorstep.operators.merging import upsert
 from doorstep.sources import files
 from doorstep.sources.versioned import VersionedTable
-from doorstep.sources.workspace import cached
+from doorstep.sources.workspace import checkpointed
 from doorstep.streaming import feeds
 
 _DAILY = {
@@ -49,12 +49,12 @@ class AreaBoard:
         return feeds.start(writer, self.output_dir, pace)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            upsert(self.daily, changed, ["day", "customer_area"])
-            ((first, last),) = changed.selectExpr("min(day)", "max(day)").collect()
+        changed = checkpointed(changed)
+        ((first, last),) = changed.selectExpr("string(min(day))", "string(max(day))").collect()
         if first is not None:
-            with cached(self._boards(F.lit(first), F.date_add(F.lit(last), self.days))) as boards:
-                upsert(self.boards, boards, ["as_of"])
+            upsert(self.daily, changed, ["day", "customer_area"])
+            boards = self._boards(F.lit(first).cast("date"), F.date_add(F.lit(last), self.days))
+            upsert(self.boards, checkpointed(boards), ["as_of"])
 
     def result(self) -> DataFrame:
         return self.boards.read()

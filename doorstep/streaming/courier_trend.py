@@ -8,7 +8,7 @@ from doorstep.operators.couriers import latest_trend, monthly_courier_times
 from doorstep.operators.merging import upsert
 from doorstep.sources import files
 from doorstep.sources.versioned import VersionedTable
-from doorstep.sources.workspace import cached
+from doorstep.sources.workspace import checkpointed
 from doorstep.streaming import feeds
 
 _COURIER = "delivery_person_id"
@@ -43,11 +43,11 @@ class CourierTrend:
         return feeds.start(writer, self.output_dir, pace)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            upsert(self.monthly, changed, [_COURIER, "year_month"])
-            histories = self.monthly.read().join(changed, _COURIER, "left_semi")
-            with cached(latest_trend(histories, self.couriers).select(*_TREND)) as trends:
-                upsert(self.trend, trends, [_COURIER])
+        changed = checkpointed(changed)
+        upsert(self.monthly, changed, [_COURIER, "year_month"])
+        histories = self.monthly.read().join(changed, _COURIER, "left_semi")
+        trends = latest_trend(histories, self.couriers).select(*_TREND)
+        upsert(self.trend, checkpointed(trends), [_COURIER])
 
     def result(self) -> DataFrame:
         return self.trend.read()

@@ -49,7 +49,7 @@ class DeliveryIntake:
 
         def append(table: BatchTable, rows: DataFrame) -> None:
             seen = table.read().where(F.col("recorded_month").isin(months)).where(f"batch < {batch_id}")
-            table.write(batch_id, rows.distinct().join(seen, _REPORT, "left_anti"))
+            table.write(batch_id, rows.dropDuplicates(_REPORT).join(seen, _REPORT, "left_anti"))
 
         concurrently(
             self.spark,

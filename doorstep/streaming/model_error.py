@@ -8,7 +8,7 @@ from doorstep.operators.merging import upsert
 from doorstep.operators.monitoring import weekly_error_by_weather
 from doorstep.sources import files
 from doorstep.sources.versioned import VersionedTable
-from doorstep.sources.workspace import cached
+from doorstep.sources.workspace import checkpointed
 from doorstep.streaming import feeds
 
 _KEYS = {"model": "string", "week_start": "date", "weather": "string"}
@@ -30,8 +30,7 @@ class ModelErrorTracker:
         return feeds.start(writer, self.output_dir, pace)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            upsert(self.weeks, changed, list(_KEYS))
+        upsert(self.weeks, checkpointed(changed), list(_KEYS))
 
     def result(self) -> DataFrame:
         return self.weeks.read()

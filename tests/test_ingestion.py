@@ -30,6 +30,8 @@ from tests.support import (
         jobs.delivery_data_audit,
         jobs.order_facts_table,
         jobs.csv_export_reload,
+        jobs.csv_sink,
+        jobs.parquet_io,
         loads.upsert_deliveries,
     ],
 )

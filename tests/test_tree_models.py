@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.models import forest, selection
 from doorstep.models.boosting import ordered_statistics
+from doorstep.models.bootstrap import Bootstrap
 from doorstep.models.fitted import fit_models, load_models
 from doorstep.operators.cleaning import clean_orders
 from doorstep.operators.evaluation import train_and_test_errors
@@ -158,6 +159,17 @@ def test_a_forest_on_two_rows_stays_within_their_labels(spark):
     assert all(40 <= row.y_pred <= 41 for row in fitted.predict(train, ["id"]).collect())
 
 
+@pytest.mark.parametrize("rows_per_cell", [1, 3, 64, 65, 10**7])
+def test_bootstrap_draws_are_poisson_and_independent_between_trees(rows_per_cell):
+    hashes = np.random.default_rng(5).integers(-(2**63), 2**63 - 1, 200_000)
+    bootstrap = Bootstrap(np.full(len(hashes), float(rows_per_cell)), hashes, seed=507)
+    first, second = bootstrap.draw(0), bootstrap.draw(1)
+    assert (first.mean(), first.var()) == pytest.approx((rows_per_cell,) * 2, rel=0.02)
+    assert np.mean(first == 0) == pytest.approx(np.exp(-rows_per_cell), abs=0.005)
+    assert abs(np.corrcoef(first, second)[0, 1]) < 0.01
+    assert np.array_equal(first, bootstrap.draw(0))
+
+
 def test_level_statistics_come_from_earlier_cohorts_only():
     n = np.full((3, 3), 10.0)
     statistics = ordered_statistics(n, n * [[90, 50, 10], [10, 50, 90], [10, 50, 90]])
