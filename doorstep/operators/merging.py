@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.operators.frames import join_null_safe
@@ -27,6 +27,26 @@ def upsert(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -> No
         table.replace(kept.unionByName(changes), touched)
 
 
+def accumulate(
+    table: VersionedTable,
+    sums: DataFrame,
+    keys: Sequence[str],
+    figures: Sequence[Column],
+    batch_id: int,
+) -> None:
+    """Add a batch's sums to the stored ones, and store beside them the ``figures`` that follow.
+
+    The table notes the batch together with the change, so a batch that is replayed adds nothing.
+    """
+    if table.note == batch_id:
+        return
+    sums = checkpointed(sums)
+    touched = table.partitions_of(sums)
+    totals = [F.sum(name).alias(name) for name in sums.columns if name not in keys]
+    merged = table.read(touched).select(sums.columns).union(sums).groupBy(*keys).agg(*totals)
+    table.replace(merged.select("*", *figures), touched, note=batch_id)
+
+
 def upsert_newer(table: VersionedTable, load: DataFrame, key: str, order: str) -> None:
     """Apply a load in which keys repeat, keeping each key's row with the greatest ``order``.
 

@@ -30,6 +30,7 @@ from doorstep.session import concurrently
 from doorstep.settings import DEFAULTS, MODELS, TREE_MODELS, Fit, Parameters
 from doorstep.sources import files, ledger
 from doorstep.sources.csv_files import distinct_names, read_written_csv, write_csv
+from doorstep.sources.schemas import ddl
 from doorstep.sources.tables import table_path, write_parquet
 
 STAGES = ("prepare", "train", "predict", "report")
@@ -74,8 +75,9 @@ class ModellingRun:
                 step(reuse=resume or position < start)
 
     def inputs(self) -> DataFrame:
-        """The prepared orders, with ``dataset``, ``fold`` and the codes of their categories."""
-        return self.spark.read.parquet(self.path("inputs", "native"))
+        """The prepared orders, with their ``dataset`` and ``fold``."""
+        columns = order_columns(self.spec) | {"fold": "int", "dataset": "string"}
+        return self.spark.read.schema(ddl(columns)).parquet(self.path("inputs", "native"))
 
     def models(self, names: Sequence[str] | None = None) -> Models:
         """The saved models, or some of them."""

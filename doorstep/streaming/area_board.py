@@ -12,6 +12,9 @@ from doorstep.sources.versioned import VersionedTable
 from doorstep.sources.workspace import checkpointed
 from doorstep.streaming import feeds
 
+# The state is a few numbers per area and day, however many deliveries there are.
+_STATE_PARTITIONS = 4
+
 _DAILY = {
     "day": "date",
     "customer_area": "string",
@@ -45,8 +48,7 @@ class AreaBoard:
         deliveries = feeds.read_feed(self.spark, deliveries_feed, "deliveries", pace)
         dated = deliveries.withColumn("day", F.to_date("order_placed_at")).where("day IS NOT NULL")
         sums = service.delivery_sums(dated, "day", "customer_area").select(*_DAILY)
-        writer = sums.writeStream.outputMode("update").foreachBatch(self.store)
-        return feeds.start(writer, self.output_dir, pace)
+        return feeds.start_aggregation(sums, self.store, self.output_dir, pace, _STATE_PARTITIONS)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
         changed = checkpointed(changed)

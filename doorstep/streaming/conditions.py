@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from doorstep.operators import service
 from doorstep.operators.delays import CONDITION_MEANS, CONDITIONS
-from doorstep.operators.frames import stack_labelled, union_all
+from doorstep.operators.frames import stack_labelled
+from doorstep.operators.merging import accumulate
 from doorstep.session import concurrently
 from doorstep.sources import files
 from doorstep.sources.schemas import TABLES, empty_table
@@ -32,8 +33,8 @@ class ConditionsSummary:
             BatchTable(spark, files.join(output_dir, name), dict(side.dtypes))
             for name, side in zip(("delivery_sums", "order_sums"), sides)
         )
-        self.sum_columns = dict(service.combine_sums(*sides, *CONDITIONS).dtypes)
-        columns = dict(_with_figures(empty_table(spark, self.sum_columns)).dtypes)
+        self.figures = service.means(*CONDITION_MEANS)
+        columns = dict(service.combine_sums(*sides, *CONDITIONS).select("*", *self.figures).dtypes)
         self.summary = VersionedTable(spark, files.join(output_dir, "summary"), columns)
 
     def start(
@@ -47,8 +48,6 @@ class ConditionsSummary:
         return feeds.start(writer, self.output_dir, pace)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.summary.note == batch_id:
-            return
         delivered, ordered = self._sums(
             batch.where("feed = 'deliveries'"), batch.where("feed = 'orders'")
         )
@@ -60,14 +59,10 @@ class ConditionsSummary:
 
         deliveries, orders = self.deliveries.read(), self.orders.read()
         new, earlier = f"batch = {batch_id}", f"batch < {batch_id}"
-        parts = [
-            self.summary.read().select(*self.sum_columns),
-            service.combine_sums(deliveries.where(new), orders, *CONDITIONS),
-            service.combine_sums(deliveries.where(earlier), orders.where(new), *CONDITIONS),
-        ]
-        totals = [F.sum(name).alias(name) for name in self.sum_columns if name not in CONDITIONS]
-        sums = union_all(parts).groupBy(*CONDITIONS).agg(*totals)
-        self.summary.replace(_with_figures(sums), note=batch_id)
+        added = service.combine_sums(deliveries.where(new), orders, *CONDITIONS).union(
+            service.combine_sums(deliveries.where(earlier), orders.where(new), *CONDITIONS)
+        )
+        accumulate(self.summary, added, CONDITIONS, self.figures, batch_id)
 
     def result(self) -> DataFrame:
         return self.summary.read().select(*CONDITIONS, "n_deliveries", *CONDITION_MEANS)
@@ -77,7 +72,3 @@ class ConditionsSummary:
             service.delivery_sums(deliveries, "delivery_id", *CONDITIONS),
             service.order_sums(orders, self.restaurants),
         )
-
-
-def _with_figures(sums: DataFrame) -> DataFrame:
-    return sums.select("*", *service.means(*CONDITION_MEANS))

@@ -38,9 +38,9 @@ class CourierTrend:
         self.trend = VersionedTable(spark, trend, _TREND)
 
     def start(self, deliveries_feed: str, pace: feeds.Pace = feeds.CATCH_UP) -> StreamingQuery:
-        means = monthly_courier_times(feeds.read_feed(self.spark, deliveries_feed, "deliveries", pace))
-        writer = means.writeStream.outputMode("update").foreachBatch(self.store)
-        return feeds.start(writer, self.output_dir, pace)
+        deliveries = feeds.read_feed(self.spark, deliveries_feed, "deliveries", pace)
+        means, cores = monthly_courier_times(deliveries), self.spark.sparkContext.defaultParallelism
+        return feeds.start_aggregation(means, self.store, self.output_dir, pace, cores)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
         changed = checkpointed(changed)

@@ -5,6 +5,7 @@ holds only aggregates, and whatever grows with the rows is kept in Parquet table
 its progress in its output folder, and writes a replayed batch to the same effect as the first time.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,3 +37,25 @@ def start(writer: DataStreamWriter, output_dir: str, pace: Pace) -> StreamingQue
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     progress = files.join(output_dir, "checkpoint")
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+
+
+def start_aggregation(
+    aggregates: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    output_dir: str,
+    pace: Pace,
+    state_partitions: int,
+) -> StreamingQuery:
+    """Start a job that hands the aggregates changed by each batch to ``store``.
+
+    Spark commits a state store per shuffle partition in every batch, and a session that is sized
+    for raw rows has far more of those than aggregates need. The job keeps the count it starts with.
+    """
+    settings, name = aggregates.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = settings.get(name)
+    settings.set(name, min(state_partitions, int(usual)))
+    try:
+        writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
+        return start(writer, output_dir, pace)
+    finally:
+        settings.set(name, usual)

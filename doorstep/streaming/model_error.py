@@ -1,36 +1,51 @@
 """Each model's weekly error by weather, kept current as outcomes are logged."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from doorstep.functions.dates import year_quarter
-from doorstep.operators.merging import upsert
-from doorstep.operators.monitoring import weekly_error_by_weather
+from doorstep.functions.dates import week_start, year_quarter
+from doorstep.operators.encoding import level_of
+from doorstep.operators.evaluation import ERROR, SQUARED_ERROR
+from doorstep.operators.merging import accumulate
+from doorstep.operators.splitting import IS_TEST
 from doorstep.sources import files
 from doorstep.sources.versioned import VersionedTable
-from doorstep.sources.workspace import checkpointed
 from doorstep.streaming import feeds
 
 _KEYS = {"model": "string", "week_start": "date", "weather": "string"}
-_FIGURES = {"n": "bigint", "mean_error": "double", "mae": "double", "rmse": "double"}
+_SUMS = {"error_sum": ERROR, "absolute_sum": f"abs({ERROR})", "squared_sum": SQUARED_ERROR}
+_FIGURES = {"mean_error": "error_sum / n", "mae": "absolute_sum / n", "rmse": "sqrt(squared_sum / n)"}
 
 
 class ModelErrorTracker:
-    """Keeps ``weekly_error``. A late outcome corrects the week in which its order was placed."""
+    """Keeps ``weekly_error``, from test rows. A late outcome corrects the week of its order.
+
+    The weather is looked up inside each batch, where the join is planned for that batch's size.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, orders: DataFrame):
         self.spark, self.output_dir, self.orders = spark, output_dir, orders
+        columns = _KEYS | {"n": "bigint"} | dict.fromkeys(_SUMS | _FIGURES, "double")
         path = files.join(output_dir, "weekly_error")
-        self.weeks = VersionedTable(spark, path, _KEYS | _FIGURES, year_quarter("week_start"))
+        self.weeks = VersionedTable(spark, path, columns, year_quarter("week_start"))
 
     def start(self, predictions_feed: str, pace: feeds.Pace = feeds.CATCH_UP) -> StreamingQuery:
-        predictions = feeds.read_feed(self.spark, predictions_feed, "logged_predictions", pace)
-        errors = weekly_error_by_weather(predictions, self.orders)
-        writer = errors.writeStream.outputMode("update").foreachBatch(self.store)
+        log = feeds.read_feed(self.spark, predictions_feed, "logged_predictions", pace)
+        writer = log.where(IS_TEST).writeStream.foreachBatch(self.store)
         return feeds.start(writer, self.output_dir, pace)
 
-    def store(self, changed: DataFrame, batch_id: int) -> None:
-        upsert(self.weeks, checkpointed(changed), list(_KEYS))
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        ((first, last),) = batch.selectExpr("min(order_id)", "max(order_id)").collect()
+        orders = self.orders.where(F.col("order_id").between(first, last))
+        week = week_start(F.col("ordered_at")).alias("week_start")
+        sums = (
+            orders.join(batch, "order_id", "right")
+            .groupBy("model", week, level_of("weather").alias("weather"))
+            .agg(F.expr("count(*) AS n"), *(F.expr(f"sum({v}) AS {k}") for k, v in _SUMS.items()))
+        )
+        figures = [F.expr(value).alias(name) for name, value in _FIGURES.items()]
+        accumulate(self.weeks, sums, list(_KEYS), figures, batch_id)
 
     def result(self) -> DataFrame:
-        return self.weeks.read()
+        return self.weeks.read().select(*_KEYS, "n", *_FIGURES)

@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from doorstep.operators import couriers, delays, monitoring
+from doorstep.operators import couriers, delays
 from doorstep.plans.training.queries import save_model, score_requests
 from doorstep.sources.tables import read_table, read_tables
 from doorstep.streaming.area_board import AreaBoard
@@ -16,7 +16,7 @@ from doorstep.streaming.feeds import Pace
 from doorstep.streaming.intake import DeliveryIntake
 from doorstep.streaming.model_error import ModelErrorTracker
 from doorstep.streaming.scoring import RequestScoring
-from tests.support import assert_same_rows, table, tuples
+from tests.support import assert_same_rows, rmse, table, tuples
 
 
 def shuffled(rows, seed=1):
@@ -99,11 +99,15 @@ def test_two_streams_give_the_summary_of_their_tables(spark, tiny_dir, tmp_path)
     assert_same_rows(job.result().collect(), delays.traffic_weather_summary(*tables).collect())
 
 
-def test_streamed_weekly_error_equals_the_report(spark, tiny_dir, tmp_path):
+def test_streamed_weekly_error_equals_that_of_the_whole_log(spark, tiny_dir, tmp_path):
     log, orders = read_tables(spark, tiny_dir, "logged_predictions", "delivery_times")
     job = run_with_a_crash(partial(ModelErrorTracker, spark, orders=orders), tmp_path, shuffled(log))
-    report = monitoring.weekly_error_by_weather(log, orders)
-    assert_same_rows(job.result().collect(), report.collect())
+    weather = orders.select("order_id", "weather").toPandas()
+    rows = log.where("dataset = 'Test'").toPandas().merge(weather, how="left").fillna("Unknown")
+    monday = rows.ordered_at.dt.to_period("W-SUN").dt.start_time.dt.date
+    weeks = (rows.y_true - rows.y_pred).groupby([rows.model, monday, rows.weather])
+    expected = [(*key, len(e), e.mean(), e.abs().mean(), rmse(e)) for key, e in weeks]
+    assert_same_rows(job.result().collect(), expected)
 
 
 @pytest.mark.parametrize("model", ["lasso_regression", "gradient_boosting"])
