@@ -1,6 +1,9 @@
 """A model's saved trees as flat arrays, applied to a batch of rows at a time."""
 
+import pickle
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -9,49 +12,53 @@ import pyarrow.compute as pc
 from doorstep.models.growth import SMALL_TREE_NODES, walk_small_tree
 from doorstep.operators.cleaning import UNKNOWN
 
+_TEST_FIELDS = ["feature", "input_column", "threshold", "null_left", "left_levels"]
+
 # A batch is cut so that its table of test outcomes has at most this many entries.
 _MAX_OUTCOMES = 2**26
 
 
+@dataclass(frozen=True)
 class Ensemble:
-    """The trees of one model. Splits that ask the same question share one *test*."""
-
-    def __init__(self, trees: pa.Table):
-        trees = trees.sort_by("tree_id")
-        lists = trees["nodes"].combine_chunks()
-        nodes = pa.Table.from_struct_array(lists.flatten())
-        sizes = lists.value_lengths().to_numpy()
-        self.sizes, self.roots = sizes, np.cumsum(sizes, dtype=np.intp) - sizes
-
-        def numbers(name: str) -> np.ndarray:
-            return nodes[name].fill_null(0).to_numpy()
-
-        self.is_split = nodes["feature"].is_valid().to_numpy()
-        self.cover = numbers("cover")
-        self.value = numbers("leaf_value") * np.repeat(trees["weight"].to_numpy(), sizes)
-        # A leaf is its own child, so rows that reach one early can keep stepping with the rest.
-        children = np.array([numbers("left_child"), numbers("right_child")])
-        self.children = np.where(
-            self.is_split, children + np.repeat(self.roots, sizes), np.arange(len(nodes))
-        ).T.copy()
-        self.tests, self.test = _distinct_tests(nodes)
+    """Trees of one model, node by node. Splits that ask the same question share one *test*.
+
+    ``value`` already includes the tree's weight. A leaf is its own child, so rows that reach one
+    early can keep stepping with the rest.
+    """
+
+    model: str
+    tests: list[dict]
+    roots: np.ndarray
+    is_split: np.ndarray
+    test: np.ndarray
+    children: np.ndarray
+    cover: np.ndarray
+    value: np.ndarray
+
+    def pack(self) -> bytes:
+        """A form for passing between the tasks of one job; it is never stored."""
+        return pickle.dumps(vars(self))
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> "Ensemble":
+        return cls(**pickle.loads(packed))
 
     def outcomes(self, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
         """For one slice of the rows after another: 1 where a test sends a row right, by test."""
         step = max(_MAX_OUTCOMES // max(len(self.tests), 1), 1)
         for start in range(0, len(rows), step):
-            yield self._outcomes(rows.slice(start, step))
+            yield _outcomes(self.tests, rows.slice(start, step))
 
     def predict(self, goes_right: np.ndarray) -> np.ndarray:
         """The weighted sum of the leaves that each row reaches."""
         prediction = np.zeros(goes_right.shape[1])
-        for root, size in zip(self.roots, self.sizes):
-            tree = slice(root, root + size)
+        for tree in map(slice, self.roots, [*self.roots[1:], len(self.value)]):
             prediction += self.value[tree].take(self._leaves_reached(tree, goes_right))
         return prediction
 
     def _leaves_reached(self, tree: slice, goes_right: np.ndarray) -> np.ndarray:
-        children, test, is_split = self.children[tree] - tree.start, self.test[tree], self.is_split[tree]
+        children = self.children[tree].astype(np.intp) - tree.start
+        test, is_split = self.test[tree].astype(np.intp), self.is_split[tree]
         if len(children) <= SMALL_TREE_NODES:
             splits = dict(zip(np.flatnonzero(is_split).tolist(), children[is_split].tolist()))
             return walk_small_tree(splits, lambda split: goes_right[test[split]])
@@ -60,50 +67,65 @@ class Ensemble:
         test_start, node, level = test * len(row), np.zeros_like(row), np.array([0])
         while len(level := level[is_split[level]]):
             node = children.take(2 * node + goes_right.take(test_start.take(node) + row))
-            level = children[level].ravel()
+            level = children.take(level, axis=0).ravel()
         return node
 
-    def _outcomes(self, rows: pa.RecordBatch) -> np.ndarray:
-        goes_right = np.empty((len(self.tests), len(rows)), dtype=bool)
-        columns = {}
-        for outcome, test in zip(goes_right, self.tests):
-            name = test["input_column"]
-            if test["left_levels"] is None:
-                if name not in columns:
-                    columns[name] = rows[name].to_numpy(zero_copy_only=False).astype(float)
-                values, threshold = columns[name], test["threshold"]
-                outcome[:] = values > threshold if test["null_left"] else ~(values <= threshold)
-            else:
-                if name not in columns:
-                    coded = rows[name].fill_null(UNKNOWN).dictionary_encode()
-                    columns[name] = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-                (levels, codes), listed = columns[name], set(test["left_levels"])
-                outcome[:] = np.array([level not in listed for level in levels]).take(codes)
-        return goes_right.view(np.uint8)
-
-
-def ensembles_by_model(trees: pa.Table) -> dict[str, Ensemble]:
-    names = sorted(trees["model"].unique().to_pylist())
-    return {name: Ensemble(trees.filter(pc.equal(trees["model"], name))) for name in names}
-
-
-def _distinct_tests(nodes: pa.Table) -> tuple[list[dict], np.ndarray]:
-    """The different tests among the splits, and each node's position among them (0 for a leaf)."""
-    is_split = nodes["feature"].is_valid()
-    fields = ["feature", "input_column", "threshold", "null_left", "left_levels"]
-    splits = nodes.select(fields).filter(is_split).combine_chunks()
-    identity = np.zeros(len(splits), dtype=np.int64)
-    for column in splits.columns:
-        column = column.combine_chunks()
+
+def to_ensembles(trees: pa.Table) -> list[Ensemble]:
+    """An ensemble for each model in a table of saved trees."""
+    models = sorted(trees["model"].unique().to_pylist())
+    return [_flatten(name, trees.filter(pc.equal(trees["model"], name))) for name in models]
+
+
+def _flatten(model: str, trees: pa.Table) -> Ensemble:
+    trees = trees.sort_by("tree_id")
+    lists = trees["nodes"].combine_chunks()
+    nodes, sizes = pa.Table.from_struct_array(lists.flatten()), lists.value_lengths().to_numpy()
+    roots, is_split = np.cumsum(sizes) - sizes, nodes["feature"].is_valid().to_numpy()
+
+    def numbers(name: str) -> np.ndarray:
+        return nodes[name].fill_null(0).to_numpy()
+
+    children = np.array([numbers("left_child"), numbers("right_child")]) + np.repeat(roots, sizes)
+    children = np.where(is_split, children, np.arange(len(nodes))).T.astype(np.int32, order="C")
+    test = np.zeros(len(nodes), dtype=np.int32)
+    tests, test[is_split] = _distinct_rows(nodes.select(_TEST_FIELDS).filter(is_split))
+    value = numbers("leaf_value") * np.repeat(trees["weight"].to_numpy(), sizes)
+    return Ensemble(model, tests, roots, is_split, test, children, numbers("cover"), value)
+
+
+def _distinct_rows(table: pa.Table) -> tuple[list[dict], np.ndarray]:
+    """The different rows of a table, and each row's position among them."""
+    position = np.zeros(len(table), dtype=np.int64)
+    for column in (chunks.combine_chunks() for chunks in table.columns):
         if pa.types.is_list(column.type):
             codes = column.values.dictionary_encode().indices.fill_null(-1).cast(pa.string())
             column = pc.binary_join(pa.ListArray.from_arrays(column.offsets, codes), ",")
         coded = column.dictionary_encode(null_encoding="encode")
-        combined = identity * len(coded.dictionary) + coded.indices.to_numpy()
-        identity = pa.array(combined).dictionary_encode().indices.to_numpy().astype(np.int64)
-
-    example = np.zeros(identity.max(initial=-1) + 1, dtype=np.int64)
-    example[identity] = np.arange(len(identity))
-    test = np.zeros(len(nodes), dtype=np.intp)
-    test[is_split.to_numpy()] = identity
-    return splits.take(example).to_pylist(), test
+        combined = position * len(coded.dictionary) + coded.indices.to_numpy()
+        position = pa.array(combined).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+    example = np.zeros(position.max(initial=-1) + 1, dtype=np.int64)
+    example[position] = np.arange(len(position))
+    return table.take(example).to_pylist(), position
+
+
+def _outcomes(tests: list[dict], rows: pa.RecordBatch) -> np.ndarray:
+    @cache
+    def numbers(name: str) -> np.ndarray:
+        return rows[name].to_numpy(zero_copy_only=False).astype(float)
+
+    @cache
+    def levels(name: str) -> tuple[list[str], np.ndarray]:
+        coded = rows[name].fill_null(UNKNOWN).dictionary_encode()
+        return coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.intp)
+
+    goes_right = np.empty((len(tests), len(rows)), dtype=bool)
+    for outcome, test in zip(goes_right, tests):
+        if test["left_levels"] is None:
+            values, threshold = numbers(test["input_column"]), test["threshold"]
+            outcome[:] = values > threshold if test["null_left"] else ~(values <= threshold)
+        else:
+            (present, codes), listed = levels(test["input_column"]), set(test["left_levels"])
+            outcome[:] = np.array([level not in listed for level in present]).take(codes)
+    return goes_right.view(np.uint8)

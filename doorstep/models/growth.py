@@ -31,6 +31,9 @@ STORED_TEST = pa.struct(
 # A gain below this share of a node's score is rounding noise.
 _MIN_RELATIVE_GAIN = 1e-12
 
+# The gains of this many nodes fit in the processor's cache.
+_NODES_AT_ONCE = 128
+
 # The positions in such a tree fit in a byte.
 SMALL_TREE_NODES = 255
 
@@ -50,6 +53,10 @@ class Rule:
         """The shrunken mean that a leaf predicts; 0 if it is empty."""
         return np.where(n > 0, total, 0.0) / np.maximum(n + self.l2, 1)
 
+    def score(self, n: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """How much of the penalised squared error that prediction takes away."""
+        return total * total / np.maximum(n + self.l2, 1)
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -92,47 +99,58 @@ class Splitter:
 
     def split(self, paths: np.ndarray, histogram: np.ndarray, rule: Rule):
         """Decide the nodes at ``paths``. Returns them, and their children as leaves."""
-        running = np.zeros((*histogram.shape[:2], self.n_slots + 1))
-        np.cumsum(histogram, axis=2, out=running[:, :, 1:])
+        if len(paths) > _NODES_AT_ONCE and not rule.symmetric:
+            cuts = range(_NODES_AT_ONCE, len(paths), _NODES_AT_ONCE)
+            runs = zip(np.split(paths, cuts), np.split(histogram, cuts))
+            return tuple(map(np.concatenate, zip(*(self.split(*run, rule) for run in runs))))
+
+        # From here on the first axis tells counts from sums.
+        running = np.zeros((2, len(paths), self.n_slots + 1))
+        np.cumsum(histogram.swapaxes(0, 1), axis=2, out=running[:, :, 1:])
         whole = running[:, :, self.starts[1], None]
-        nodes = new_nodes(paths, whole[:, 0, 0], whole[:, 1, 0])
+        nodes = new_nodes(paths, *whole[:, :, 0])
         if not len(self.feature):
             return nodes, nodes[:0]
 
         start = self.starts[self.feature]
-        left = running[:, :, start + self.last + 1] - running[:, :, start + self.first]
+        left = running.take(start + self.last + 1, 2) - running.take(start + self.first, 2)
         right = whole - left
-        scores = [side[:, 1] * rule.value(side[:, 0], side[:, 1]) for side in (left, right, whole)]
-        gains = scores[0] + scores[1] - scores[2]
-        noise = _MIN_RELATIVE_GAIN * scores[2][:, 0]
+        unsplit = rule.score(*whole)
+        gains = rule.score(*left) + rule.score(*right) - unsplit
+        noise = _MIN_RELATIVE_GAIN * unsplit[:, 0]
         if rule.symmetric:
             best = np.full(len(paths), gains.sum(axis=0).argmax())
             worthwhile = (nodes["n"] > 0) & (gains[:, best[0]].sum() > noise.sum())
         else:
-            gains[np.minimum(left[:, 0], right[:, 0]) < rule.min_leaf] = 0
+            gains *= np.minimum(left[0], right[0]) >= rule.min_leaf
             best = gains.argmax(axis=1)
             worthwhile = gains.max(axis=1) > noise
 
         chosen = np.flatnonzero(worthwhile)
         best = best[chosen]
         nodes["split"][chosen], nodes["gain"][chosen] = best, np.maximum(gains[chosen, best], 0)
-        sides = np.stack([left[chosen, :, best], right[chosen, :, best]], axis=1).reshape(-1, 2)
-        return nodes, new_nodes((2 * paths[chosen, None] + [0, 1]).ravel(), *sides.T)
+        sides = np.stack([left[:, chosen, best], right[:, chosen, best]], axis=2).reshape(2, -1)
+        return nodes, new_nodes((2 * paths[chosen, None] + [0, 1]).ravel(), *sides)
 
     def grow(self, path: int, levels: int, bins, n, total, rule: Rule) -> np.ndarray:
         """The subtree at ``path``, to a depth of ``levels``, from all the cells that reach it."""
-        frontier, grown = new_nodes([path], n.sum(), total.sum()), []
+        grown, open_nodes = [new_nodes([path])], np.array([True])
         node = np.zeros(len(n), dtype=np.intp)
-        while len(frontier) and len(grown) < levels:
-            if grown:
-                node = self._descend(grown[-1], node, bins, first_child=0, at_leaf=-1)
-                if len(frontier) < 2 * len(grown[-1]):
-                    kept = np.flatnonzero(node >= 0)
-                    node, bins, n, total = node[kept], bins.take(kept, 1), n[kept], total[kept]
-            histogram = self.histogram(bins, node, len(frontier), n, total)
-            decided, frontier = self.split(frontier["path"], histogram, rule)
-            grown.append(decided)
-        return np.concatenate([*grown, frontier])
+        while True:
+            paths = grown[-1]["path"][open_nodes]
+            histogram = self.histogram(bins, node, len(paths), n, total)
+            decided, children = self.split(paths, histogram, rule)
+            grown[-1][open_nodes] = decided
+            grown.append(children)
+
+            open_nodes = children["n"] >= 2 * rule.min_leaf
+            if len(grown) > levels or not open_nodes.any():
+                return np.concatenate(grown)
+            node = self._descend(decided, node, bins, first_child=0, at_leaf=-1)
+            if open_nodes.sum() < 2 * len(decided):
+                kept = np.flatnonzero(np.append(open_nodes, False).take(node))
+                node = (open_nodes.cumsum() - 1).take(node.take(kept))
+                bins, n, total = bins.take(kept, axis=1), n.take(kept), total.take(kept)
 
     def locate(self, tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
         """The position in the tree of the last node that each cell reaches."""

@@ -1,39 +1,51 @@
 """Applying a table of saved trees to a table of rows.
 
-Trees that prove small enough are sent to every task, and the rows are scored where they lie. Larger
-ensembles never leave Spark: they are cut into shards, every shard meets every block of rows in a
-cogroup, and the shards' results are added up, since predictions and Shapley values are both sums
-over trees.
+Models that prove small enough are sent to every task, and the rows are scored where they lie. Larger
+ones stay distributed: they are cut into shards, every shard meets every block of rows in a cogroup,
+and the shards' results are added up, since predictions and Shapley values are both sums over trees.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import partial
+from dataclasses import dataclass
+from functools import cache, partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from doorstep.functions.names import quoted
-from doorstep.models.ensemble import Ensemble, ensembles_by_model
+from doorstep.models.ensemble import Ensemble, to_ensembles
 from doorstep.models.shapley import Explainer
 from doorstep.operators.evaluation import MAX_MODELS
-from doorstep.operators.frames import collect_at_most, small_frame, spread
+from doorstep.operators.frames import collect_at_most, small_frame, spread, union_all
 from doorstep.settings import ORDERS
 from doorstep.sources.schemas import ddl
 
-# The most nodes that are broadcast, which is also the size of a shard beyond that.
 MAX_BROADCAST_NODES = 500_000
-_ROWS_PER_BLOCK = 500_000
+
+# Larger models are flattened in pieces, which shrinks them to a quarter; a shard holds several.
+_PIECE_NODES = 500_000
+_PIECES_PER_SHARD = 8
+_ROWS_PER_BLOCK = 1_000_000
 
 # Every node costs a few array operations per batch, so small batches are joined up to this size.
-_ROWS_PER_BATCH = 50_000
+_ROWS_PER_BATCH = 30_000
+
+
+@dataclass(frozen=True)
+class _Kernel:
+    """What to compute. ``prepare`` turns an ensemble into a function from rows to result columns.
+
+    ``types`` declares these columns, and ``sums`` are the aggregates that add them up over shards.
+    """
 
-# Given an ensemble, returns the function that computes result columns for a batch of rows.
-_Kernel = Callable[[Ensemble], Callable[[pa.RecordBatch], dict]]
+    prepare: Callable[[Ensemble], Callable[[pa.RecordBatch], dict]]
+    types: dict[str, str]
+    sums: list[str]
 
 
 def predict_trees(
@@ -47,27 +59,25 @@ def predict_trees(
 
     A model named in ``held_out`` predicts only the rows whose ``fold`` it names.
     """
-    results = {"y_pred": ("double", F.sum("y_pred"))}
-    return _apply(rows, trees, keep, features, dict(held_out or {}), _predictor, results)
+    kernel = _Kernel(_predictor, {"y_pred": "double"}, ["sum(y_pred)"])
+    return _apply(kernel, rows, trees, keep, features, dict(held_out or {}))
 
 
 def explain_trees(
-    rows: DataFrame, trees: DataFrame, keep: Sequence[str], features: Sequence[str] = ORDERS.features
+    rows: DataFrame,
+    trees: DataFrame,
+    keep: Sequence[str],
+    features: Sequence[str] = ORDERS.features,
 ) -> DataFrame:
     """The ``keep`` columns with ``model``, ``base_value`` and ``contributions``.
 
     ``contributions`` maps each feature that the model splits on to its Shapley value.
     """
-    added_up = F.expr(
-        """aggregate(collect_list(contributions), CAST(map() AS map<string, double>),
-               (sums, shard) ->
-                   map_zip_with(sums, shard, (feature, a, b) -> zeroifnull(a) + zeroifnull(b)))"""
-    )
-    results = {
-        "base_value": ("double", F.sum("base_value")),
-        "contributions": ("map<string, double>", added_up),
-    }
-    return _apply(rows, trees, keep, features, {}, _explainer, results)
+    map_sum = """aggregate(collect_list(contributions), CAST(map() AS map<string, double>),
+        (sums, piece) -> map_zip_with(sums, piece, (key, a, b) -> zeroifnull(a) + zeroifnull(b)))"""
+    types = {"base_value": "double", "contributions": "map<string, double>"}
+    kernel = _Kernel(_explainer, types, ["sum(base_value)", map_sum])
+    return _apply(kernel, rows, trees, keep, features, {})
 
 
 def _predictor(ensemble: Ensemble) -> Callable[[pa.RecordBatch], dict]:
@@ -94,88 +104,103 @@ def _explainer(ensemble: Ensemble) -> Callable[[pa.RecordBatch], dict]:
 
 
 def _apply(
+    kernel: _Kernel,
     rows: DataFrame,
     trees: DataFrame,
     keep: Sequence[str],
     features: Sequence[str],
     held_out: dict[str, int],
-    kernel: _Kernel,
-    results: dict[str, tuple[str, Column]],
 ) -> DataFrame:
-    """Run a kernel for every row and model. ``results`` gives each output's type and its sum."""
     needed = dict.fromkeys([*keep, *features, *(["fold"] if held_out else [])])
     rows = rows.selectExpr(*map(quoted, needed))
-    columns = dict(rows.dtypes[: len(keep)]) | {"model": "string"}
-    schema = ddl(columns | {name: kind for name, (kind, _) in results.items()})
-    run = partial(_run_kernel, kernel, list(keep), held_out)
-
-    by_model = trees.groupBy("model").agg(F.expr("sum(size(nodes))"))
-    sizes = dict(sorted(collect_at_most(by_model, MAX_MODELS, "models")))
-    if sum(sizes.values()) <= MAX_BROADCAST_NODES:
-        return spread(rows).mapInArrow(partial(run, ensembles_by_model(trees.toArrow())), schema)
-
-    def run_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-        batches = list(run(ensembles_by_model(shard), block.to_batches()))
-        return pa.Table.from_batches(batches) if batches else pa.table({})
-
-    return (
-        _blocks_with_shards(rows, keep, trees, sizes)
-        .applyInArrow(run_shard, schema)
-        .groupBy(*map(quoted, columns))
-        .agg(*(total.alias(name) for name, (_, total) in results.items()))
-    )
-
-
-def _blocks_with_shards(
+    keys = dict(rows.dtypes[: len(keep)]) | {"model": "string"}
+    run, schema = partial(_run_kernel, kernel, list(keep), held_out), ddl(keys | kernel.types)
+
+    by_model = trees.groupBy("model").agg(F.expr("sum(size(nodes)) AS nodes"))
+    sizes = sorted(collect_at_most(by_model, MAX_MODELS, "models"), key=lambda row: row.nodes)
+    so_far = accumulate(row.nodes for row in sizes)
+    large = dict(row for row, nodes in zip(sizes, so_far) if nodes > MAX_BROADCAST_NODES)
+    is_large = F.col("model").isin(list(large))
+
+    results = []
+    if len(large) < len(sizes) or not sizes:
+        ensembles = to_ensembles(trees.where(~is_large).toArrow())
+        results.append(spread(rows).mapInArrow(partial(run, ensembles), schema))
+    if large:
+
+        def run_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
+            pieces = [Ensemble.unpack(piece.as_buffer()) for piece in shard["ensemble"]]
+            batches = list(run(pieces, block.to_batches()))
+            return pa.Table.from_batches(batches) if batches else pa.table({})
+
+        blocks, shards = _blocks_and_shards(rows, keep, trees.where(is_large), large)
+        sums = [F.expr(total).alias(name) for name, total in zip(kernel.types, kernel.sums)]
+        by_piece = blocks.cogroup(shards).applyInArrow(run_shard, schema)
+        results.append(by_piece.groupBy(*map(quoted, keys)).agg(*sums))
+    return union_all(results)
+
+
+def _blocks_and_shards(
     rows: DataFrame, keys: Sequence[str], trees: DataFrame, sizes: dict[str, int]
-) -> PandasCogroupedOps:
-    """A group for each block of rows and shard of trees; both are of bounded size.
+) -> tuple[GroupedData, GroupedData]:
+    """Both sides grouped by task, of which there is one for each block of rows and each shard.
 
-    Models fill the shards one after another, so most are scored in a single shard.
+    The models fill the pieces one after another, so that few pieces share a model.
     """
     spark = rows.sparkSession
-    shards = math.ceil(sum(sizes.values()) / MAX_BROADCAST_NODES)
-    idle_cores = math.ceil(spark.sparkContext.defaultParallelism / shards)
-    blocks = max(math.ceil(rows.count() / _ROWS_PER_BLOCK), idle_cores, 2)
+    n_pieces = math.ceil(sum(sizes.values()) / _PIECE_NODES)
+    n_shards = math.ceil(n_pieces / _PIECES_PER_SHARD)
+    cores_per_shard = math.ceil(spark.sparkContext.defaultParallelism / n_shards)
+    n_blocks = max(math.ceil(rows.count() / _ROWS_PER_BLOCK), cores_per_shard, 2)
+
+    def flatten(piece: pa.Table) -> pa.Table:
+        packed = [ensemble.pack() for ensemble in to_ensembles(piece)]
+        return pa.table({"piece": piece["piece"][: len(packed)], "ensemble": packed})
 
     extents = zip(sizes, accumulate(sizes.values(), initial=0), sizes.values())
     extents = small_frame(spark, extents, {"model": "string", "start": "bigint", "size": "bigint"})
-    sharded = trees.join(F.broadcast(extents), "model").selectExpr(
-        *trees.columns,
-        f"(start + pmod(xxhash64(tree_id), size)) DIV {MAX_BROADCAST_NODES} AS shard",
-        f"explode(sequence(0, {blocks - 1})) AS block",
+    piece = F.expr(f"int((start + pmod(xxhash64(tree_id), size)) DIV {_PIECE_NODES})")
+    shards = (
+        trees.join(F.broadcast(extents), "model")
+        .withColumn("piece", piece)
+        .repartitionById(n_pieces, "piece")
+        .groupBy("piece")
+        .applyInArrow(flatten, "piece int, ensemble binary")
+        .selectExpr(
+            "ensemble",
+            f"piece % {n_shards} AS shard",
+            f"explode(sequence(0, {n_blocks - 1})) AS block",
+        )
     )
-    blocked = rows.selectExpr(
+    blocks = rows.selectExpr(
         "*",
-        f"explode(sequence(0, {shards - 1})) AS shard",
-        f"pmod(xxhash64({', '.join(map(quoted, keys))}), {blocks}) AS block",
+        f"explode(sequence(0, {n_shards - 1})) AS shard",
+        f"pmod(xxhash64({', '.join(map(quoted, keys))}), {n_blocks}) AS block",
     )
 
     def by_task(side: DataFrame) -> GroupedData:
-        numbered = side.selectExpr("* EXCEPT (shard, block)", f"int(shard * {blocks} + block) AS task")
-        return numbered.repartitionById(shards * blocks, "task").groupBy("task")
+        numbered = side.withColumn("task", F.expr(f"int(shard * {n_blocks} + block)"))
+        return numbered.repartitionById(n_shards * n_blocks, "task").groupBy("task")
 
-    return by_task(blocked).cogroup(by_task(sharded))
+    return by_task(blocks), by_task(shards)
 
 
 def _run_kernel(
     kernel: _Kernel,
     keep: list[str],
     held_out: dict[str, int],
-    ensembles: dict[str, Ensemble],
+    ensembles: list[Ensemble],
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    prepared = {}
+    prepared = cache(lambda position: kernel.prepare(ensembles[position]))
     for batch in _larger(batches):
-        for model, ensemble in ensembles.items():
+        for position, model in enumerate(ensemble.model for ensemble in ensembles):
             rows = batch
             if model in held_out:
                 rows = batch.filter(pc.equal(batch["fold"], held_out[model]))
             if len(rows):
-                if model not in prepared:
-                    prepared[model] = kernel(ensemble)
                 kept = {name: rows[name] for name in keep} | {"model": pa.repeat(model, len(rows))}
-                yield pa.record_batch(kept | prepared[model](rows))
+                yield pa.record_batch(kept | prepared(position)(rows))
 
 
 def _larger(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -58,8 +58,8 @@ def _row_checks(
 
 def _delivery_key_checks(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
     """Repeats in either table, and deliveries and orders that lack each other."""
-    both = _count_versions(deliveries, "report").join(
-        _count_versions(orders, "order"), "delivery_id", "full"
+    both = _count_versions(deliveries, "recorded_at", "report").join(
+        _count_versions(orders, "order_id", "order"), "delivery_id", "full"
     )
     orphans = "if(reports IS NULL AND delivery_id IS NOT NULL, orders, 0)"
     return _totals(
@@ -74,10 +74,15 @@ def _delivery_key_checks(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _count_versions(rows: DataFrame, noun: str) -> DataFrame:
-    """Rows and distinct rows per delivery."""
+def _count_versions(rows: DataFrame, key: str, noun: str) -> DataFrame:
+    """Rows and distinct rows per delivery.
+
+    Rows that agree in delivery and ``key`` ought to be copies. A 64-bit digest of the whole row
+    shows whether they are, without shuffling every column.
+    """
+    digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
     return (
-        rows.groupBy(*rows.columns)
+        rows.groupBy("delivery_id", key, digest)
         .count()
         .groupBy("delivery_id")
         .agg(F.expr(f"sum(count) AS {noun}s"), F.expr(f"count(*) AS {noun}_versions"))

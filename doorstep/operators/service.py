@@ -44,7 +44,7 @@ def delivery_sums(deliveries: DataFrame, *keys: Column | str) -> DataFrame:
     return deliveries.groupBy(*keys).agg(*sums)
 
 
-def order_sums(orders: DataFrame, restaurants: DataFrame, *keys: str) -> DataFrame:
+def order_sums(orders: DataFrame, restaurants: DataFrame, *keys: Column | str) -> DataFrame:
     """Value and kitchen-time sums of the orders from known restaurants, per delivery and key."""
     return (
         orders.where("delivery_id IS NOT NULL")
@@ -74,12 +74,17 @@ def ordered_delivery_sums(
 def ordered_delivery_sums_by_each(
     deliveries: DataFrame, orders: DataFrame, restaurants: DataFrame, *key_sets: Sequence[str]
 ) -> list[DataFrame]:
-    """:func:`ordered_delivery_sums` for several sets of keys, none shared, from a single join."""
+    """:func:`ordered_delivery_sums` for several sets of keys, none shared, from a single join.
+
+    With so many keys, a placeholder id can keep many rows after summing. Adaptive execution splits
+    such a key only if both sides come straight from a shuffle, so the orders get a further key.
+    """
+    per_order = order_sums(orders, restaurants, F.isnull("order_value"))
     keys = [key for key_set in key_sets for key in key_set]
     which = F.coalesce(*(F.when(F.grouping(own[0]) == 0, n) for n, own in enumerate(key_sets)))
     sums = checkpointed(
         delivery_sums(deliveries, "delivery_id", *keys)
-        .join(order_sums(orders, restaurants), "delivery_id")
+        .join(per_order, "delivery_id")
         .groupingSets([list(key_set) for key_set in key_sets], *keys)
         .agg(which.alias("key_set"), *_combined_sums())
     )

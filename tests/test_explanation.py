@@ -28,11 +28,13 @@ def ensembles():
     }
 
 
-@pytest.mark.parametrize("broadcast_limit", [10**6, 100], ids=["broadcast", "sharded"])
+@pytest.mark.parametrize("broadcast_limit", [10**6, 25, 1], ids=["broadcast", "mixed", "sharded"])
 def test_predictions_and_shapley_values_match_brute_force(
     spark, ensembles, monkeypatch, broadcast_limit
 ):
     monkeypatch.setattr(scoring, "MAX_BROADCAST_NODES", broadcast_limit)
+    monkeypatch.setattr(scoring, "_PIECE_NODES", 40)
+    monkeypatch.setattr(scoring, "_PIECES_PER_SHARD", 2)
     rows = random_orders(12)
     orders = table(spark, "delivery_times", rows)
     trees = plain.tree_table(spark, sum(ensembles.values(), []))
