@@ -83,7 +83,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="doorstep", description="Delivery-time analytics on Spark")
+    parser = argparse.ArgumentParser(prog="doorstep", description="Delivery-time analytics")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Callable) -> argparse.ArgumentParser:
@@ -101,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
     train = add("train", _train)
-    train.add_argument("--input", help="folder of source tables; not needed once inputs are prepared")
+    train.add_argument("--input", help="folder of source tables; optional once inputs are prepared")
     train.add_argument("--output", required=True, help="folder of the run")
     train.add_argument("--first", choices=STAGES, default=STAGES[0], help="stage to start at")
     train.add_argument("--last", choices=STAGES, default=STAGES[-1], help="stage to end with")

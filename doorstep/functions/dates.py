@@ -34,7 +34,7 @@ def day_or_today(day: date | None) -> Column:
 
 
 def midnight(day: Column) -> Column:
-    """The first moment of a date. Comparing a bare column with it lets the filter reach the scan."""
+    """The first moment of a date. Comparing a bare column with it lets a filter reach the scan."""
     return day.cast("timestamp_ntz")
 
 

@@ -1,9 +1,9 @@
 """Squared-error boosting that takes one Spark job per stage of trees, not one per tree level.
 
-A stage fixes a small grid of candidate splits. Spark sums the residuals of all cells into that grid,
-and since the stage's trees cannot tell apart rows in the same grid cell, these sums give their
-splits and leaves exactly. All requested models share each job. Residuals are worked out afresh from
-the earlier stages' lookup tables, so a job carries no state that a lost executor could take with it.
+A stage fixes a small grid of candidate splits. Spark sums the residuals of all cells into that
+grid, and since the stage's trees cannot tell apart rows in the same grid cell, these sums give
+their splits and leaves exactly. All requested models share each job. Residuals are worked out
+afresh from the earlier stages' lookup tables, so there is no state to lose with an executor.
 
 Gradient boosting splits a category into sets of levels. Categorical boosting grows symmetric trees
 and sees a level through its mean label (Prokhorenkova et al., 2018); while fitting, that mean comes
@@ -53,7 +53,7 @@ class _Recipe:
 
 @dataclass(frozen=True)
 class _Progress:
-    """What it takes to sum a model's residuals. A layout maps each feature's code to a grid offset."""
+    """What it takes to sum a model's residuals. A layout maps feature codes to grid offsets."""
 
     held_out: int | None
     finished_stages: list[tuple[list[np.ndarray], np.ndarray]]
@@ -110,7 +110,10 @@ def fit_boosted(
         recipe, length = _recipe_of(fit)
         lengths[recipe][fit.name] = length
     cohorts = _COHORTS if any(recipe.rule.symmetric for recipe in lengths) else 1
-    boosters = [_Booster(r, max(wanted.values()), binning, cohorts) for r, wanted in lengths.items()]
+    boosters = [
+        _Booster(recipe, max(wanted.values()), binning, cohorts)
+        for recipe, wanted in lengths.items()
+    ]
 
     rows = _with_cohorts(binning.with_bins(train), binning, spec.key, seed, cohorts)
     code_counts = dict(zip(binning.columns, map(len, boosters[0].bin_of_code)))
@@ -136,7 +139,9 @@ def _recipe_of(fit: Fit) -> tuple[_Recipe, int]:
     return _Recipe(depth, settings.learning_rate, rule, fit.held_out), length
 
 
-def _with_cohorts(rows: DataFrame, binning: Binning, key: str, seed: int, cohorts: int) -> DataFrame:
+def _with_cohorts(
+    rows: DataFrame, binning: Binning, key: str, seed: int, cohorts: int
+) -> DataFrame:
     """Turn each category's bin into a code that also tells the row's cohort."""
     draw = f"pmod(xxhash64('cohort', {seed:d}L, {quoted(key)}), {2 ** (cohorts - 1)})"
     cohort = f"int(floor(log2({draw} + 0.75)) + 1)"

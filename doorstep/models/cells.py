@@ -193,12 +193,19 @@ def cached_cells(
     ((count, *sums),) = packed.selectExpr("sum(size)", "sum(n)", "sum(total)").collect()
     if not count:
         raise ValueError("there are no rows to fit a model on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(count / BLOCK_CELLS), min(math.ceil(count / _PACKET_CELLS), cores))
+    blocks = _block_count(count, rows.sparkSession.sparkContext.defaultParallelism)
     with cached(packed.select("cells").repartition(blocks)) as table:
         yield Cells(table, record, blocks, count, *sums)
 
 
+def _block_count(cells: int, cores: int) -> int:
+    """Enough blocks to bound their size, and more while that puts idle cores to good use.
+
+    Each block's sums have to be added up afterwards, so the best number grows only as a root.
+    """
+    return max(math.ceil(cells / BLOCK_CELLS), min(math.isqrt(cells // 128) + 1, cores))
+
+
 def add_up(batches: Iterable[pa.RecordBatch], column: str) -> np.ndarray:
     """The sum of the blocks' packed arrays of doubles, taken one at a time."""
     return sum(np.frombuffer(packed.as_buffer()) for batch in batches for packed in batch[column])

@@ -18,7 +18,8 @@ from doorstep.settings import TREE_MODELS, FeatureSpec
 _LEAF_MASS = """
     aggregate(sequence(0, size(nodes) DIV 2), transform(nodes, n -> n.cover * n.leaf_value),
         (known, pass) -> if(known[0] IS NOT NULL, known,
-            transform(nodes, (n, i) -> coalesce(known[i], known[n.left_child] + known[n.right_child]))))
+            transform(nodes,
+                (n, i) -> coalesce(known[i], known[n.left_child] + known[n.right_child]))))
 """
 
 
@@ -107,7 +108,9 @@ def shap_distribution(
     inputs = (
         trees.selectExpr("inline(nodes)")
         .groupBy("feature")
-        .agg(F.expr("min(input_column) AS input_column"), F.expr("min(get(left_levels, 0)) AS level"))
+        .agg(
+            F.expr("min(input_column) AS input_column"), F.expr("min(get(left_levels, 0)) AS level")
+        )
     )
     scales = (
         effects.groupBy("feature")
@@ -127,12 +130,14 @@ def shap_distribution(
     )
 
 
-def feature_comparison(coefficients: DataFrame, importance: DataFrame, shap: DataFrame) -> DataFrame:
+def feature_comparison(
+    coefficients: DataFrame, importance: DataFrame, shap: DataFrame
+) -> DataFrame:
     """The features that the linear models and the forest share, with each one's view of them."""
 
     def view(report: DataFrame, model: str, prefix: str) -> DataFrame:
-        measures = [f"{name} AS {prefix}_{name}" for name in report.drop("model", "feature").columns]
-        return report.where(F.col("model") == model).selectExpr("feature", *measures)
+        own = report.where(F.col("model") == model).drop("model")
+        return own.toDF("feature", *(f"{prefix}_{measure}" for measure in own.columns[1:]))
 
     return (
         view(coefficients, "linear_regression", "linear")

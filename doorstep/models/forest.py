@@ -77,9 +77,10 @@ class _Woods:
         return any(len(tree.marked(mark)) for tree in self.trees)
 
     def samples(self, block: Block, mark: int) -> Iterator[tuple]:
-        """For each tree that has nodes with the mark: its index, their paths, and two values per cell.
+        """For each tree that has nodes with the mark: its index, their paths, and two arrays.
 
-        These are which of the nodes the cell is in (their count, if none), and how often it is drawn.
+        The first says which of these nodes each cell is in (their count, if none), and the second
+        how often the cell is drawn.
         """
         bootstrap = Bootstrap(block.n, block.hash, self.seed)
         draw, outside = lru_cache(maxsize=1)(bootstrap.draw), cache(block.outside)

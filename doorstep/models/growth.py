@@ -172,7 +172,7 @@ class Splitter:
         return node
 
     def _descend(self, nodes, node, bins, first_child: int, at_leaf) -> np.ndarray:
-        """Move each cell one level down. Children are numbered in pairs, in order of their parents."""
+        """Move each cell one level down. Children are numbered in pairs, as their parents come."""
         splits = nodes["split"] >= 0
         chosen = np.where(splits, nodes["split"], 0)
         left_child = np.where(splits, 2 * splits.cumsum() - 2 + first_child, at_leaf)

@@ -1,30 +1,22 @@
-"""Least squares and the lasso, from one pass over the rows.
+"""Least squares and the lasso.
 
-Both objectives depend on the data only through sums of products of the inputs. Spark computes those
-sums per fold for raw *terms*: a constant, each number, each number's being missing, and each level.
-Filling, scaling and one-hot coding are linear in these terms, so any number of folds and penalties,
-each with an encoding of its own, is then solved from the same small matrices.
+Both objectives depend on the rows only through the covariances of the inputs and the label. Spark
+sums what is needed for those once, and every fold and penalty is solved from the same sums.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from itertools import combinations_with_replacement
-from statistics import median_low
+from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.names import as_number, quoted
-from doorstep.operators.encoding import Encoding, NumericStats, level_of
-from doorstep.operators.frames import TooLargeError, collect_at_most
+from doorstep.models.terms import Moments, TermSums
+from doorstep.operators.encoding import Encoding
 from doorstep.settings import FeatureSpec, Fit
 
-# The solvers work on a dense square matrix with a row per term.
-MAX_TERMS = 4096
-_MAX_PRODUCTS = 2_000_000
-
-_GLIMPSE_ROWS = 25
 _RANK_TOLERANCE = 1e-11
 _LASSO_TOLERANCE = 1e-11
 _LASSO_MAX_SWEEPS = 100_000
@@ -49,7 +41,7 @@ class LinearModel:
         return list(zip(self.encoding.input_names(), self.coefficients))
 
     def in_raw_units(self) -> tuple[float, dict[str, float], dict[tuple[str, str], float]]:
-        """The prediction at mean numbers and baseline levels, the slopes, and each level's effect."""
+        """The prediction at mean numbers and baseline levels, the slopes, and the level effects."""
         weights, typical, slopes = iter(self.coefficients), self.intercept, {}
         for (name, stats), weight in zip(self.encoding.numeric.items(), weights):
             slopes[name] = weight / stats.width
@@ -60,8 +52,8 @@ class LinearModel:
 
 def fit_linear(train: DataFrame, spec: FeatureSpec, fits: Sequence[Fit]) -> dict[str, LinearModel]:
     """Fit each model, with its own encoding, on the rows whose ``fold`` it does not hold out."""
-    products = _TermProducts(train, spec)
-    return {fit.name: products.solve(fit.settings.alpha, fit.held_out) for fit in fits}
+    moments = cache(TermSums(train, spec).moments)
+    return {fit.name: _solve(moments(fit.held_out), fit.settings.alpha) for fit in fits}
 
 
 def predict_linear(
@@ -110,134 +102,11 @@ def predict_linear(
     )
 
 
-class _TermProducts:
-    """Sums of products of every two terms, and the range of each number, per fold.
-
-    Numbers are measured from a typical value among the first rows. The fit does not depend on that
-    origin; it only keeps the sums from cancelling when a column lies far from zero.
-    """
-
-    def __init__(self, train: DataFrame, spec: FeatureSpec):
-        self.spec = spec
-        numbers = spec.numeric_and_label
-        glimpse = train.selectExpr(*map(as_number, numbers)).head(_GLIMPSE_ROWS)
-        self.origins = {
-            name: median_low([row[place] for row in glimpse if row[place] is not None] or [0.0])
-            for place, name in enumerate(numbers)
-        }
-
-        kinds = [("one", "")]
-        kinds += [("level", name) for name in spec.categorical]
-        kinds += [("missing", name) for name in spec.numeric]
-        kinds += [("value", name) for name in numbers]
-        pairs = list(combinations_with_replacement(kinds, 2))
-        sums = self._aggregate(train, pairs)
-        found = collect_at_most(sums, _MAX_PRODUCTS, "combinations of two levels")
-
-        self.terms = {(*kind, None): None for kind in kinds if kind[0] != "level"}
-        self.ranges, entries = [], []
-        for fold, entry, level_a, level_b, total, lo, hi in found:
-            if entry < len(pairs):
-                a, b = pairs[entry]
-                entries.append((fold, (*a, level_a), (*b, level_b), total))
-                self.terms[(*a, level_a)] = None
-            elif lo is not None:
-                self.ranges.append((fold, spec.numeric[(entry - len(pairs)) // 2], lo, hi))
-        if len(self.terms) > MAX_TERMS:
-            raise TooLargeError(f"more than {MAX_TERMS:,} inputs to a linear model")
-        self.terms = {term: index for index, term in enumerate(sorted(self.terms, key=repr))}
-        self.entries = np.array(
-            [(fold, self.terms[a], self.terms[b], total) for fold, a, b, total in entries],
-            dtype=[("fold", int), ("a", int), ("b", int), ("total", float)],
-        )
-
-    def _aggregate(self, train: DataFrame, pairs: list) -> DataFrame:
-        """One row per fold, entry and the levels that it involves.
-
-        Rows are first summed by their levels and missing numbers, within which all 0/1 terms are
-        constant. The entries are the pairs of terms, followed by each number's least and greatest.
-        """
-        spec = self.spec
-        place = {name: i for i, name in enumerate([*spec.numeric_and_label, *spec.categorical])}
-        values = [
-            f"coalesce({as_number(name)} - {origin!r}d, 0d)" for name, origin in self.origins.items()
-        ]
-        sums = ["double(count(*)) AS sum"]
-        sums += [f"sum({value}) AS sum_{i}" for i, value in enumerate(values)]
-        for (i, first), (j, second) in combinations_with_replacement(enumerate(values), 2):
-            sums.append(f"sum({first} * {second}) AS sum_{i}_{j}")
-        extremes = {
-            f"{extreme}_{place[name]}": f"{extreme}({as_number(name)})"
-            for name in spec.numeric
-            for extreme in ("min", "max")
-        }
-        sums += [f"{aggregate} AS {name}" for name, aggregate in extremes.items()]
-
-        def product(pair) -> str:
-            factors = ["sum" + "".join(f"_{place[name]}" for kind, name in pair if kind == "value")]
-            factors += [f"missing_{place[name]}" for kind, name in pair if kind == "missing"]
-            levels = [f"level_{place[n]}" if kind == "level" else "string(NULL)" for kind, n in pair]
-            return f"{', '.join(levels)}, {' * '.join(factors)}"
-
-        entries = [*map(product, pairs), *(f"NULL, NULL, {name}" for name in extremes)]
-        stacked = ", ".join(f"{number}, {entry}" for number, entry in enumerate(entries))
-        return (
-            train.groupBy(
-                "fold",
-                *(level_of(name).alias(f"level_{place[name]}") for name in spec.categorical),
-                *(F.expr(f"int(isnull({as_number(n)})) AS missing_{place[n]}") for n in spec.numeric),
-            )
-            .agg(*map(F.expr, sums))
-            .selectExpr("fold", f"stack({len(entries)}, {stacked}) AS (entry, a, b, amount)")
-            .groupBy("fold", "entry", "a", "b")
-            .agg(F.sum("amount"), F.min("amount"), F.max("amount"))
-        )
-
-    def solve(self, alpha: float, held_out: int | None) -> LinearModel:
-        """The model with this penalty, on all folds but the held-out one."""
-        entries = self.entries[self.entries["fold"] != held_out]
-        sums = np.zeros((len(self.terms), len(self.terms)))
-        np.add.at(sums, (entries["a"], entries["b"]), entries["total"])
-        sums = sums + sums.T - np.diag(sums.diagonal())
-        totals = sums[self.terms["one", "", None]]
-        n_rows = totals[self.terms["one", "", None]]
-        if n_rows == 0:
-            raise ValueError("there are no rows to fit a model on")
-
-        encoding = self._encoding(totals, n_rows, held_out)
-        mixing, means = self._inputs_from_terms(encoding, totals / n_rows)
-        covariance = mixing @ (sums / n_rows - np.outer(totals, totals) / n_rows**2) @ mixing.T
-        inputs, with_label = covariance[:-1, :-1], covariance[:-1, -1]
-        weights = _lasso(inputs, with_label, alpha) if alpha else _least_squares(inputs, with_label)
-        return LinearModel(encoding, float(means[-1] - weights @ means[:-1]), weights.tolist())
-
-    def _encoding(self, totals: np.ndarray, n_rows: float, held_out: int | None) -> Encoding:
-        numeric = dict.fromkeys(self.spec.numeric, NumericStats(None, None, None))
-        for name in numeric:
-            ends = [r[2:] for r in self.ranges if r[0] != held_out and r[1] == name]
-            if ends:
-                present = n_rows - totals[self.terms["missing", name, None]]
-                mean = self.origins[name] + totals[self.terms["value", name, None]] / present
-                numeric[name] = NumericStats(float(mean), float(np.min(ends)), float(np.max(ends)))
-        seen = sorted(term for term, i in self.terms.items() if term[0] == "level" and totals[i])
-        levels = {name: [t[2] for t in seen if t[1] == name] for name in self.spec.categorical}
-        return Encoding(numeric, levels)
-
-    def _inputs_from_terms(self, encoding: Encoding, term_means: np.ndarray):
-        """Each input, then the label, as a mix of the terms up to a constant; and their means."""
-        mixing = np.zeros((len(encoding.input_names()) + 1, len(self.terms)))
-        constants = np.zeros(len(mixing))
-        for row, (name, stats) in enumerate(encoding.numeric.items()):
-            if stats.lo != stats.hi:
-                origin = self.origins[name]
-                mixing[row, self.terms["value", name, None]] = 1 / stats.width
-                mixing[row, self.terms["missing", name, None]] = (stats.mean - origin) / stats.width
-                constants[row] = (origin - stats.lo) / stats.width
-        for row, (name, _, level) in enumerate(encoding.dummy_levels(), len(encoding.numeric)):
-            mixing[row, self.terms["level", name, level]] = 1
-        mixing[-1, self.terms["value", self.spec.label, None]] = 1
-        constants[-1] = self.origins[self.spec.label]
-        return mixing, mixing @ term_means + constants
+def _solve(moments: Moments, alpha: float) -> LinearModel:
+    inputs, with_label = moments.covariance[:-1, :-1], moments.covariance[:-1, -1]
+    weights = _lasso(inputs, with_label, alpha) if alpha else _least_squares(inputs, with_label)
+    intercept = moments.means[-1] - weights @ moments.means[:-1]
+    return LinearModel(moments.encoding, float(intercept), weights.tolist())
 
 
 def _least_squares(covariance: np.ndarray, target: np.ndarray) -> np.ndarray:

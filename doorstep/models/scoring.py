@@ -1,8 +1,8 @@
 """Applying a table of saved trees to a table of rows.
 
-Models that prove small enough are sent to every task, and the rows are scored where they lie. Larger
-ones stay distributed: they are cut into shards, every shard meets every block of rows in a cogroup,
-and the shards' results are added up, since predictions and Shapley values are both sums over trees.
+Models that prove small enough are sent to every task, and the rows are scored where they lie.
+Larger ones stay distributed: they are cut into shards, and every shard meets every block of rows in
+a cogroup. The shards' results add up, since predictions and Shapley values are sums over trees.
 """
 
 import math

@@ -5,7 +5,7 @@ in one, rather than a fit at a time. The rows come from :mod:`doorstep.operators
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,12 @@ from doorstep.operators.splitting import IS_TEST, IS_TRAIN
 from doorstep.settings import DEFAULTS, Fit, ModelSettings, Parameters
 
 _FOLD_MARK = " without fold "
+_SEARCH_FIGURES = {
+    "n_train": "bigint",
+    "cv_rmse": "double",
+    "is_best": "boolean",
+    "test_rmse": "double",
+}
 
 
 def fold_fits(candidates: Mapping[str, ModelSettings], folds: int) -> list[Fit]:
@@ -94,7 +100,10 @@ class Search:
 
 
 def grid_search(
-    rows: DataFrame, model: str, grid: Mapping[str, Sequence[float]], parameters: Parameters = DEFAULTS
+    rows: DataFrame,
+    model: str,
+    grid: Mapping[str, Sequence[float]],
+    parameters: Parameters = DEFAULTS,
 ) -> Search:
     """Cross-validate every combination in the grid, then refit the best on all training rows.
 
@@ -112,10 +121,10 @@ def grid_search(
     refit = Fit(model, candidates[best])
     winner = fit_models(rows.where(IS_TRAIN), [refit], parameters.columns, parameters.seed)
     (tested,) = regression_metrics(winner.predict_labelled(rows.where(IS_TEST))).collect()
-    results = [
-        (*values, scores[name].n, scores[name].rmse, name == best, tested.rmse if name == best else None)
-        for values, name in zip(combinations, candidates)
-    ]
-    columns = {name: "int" if isinstance(getattr(base, name), int) else "double" for name in grid}
-    columns |= {"n_train": "bigint", "cv_rmse": "double", "is_best": "boolean", "test_rmse": "double"}
+    results = []
+    for values, name in zip(combinations, candidates):
+        test_rmse = tested.rmse if name == best else None
+        results.append((*values, scores[name].n, scores[name].rmse, name == best, test_rmse))
+    whole = {setting.name for setting in fields(base) if setting.type is int}
+    columns = {name: "int" if name in whole else "double" for name in grid} | _SEARCH_FIGURES
     return Search(small_frame(rows.sparkSession, results, columns), winner)

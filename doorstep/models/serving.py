@@ -13,8 +13,8 @@ from doorstep.settings import ORDERS
 def check_requests(requests: DataFrame, known_levels: dict[str, list[str]]) -> DataFrame:
     """Add ``failed_columns``, in table order, and ``is_valid``.
 
-    A request needs a positive distance. Other numbers must not be negative, and levels must be known
-    from training; both may be missing, since the models fill them in.
+    A request needs a positive distance. Other numbers must not be negative, and levels must be
+    known from training; both may be missing, since the models fill them in.
     """
     failures = {name: F.col(name) < 0 for name in ORDERS.numeric}
     failures["distance_km"] = ~F.coalesce(plausible_distance(), F.lit(False))

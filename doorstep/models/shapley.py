@@ -33,7 +33,7 @@ class _Leaf:
 
 
 class Explainer:
-    """Contributions of an ensemble's features; with ``base_value`` they add up to its prediction."""
+    """Contributions of an ensemble's features, which with ``base_value`` sum to its prediction."""
 
     def __init__(self, ensemble: Ensemble):
         self.features = sorted({test["feature"] for test in ensemble.tests})

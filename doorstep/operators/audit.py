@@ -40,7 +40,7 @@ def _row_checks(
     """Count missing and irrational values and, in the same pass, keys that ``lookup`` lacks."""
     conditions = {"missing_value": " OR ".join(f"{column} IS NULL" for column in rows.columns)}
     conditions |= _ROW_CHECKS.get(name, {})
-    counts = [F.expr(f"count_if({condition}) AS {check}") for check, condition in conditions.items()]
+    counts = [F.expr(f"count_if({fails}) AS {check}") for check, fails in conditions.items()]
     failures = {check: check for check in conditions}
     if lookup is None:
         counted = rows.agg(F.expr("count(*) AS n"), *counts)

@@ -85,11 +85,10 @@ def apply_isotonic(predictions: DataFrame, pieces: DataFrame, where: str = "true
         .selectExpr("* EXCEPT (first, last)", "explode(sequence(first, last)) AS piece_range")
         .withColumnRenamed("model", "piece_model")
     )
-    on_piece = "model = piece_model AND own_range = piece_range AND start <= y_pred AND y_pred < end"
-    calibrated = """CASE WHEN level IS NULL THEN y_pred
-                         WHEN y_pred <= flat_until THEN level
-                         ELSE level + (next_level - level) * (y_pred - flat_until) / (end - flat_until)
-                    END AS y_calibrated"""
+    on_piece = """model = piece_model AND own_range = piece_range
+                  AND start <= y_pred AND y_pred < end"""
+    rise = "(next_level - level) * (y_pred - flat_until) / (end - flat_until)"
+    calibrated = f"coalesce(level + if(y_pred > flat_until, {rise}, 0), y_pred) AS y_calibrated"
     return (
         with_ranges(predictions, {"own_range": ("y_pred", cuts)})
         .join(broadcast_if_small(overlapping), F.expr(f"{on_piece} AND ({where})"), "left")

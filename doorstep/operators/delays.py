@@ -90,7 +90,8 @@ def area_day_report(sums: DataFrame) -> DataFrame:
         "avg_distance_km",
         "avg_speed_km_per_min",
     )
-    return sums.select(*AREA_DAYS, "n_deliveries", *means).orderBy(*map(F.asc_nulls_last, AREA_DAYS))
+    figures = sums.select(*AREA_DAYS, "n_deliveries", *means)
+    return figures.orderBy(*map(F.asc_nulls_last, AREA_DAYS))
 
 
 def traffic_weather_summary(

@@ -39,7 +39,7 @@ class NumericStats:
 
 @dataclass(frozen=True)
 class Encoding:
-    """Statistics of the numeric features, and the levels of the categorical ones in sorted order."""
+    """Statistics of the numeric features, and the sorted levels of the categorical ones."""
 
     numeric: dict[str, NumericStats]
     levels: dict[str, list[str]]

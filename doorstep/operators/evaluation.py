@@ -78,7 +78,8 @@ def model_summary(predictions: DataFrame, models: Sequence[str] = MODELS) -> Dat
         {"dataset": "string", "metric": "string"},
     )
     wanted = predictions.where(F.col("model").isin(*models)).where(f"{IS_TRAIN} OR {IS_TEST}")
-    figures = regression_metrics(wanted, "model", "dataset").select("model", "dataset", "n", metrics)
+    by_model = regression_metrics(wanted, "model", "dataset")
+    figures = by_model.select("model", "dataset", "n", metrics)
     columns = [
         round_half_even(F.max(F.when(F.col("model") == model, F.col("amount"))), 2).alias(model)
         for model in models
@@ -107,22 +108,29 @@ def rank_models(predictions: DataFrame) -> DataFrame:
     )
 
 
-def segment_r2(
+def tested_orders(
     predictions: DataFrame, orders: DataFrame, features: Sequence[str] = SEGMENT_FEATURES
 ) -> DataFrame:
-    """Each model's test R2 within every level of the features, against that level's own mean."""
-    segments = (
+    """The test predictions, each with its order's features and whether it ``matched`` an order."""
+    return (
         predictions.where(IS_TEST)
-        .join(orders, "order_id")
-        .select("model", "y_true", "y_pred", as_rows(_segments(features)))
+        .join(orders.withColumn("matched", F.lit(True)), "order_id", "left")
+        .select("model", "y_true", "y_pred", "matched", *features)
     )
+
+
+def segment_r2(tested: DataFrame, features: Sequence[str] = SEGMENT_FEATURES) -> DataFrame:
+    """Each model's R2 on :func:`tested_orders` in every level, against that level's own mean."""
+    segments = tested.where("matched").select("*", as_rows(_segments(features)))
     keys = ["model", "feature", "category_value"]
     return regression_metrics(segments, *keys).select(*keys, "n", "r2")
 
 
 def segment_r2_across_models(by_model: DataFrame) -> DataFrame:
-    """The unweighted mean of the models' R2 in each segment, ranked worst first within a feature."""
-    worst_first = Window.partitionBy("feature").orderBy(F.asc_nulls_last("avg_r2"), "category_value")
+    """The unweighted mean of the models' R2 per segment, ranked worst first within a feature."""
+    worst_first = Window.partitionBy("feature").orderBy(
+        F.asc_nulls_last("avg_r2"), "category_value"
+    )
     return (
         by_model.groupBy("feature", "category_value")
         .agg(F.expr("count(r2) AS n_models"), F.expr("avg(r2) AS avg_r2"))
@@ -131,23 +139,17 @@ def segment_r2_across_models(by_model: DataFrame) -> DataFrame:
 
 
 def predicted_vs_actual(
-    predictions: DataFrame,
-    orders: DataFrame,
-    features: Sequence[str] = SEGMENT_FEATURES,
-    bins: int = 20,
+    tested: DataFrame, features: Sequence[str] = SEGMENT_FEATURES, bins: int = 20
 ) -> DataFrame:
-    """Test predictions counted on a square grid, for each model overall and in each segment.
+    """:func:`tested_orders` counted on a square grid, for each model overall and in each segment.
 
-    Both axes of a panel span its least to its greatest value, actual or predicted.
+    Both axes of a panel span its least to its greatest value, actual or predicted. The rows are
+    read twice, first for those bounds, so they should be checkpointed.
     """
     panel = ["model", "feature", "category_value"]
     overall = {"feature": F.lit("all"), "category_value": F.lit("all")}
-    points = (
-        predictions.where(IS_TEST)
-        .join(orders.withColumn("matched", F.lit(True)), "order_id", "left")
-        .select("model", "y_true", "y_pred", "matched", as_rows([overall, *_segments(features)]))
-        .where("matched OR feature = 'all'")
-    )
+    panels = as_rows([overall, *_segments(features)])
+    points = tested.select("*", panels).where("matched OR feature = 'all'")
     bounds = points.groupBy(*panel).agg(
         F.expr("min(least(y_true, y_pred)) AS lo"), F.expr("max(greatest(y_true, y_pred)) AS hi")
     )

@@ -38,7 +38,7 @@ def order_facts(deliveries: DataFrame, orders: DataFrame, restaurants: DataFrame
 
 
 def orders_with_restaurants(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Every order row with its restaurant's details, which are null if the restaurant is unknown."""
+    """Every order row with its restaurant's details, or nulls if the restaurant is unknown."""
     return orders.join(restaurants, "restaurant_id", "left").select(
         *orders.columns, "name", "area", "cuisine_type", "avg_preparation_time_min"
     )

@@ -77,6 +77,15 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
 
 
+def within_key_range(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a table that could join a batch, judging by the batch's least and greatest key.
+
+    Keys tend to grow with time, so this lets the scan skip most of a long history.
+    """
+    ((least, greatest),) = batch.select(F.min(key), F.max(key)).collect()
+    return table.where(F.col(key).between(least, greatest))
+
+
 def as_rows(records: Iterable[Mapping[str, Column]]) -> Column:
     """A generator that turns one row into several, given as ``{column: expression}`` each."""
     structs = [F.struct(*(v.alias(name) for name, v in record.items())) for record in records]

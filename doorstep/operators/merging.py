@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.operators.frames import join_null_safe
+from doorstep.operators.frames import join_null_safe, within_key_range
 from doorstep.sources.versioned import VersionedTable
 from doorstep.sources.workspace import checkpointed
 
@@ -13,7 +13,8 @@ from doorstep.sources.workspace import checkpointed
 def latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     """Each key's whole row with the greatest ``order``. Tasks keep one per key before shuffling."""
     rest = F.struct(order, *(name for name in rows.columns if name not in (key, order)))
-    return rows.groupBy(key).agg(F.max(rest).alias("rest")).select(key, "rest.*").select(rows.columns)
+    latest = rows.groupBy(key).agg(F.max(rest).alias("rest"))
+    return latest.select(key, "rest.*").select(rows.columns)
 
 
 def upsert(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -60,7 +61,7 @@ def upsert_newer(table: VersionedTable, load: DataFrame, key: str, order: str) -
         return
 
     stored = (
-        table.read()
+        within_key_range(table.read(), load, key)
         .join(load.select(key).distinct(), key, "left_semi")
         .select(key, F.col(order).alias("stored_order"), table.partition.alias("stored_in"))
     )

@@ -31,7 +31,7 @@ def monthly_model_error(predictions: DataFrame) -> DataFrame:
 def feature_drift(train: DataFrame, requests: DataFrame, spec: FeatureSpec = ORDERS) -> DataFrame:
     """How far each month's requests are from the training rows, per feature, from 0 to 1.
 
-    Numbers are compared by the exact Kolmogorov-Smirnov distance, and categories by total variation.
+    Numbers are compared by the exact Kolmogorov-Smirnov distance, categories by total variation.
     Both tables are read once, into a count per month and value; training rows have no month.
     """
     no_number, no_level = F.expr("double(NULL)"), F.expr("string(NULL)")
@@ -48,7 +48,7 @@ def feature_drift(train: DataFrame, requests: DataFrame, spec: FeatureSpec = ORD
     )
 
     keys = ["feature", "year_month"]
-    n_train = "coalesce(sum(if(year_month IS NULL, n, 0)) OVER (PARTITION BY feature), 0) AS n_train"
+    n_train = "sum(if(year_month IS NULL, n, 0)) OVER (PARTITION BY feature) AS n_train"
     sizes = (
         counts.groupBy(*keys)
         .agg(F.sum("n").alias("n"))
@@ -85,7 +85,7 @@ def _largest_gap(counts: DataFrame) -> DataFrame:
 
 
 def _total_variation(counts: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Shares gained equal shares lost, so the gains of a month's own levels make up the distance."""
+    """Shares gained equal shares lost, so the gains of a month's own levels are the distance."""
     trained = counts.where("year_month IS NULL").selectExpr("feature", "level", "n AS seen")
     return (
         counts.join(sizes, ["feature", "year_month"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.dates import day_or_today, midnight
 from doorstep.functions.numbers import round_half_away
+from doorstep.operators.frames import within_key_range
 from doorstep.operators.service import ORDER_CENTS
 
 _TOTAL_CENTS = f"sum(bigint({ORDER_CENTS})) AS cents"
@@ -20,12 +21,10 @@ def top_revenue_areas(
     Both sides are reduced per delivery first, so repeated keys multiply numbers and not rows.
     """
     since = midnight(F.add_months(day_or_today(as_of), -months))
-    reports = (
-        deliveries.where(F.col("order_placed_at") >= since)
-        .groupBy("delivery_id", "restaurant_area")
-        .agg(F.expr("count(*) AS n_reports"))
-    )
-    values = orders.groupBy("delivery_id").agg(F.expr(_TOTAL_CENTS))
+    recent = deliveries.where(F.col("order_placed_at") >= since)
+    reports = recent.groupBy("delivery_id", "restaurant_area").agg(F.expr("count(*) AS n_reports"))
+    candidates = within_key_range(orders, recent, "delivery_id")
+    values = candidates.groupBy("delivery_id").agg(F.expr(_TOTAL_CENTS))
     return (
         reports.join(values, "delivery_id")
         .groupBy("restaurant_area")
@@ -51,7 +50,7 @@ def top_customers(orders: DataFrame, k: int = 20) -> DataFrame:
             "customer_id",
             "n_deliveries",
             F.expr("cents / 100d AS total_order_value"),
-            round_half_away(F.expr("try_divide(cents, 100 * n_valued)"), 2).alias("avg_order_value"),
+            round_half_away(F.expr("cents / (100 * n_valued)"), 2).alias("avg_order_value"),
         )
     )
 

@@ -7,11 +7,10 @@ and the fits are projections on that table, so neither does the number of groups
 from collections.abc import Sequence
 from itertools import combinations_with_replacement, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from doorstep.functions.names import quoted
-from doorstep.operators.cleaning import plausible_time
 from doorstep.sources.workspace import checkpointed
 
 # A feature is redundant if the earlier ones leave less than this share of its variance.
@@ -28,7 +27,7 @@ def fit_per_group(
     under ``min_rows`` rows or no unique solution.
     """
     values = [f"double({quoted(name)})" for name in [*features, label]]
-    inputs, y = range(len(features)), len(features)
+    y = len(features)
     moments = [f"grouping({quoted(group)}) = 1 AS pooled", "count(*) AS n"]
     moments.append(" AND ".join(f"min({x}) < max({x})" for x in values[:y]) + " AS solvable")
     moments += [f"avg({x}) AS mean_{i}" for i, x in enumerate(values)]
@@ -36,28 +35,29 @@ def fit_per_group(
         moments.append(f"covar_pop({first}, {second}) AS {_covariance(i, j)}")
     complete = rows.dropna(subset=[*features, label])
     fits = _solve(checkpointed(complete.rollup(quoted(group)).agg(*map(F.expr, moments))), y)
+    pooled = fits.where("pooled AND solvable").first()
 
-    # A residual is a weighted sum of the columns less the intercept; its mean square follows from
-    # the group's moments.
-    pooled_error = "double(NULL)"
-    for pooled in fits.where("pooled AND solvable").collect():
-        weights = [f"{-pooled[f'slope_{i}']!r}d" for i in inputs] + ["1d"]
-        bias = " + ".join(f"{weight} * mean_{i}" for i, weight in enumerate(weights))
-        variance = " + ".join(
-            f"{weights[i]} * {weights[j]} * {_covariance(i, j)}"
-            for i, j in product(range(y + 1), repeat=2)
-        )
-        pooled_error = f"sqrt(greatest({variance}, 0) + pow({bias} - ({pooled.intercept!r}d), 2))"
-
-    own = {"intercept": "intercept", **{features[i]: f"slope_{i}" for i in inputs}, "rmse": "rmse"}
+    own = {"intercept": "intercept"} | {name: f"slope_{i}" for i, name in enumerate(features)}
+    own["rmse"] = "rmse"
     return fits.where("NOT pooled").selectExpr(
         quoted(group),
         "n",
         *(f"if(solvable AND n >= {min_rows:d}, {v}, NULL) AS {quoted(k)}" for k, v in own.items()),
-        f"{pooled_error} AS pooled_rmse",
+        f"{_error_of(pooled, y) if pooled else 'double(NULL)'} AS pooled_rmse",
     )
 
 
+def _error_of(fit: Row, y: int) -> str:
+    """A given fit's RMSE in each group: its residual is a weighted sum of the group's columns."""
+    weights = [f"{-fit[f'slope_{i}']!r}d" for i in range(y)] + ["1d"]
+    mean = " + ".join(f"{weight} * mean_{i}" for i, weight in enumerate(weights))
+    variance = " + ".join(
+        f"{weights[i]} * {weights[j]} * {_covariance(i, j)}"
+        for i, j in product(range(y + 1), repeat=2)
+    )
+    return f"sqrt(greatest({variance}, 0) + pow({mean} - ({fit.intercept!r}d), 2))"
+
+
 def _covariance(i: int, j: int) -> str:
     return f"covariance_{min(i, j)}_{max(i, j)}"
 
@@ -79,83 +79,3 @@ def _solve(moments: DataFrame, y: int) -> DataFrame:
         f"mean_{y}" + "".join(f" - m_{i}_{y} * mean_{i}" for i in range(y)) + " AS intercept",
         f"sqrt(greatest(m_{y}_{y}, 0)) AS rmse",
     )
-
-
-def area_transfer_check(deliveries: DataFrame) -> DataFrame:
-    """How well a line of time on distance, fitted to all other areas, predicts each area.
-
-    The line is fitted twice: on distance, and on distance relative to its own area's mean. The sums
-    of "all other areas" are the totals less the area's own, so the table is read once.
-    """
-    areas = checkpointed(
-        deliveries.where(plausible_time())
-        .where("delivery_distance_km > 0 AND customer_area IS NOT NULL")
-        .selectExpr("customer_area", "delivery_distance_km AS x", "delivery_time_min AS y")
-        .groupBy("customer_area")
-        .agg(
-            F.expr("count(*) AS n"),
-            *(F.expr(f"{extreme}(x) AS {extreme}_x") for extreme in ("min", "max")),
-            *(F.expr(f"avg({axis}) AS mean_{axis}") for axis in "xy"),
-            *(F.expr(f"covar_pop({a}, {b}) AS cov_{a}{b}") for a, b in ("xx", "xy", "yy")),
-        )
-    )
-    (overall,) = areas.selectExpr(
-        "zeroifnull(sum(n * mean_x) / sum(n)) AS mean_x",
-        "zeroifnull(sum(n * mean_y) / sum(n)) AS mean_y",
-        "count_if(min_x < max_x) AS n_varied",
-    ).collect()
-    lowest = [row.min_x for row in areas.orderBy("min_x").head(2)] + [None, None]
-    highest = [row.max_x for row in areas.orderBy(F.desc("max_x")).head(2)] + [None, None]
-
-    def extreme_elsewhere(own: str, first: float | None, second: float | None):
-        return F.when(F.col(own) == first, second).otherwise(first).cast("double")
-
-    centred = areas.withColumns(
-        {
-            "y": F.col("mean_y") - overall.mean_y,
-            "absolute_x": F.col("mean_x") - overall.mean_x,
-            "absolute_xx": F.col("cov_xx"),
-            "absolute_xy": F.col("cov_xy"),
-            "absolute_unique": extreme_elsewhere("min_x", *lowest[:2])
-            < extreme_elsewhere("max_x", *highest[:2]),
-            "relative_x": F.lit(0.0),
-            "relative_xx": F.expr("cov_xx / mean_x / mean_x"),
-            "relative_xy": F.expr("cov_xy / mean_x"),
-            "relative_unique": F.expr(f"int(min_x < max_x) < {overall.n_varied}"),
-        }
-    )
-    return _with_errors(_with_errors(centred, "absolute"), "relative").selectExpr(
-        "customer_area",
-        "n",
-        "absolute_elsewhere AS rmse_elsewhere",
-        "absolute_here AS rmse_here",
-        "relative_here AS rmse_here_relative",
-    )
-
-
-def _with_errors(areas: DataFrame, scale: str) -> DataFrame:
-    """Add the RMSE, elsewhere and here, of the line fitted elsewhere on this scale of distance."""
-    x, xx, xy = f"{scale}_x", f"{scale}_xx", f"{scale}_xy"
-    own = {"x": x, "y": "y", "xx": f"{xx} + {x} * {x}", "xy": f"{xy} + {x} * y", "yy": "cov_yy + y * y"}
-    (totals,) = areas.selectExpr(*(f"zeroifnull(sum(n * ({v})))" for v in own.values()), "zeroifnull(sum(n))").collect()
-    means_elsewhere = [
-        f"try_divide({total!r}d - n * ({value}), {totals[-1]} - n) AS other_{name}"
-        for (name, value), total in zip(own.items(), totals)
-    ]
-    covariance = "(other_xy - other_x * other_y)"
-    squared_errors = {
-        "elsewhere": f"other_yy - other_y * other_y - slope * {covariance}",
-        "here": f"cov_yy - 2 * slope * {xy} + slope * slope * {xx}"
-        f" + pow(y - other_y - slope * ({x} - other_x), 2)",
-    }
-    return (
-        areas.selectExpr("*", *means_elsewhere)
-        .selectExpr("*", f"try_divide({covariance}, other_xx - other_x * other_x) AS slope")
-        .selectExpr(
-            *areas.columns,
-            *(
-                f"if({scale}_unique, sqrt(greatest({error}, 0)), NULL) AS {scale}_{place}"
-                for place, error in squared_errors.items()
-            ),
-        )
-    )

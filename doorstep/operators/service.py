@@ -3,7 +3,7 @@
 A measure ``m`` travels as ``m_sum`` and ``m_n``, the sum and the count of its non-null values.
 Reports count every combination of a delivery row with an order row, but never build the
 combinations: each side is summed per delivery first, and the join multiplies the sums. A delivery
-that is repeated a million times on both sides therefore costs one joined row, not a million squared.
+that is repeated a million times on both sides therefore costs one joined row.
 """
 
 from collections.abc import Sequence
@@ -66,7 +66,7 @@ def combine_sums(per_delivery: DataFrame, per_order: DataFrame, *keys: str) -> D
 def ordered_delivery_sums(
     deliveries: DataFrame, orders: DataFrame, restaurants: DataFrame, *keys: str
 ) -> DataFrame:
-    """All measures of deliveries matched to orders and restaurants, by columns of the deliveries."""
+    """All measures of deliveries matched to orders and restaurants, by delivery columns."""
     per_delivery = delivery_sums(deliveries, "delivery_id", *keys)
     return combine_sums(per_delivery, order_sums(orders, restaurants), *keys)
 

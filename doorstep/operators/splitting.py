@@ -67,7 +67,9 @@ def _count_by_prefix(hashes: DataFrame, shift: int) -> dict[int, int]:
     return dict(sorted(hashes.groupBy(F.shiftright("hash", shift)).count().collect()))
 
 
-def _hashes_at_ranks(hashes: DataFrame, buckets: dict[int, int], ranks: list[int]) -> dict[int, int]:
+def _hashes_at_ranks(
+    hashes: DataFrame, buckets: dict[int, int], ranks: list[int]
+) -> dict[int, int]:
     """The hash at each rank (from 1), by narrowing down to the buckets that hold those ranks.
 
     The table is read once more; any further steps read only the checkpointed boundary buckets.

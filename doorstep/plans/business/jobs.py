@@ -72,7 +72,7 @@ def business_questions_report(
     output_dir: str | None = None,
     as_of: date | None = REPORT_DATE,
 ) -> DataFrame:
-    """Write the five operations reports, and list the keys and leading measure of all their rows."""
+    """Write the five operations reports, and list each row's keys and leading measure."""
     folder = output_folder(spark, output_dir, "business-questions")
     return _headlines(write_business_questions(spark, input_dir, folder, as_of), n_keys=3)
 
@@ -83,7 +83,7 @@ def business_insights_report(
     output_dir: str | None = None,
     as_of: date | None = REPORT_DATE,
 ) -> DataFrame:
-    """Write the five insight reports, and list the keys, volume and leading measure of their rows."""
+    """Write the five insight reports, and list each row's keys, volume and leading measure."""
     folder = output_folder(spark, output_dir, "business-insights")
     reports = write_business_insights(spark, input_dir, folder, as_of)
     return _headlines(reports, n_keys=2, shared=["n_deliveries"])

@@ -8,7 +8,7 @@ from doorstep.plans.evaluation.queries import PREDICTIONS_AND_ORDERS
 from doorstep.session import concurrently
 from doorstep.sources import files
 from doorstep.sources.tables import read_table, read_tables, store_parquet
-from doorstep.sources.workspace import output_folder
+from doorstep.sources.workspace import checkpointed, output_folder
 
 
 def segment_error_report(
@@ -16,17 +16,18 @@ def segment_error_report(
 ) -> DataFrame:
     """Write each model's R2 and grid counts per segment, and return the segments, worst first."""
     tables = read_tables(spark, input_dir, *PREDICTIONS_AND_ORDERS)
+    tested = checkpointed(evaluation.tested_orders(*tables))
     folder = output_folder(spark, output_dir, "segment-errors")
 
     def store(report: DataFrame, name: str) -> DataFrame:
         return store_parquet(report, files.join(folder, name))
 
     def rank_segments() -> DataFrame:
-        by_model = store(evaluation.segment_r2(*tables), "segment_r2")
+        by_model = store(evaluation.segment_r2(tested), "segment_r2")
         return store(evaluation.segment_r2_across_models(by_model), "segment_ranking")
 
     def count_grids() -> DataFrame:
-        return store(evaluation.predicted_vs_actual(*tables), "predicted_vs_actual")
+        return store(evaluation.predicted_vs_actual(tested), "predicted_vs_actual")
 
     ranking, _ = concurrently(spark, rank_segments, count_grids)
     return ranking
@@ -56,6 +57,7 @@ def rainy_calibration(
     matched = predictions.join(rain, "order_id")
 
     path = files.join(output_folder(spark, output_dir, "rainy-calibration"), "calibration")
-    pieces = store_parquet(calibration.fit_isotonic(matched.where(f"is_rainy AND {IS_TRAIN}")), path)
+    rainy_training = matched.where(f"is_rainy AND {IS_TRAIN}")
+    pieces = store_parquet(calibration.fit_isotonic(rainy_training), path)
     tested = matched.where(IS_TEST).select("order_id", "model", "is_rainy", "y_true", "y_pred")
     return calibration.apply_isotonic(tested, pieces, where="is_rainy")

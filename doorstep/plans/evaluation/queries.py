@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.operators import calibration, evaluation, monitoring
 from doorstep.operators.cleaning import clean_orders, fill_unknown, usable_requests
 from doorstep.sources.tables import read_table, read_tables
+from doorstep.sources.workspace import checkpointed
 
 PREDICTIONS_AND_ORDERS = ("logged_predictions", "delivery_times")
 
@@ -23,7 +24,7 @@ def model_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def segment_r2(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each model is weak: its test R2 by traffic level, weather and vehicle."""
-    return evaluation.segment_r2(*read_tables(spark, input_dir, *PREDICTIONS_AND_ORDERS))
+    return evaluation.segment_r2(_tested_orders(spark, input_dir))
 
 
 def segment_r2_across_models(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def segment_r2_across_models(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def predicted_vs_actual(spark: SparkSession, input_dir: str) -> DataFrame:
     """The counts behind a plot of predicted against actual time, per model and segment."""
-    return evaluation.predicted_vs_actual(*read_tables(spark, input_dir, *PREDICTIONS_AND_ORDERS))
+    return evaluation.predicted_vs_actual(checkpointed(_tested_orders(spark, input_dir)))
 
 
 def underprediction_by_duration(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -54,7 +55,11 @@ def feature_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def eta_range_by_weather(spark: SparkSession, input_dir: str) -> DataFrame:
-    """A 90% range to quote around each model's prediction in each weather, and how often it held."""
+    """A 90% range to quote around a prediction, per model and weather, and how often it held."""
     predictions, orders = read_tables(spark, input_dir, *PREDICTIONS_AND_ORDERS)
     matched = predictions.join(fill_unknown(orders), "order_id")
     return calibration.prediction_ranges(matched, "model", "weather")
+
+
+def _tested_orders(spark: SparkSession, input_dir: str) -> DataFrame:
+    return evaluation.tested_orders(*read_tables(spark, input_dir, *PREDICTIONS_AND_ORDERS))

@@ -52,10 +52,10 @@ def publish_reports(reports: Mapping[str, DataFrame], folder: str) -> dict[str,
 
 
 def model_reports(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the accuracy, importance and Shapley reports from stored results, and list every figure.
+    """Write the accuracy, importance and Shapley reports from stored results; list every figure.
 
-    Nothing is trained: accuracy comes from the logged predictions, and the saved trees are explained
-    on the usable requests.
+    Nothing is trained: accuracy comes from the logged predictions, and the saved trees are
+    explained on the usable requests.
     """
     predictions, trees, requests = read_tables(
         spark, input_dir, "logged_predictions", "model_trees", "eta_requests"

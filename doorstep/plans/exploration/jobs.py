@@ -1,11 +1,14 @@
 """The exploration job."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.operators import association, profiling
 from doorstep.operators.frames import stack_labelled
 from doorstep.plans.preparation.inputs import read_clean_orders
+from doorstep.session import concurrently
 from doorstep.settings import ORDERS, FeatureSpec
 from doorstep.sources.tables import store_reports
 from doorstep.sources.workspace import output_folder
@@ -16,12 +19,12 @@ def write_exploration(
 ) -> dict[str, DataFrame]:
     """Replace the numeric summary, association matrix and pairwise counts, and return them."""
     orders = read_clean_orders(spark, input_dir, columns)
-    reports = {
-        "numeric_summary": profiling.numeric_summary(orders, columns.numeric_and_label),
-        "association_matrix": association.association_matrix(orders, columns),
-        "pairwise_density": profiling.pairwise_density(orders, columns),
+    builders = {
+        "numeric_summary": partial(profiling.numeric_summary, orders, columns.numeric_and_label),
+        "association_matrix": partial(association.association_matrix, orders, columns),
+        "pairwise_density": partial(profiling.pairwise_density, orders, columns),
     }
-    return store_reports(reports, output_dir)
+    return store_reports(dict(zip(builders, concurrently(spark, *builders.values()))), output_dir)
 
 
 def eda_report(

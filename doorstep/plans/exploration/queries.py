@@ -15,7 +15,7 @@ def numeric_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def numeric_summary_approx(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The numeric profile in one pass, for tables on which an exact median is not worth its cost."""
+    """The numeric profile in one pass, for tables where an exact median is not worth its cost."""
     orders = read_clean_orders(spark, input_dir)
     return profiling.numeric_summary_approx(orders, ORDERS.numeric_and_label)
 

@@ -27,7 +27,7 @@ from doorstep.sources.workspace import checkpointed, output_folder
 def ingest_delivery_times_csv(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Type the uploaded order lines into ``orders``, and set malformed ones aside in ``quarantine``.
+    """Type the uploaded order lines into ``orders``, and put malformed ones in ``quarantine``.
 
     Repeated orders and implausible values are loaded as they are; cleaning comes later. Returns
     every line with its status.
@@ -111,7 +111,8 @@ def csv_export_reload(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the orders with their restaurants as CSV, and return what reading the files gives."""
-    rows = facts.orders_with_restaurants(*read_tables(spark, input_dir, "food_orders", "restaurants"))
+    tables = read_tables(spark, input_dir, "food_orders", "restaurants")
+    rows = facts.orders_with_restaurants(*tables)
     return store_csv(rows, files.join(output_folder(spark, output_dir, "order-export"), "orders"))
 
 
@@ -121,7 +122,7 @@ def csv_sink(
     output_dir: str | None = None,
     table: str = "delivery_persons",
 ) -> DataFrame:
-    """Copy a source table to ``<table>.csv``, for tools that read nothing else, and read it back."""
+    """Copy a source table to ``<table>.csv``, for tools that read nothing else."""
     path = files.join(output_folder(spark, output_dir, "csv-copy"), f"{table}.csv")
     return store_csv(read_table(spark, input_dir, table), path)
 

@@ -26,13 +26,11 @@ class DeliveryStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.current = VersionedTable(
-            spark, files.join(folder, "current"), TABLES["deliveries"], year_month("order_placed_at")
-        )
+        current, summary = files.join(folder, "current"), files.join(folder, "summary")
+        order_month = year_month("order_placed_at")
+        self.current = VersionedTable(spark, current, TABLES["deliveries"], order_month)
         figures = dict(monthly_figures(self.current.read([])).dtypes)
-        self.summary = VersionedTable(
-            spark, files.join(folder, "summary"), figures, F.col("year_month")
-        )
+        self.summary = VersionedTable(spark, summary, figures, F.col("year_month"))
 
     def apply(self, load: DataFrame) -> None:
         """Merge in new, resent, corrected and late reports."""
@@ -75,7 +73,7 @@ def refresh_monthly_summary(
 ) -> DataFrame:
     """Merge the same loads, refreshing the summary after each, and return the summary.
 
-    Each delivery counts once. ``refreshed`` marks the months that the last load caused to be redone.
+    Each delivery counts once. ``refreshed`` marks the months that were redone for the last load.
     """
     store = DeliveryStore(spark, output_folder(spark, output_dir, "delivery-store"))
     for load in _loads(read_table(spark, input_dir, "deliveries"), load_dates):

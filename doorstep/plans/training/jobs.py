@@ -43,7 +43,7 @@ def predict_all_models(
     output_dir: str | None = None,
     parameters: Parameters = DEFAULTS,
 ) -> DataFrame:
-    """Write the five saved models' predictions for the training and test orders, and return them."""
+    """Write and return the five saved models' predictions for the training and test orders."""
     run = _new_run(spark, input_dir, output_dir, parameters)
     run.run("predict", "predict")
     return run.predictions()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.models.fitted import Models, fit_models, load_models
 from doorstep.models.scoring import predict_trees
 from doorstep.models.serving import answer_requests, check_requests
-from doorstep.operators import segment_models
+from doorstep.operators import segment_models, transfer
 from doorstep.operators.cleaning import clean_orders, usable_requests
 from doorstep.operators.encoding import fit_levels
 from doorstep.operators.frames import union_all
@@ -52,7 +52,7 @@ def per_weather_models(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def area_transfer_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """What to expect in a new area: each area's error under a model that has never seen it."""
-    return segment_models.area_transfer_check(read_table(spark, input_dir, "deliveries"))
+    return transfer.area_transfer_check(read_table(spark, input_dir, "deliveries"))
 
 
 def score_stored_trees(spark: SparkSession, input_dir: str) -> DataFrame:

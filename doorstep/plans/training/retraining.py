@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +23,22 @@ CHALLENGERS = ("linear_regression", "lasso_regression", "categorical_boosting")
 _DECISION = {
     "role": "string",
     "model": "string",
-    "recent_from": "date",
-    "n_recent": "bigint",
     "history_rmse": "double",
     "recent_rmse": "double",
+    "recent_from": "date",
+    "n_recent": "bigint",
     "has_decayed": "boolean",
     "is_champion": "boolean",
 }
 
 
+class _Contender(NamedTuple):
+    role: str
+    model: str
+    history_rmse: float | None
+    recent_rmse: float
+
+
 def retrain_on_decay(
     spark: SparkSession,
     input_dir: str,
@@ -55,44 +63,50 @@ def retrain_on_decay(
     rows if the log lacks either a history or recent test orders to compare.
     """
     log, orders = read_tables(spark, input_dir, "logged_predictions", "delivery_times")
-    orders = clean_orders(orders)
+    orders, tested = clean_orders(orders), log.where(IS_TEST)
     first_day = f"add_months(trunc(date(max(ordered_at)), 'month'), {1 - recent_months:d})"
     recent_from = log.selectExpr(first_day).first()[0] or date.today()
     is_recent = F.col("ordered_at") >= midnight(F.lit(recent_from))
 
-    candidates = log.where(F.col("model") == deployed) if deployed else log
-    incumbent = rank_models(candidates.where(IS_TEST).where(~is_recent)).first()
-    if incumbent is None:
+    eligible = tested.where(F.col("model") == deployed) if deployed else tested
+    history = rank_models(eligible.where(~is_recent)).first()
+    if history is None:
         return small_frame(spark, [], _DECISION)
-    logged = log.where(IS_TEST).where(is_recent & (F.col("model") == incumbent.model))
+    logged = tested.where(is_recent & (F.col("model") == history.model))
     trial = checkpointed(logged.select("order_id", "y_true", "y_pred").join(orders, "order_id"))
-    standing = regression_metrics(trial).first()
-    if standing.n == 0:
+    recent = regression_metrics(trial).first()
+    if recent.n == 0:
         return small_frame(spark, [], _DECISION)
 
-    decayed = standing.rmse > (1 + tolerance) * incumbent.test_rmse
-    entries = [("deployed", incumbent.model, incumbent.test_rmse, standing.rmse)]
+    contenders = [_Contender("deployed", history.model, history.test_rmse, recent.rmse)]
+    decayed = recent.rmse > (1 + tolerance) * history.test_rmse
     excluded = log.where(~is_recent | F.expr(IS_TEST))
-    models = _train(orders, excluded, challengers, parameters) if decayed else None
-    if models:
-        scored = regression_metrics(models.predict(trial, ["order_id", "y_true"]), "model")
-        entries += [("challenger", row.model, None, row.rmse) for row in sorted(scored.collect())]
-
-    best = min(entries, key=lambda entry: entry[-1])
-    folder = output_folder(spark, output_dir, "retraining")
-    record = {"model": best[1], "test_rmse": best[-1], "promoted": best[0] == "challenger"}
-    if record["promoted"]:
-        models.save(spark, record["model"], files.join(folder, "model"))
-    files.write_json(spark, files.join(folder, "champion.json"), record)
-    rows = [(*e[:2], recent_from, standing.n, *e[2:], decayed, e is best) for e in entries]
+    trained = _train(orders, excluded, challengers, parameters) if decayed else None
+    if trained:
+        scores = regression_metrics(trained.predict(trial, ["order_id", "y_true"]), "model")
+        for row in sorted(scores.collect()):
+            contenders.append(_Contender("challenger", row.model, None, row.rmse))
+
+    best = min(contenders, key=lambda contender: contender.recent_rmse)
+    _record_champion(spark, output_folder(spark, output_dir, "retraining"), best, trained)
+    rows = [(*entry, recent_from, recent.n, decayed, entry is best) for entry in contenders]
     return small_frame(spark, rows, _DECISION)
 
 
 def _train(
     orders: DataFrame, excluded: DataFrame, names: Sequence[str], parameters: Parameters
 ) -> Models | None:
-    newer = checkpointed(orders.join(excluded.select("order_id").distinct(), "order_id", "left_anti"))
-    if newer.isEmpty():
-        return None
-    fits = [Fit(name, parameters.of(name)) for name in names]
-    return fit_models(newer, fits, parameters.columns, parameters.seed)
+    """The challengers, fitted to the orders that are not excluded, if there are any."""
+    newer = orders.join(excluded.select("order_id").distinct(), "order_id", "left_anti")
+    newer, fits = checkpointed(newer), [Fit(name, parameters.of(name)) for name in names]
+    return None if newer.isEmpty() else fit_models(newer, fits, parameters.columns, parameters.seed)
+
+
+def _record_champion(
+    spark: SparkSession, folder: str, champion: _Contender, challengers: Models | None
+) -> None:
+    promoted = champion.role == "challenger"
+    if promoted:
+        challengers.save(spark, champion.model, files.join(folder, "model"))
+    record = {"model": champion.model, "test_rmse": champion.recent_rmse, "promoted": promoted}
+    files.write_json(spark, files.join(folder, "champion.json"), record)

@@ -1,8 +1,8 @@
 """Knowing whether an output is finished, and what it was made from.
 
 An output's folder holds a small record that is voided before any of its files change and filled in
-after the last is written. A half-written output therefore never looks finished, not even when it was
-replacing a finished one.
+after the last is written. A half-written output therefore never looks finished, not even when it
+was replacing a finished one.
 """
 
 import json

@@ -24,7 +24,7 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
 def read_table(
     spark: SparkSession, folder: str, name: str, columns: Columns | None = None
 ) -> DataFrame:
-    """A source table with its declared columns; a missing or mistyped one raises ``SchemaError``."""
+    """A source table's declared columns; a missing or mistyped one raises ``SchemaError``."""
     columns = columns or TABLES[name]
     path = table_path(spark, folder, name)
     if path.endswith(".csv"):

@@ -31,10 +31,10 @@ ORIGIN = ("line_id", "file_name", "line_no", "line_text")
 def parse_lines(lines: DataFrame, columns: Columns) -> DataFrame:
     """Add ``is_valid`` and the typed columns to each line that is neither a header nor empty.
 
-    A line is valid if it has a field for each column, the first is filled, and every filled field is
-    of its type. An empty field or NaN is null, and so are all columns of a line that is not valid.
+    A line is valid if it has a field for each column, the first is filled, and every filled field
+    is of its type. An empty field or NaN is null, and so are all columns of an invalid line.
     """
-    text = F.expr(r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)")
+    text = F.expr(r"left(line_text, length(line_text) - int(endswith(line_text, '\r')))")
     fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD))
     raw = [f"field_{position}" for position in range(len(columns))]
     checks = [F.expr(f"n_fields = {len(columns)} AND field_0 IS NOT NULL")]

@@ -3,12 +3,11 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorstep.operators import service
 from doorstep.operators.delays import CONDITION_MEANS, CONDITIONS
-from doorstep.operators.frames import stack_labelled
+from doorstep.operators.frames import stack_labelled, within_key_range
 from doorstep.operators.merging import accumulate
 from doorstep.session import concurrently
 from doorstep.sources import files
@@ -59,8 +58,14 @@ class ConditionsSummary:
 
         deliveries, orders = self.deliveries.read(), self.orders.read()
         new, earlier = f"batch = {batch_id}", f"batch < {batch_id}"
-        added = service.combine_sums(deliveries.where(new), orders, *CONDITIONS).union(
-            service.combine_sums(deliveries.where(earlier), orders.where(new), *CONDITIONS)
+        delivered, ordered = deliveries.where(new), orders.where(new)
+        their_orders, their_deliveries = concurrently(
+            self.spark,
+            partial(within_key_range, orders, delivered, "delivery_id"),
+            partial(within_key_range, deliveries.where(earlier), ordered, "delivery_id"),
+        )
+        added = service.combine_sums(delivered, their_orders, *CONDITIONS).union(
+            service.combine_sums(their_deliveries, ordered, *CONDITIONS)
         )
         accumulate(self.summary, added, CONDITIONS, self.figures, batch_id)
 

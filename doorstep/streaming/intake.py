@@ -48,7 +48,8 @@ class DeliveryIntake:
         months = [month for (month,) in reports.select("recorded_month").distinct().collect()]
 
         def append(table: BatchTable, rows: DataFrame) -> None:
-            seen = table.read().where(F.col("recorded_month").isin(months)).where(f"batch < {batch_id}")
+            seen = table.read().where(F.col("recorded_month").isin(months))
+            seen = seen.where(f"batch < {batch_id}")
             table.write(batch_id, rows.dropDuplicates(_REPORT).join(seen, _REPORT, "left_anti"))
 
         concurrently(

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from doorstep.functions.dates import week_start, year_quarter
 from doorstep.operators.encoding import level_of
 from doorstep.operators.evaluation import ERROR, SQUARED_ERROR
+from doorstep.operators.frames import within_key_range
 from doorstep.operators.merging import accumulate
 from doorstep.operators.splitting import IS_TEST
 from doorstep.sources import files
@@ -15,7 +16,11 @@ from doorstep.streaming import feeds
 
 _KEYS = {"model": "string", "week_start": "date", "weather": "string"}
 _SUMS = {"error_sum": ERROR, "absolute_sum": f"abs({ERROR})", "squared_sum": SQUARED_ERROR}
-_FIGURES = {"mean_error": "error_sum / n", "mae": "absolute_sum / n", "rmse": "sqrt(squared_sum / n)"}
+_FIGURES = {
+    "mean_error": "error_sum / n",
+    "mae": "absolute_sum / n",
+    "rmse": "sqrt(squared_sum / n)",
+}
 
 
 class ModelErrorTracker:
@@ -36,11 +41,10 @@ class ModelErrorTracker:
         return feeds.start(writer, self.output_dir, pace)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        ((first, last),) = batch.selectExpr("min(order_id)", "max(order_id)").collect()
-        orders = self.orders.where(F.col("order_id").between(first, last))
         week = week_start(F.col("ordered_at")).alias("week_start")
         sums = (
-            orders.join(batch, "order_id", "right")
+            within_key_range(self.orders, batch, "order_id")
+            .join(batch, "order_id", "right")
             .groupBy("model", week, level_of("weather").alias("weather"))
             .agg(F.expr("count(*) AS n"), *(F.expr(f"sum({v}) AS {k}") for k, v in _SUMS.items()))
         )

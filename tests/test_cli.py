@@ -22,7 +22,7 @@ def test_a_report_is_as_of_today_unless_a_date_is_given(spark, tiny_dir, tmp_pat
     assert_matches_sql(spark.read.parquet(path), tiny_dir, sql_definition("slowest_customer_areas"))
 
 
-def test_a_model_is_trained_with_changed_settings_and_then_served(spark, tiny_dir, tmp_path, capsys):
+def test_a_model_is_trained_with_changed_settings_and_served(spark, tiny_dir, tmp_path, capsys):
     (tmp_path / "settings.yml").write_text("lasso_regression:\n  alpha: 1000\n")
     train = ["train", "--input", tiny_dir, "--output", f"{tmp_path}/run", "--last", "train"]
     train += ["--models", "lasso_regression", "--parameters", f"{tmp_path}/settings.yml"]
@@ -33,10 +33,12 @@ def test_a_model_is_trained_with_changed_settings_and_then_served(spark, tiny_di
     model = ["--model", f"{tmp_path}/run/models/lasso_regression"]
     read_table(spark, tiny_dir, "eta_requests").write.parquet(f"{tmp_path}/feeds/eta_requests")
     cli.main(["score", "--input", tiny_dir, *model, "--output", f"{tmp_path}/batch"])
-    cli.main(["stream", "scoring", "--feeds", f"{tmp_path}/feeds", *model, "--output", f"{tmp_path}/live"])
+    stream = ["stream", "scoring", "--feeds", f"{tmp_path}/feeds"]
+    cli.main([*stream, *model, "--output", f"{tmp_path}/live"])
     for folder in ("batch", "live"):
         responses = spark.read.parquet(f"{tmp_path}/{folder}/responses")
-        assert responses.count() == 300 and responses.select("y_pred").dropna().distinct().count() == 1
+        assert responses.count() == 300
+        assert responses.select("y_pred").dropna().distinct().count() == 1
 
 
 @pytest.mark.parametrize(

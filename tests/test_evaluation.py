@@ -144,8 +144,8 @@ def test_rainy_predictions_are_calibrated_and_the_others_kept(spark, small_dir,
     for _, rows in matched.df().groupby("model"):
         train, test = rows[rows.is_rainy & (rows.dataset == "Train")], rows[rows.dataset == "Test"]
         corrected = isotonic_by_hand(train.y_pred, train.y_true, test.y_pred)
-        test = test.drop(columns="dataset").assign(y=np.where(test.is_rainy, corrected, test.y_pred))
-        expected += test.itertuples(index=False)
+        test = test.assign(y_calibrated=np.where(test.is_rainy, corrected, test.y_pred))
+        expected += test.drop(columns="dataset").itertuples(index=False)
     assert_same_rows(jobs.rainy_calibration(spark, small_dir, str(tmp_path)).collect(), expected)
     saved = spark.read.parquet(str(tmp_path / "calibration"))
     assert saved.select("model").distinct().count() == len(MODELS)
@@ -194,7 +194,7 @@ def test_a_challenger_is_promoted_only_after_decay_and_a_win(
 ):
     folder = ageing_log(spark, tmp_path, recent_error)
     decision = retrain_on_decay(spark, folder, folder, challengers=["lasso_regression"]).collect()
-    figures = date(2024, 7, 1), 60, 1.0, recent_error, recent_error > 1, not promoted
+    figures = 1.0, recent_error, date(2024, 7, 1), 60, recent_error > 1, not promoted
     assert len(decision) == n_rows and decision[0] == ("deployed", "better", *figures)
     assert json.loads((tmp_path / "champion.json").read_text())["promoted"] == promoted
     assert (tmp_path / "model").exists() == promoted

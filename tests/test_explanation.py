@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from doorstep.models import explanation, scoring
+from doorstep.models import ensemble, explanation, scoring
 from doorstep.operators.cleaning import usable_requests
 from doorstep.plans.evaluation.queries import model_summary
 from doorstep.plans.explanation import jobs, queries
@@ -33,6 +33,7 @@ def test_predictions_and_shapley_values_match_brute_force(
     spark, ensembles, monkeypatch, broadcast_limit
 ):
     monkeypatch.setattr(scoring, "MAX_BROADCAST_NODES", broadcast_limit)
+    monkeypatch.setattr(ensemble, "SMALL_TREE_NODES", 20)
     monkeypatch.setattr(scoring, "_PIECE_NODES", 40)
     monkeypatch.setattr(scoring, "_PIECES_PER_SHARD", 2)
     rows = random_orders(12)

@@ -101,12 +101,17 @@ def test_cramers_v_of_known_tables(spark, counts, chi2, strength):
 
 def test_constant_and_far_off_columns(spark):
     rows = spark.range(147, numPartitions=3).selectExpr(
-        "id", "string(id % 2) AS kind", "0.1d + 0.2d AS flat", "id % 2 AS x", "1e12d - id % 2 AS far"
+        "id",
+        "string(id % 2) AS kind",
+        "0.1d + 0.2d AS flat",
+        "id % 2 AS x",
+        "1e12d - id % 2 AS far",
     )
     numeric = ["flat", "x", "far"]
     pearson = tuples(association.pearson_correlation(rows, numeric), "correlation")
     assert_same_rows(pearson, [(None,), (None,), (-1.0,)], ordered=True, tolerance=1e-4)
-    ratios = tuples(association.correlation_ratio(rows, ["kind"], numeric), "numeric_feature", "ratio")
+    ratios = association.correlation_ratio(rows, ["kind"], numeric)
+    ratios = tuples(ratios, "numeric_feature", "ratio")
     assert_same_rows(ratios, [("flat", 0.0), ("x", 1.0), ("far", 1.0)])
     assert profiling.three_sigma_outliers(rows, "id", numeric).isEmpty()
     spec = FeatureSpec("id", "x", ("flat",), ())
@@ -126,11 +131,13 @@ def test_job_returns_the_figures_of_its_written_reports(spark, tiny_dir, tmp_pat
     orders = read_clean_orders(spark, tiny_dir).toPandas()
     assert figures[ORDERS.label, None, "median"].amount == orders[ORDERS.label].median()
     cells = orders.value_counts(["weather", "vehicle_type"])
-    condensed = [figures["weather", "vehicle_type", s].amount for s in ("cells", "largest_cell", "rows")]
+    statistics = "cells", "largest_cell", "rows"
+    condensed = [figures["weather", "vehicle_type", name].amount for name in statistics]
     assert condensed == [len(cells), cells.max(), len(orders)]
 
 
 def test_job_keeps_its_fixed_rows_without_any_clean_order(spark, tmp_path):
-    folder = write_tables(tmp_path, delivery_times=table(spark, "delivery_times", [{"order_id": 1}]))
+    untimed = table(spark, "delivery_times", [{"order_id": 1}])
+    folder = write_tables(tmp_path, delivery_times=untimed)
     counts = jobs.eda_report(spark, folder).groupBy("report").count()
     assert dict(counts.collect()) == {"numeric_summary": 20, "association_matrix": 49}

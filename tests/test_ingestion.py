@@ -90,7 +90,8 @@ def test_uploaded_orders_are_typed_as_the_standard_library_would(spark, small_di
     expected, malformed = [], []
     for line in content_lines(spark, small_dir, "delivery_time_lines"):
         values = parse_by_hand(line.line_text, TABLES["delivery_times"])
-        expected.append((line.line_id, "loaded" if values else "malformed", *(values or [None] * 9)))
+        status = "loaded" if values else "malformed"
+        expected.append((line.line_id, status, *(values or [None] * 9)))
         malformed += [] if values else [line]
     jobs.ingest_delivery_times_csv(spark, small_dir, str(tmp_path))
     again = jobs.ingest_delivery_times_csv(spark, small_dir, str(tmp_path))
@@ -99,7 +100,7 @@ def test_uploaded_orders_are_typed_as_the_standard_library_would(spark, small_di
 
 
 def lines_of(spark, texts):
-    rows = [{"line_id": n, "line_no": n, "line_text": text} for n, text in enumerate(texts, start=1)]
+    rows = [{"line_id": n, "line_no": n, "line_text": text} for n, text in enumerate(texts, 1)]
     return table(spark, "roster_lines", rows, file_name="upload.csv")
 
 
@@ -115,7 +116,7 @@ def test_fields_must_look_like_their_type(spark):
     invalid += [f"1,a,{number},," for number in ('"1,5"', "2 km", "1d", "Infinity", "1e999", " ")]
     invalid += [f"1,a,1,{day}," for day in ("2023-02-29", "2024-2-1", "2024-02-01 ", "0000-01-01")]
     invalid += ["1,a,1,,yes", "1,a,1,,True\r\r", "1" + "," * 50_000, "id,text,number,day,flag"]
-    columns = {"id": "bigint", "text": "string", "number": "double", "day": "date", "flag": "boolean"}
+    columns = {"id": "bigint", "text": "string", "km": "double", "day": "date", "flag": "boolean"}
     lines = lines_of(spark, ["1,header,1,,", "", "\r", *valid, *invalid])
     parsed = by_key(uploads.parse_lines(lines, columns), "line_text")
     expected = {text: (True, *values) for text, values in valid.items()}
@@ -124,13 +125,15 @@ def test_fields_must_look_like_their_type(spark):
 
 
 def test_roster_merge_matches_applying_the_lines_in_order(spark, small_dir, tmp_path):
-    before = {row[0]: tuple(row) for row in read_table(spark, small_dir, "delivery_persons").collect()}
+    before = {row[0]: row for row in tuples(read_table(spark, small_dir, "delivery_persons"))}
     lines = content_lines(spark, small_dir, "roster_lines")
     records = [parse_by_hand(line.line_text, TABLES["delivery_persons"]) for line in lines]
     after = before | {record[0]: record for record in records if record}
 
     def outcome(key):
-        return "inserted" if key not in before else ["updated", "unchanged"][before[key] == after[key]]
+        if key not in before:
+            return "inserted"
+        return "unchanged" if before[key] == after[key] else "updated"
 
     merged = jobs.merge_courier_roster(spark, small_dir, str(tmp_path))
     assert_same_rows(merged.collect(), [(*row, outcome(key)) for key, row in after.items()])
@@ -142,8 +145,8 @@ def test_roster_merge_matches_applying_the_lines_in_order(spark, small_dir, tmp_
 def test_any_text_survives_the_export(spark, tmp_path):
     # Restaurant names made up for the test, to trip a CSV writer or parser.
     names = ['"', '""', 'a"b', '"a', 'a"', "a,b", "\\", 'a\\"', "\\n", " a ", " ", "\t", "#a"]
-    names += ["a\nb", "a\r\nb", "a\rb", "a\r", "\n", "\n\n", "\r\n", "a\x00b", "\x00", "﻿a"]
-    names += [" ", "食堂 🍜", "null", "NaN", "name", "x" * 2_000_000, '",\n"', "", None]
+    names += ["a\nb", "a\r\nb", "a\rb", "a\r", "\n", "\n\n", "\r\n", "a\x00b", "\x00", "\ufeffa"]
+    names += ["\u2028", "食堂 🍜", "null", "NaN", "name", "x" * 2_000_000, '",\n"', "", None]
     rows = [{"restaurant_id": str(n), "name": name, "area": name} for n, name in enumerate(names)]
     restaurants = table(spark, "restaurants", rows, avg_preparation_time_min=0.1 + 0.2)
     rows = [{"order_id": 2**63 - 1 - n, "restaurant_id": str(n)} for n in range(len(names) + 1)]
@@ -165,7 +168,8 @@ def test_an_empty_table_survives_the_export(spark, tmp_path):
 
 
 def test_csv_tables_are_read_by_header_name(spark, tmp_path):
-    text = 'Is_Active,extra,NAME,delivery_person_id,region,hired_date\r\nTrue,1,"a,\nb",7,,2024-01-31\r\n'
+    text = "Is_Active,extra,NAME,delivery_person_id,region,hired_date\r\n"
+    text += 'True,1,"a,\nb",7,,2024-01-31\r\n'
     (tmp_path / "delivery_persons.csv").write_bytes((text + "False,NaN,c,8,North,\r\n").encode())
     assert tuples(read_table(spark, str(tmp_path), "delivery_persons")) == [
         (7, "a,\nb", None, date(2024, 1, 31), True),
@@ -210,7 +214,7 @@ def test_the_newest_report_wins_in_any_order_of_loads(spark, tmp_path, order):
     assert_same_rows(stored.collect(), reports(spark, *CURRENT).collect())
 
 
-def test_a_stop_during_a_merge_loses_nothing_and_the_summary_catches_up(spark, tmp_path, monkeypatch):
+def test_a_stopped_merge_loses_nothing_and_the_summary_catches_up(spark, tmp_path, monkeypatch):
     store = loads.DeliveryStore(spark, str(tmp_path))
     store.apply(reports(spark, *FIRST))
     store.refresh_summary()

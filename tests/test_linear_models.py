@@ -5,7 +5,7 @@ import pytest
 
 from doorstep.models.fitted import fit_models, load_models
 from doorstep.models.serving import answer_requests, check_requests
-from doorstep.operators import segment_models
+from doorstep.operators import segment_models, transfer
 from doorstep.operators.cleaning import clean_orders
 from doorstep.operators.splitting import IS_TRAIN, assign_folds
 from doorstep.plans import sql_definition
@@ -53,7 +53,7 @@ def test_predictions_and_coefficients_match_a_fit_on_the_rows(spark, tiny_dir, q
     predicted = tuples(query(spark, tiny_dir), "source", "row_id", "y_pred")
     assert_same_rows(predicted, expected, tolerance=1e-7)
 
-    listed = [row for row in coefficient_table(spark, tiny_dir).collect() if row[0] == query.__name__]
+    listed = coefficient_table(spark, tiny_dir).where(f"model = '{query.__name__}'").collect()
     assert {name: value for _, name, value in listed} == pytest.approx(coefficients, abs=5.01e-4)
 
 
@@ -207,7 +207,8 @@ def test_groups_without_a_unique_fit_keep_their_pooled_error(spark):
     for kind in ("collinear", "constant", "few"):
         assert fits[kind][2:6] == (None,) * 4 and fits[kind].pooled_rmse > 0
 
-    alone = segment_models.fit_per_group(groups.where("kind = 'collinear'"), "kind", ["a", "b"], "y")
+    collinear = groups.where("kind = 'collinear'")
+    alone = segment_models.fit_per_group(collinear, "kind", ["a", "b"], "y")
     assert tuples(alone, "n", "pooled_rmse") == [(6, None)]
 
 
@@ -231,5 +232,5 @@ def test_transfer_needs_two_distances_elsewhere(spark, trips, expected):
         {"customer_area": area, "delivery_distance_km": km, "delivery_time_min": 5 + 10 * km}
         for area, km in trips
     ]
-    result = segment_models.area_transfer_check(table(spark, "deliveries", rows))
+    result = transfer.area_transfer_check(table(spark, "deliveries", rows))
     assert_same_rows(result.collect(), expected, tolerance=1e-6)

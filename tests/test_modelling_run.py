@@ -78,8 +78,10 @@ def test_prepared_inputs_are_encoded_from_training_rows_and_all_written(spark, s
 
 def test_summary_and_scores_describe_the_written_predictions(finished):
     predictions = finished.predictions().toPandas()
-    assert len(predictions) == 5 * 501 and (predictions.groupby("order_id").dataset.nunique() == 1).all()
-    summary, scores = by_key(finished.summary(), "dataset", "metric"), by_key(finished.scores(), "model")
+    assert len(predictions) == 5 * 501
+    assert (predictions.groupby("order_id").dataset.nunique() == 1).all()
+    summary = by_key(finished.summary(), "dataset", "metric")
+    scores = by_key(finished.scores(), "model")
     for (model, dataset), rows in predictions.groupby(["model", "dataset"]):
         error = rmse(rows.y_true - rows.y_pred)
         assert summary[dataset, "RMSE"][model] == round(error, 2) < 6
@@ -119,7 +121,7 @@ def test_prediction_runs_alone_from_the_output_folder(spark, finished):
     assert file_times(finished.path("predictions")) != written
 
 
-def test_a_stopped_run_redoes_only_what_was_unfinished(spark, source, finished, tmp_path, monkeypatch):
+def test_a_stopped_run_redoes_only_the_unfinished(spark, source, finished, tmp_path, monkeypatch):
     unfinished, save = ["random_forest", "gradient_boosting"], Models.save
 
     def save_and_stop(models, session, name, folder):

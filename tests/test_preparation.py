@@ -105,7 +105,7 @@ def test_baseline_and_unseen_levels_encode_as_zeros(spark, levels, hot):
 
 
 def test_levels_are_exact_text_in_code_point_order(spark):
-    levels = ["", " a", "${x}", "B", "a", "a'b\\", "é", "é", "￮", "\U0001f6b2"]
+    levels = ["", " a", "${x}", "B", "a", "a'b\\", "e\u0301", "\u00e9", "\uffee", "\U0001f6b2"]
     rows = spark.createDataFrame(zip(reversed(levels)), "kind string")
     coded = Encoding({}, fit_levels(rows, ["kind"])).with_codes(rows)
     assert sorted(tuples(coded, "kind_code", "kind")) == list(enumerate(levels))

@@ -1,4 +1,4 @@
-"""Each job gets its rows in a random order, is restarted, and has to repeat a batch it had written."""
+"""Each job gets its rows out of order, is restarted, and has to repeat a batch it had written."""
 
 from datetime import date, datetime
 from functools import partial
@@ -24,7 +24,7 @@ def shuffled(rows, seed=1):
 
 
 def run_with_a_crash(new_job, folder, *waves_by_feed):
-    """Land three waves of files. The job dies once, after storing the second but before noting it."""
+    """Land three waves of files. The job dies after storing the second, before it can note that."""
     feeds = [str(folder / f"feed{number}") for number in range(len(waves_by_feed))]
     for number, wave in enumerate(zip(*waves_by_feed)):
         for rows, feed in zip(wave, feeds):
@@ -101,7 +101,8 @@ def test_two_streams_give_the_summary_of_their_tables(spark, tiny_dir, tmp_path)
 
 def test_streamed_weekly_error_equals_that_of_the_whole_log(spark, tiny_dir, tmp_path):
     log, orders = read_tables(spark, tiny_dir, "logged_predictions", "delivery_times")
-    job = run_with_a_crash(partial(ModelErrorTracker, spark, orders=orders), tmp_path, shuffled(log))
+    new_job = partial(ModelErrorTracker, spark, orders=orders)
+    job = run_with_a_crash(new_job, tmp_path, shuffled(log))
     weather = orders.select("order_id", "weather").toPandas()
     rows = log.where("dataset = 'Test'").toPandas().merge(weather, how="left").fillna("Unknown")
     monday = rows.ordered_at.dt.to_period("W-SUN").dt.start_time.dt.date

@@ -150,12 +150,13 @@ def test_boosters_tell_a_missing_number_from_any_value(spark):
 def test_models_fall_back_to_the_mean_when_nothing_can_be_split(spark):
     train = spark.range(40).selectExpr("id", "double(NULL) AS x", "'same' AS kind", "25 AS y")
     fitted = fit_models(train, FITS, FeatureSpec("id", "y", ("x",), ("kind",)))
-    assert [row.y_pred for row in fitted.predict(train, ["id"]).collect()] == pytest.approx([25] * 120)
+    assert_same_rows(tuples(fitted.predict(train, ["id"]), "y_pred"), [(25.0,)] * 120)
 
 
 def test_a_forest_on_two_rows_stays_within_their_labels(spark):
     train = spark.range(2).selectExpr("id", "id AS x", "40 + id AS y")
-    fitted = fit_models(train, [Fit("forest", ForestSettings())], FeatureSpec("id", "y", ("x",), ()))
+    spec = FeatureSpec("id", "y", ("x",), ())
+    fitted = fit_models(train, [Fit("forest", ForestSettings())], spec)
     assert all(40 <= row.y_pred <= 41 for row in fitted.predict(train, ["id"]).collect())
 
 
@@ -193,7 +194,7 @@ def test_curve_points_that_share_trees_equal_separate_fits(orders, models):
         points = by_key(curves.points, "param", "param_value")
         for param, (same, other) in swept.items():
             assert points[param, same][-4:] == pytest.approx(direct[name][-4:], rel=1e-9)
-            assert points[param, other].train_rmse != pytest.approx(direct[name].train_rmse, rel=1e-9)
+            assert abs(points[param, other].train_rmse / direct[name].train_rmse - 1) > 1e-9
 
 
 def test_a_larger_penalty_shrinks_the_leaves(orders):
@@ -223,7 +224,8 @@ def test_held_out_accuracy_is_close_to_the_linear_model(
     spark, small_dir, linear_test_rmse, query, allowance
 ):
     predicted = query(spark, small_dir).toPandas()
-    assert len(predicted) == predicted.order_id.nunique() == read_clean_orders(spark, small_dir).count()
+    assert predicted.order_id.is_unique
+    assert len(predicted) == read_clean_orders(spark, small_dir).count()
     tested = predicted[predicted.dataset == "Test"]
     assert rmse(tested.y_true - tested.y_pred) <= allowance * linear_test_rmse
 
@@ -235,7 +237,11 @@ def test_held_out_accuracy_is_close_to_the_linear_model(
         (
             tuning.gradient_boosting_validation_curves,
             19,
-            {"trees": (10, 50, 100, 200, 300, 500), "max_depth": (2, 10), "learning_rate": (0.01, 0.1)},
+            {
+                "trees": (10, 50, 100, 200, 300, 500),
+                "max_depth": (2, 10),
+                "learning_rate": (0.01, 0.1),
+            },
         ),
         (
             tuning.categorical_boosting_validation_curves,

@@ -68,7 +68,8 @@ def random_tree(random, depth, cover=1000):
             node |= {"threshold": float(random.randint(1, 14)), "null_left": random.random() < 0.5}
             node |= {"feature": name, "input_column": name}
         else:
-            levels = random.sample(["Clear", "Rainy", "Unknown", "", "Clear,Rainy"], random.randint(0, 2))
+            choices = ["Clear", "Rainy", "Unknown", "", "Clear,Rainy"]
+            levels = random.sample(choices, random.randint(0, 2))
             feature = f"weather_{levels[0]}" if len(levels) == 1 else "weather"
             node |= {"feature": feature, "input_column": "weather", "left_levels": levels}
         left = random.choice([0, *random.choices(range(cover + 1), k=6)])
