@@ -39,6 +39,9 @@ _NODES_PER_GROUP = 32
 # No task is given more cells than this, nor more than a third of all cells.
 MAX_DELEGATED_CELLS = 2**20
 
+# Delegating takes one more pass. This near the leaves, that pays only if most nodes are small.
+_FEW_LEVELS = 5
+
 _PARTS = "tree bigint, nodes binary"
 
 _Batches = Iterator[pa.RecordBatch]
@@ -156,6 +159,12 @@ def _split_open_nodes(cells: Cells, woods: _Woods) -> None:
             for first in range(0, len(paths), _NODES_PER_GROUP):
                 yield index, first, sums[first : first + _NODES_PER_GROUP].tobytes()
 
+    def delegate(most_cells: np.ndarray, levels_left: int) -> np.ndarray:
+        """Which nodes fit in a task, and have fewer cells to send than histograms to come."""
+        histogram_slots = (2**levels_left - 1) * splitter.n_slots * blocks
+        small = most_cells <= min(delegation_limit, histogram_slots // 2)
+        return small & (levels_left > _FEW_LEVELS or small.mean() >= 0.5)
+
     def choose_splits(key: _Key, batches: _Batches) -> _Batches:
         index, first = (part.as_py() for part in key)
         tree = woods.trees[index]
@@ -164,11 +173,9 @@ def _split_open_nodes(cells: Cells, woods: _Woods) -> None:
         nodes, children = splitter.split(paths, sums[:, :-1].reshape(len(paths), 2, -1), tree.rule)
 
         levels_left = tree.max_depth - depth_of(paths[0]) - 1
-        if levels_left:
+        if levels_left and len(children):
             most_cells = np.minimum(children["n"], np.repeat(sums[nodes["split"] >= 0, -1], 2))
-            histogram_slots = (2**levels_left - 1) * splitter.n_slots * blocks
-            small = most_cells <= min(delegation_limit, histogram_slots // 2)
-            children["split"] = np.where(small, DELEGATED, OPEN)
+            children["split"] = np.where(delegate(most_cells, levels_left), DELEGATED, OPEN)
             children["split"][children["n"] < 2 * tree.rule.min_leaf] = LEAF
         yield pa.record_batch({"tree": [index], "nodes": [nodes.tobytes() + children.tobytes()]})
 

@@ -10,8 +10,8 @@ from doorstep.functions.moments import correlation, slope
 from doorstep.operators import service
 from doorstep.operators.cleaning import plausible_time
 
-# The sketch's rank error is the inverse of this, a tenth of the 0.001 that the report allows.
-_PERCENTILE_ACCURACY = 10_000
+# The sketch's rank error is the inverse of this, half of the 0.001 that the report allows.
+_PERCENTILE_ACCURACY = 2000
 
 AREA_DAYS = ("customer_area", "day_type")
 CONDITIONS = ("traffic_condition", "weather_condition")

@@ -12,7 +12,9 @@ from doorstep.sources.schemas import Columns, ddl
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
-_SMALL_INPUT_BYTES = 256 * 2**20
+
+_SMALL_INPUT_BYTES = 128 * 2**20
+_MAX_SHARES = 64
 
 
 class TooLargeError(ValueError):
@@ -40,14 +42,16 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of costly per-row work when the input is only a small file or two."""
-    if rows.isStreaming or estimated_bytes(rows) > _SMALL_INPUT_BYTES:
+    """Give every core a share of costly per-row work on a small input.
+
+    Such an input may lie in a row group or two, and is cheap to shuffle. A large one is left alone.
+    """
+    if rows.isStreaming or _estimated_bytes(rows) > _SMALL_INPUT_BYTES:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SHARES))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
+def _estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a result's size, from the sizes of the files behind it."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

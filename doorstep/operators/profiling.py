@@ -16,8 +16,9 @@ from doorstep.sources.workspace import checkpointed
 
 SIGMAS = 3
 
-# The sketch's rank error is the inverse of this, a tenth of the 0.001 that the profile allows.
-_MEDIAN_ACCURACY = 10_000
+# The sketch's rank error is the inverse of this, half of the 0.001 that the profile allows.
+_MEDIAN_ACCURACY = 2000
+_SKETCHES_PER_CORE, _MIN_SKETCHES = 4, 1000
 
 
 def long_numbers(columns: Sequence[str]) -> Column:
@@ -77,7 +78,9 @@ def numeric_summary_approx(rows: DataFrame, columns: Sequence[str]) -> DataFrame
             "median": F.expr(f"percentile_approx({value}, 0.5, {_MEDIAN_ACCURACY})"),
         }
 
-    return rows.select(as_rows(map(profile, columns)))
+    # One task merges all the sketches, so their number follows the cores and not the input files.
+    sketches = _SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(sketches, _MIN_SKETCHES)).select(as_rows(map(profile, columns)))
 
 
 def three_sigma_outliers(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

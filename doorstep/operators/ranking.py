@@ -2,7 +2,8 @@
 
 A plain window would sort each group in one task. Here the value axis is cut into ranges of about
 equal size; a window runs inside each range, and a small table of range totals supplies the offsets.
-The cuts come from a sketch, but they only balance the work: the totals do not depend on them.
+As in Spark's own range partitioning, the cuts are estimated from a few of the values. They only
+balance the work: every row is counted, and the totals do not depend on them.
 """
 
 import math
@@ -19,17 +20,20 @@ from doorstep.operators.frames import broadcast_if_small, join_null_safe
 _RANGES_PER_PARTITION = 4
 _FEW_RANGES = 32
 _MIN_RANGE_ROWS = 50_000
+_PROBES_PER_RANGE = 100
 
 
 def range_cuts(rows: DataFrame, value: str) -> list[float]:
     """Ascending values that cut the rows into ranges of about equal size."""
+    n_rows = rows.count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most = max(_RANGES_PER_PARTITION * partitions, _FEW_RANGES)
-    shares = ", ".join(f"{step / most}d" for step in range(most))
-    sketch = f"percentile_approx({value}, array({shares}), {4 * most})"
-    ((n_rows, starts),) = rows.selectExpr("count(*)", sketch).collect()
-    stride = max(most // max(n_rows // _MIN_RANGE_ROWS, _FEW_RANGES), 1)
-    return sorted(set(filter(math.isfinite, (starts or [])[stride::stride])))
+    ranges = max(min(_RANGES_PER_PARTITION * partitions, n_rows // _MIN_RANGE_ROWS), _FEW_RANGES)
+    shares = ", ".join(f"{step / ranges}d" for step in range(1, ranges))
+    probes = rows.sample(min(_PROBES_PER_RANGE * ranges / max(n_rows, 1), 1.0), seed=0)
+    ((cuts,),) = probes.selectExpr(
+        f"percentile_approx({value}, array({shares}), {4 * ranges})"
+    ).collect()
+    return sorted(set(filter(math.isfinite, cuts or [])))
 
 
 def with_ranges(rows: DataFrame, columns: dict[str, tuple[str, Sequence[float]]]) -> DataFrame:

@@ -40,11 +40,13 @@ def tree_reports(
 
 
 def publish_reports(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each report as CSV, in a folder per model if it has that column, and return them."""
+    """Write each report as CSV and return them. Those on features get a folder per model."""
 
     def publish(name: str) -> DataFrame:
         report = checkpointed(reports[name])
-        write_csv(report, files.join(folder, name), ["model"] if "model" in report.columns else [])
+        labels = [column for column, kind in report.dtypes if kind == "string"]
+        per_model = ["model"] if "feature" in labels else []
+        write_csv(report.sortWithinPartitions(*labels), files.join(folder, name), per_model)
         return report
 
     spark = next(iter(reports.values())).sparkSession

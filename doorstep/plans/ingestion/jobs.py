@@ -18,6 +18,7 @@ from doorstep.sources.tables import (
     read_tables,
     store_parquet,
     store_reports,
+    table_path,
     write_parquet,
 )
 from doorstep.sources.versioned import VersionedTable
@@ -123,7 +124,7 @@ def csv_sink(
     table: str = "delivery_persons",
 ) -> DataFrame:
     """Copy a source table to ``<table>.csv``, for tools that read nothing else."""
-    path = files.join(output_folder(spark, output_dir, "csv-copy"), f"{table}.csv")
+    path = _copy_path(spark, input_dir, output_dir, table, "csv")
     return store_csv(read_table(spark, input_dir, table), path)
 
 
@@ -131,5 +132,14 @@ def parquet_io(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, table: str = "deliveries"
 ) -> DataFrame:
     """Copy a source table to ``<table>.parquet``, which is far faster to query than CSV."""
-    path = files.join(output_folder(spark, output_dir, "parquet-copy"), f"{table}.parquet")
+    path = _copy_path(spark, input_dir, output_dir, table, "parquet")
     return store_parquet(read_table(spark, input_dir, table), path)
+
+
+def _copy_path(
+    spark: SparkSession, input_dir: str, output_dir: str | None, table: str, suffix: str
+) -> str:
+    path = files.join(output_folder(spark, output_dir, "table-copy"), f"{table}.{suffix}")
+    if files.qualified(spark, path) == files.qualified(spark, table_path(spark, input_dir, table)):
+        raise ValueError(f"the copy would replace its own source, {path}")
+    return path

@@ -183,7 +183,7 @@ class ModellingRun:
         models = self.models()
         reports = {
             "model_summary": model_summary(self.predictions(), list(self.settings)),
-            "training_scores": self.scores(),
+            "training_scores": self.scores().hint("rebalance"),
         }
         if models.linear:
             reports["coefficients"] = explanation.coefficient_table(self.spark, models.linear)

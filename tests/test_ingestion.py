@@ -183,6 +183,15 @@ def test_csv_tables_are_read_by_header_name(spark, tmp_path):
         read_table(spark, str(tmp_path), "restaurants")
 
 
+def test_a_csv_table_is_converted_in_place_but_never_copied_onto_itself(spark, tiny_dir, tmp_path):
+    copied = jobs.csv_sink(spark, tiny_dir, str(tmp_path), "deliveries").collect()
+    converted = jobs.parquet_io(spark, str(tmp_path), str(tmp_path))
+    with pytest.raises(ValueError, match="its own source"):
+        jobs.parquet_io(spark, str(tmp_path), f"file://{tmp_path}/")
+    assert_same_rows(converted.collect(), copied)
+    assert_matches_sql(converted, tiny_dir, sql_definition("parquet_io"))
+
+
 def test_header_names_that_differ_only_in_case_are_numbered():
     assert distinct_names(["a_Rain", "a_rain", "a_rain_2"]) == ["a_Rain", "a_rain_2", "a_rain_2_2"]
 
