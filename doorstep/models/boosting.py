@@ -6,8 +6,7 @@ their splits and leaves exactly. All requested models share each job. Residuals
 afresh from the earlier stages' lookup tables, so there is no state to lose with an executor.
 
 Gradient boosting splits a category into sets of levels. Categorical boosting grows symmetric trees
-and sees a level through its mean label (Prokhorenkova et al., 2018); while fitting, that mean comes
-only from rows that are earlier in a random order, never from the row itself.
+and sees a level through its mean label, as :mod:`doorstep.models.label_statistics` describes.
 """
 
 import math
@@ -24,6 +23,7 @@ from doorstep.functions.names import quoted
 from doorstep.models.cells import Binning, Block, Cells, add_up, cached_cells
 from doorstep.models.grid import Grid, draw_grid, single_cell_grid
 from doorstep.models.growth import NODE, Rule, new_nodes
+from doorstep.models.label_statistics import COHORTS, label_statistics
 from doorstep.settings import CategoricalBoostingSettings, FeatureSpec, Fit
 from doorstep.sources.schemas import TABLES, ddl
 
@@ -34,12 +34,6 @@ _FIRST_STAGE_TREES, _LONGEST_STAGE_TREES = 20, 100
 # labels then add up without rounding, so the trees do not depend on how the cells are partitioned.
 _STEP_BITS = 26
 
-# The random order of rows is coarse: it has this many cohorts, each as large as all before it.
-_COHORTS = 8
-
-# A level's mean label is pulled towards the overall mean as if by this many more rows.
-_PRIOR_ROWS = 1.0
-
 
 @dataclass(frozen=True)
 class _Recipe:
@@ -109,7 +103,7 @@ def fit_boosted(
     for fit in fits:
         recipe, length = _recipe_of(fit)
         lengths[recipe][fit.name] = length
-    cohorts = _COHORTS if any(recipe.rule.symmetric for recipe in lengths) else 1
+    cohorts = COHORTS if any(recipe.rule.symmetric for recipe in lengths) else 1
     boosters = [
         _Booster(recipe, max(wanted.values()), binning, cohorts)
         for recipe, wanted in lengths.items()
@@ -143,8 +137,7 @@ def _with_cohorts(
     rows: DataFrame, binning: Binning, key: str, seed: int, cohorts: int
 ) -> DataFrame:
     """Turn each category's bin into a code that also tells the row's cohort."""
-    draw = f"pmod(xxhash64('cohort', {seed:d}L, {quoted(key)}), {2 ** (cohorts - 1)})"
-    cohort = f"int(floor(log2({draw} + 0.75)) + 1)"
+    cohort = f"int(pmod(xxhash64('cohort', {seed:d}L, {quoted(key)}), {cohorts}))"
     codes = {
         column: F.expr(f"{column} + {size} * {cohort}")
         for column, (name, size) in zip(binning.columns, binning.sizes.items())
@@ -257,37 +250,8 @@ class _Booster:
         if self.recipe.rule.symmetric:
             for feature, (name, size) in enumerate(self.binning.sizes.items()):
                 if name in self.binning.encoding.levels:
-                    statistics = ordered_statistics(*by_code[feature].reshape(2, -1, size))
+                    statistics = label_statistics(*by_code[feature].reshape(2, -1, size))
                     self.bin_of_code[feature] = statistics.seen_as.ravel()
                     self.level_orders[name] = statistics.order
                     self.unseen_like[name] = statistics.unseen_like
         return total / n
-
-
-@dataclass(frozen=True)
-class OrderedStatistics:
-    """A category as categorical boosting sees it.
-
-    Splits fall between the levels' final mean labels, so any other mean acts like the level whose
-    final mean is nearest. ``seen_as`` gives that level for each cohort and level during the fit.
-    """
-
-    order: np.ndarray
-    seen_as: np.ndarray
-    unseen_like: int
-
-
-def ordered_statistics(n: np.ndarray, total: np.ndarray) -> OrderedStatistics:
-    """From the count and label sum of each cohort (rows) and level (columns)."""
-    prior = total.sum() / n.sum()
-
-    def mean(count: np.ndarray, label_sum: np.ndarray) -> np.ndarray:
-        return (label_sum + _PRIOR_ROWS * prior) / (count + _PRIOR_ROWS)
-
-    final = mean(n.sum(axis=0), total.sum(axis=0))
-    order = np.argsort(final, kind="stable")
-    borders = (final[order][:-1] + final[order][1:]) / 2
-    earlier = mean(n.cumsum(axis=0) - n, total.cumsum(axis=0) - total)
-    return OrderedStatistics(
-        order, order[np.searchsorted(borders, earlier)], int(order[np.searchsorted(borders, prior)])
-    )

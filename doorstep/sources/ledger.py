@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from doorstep.sources import files
@@ -31,7 +32,8 @@ def made_from(spark: SparkSession, folder: str) -> Any:
     path = files.join(folder, _RECORD)
     try:
         return files.read_json(spark, path) if files.exists(spark, path) else None
-    except json.JSONDecodeError:
+    except (json.JSONDecodeError, Py4JJavaError):
+        # The record was itself cut short, which a file system with checksums notices first.
         return None
 
 

@@ -7,6 +7,7 @@ its progress in its output folder, and writes a replayed batch to the same effec
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -25,6 +26,8 @@ class Pace:
 
 CATCH_UP = Pace()
 
+_CHANGING_SETTINGS = Lock()
+
 
 def read_feed(spark: SparkSession, path: str, table: str, pace: Pace) -> DataFrame:
     """The Parquet files that arrive in a folder, with the declared columns of a source table."""
@@ -52,10 +55,11 @@ def start_aggregation(
     for raw rows has far more of those than aggregates need. The job keeps the count it starts with.
     """
     settings, name = aggregates.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = settings.get(name)
-    settings.set(name, min(state_partitions, int(usual)))
-    try:
-        writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
-        return start(writer, output_dir, pace)
-    finally:
-        settings.set(name, usual)
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
+    with _CHANGING_SETTINGS:
+        usual = settings.get(name)
+        settings.set(name, min(state_partitions, int(usual)))
+        try:
+            return start(writer, output_dir, pace)
+        finally:
+            settings.set(name, usual)

@@ -17,6 +17,7 @@ from doorstep.settings import (
     LinearSettings,
     override,
 )
+from doorstep.sources import ledger
 from tests.support import (
     assert_same_rows,
     by_key,
@@ -158,6 +159,25 @@ def test_a_change_of_parameters_or_input_is_never_reused(spark, tmp_path):
     assert not (tmp_path / "run" / "predictions").exists()
 
 
+@pytest.mark.parametrize("with_checksum", [True, False])
+def test_a_record_that_was_cut_short_counts_as_unfinished(spark, tmp_path, with_checksum):
+    with ledger.making(spark, str(tmp_path), {"seed": 1}):
+        assert not ledger.is_current(spark, str(tmp_path), {"seed": 1})
+    assert ledger.is_current(spark, str(tmp_path), {"seed": 1})
+    (record,), (checksum,) = tmp_path.glob("_*.json"), tmp_path.glob(".*.crc")
+    record.write_text(record.read_text()[:5])
+    if not with_checksum:
+        checksum.unlink()
+    assert not ledger.is_current(spark, str(tmp_path), {"seed": 1})
+
+
+@pytest.mark.parametrize("roles", [{"numeric": []}, {"categorical": []}])
+def test_a_run_can_do_without_either_kind_of_feature(spark, source, roles):
+    parameters = override(QUICK, {"columns": roles, "folds": 2})
+    summary = by_key(jobs.train_and_report(spark, source, None, parameters), "dataset", "metric")
+    assert all(summary["Train", "R2"][model] > 0 for model in MODELS)
+
+
 @pytest.mark.parametrize(
     "changes",
     [{"trees": 5}, {"random_forest": {"depth": 5}}, {"random_forest": {"trees": 0}}, {"folds": 1}],

@@ -1,13 +1,19 @@
 """Properties that small tables would not reveal: what is scanned, shuffled, broadcast and kept."""
 
 import re
+import subprocess
+import sys
 from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from doorstep.models import boosting, forest
+from doorstep.models.ensemble import to_ensembles
 from doorstep.models.fitted import fit_models
+from doorstep.models.growth import Splitter
+from doorstep.models.shapley import Explainer
 from doorstep.operators import service, splitting
 from doorstep.operators.cleaning import clean_orders
 from doorstep.operators.frames import broadcast_if_small
@@ -120,6 +126,12 @@ def test_training_survives_the_loss_of_all_cached_blocks(spark, monkeypatch):
     assert sorted(fit_models(train, fits).trees.collect()) == undisturbed
 
 
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    load = "import pickle, sys; sys.modules['doorstep'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps([Explainer, to_ensembles, Splitter])
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
+
+
 @pytest.mark.parametrize("setting", ["hdfs:///shared", None])
 def test_a_cluster_has_to_name_its_shared_folder(setting):
     used = []

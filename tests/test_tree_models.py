@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorstep.models import forest, selection
-from doorstep.models.boosting import ordered_statistics
 from doorstep.models.bootstrap import Bootstrap
 from doorstep.models.fitted import fit_models, load_models
+from doorstep.models.label_statistics import label_statistics
 from doorstep.operators.cleaning import clean_orders
 from doorstep.operators.evaluation import train_and_test_errors
 from doorstep.operators.splitting import IS_TEST, IS_TRAIN, assign_folds, split_train_test
@@ -171,11 +171,18 @@ def test_bootstrap_draws_are_poisson_and_independent_between_trees(rows_per_cell
     assert np.array_equal(first, bootstrap.draw(0))
 
 
-def test_level_statistics_come_from_earlier_cohorts_only():
-    n = np.full((3, 3), 10.0)
-    statistics = ordered_statistics(n, n * [[90, 50, 10], [10, 50, 90], [10, 50, 90]])
-    assert statistics.order.tolist() == [0, 1, 2] and statistics.unseen_like == 1
-    assert statistics.seen_as.tolist() == [[1, 1, 1], [2, 1, 0], [1, 1, 1]]
+def test_a_cohort_sees_a_level_without_its_own_labels():
+    n = np.array([[50.0, 50, 50, 1], [50, 50, 50, 0], [50, 50, 50, 0]])
+    statistics = label_statistics(n, n * [90, 10, 50, 290])
+    assert statistics.order.tolist() == [1, 2, 0, 3] and statistics.unseen_like == 2
+    assert statistics.seen_as[:, 1:3].tolist() == [[1, 2]] * 3
+    assert statistics.seen_as[0, 3] == statistics.unseen_like
+
+
+def test_levels_that_the_cohorts_rank_differently_are_not_told_apart():
+    n = np.full((2, 3), 100.0)
+    statistics = label_statistics(n, n * [[50, 53, 90], [52, 50, 90]])
+    assert statistics.seen_as.tolist() == [[1, 1, 2]] * 2
 
 
 def test_a_fold_is_predicted_without_its_own_labels(orders):
