@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.names import quoted
-from doorstep.models.cells import Binning, Block, Cells, add_up, cached_cells
+from doorstep.models.binning import Binning
+from doorstep.models.cells import Block, Cells, add_up, cached_cells
 from doorstep.models.grid import Grid, draw_grid, single_cell_grid
 from doorstep.models.growth import NODE, Rule, new_nodes
 from doorstep.models.label_statistics import COHORTS, label_statistics

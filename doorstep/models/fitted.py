@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.names import as_number
+from doorstep.models.binning import fit_binning
 from doorstep.models.boosting import fit_boosted
-from doorstep.models.cells import fit_binning
 from doorstep.models.forest import fit_forests
 from doorstep.models.linear import LinearModel, fit_linear, predict_linear
 from doorstep.models.scoring import predict_trees
@@ -108,12 +108,12 @@ def fit_models(
 ) -> Models:
     """Train all the fits. Those of a kind share their passes, and the kinds run side by side.
 
-    If any fit holds a fold out, the rows need a ``fold`` column.
+    Rows without a label are ignored. If any fit holds a fold out, the rows need a ``fold`` column.
     """
     spark = train.sparkSession
     held_out = {fit.name: fit.held_out for fit in fits if fit.held_out is not None}
-    if not held_out and "fold" not in train.columns:
-        train = train.withColumn("fold", F.lit(0))
+    fold = "coalesce(fold, -1)" if held_out or "fold" in train.columns else "0"
+    train = train.where(f"{as_number(spec.label)} IS NOT NULL").withColumn("fold", F.expr(fold))
     linear = [fit for fit in fits if isinstance(fit.settings, LinearSettings)]
     forests = [fit for fit in fits if isinstance(fit.settings, ForestSettings)]
     boosted = [fit for fit in fits if fit not in linear + forests]

@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
+from doorstep.models.binning import Binning
 from doorstep.models.bootstrap import Bootstrap
-from doorstep.models.cells import Binning, Block, Cells, add_up, cached_cells
+from doorstep.models.cells import Block, Cells, add_up, cached_cells
 from doorstep.models.growth import (
     DELEGATED,
     LEAF,

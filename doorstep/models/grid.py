@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from doorstep.models.cells import Binning
+from doorstep.models.binning import Binning
 from doorstep.models.growth import Candidate, Rule, Splitter
 
 GRID_CELLS = 4096

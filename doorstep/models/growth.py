@@ -135,6 +135,7 @@ class Splitter:
     def grow(self, path: int, levels: int, bins, n, total, rule: Rule) -> np.ndarray:
         """The subtree at ``path``, to a depth of ``levels``, from all the cells that reach it."""
         grown, open_nodes = [new_nodes([path])], np.array([True])
+        # Each cell's place among the open nodes. Cells that have reached a leaf are dropped.
         node = np.zeros(len(n), dtype=np.intp)
         while True:
             paths = grown[-1]["path"][open_nodes]

@@ -10,6 +10,9 @@ SEED = 507
 TEST_SHARE = 0.2
 FOLDS = 5
 
+# A node's path from the root has to fit in a 64-bit number.
+MAX_DEPTH = 60
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -54,6 +57,7 @@ class ForestSettings:
 
     def __post_init__(self):
         _require_positive(self, "trees", "max_depth", "min_samples_leaf")
+        _require(self.max_depth <= MAX_DEPTH, f"max_depth cannot exceed {MAX_DEPTH}")
 
 
 @dataclass(frozen=True)
@@ -67,6 +71,7 @@ class GradientBoostingSettings:
 
     def __post_init__(self):
         _require_positive(self, "trees", "max_depth", "learning_rate")
+        _require(self.max_depth <= MAX_DEPTH, f"max_depth cannot exceed {MAX_DEPTH}")
         _require(self.l2_leaf_reg >= 0, "l2_leaf_reg cannot be negative")
 
 
@@ -81,6 +86,7 @@ class CategoricalBoostingSettings:
 
     def __post_init__(self):
         _require_positive(self, "iterations", "depth", "learning_rate")
+        _require(self.depth <= MAX_DEPTH, f"depth cannot exceed {MAX_DEPTH}")
         _require(self.l2_leaf_reg >= 0, "l2_leaf_reg cannot be negative")
 
 

@@ -153,6 +153,13 @@ def test_models_fall_back_to_the_mean_when_nothing_can_be_split(spark):
     assert_same_rows(tuples(fitted.predict(train, ["id"]), "y_pred"), [(25.0,)] * 120)
 
 
+def test_rows_without_a_label_teach_nothing(spark):
+    train = spark.range(60).selectExpr("id", "id AS x", "if(id % 3 = 0, NULL, 25) AS y")
+    fits = [*FITS, Fit("line", LinearSettings())]
+    fitted = fit_models(train, fits, FeatureSpec("id", "y", ("x",), ()))
+    assert_same_rows(tuples(fitted.predict(train, ["id"]), "y_pred"), [(25.0,)] * 240)
+
+
 def test_a_forest_on_two_rows_stays_within_their_labels(spark):
     train = spark.range(2).selectExpr("id", "id AS x", "40 + id AS y")
     spec = FeatureSpec("id", "y", ("x",), ())
