@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,15 @@ class _Tree:
         return np.flatnonzero(self.nodes["split"] == mark)
 
 
+class _Sample(NamedTuple):
+    """A block of cells as some identical trees see it."""
+
+    trees: list[int]
+    paths: np.ndarray  # of the nodes in question
+    node: np.ndarray  # which of them each cell is in; their count, if none
+    n: np.ndarray  # how often each cell is drawn
+
+
 @dataclass
 class _Woods:
     """The tops of all trees as they stand, which every job takes along."""
@@ -80,22 +90,27 @@ class _Woods:
     def has(self, mark: int) -> bool:
         return any(len(tree.marked(mark)) for tree in self.trees)
 
-    def samples(self, block: Block, mark: int) -> Iterator[tuple]:
-        """For each tree that has nodes with the mark: its index, their paths, and two arrays.
+    def samples(self, block: Block, mark: int) -> Iterator[_Sample]:
+        """The block as each tree sees it that has nodes with the mark.
 
-        The first says which of these nodes each cell is in (their count, if none), and the second
-        how often the cell is drawn.
+        Trees that differ only in leaf size are the same until it matters, and share the work.
         """
+        alike = defaultdict(list)
+        for index, tree in enumerate(self.trees):
+            if len(tree.marked(mark)):
+                shape = tree.nodes["split"].tobytes()
+                alike[tree.number, tree.fits[0].held_out, shape].append(index)
+
         bootstrap = Bootstrap(block.n, block.hash, self.seed)
         draw, outside = lru_cache(maxsize=1)(bootstrap.draw), cache(block.outside)
-        for index, tree in enumerate(self.trees):
+        for (number, held_out, _), indexes in alike.items():
+            tree = self.trees[indexes[0]]
             marked = tree.marked(mark)
-            if len(marked):
-                numbering = np.full(len(tree.nodes), len(marked))
-                numbering[marked] = np.arange(len(marked))
-                node = numbering.take(self.splitter.locate(tree.nodes, block.bins))
-                n = draw(tree.number) * outside(tree.fits[0].held_out)
-                yield index, tree.nodes["path"][marked], node, n
+            numbering = np.full(len(tree.nodes), len(marked))
+            numbering[marked] = np.arange(len(marked))
+            node = numbering.take(self.splitter.locate(tree.nodes, block.bins))
+            n = draw(number) * outside(held_out)
+            yield _Sample(indexes, tree.nodes["path"][marked], node, n)
 
 
 def fit_forests(
@@ -153,12 +168,13 @@ def _split_open_nodes(cells: Cells, woods: _Woods) -> None:
     def histograms(block: Block) -> Iterator[tuple]:
         """A block's histogram of each open node, followed by the node's number of cells."""
         bins, labels = JointBins(splitter, block.bins), block.total / block.n
-        for index, paths, node, n in woods.samples(block, OPEN):
+        for indexes, paths, node, n in woods.samples(block, OPEN):
             histogram = bins.histogram(node, len(paths) + 1, n, n * labels)
             sizes = np.bincount(node, minlength=len(histogram))
             sums = np.column_stack([histogram.reshape(len(histogram), -1), sizes])[:-1]
             for first in range(0, len(paths), _NODES_PER_GROUP):
-                yield index, first, sums[first : first + _NODES_PER_GROUP].tobytes()
+                packed = sums[first : first + _NODES_PER_GROUP].tobytes()
+                yield from ((index, first, packed) for index in indexes)
 
     def delegate(most_cells: np.ndarray, levels_left: int) -> np.ndarray:
         """Which nodes fit in a task, and have fewer cells to send than histograms to come."""
@@ -196,12 +212,12 @@ def _grow_delegated(cells: Cells, woods: _Woods) -> DataFrame:
     def pieces(block: Block) -> Iterator[tuple]:
         sample = np.empty(len(block.n), sampled)
         sample["bins"], sample["label"] = block.bins.T, block.total / block.n
-        for index, paths, node, n in woods.samples(block, DELEGATED):
+        for indexes, paths, node, n in woods.samples(block, DELEGATED):
             sample["n"], node[n == 0] = n, len(paths)
             ends = np.bincount(node, minlength=len(paths))[: len(paths)].cumsum()
             order = np.argsort(node.astype(np.min_scalar_type(len(paths))), kind="stable")
             for path, members in zip(paths, np.split(sample.take(order[: ends[-1]]), ends[:-1])):
-                yield index, path, members.tobytes()
+                yield from ((index, path, members.tobytes()) for index in indexes)
 
     def subtree(key: _Key, gathered: pa.Table) -> pa.Table:
         index, path = (part.as_py() for part in key)

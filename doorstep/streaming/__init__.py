@@ -1 +1,6 @@
-"""Structured Streaming jobs that keep tables and reports current as files arrive."""
+"""Structured Streaming jobs that keep tables and reports current as files arrive.
+
+Every job is a class that is given an output folder. ``start`` takes the folders in which files
+arrive and returns the running query; on a folder that was used before, it resumes. ``store``, where
+there is one, is what the query does with each batch. ``result`` reads the job's table as it stands.
+"""

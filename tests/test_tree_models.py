@@ -202,7 +202,10 @@ def test_a_fold_is_predicted_without_its_own_labels(orders):
 
 def test_curve_points_that_share_trees_equal_separate_fits(orders, models):
     direct = by_key(train_and_test_errors(models.predict_labelled(orders, "dataset")), "model")
-    sweeps = {"forest": {"trees": (6, 9), "max_depth": (7, 9)}, "gradient": {"trees": (20, 33)}}
+    sweeps = {
+        "forest": {"trees": (6, 9), "max_depth": (7, 9), "min_samples_leaf": (4, 9)},
+        "gradient": {"trees": (20, 33)},
+    }
     for name, swept in sweeps.items():
         curves = selection.validation_curves(orders, SMALL[name], swept)
         points = by_key(curves.points, "param", "param_value")
