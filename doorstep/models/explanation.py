@@ -1,6 +1,6 @@
 """Reports on what models rely on, from coefficients, saved trees and Shapley values."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from doorstep.functions.names import as_number
 from doorstep.functions.numbers import equal_width_bin, round_half_even
 from doorstep.models.linear import LinearModel
+from doorstep.models.scoring import explain_trees
 from doorstep.operators.encoding import level_of
-from doorstep.operators.frames import as_rows, broadcast_if_small, small_frame
-from doorstep.settings import TREE_MODELS, FeatureSpec
+from doorstep.operators.frames import broadcast_if_small, small_frame
+from doorstep.settings import BOOSTED_MODELS, ORDERS, TREE_MODELS, FeatureSpec
 
 # Each node's leaf values, weighted by cover and summed. A split is filled in once both its children
 # are, so the root is known after as many passes as the tree is deep.
@@ -74,23 +75,37 @@ def contribution_rows(explained: DataFrame) -> DataFrame:
     )
 
 
-def shap_summary(explained: DataFrame) -> DataFrame:
-    """Mean signed and mean absolute contribution per model and feature."""
-    return contribution_rows(explained).groupBy("model", "feature").agg(*_mean_effects())
-
+def effect_sums(
+    rows: DataFrame, trees: DataFrame, key: str, spec: FeatureSpec = ORDERS, by_level: bool = True
+) -> DataFrame:
+    """The rows' Shapley values summed per model, feature and, ``by_level``, a category's level.
 
-def shap_by_category(explained: DataFrame, categorical: Sequence[str]) -> DataFrame:
-    """The same means of each categorical feature's own contribution, for each of its levels."""
-    effects = as_rows(
-        {
-            "feature": F.lit(name),
-            "category_value": level_of(name),
-            "contribution": F.zeroifnull(F.try_element_at("contributions", F.lit(name))),
-        }
-        for name in categorical
+    Both summaries below follow from these sums, so the rows need explaining only once.
+    """
+    categorical = spec.categorical if by_level else ()
+    explained = explain_trees(rows, trees, [key, *categorical], spec.features, always=categorical)
+    own_level = [F.when(F.col("feature") == name, level_of(name)) for name in categorical]
+    level = F.coalesce(*own_level, F.lit(None).cast("string")).alias("category_value")
+    return (
+        contribution_rows(explained)
+        .groupBy("model", "feature", level)
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("sum(contribution) AS signed"),
+            F.expr("sum(abs(contribution)) AS absolute"),
+        )
     )
+
+
+def shap_summary(sums: DataFrame) -> DataFrame:
+    """Mean signed and mean absolute contribution of each feature that a model splits on."""
+    return sums.where("signed IS NOT NULL").groupBy("model", "feature").agg(*_mean_effects())
+
+
+def shap_by_category(sums: DataFrame) -> DataFrame:
+    """The same means for each level of each category, in the models that take categories whole."""
     return (
-        explained.select("model", effects)
+        sums.where(F.col("model").isin(*BOOSTED_MODELS) & F.isnotnull("category_value"))
         .groupBy("model", "feature", "category_value")
         .agg(*_mean_effects())
     )
@@ -149,6 +164,6 @@ def feature_comparison(
 
 def _mean_effects() -> list[Column]:
     return [
-        round_half_even(F.avg("contribution"), 3).alias("mean_shap"),
-        round_half_even(F.avg(F.abs("contribution")), 3).alias("mean_abs_shap"),
+        round_half_even(F.expr(f"zeroifnull(sum({total})) / sum(n)"), 3).alias(name)
+        for name, total in [("mean_shap", "signed"), ("mean_abs_shap", "absolute")]
     ]

@@ -68,15 +68,17 @@ def explain_trees(
     trees: DataFrame,
     keep: Sequence[str],
     features: Sequence[str] = ORDERS.features,
+    always: Sequence[str] = (),
 ) -> DataFrame:
     """The ``keep`` columns with ``model``, ``base_value`` and ``contributions``.
 
-    ``contributions`` maps each feature that the model splits on to its Shapley value.
+    ``contributions`` maps each feature that the model splits on to its Shapley value. Features in
+    ``always`` are there in any case, with null if the model never splits on them.
     """
     map_sum = """aggregate(collect_list(contributions), CAST(map() AS map<string, double>),
-        (sums, piece) -> map_zip_with(sums, piece, (key, a, b) -> zeroifnull(a) + zeroifnull(b)))"""
+        (sums, piece) -> map_zip_with(sums, piece, (key, a, b) -> coalesce(a + b, a, b)))"""
     types = {"base_value": "double", "contributions": "map<string, double>"}
-    kernel = _Kernel(_explainer, types, ["sum(base_value)", map_sum])
+    kernel = _Kernel(partial(_explainer, list(always)), types, ["sum(base_value)", map_sum])
     return _apply(kernel, rows, trees, keep, features, {})
 
 
@@ -87,18 +89,22 @@ def _predictor(ensemble: Ensemble) -> Callable[[pa.RecordBatch], dict]:
     return predict
 
 
-def _explainer(ensemble: Ensemble) -> Callable[[pa.RecordBatch], dict]:
+def _explainer(always: list[str], ensemble: Ensemble) -> Callable[[pa.RecordBatch], dict]:
     explainer = Explainer(ensemble)
-    names = pa.array(explainer.features, pa.string())
+    names = pa.array(dict.fromkeys(explainer.features + always), pa.string())
+    unused = np.arange(len(names)) >= len(explainer.features)
 
     def explain(rows: pa.RecordBatch) -> dict:
-        values = np.hstack([*map(explainer.contributions, ensemble.outcomes(rows))])
-        ends = np.arange(len(rows) + 1, dtype=np.int32) * len(names)
-        keys = names.take(np.tile(np.arange(len(names)), len(rows)))
-        return {
-            "base_value": np.full(len(rows), explainer.base_value),
-            "contributions": pa.MapArray.from_arrays(ends, keys, values.T.ravel()),
-        }
+        values = np.zeros((len(rows), len(names)))
+        by_feature = np.hstack([*map(explainer.contributions, ensemble.outcomes(rows))])
+        values[:, : len(by_feature)] = by_feature.T
+        contributions = pa.MapArray.from_arrays(
+            np.arange(len(rows) + 1, dtype=np.int32) * len(names),
+            names.take(np.tile(np.arange(len(names)), len(rows))),
+            pa.array(values.ravel(), mask=np.tile(unused, len(rows)) if unused.any() else None),
+        )
+        base_value = np.full(len(rows), explainer.base_value)
+        return {"base_value": base_value, "contributions": contributions}
 
     return explain
 

@@ -4,16 +4,14 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from doorstep.models import explanation
-from doorstep.models.scoring import explain_trees
 from doorstep.operators.cleaning import usable_requests
 from doorstep.operators.evaluation import model_summary
 from doorstep.operators.frames import stack_labelled
 from doorstep.plans.explanation import queries
 from doorstep.session import concurrently
-from doorstep.settings import BOOSTED_MODELS, MODELS, ORDERS, FeatureSpec
+from doorstep.settings import MODELS, ORDERS, FeatureSpec
 from doorstep.sources import files
 from doorstep.sources.csv_files import write_csv
 from doorstep.sources.tables import read_tables, store_parquet
@@ -24,19 +22,12 @@ def tree_reports(
     trees: DataFrame, rows: DataFrame, key: str, spec: FeatureSpec = ORDERS
 ) -> dict[str, DataFrame]:
     """Importances and Shapley summaries of the ensembles, and effects by level if boosted."""
-    boosted = trees.where(F.col("model").isin(*BOOSTED_MODELS))
-    explained, by_level = concurrently(
-        rows.sparkSession,
-        partial(explain_trees, rows, trees, [key], spec.features),
-        partial(explain_trees, rows, boosted, [key, *spec.categorical], spec.features),
-    )
-    reports = {
+    sums = checkpointed(explanation.effect_sums(rows, trees, key, spec))
+    return {
         "feature_importance": explanation.feature_importance(trees),
-        "shap_summary": explanation.shap_summary(explained),
+        "shap_summary": explanation.shap_summary(sums),
+        "shap_by_category": explanation.shap_by_category(sums),
     }
-    if spec.categorical:
-        reports["shap_by_category"] = explanation.shap_by_category(by_level, spec.categorical)
-    return reports
 
 
 def publish_reports(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -39,14 +39,14 @@ def shap_summary(
 ) -> DataFrame:
     """Each feature's average push on the predictions, signed and absolute, for every ensemble."""
     requests, trees = _requests_and_trees(spark, input_dir, models)
-    return explanation.shap_summary(explain_trees(requests, trees, ["request_id"]))
+    sums = explanation.effect_sums(requests, trees, "request_id", by_level=False)
+    return explanation.shap_summary(sums)
 
 
 def shap_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
     """The minutes that each level of each category adds, according to the boosted models."""
     requests, trees = _requests_and_trees(spark, input_dir, BOOSTED_MODELS)
-    explained = explain_trees(requests, trees, ["request_id", *ORDERS.categorical])
-    return explanation.shap_by_category(explained, ORDERS.categorical)
+    return explanation.shap_by_category(explanation.effect_sums(requests, trees, "request_id"))
 
 
 def shap_distribution(spark: SparkSession, input_dir: str) -> DataFrame:

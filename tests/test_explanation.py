@@ -53,8 +53,8 @@ def test_no_trees_or_no_rows_give_no_results(spark, ensembles):
     orders = table(spark, "delivery_times", random_orders(3))
     trees = plain.tree_table(spark, ensembles["random_forest"])
     assert scoring.predict_trees(orders, trees.where("false"), ["order_id"]).isEmpty()
-    explained = scoring.explain_trees(orders.where("false"), trees, ["order_id"])
-    assert explanation.shap_summary(explained).isEmpty()
+    sums = explanation.effect_sums(orders.where("false"), trees, "order_id")
+    assert explanation.shap_summary(sums).isEmpty()
 
 
 def importance_by_hand(model, trees):
@@ -132,12 +132,17 @@ def test_summaries_average_the_contributions(spark, tiny_dir, contributions):
     assert_same_rows(queries.shap_by_category(spark, tiny_dir).collect(), by_level)
 
 
-def test_a_category_that_is_never_split_on_contributes_nothing(spark, ensembles):
+@pytest.mark.parametrize("broadcast_limit", [10**6, 1], ids=["broadcast", "sharded"])
+def test_a_category_that_is_never_split_on_contributes_nothing(
+    spark, ensembles, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_NODES", broadcast_limit)
     orders = table(spark, "delivery_times", random_orders(5))
-    trees = plain.tree_table(spark, ensembles["constant"])
-    explained = scoring.explain_trees(orders, trees, ["order_id", "vehicle_type"])
-    by_level = explanation.shap_by_category(explained, ["vehicle_type"])
-    assert tuples(by_level) == [("constant", "vehicle_type", "Bike", 0.0, 0.0)]
+    trees = plain.tree_table(spark, ensembles["gradient_boosting"])
+    sums = explanation.effect_sums(orders, trees, "order_id").where("feature = 'vehicle_type'")
+    by_level = explanation.shap_by_category(sums)
+    assert tuples(by_level) == [("gradient_boosting", "vehicle_type", "Bike", 0.0, 0.0)]
+    assert explanation.shap_summary(sums).isEmpty()
 
 
 def test_distribution_bins_the_forest_contributions(spark, tiny_dir, contributions):
