@@ -12,8 +12,8 @@ readings AS (
                 'weather', 'traffic_level', 'time_of_day', 'vehicle_type']) AS feature,
         unnest([distance_km, preparation_time_min, courier_experience_yrs]) AS x,
         unnest([NULL, NULL, NULL]::VARCHAR[]
-            || [coalesce(c, 'Unknown') FOR c IN [weather, traffic_level, time_of_day, vehicle_type]])
-            AS level
+            || [coalesce(c, 'Unknown')
+                FOR c IN [weather, traffic_level, time_of_day, vehicle_type]]) AS level
     FROM both_sources
     WHERE distance_km > 0 AND NOT isnan(distance_km)
 ),

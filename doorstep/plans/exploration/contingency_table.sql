@@ -8,8 +8,8 @@ levels AS (
         order_id,
         unnest([4, 5, 6, 7]) AS place,
         unnest(['weather', 'traffic_level', 'time_of_day', 'vehicle_type']) AS feature,
-        unnest([coalesce(x, 'Unknown') FOR x IN [weather, traffic_level, time_of_day, vehicle_type]])
-            AS level
+        unnest([coalesce(x, 'Unknown')
+            FOR x IN [weather, traffic_level, time_of_day, vehicle_type]]) AS level
     FROM plausible
 ),
 margins AS (

@@ -24,7 +24,8 @@ WITH findings (table_name, check_name, n_rows, n_failed) AS (
     FROM food_orders
     UNION ALL
     SELECT 'deliveries', 'conflicting_key', count(*),
-        (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) - count(DISTINCT delivery_id)
+        (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries))
+            - count(DISTINCT delivery_id)
     FROM deliveries
     UNION ALL
     SELECT 'deliveries', 'bad_time', count(*),
@@ -37,12 +38,14 @@ WITH findings (table_name, check_name, n_rows, n_failed) AS (
     UNION ALL
     SELECT 'deliveries', 'unknown_courier', count(*),
         count(*) FILTER (delivery_person_id IS NOT NULL AND NOT EXISTS (
-            FROM delivery_persons AS other WHERE other.delivery_person_id = checked.delivery_person_id))
+            FROM delivery_persons AS other
+            WHERE other.delivery_person_id = checked.delivery_person_id))
     FROM deliveries AS checked
     UNION ALL
     SELECT 'deliveries', 'no_order', count(*),
         count(*) FILTER (delivery_id IS NOT NULL AND NOT EXISTS (
-            FROM food_orders AS other WHERE other.delivery_id = checked.delivery_id))
+            FROM food_orders AS other
+            WHERE other.delivery_id = checked.delivery_id))
     FROM deliveries AS checked
     UNION ALL
     SELECT 'food_orders', 'bad_amount', count(*),
@@ -51,12 +54,14 @@ WITH findings (table_name, check_name, n_rows, n_failed) AS (
     UNION ALL
     SELECT 'food_orders', 'unknown_delivery', count(*),
         count(*) FILTER (delivery_id IS NOT NULL AND NOT EXISTS (
-            FROM deliveries AS other WHERE other.delivery_id = checked.delivery_id))
+            FROM deliveries AS other
+            WHERE other.delivery_id = checked.delivery_id))
     FROM food_orders AS checked
     UNION ALL
     SELECT 'food_orders', 'unknown_restaurant', count(*),
         count(*) FILTER (restaurant_id IS NOT NULL AND NOT EXISTS (
-            FROM restaurants AS other WHERE other.restaurant_id = checked.restaurant_id))
+            FROM restaurants AS other
+            WHERE other.restaurant_id = checked.restaurant_id))
     FROM food_orders AS checked
 )
 FROM findings

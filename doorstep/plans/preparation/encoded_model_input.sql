@@ -28,13 +28,14 @@ levels AS (
         row_id,
         unnest([4, 5, 6, 7]) AS place,
         unnest(['weather', 'traffic_level', 'time_of_day', 'vehicle_type']) AS feature,
-        unnest([coalesce(x, 'Unknown') FOR x IN [weather, traffic_level, time_of_day, vehicle_type]])
-            AS level
+        unnest([coalesce(x, 'Unknown')
+            FOR x IN [weather, traffic_level, time_of_day, vehicle_type]]) AS level
     FROM both_sources
 ),
 kept AS (
     FROM (SELECT DISTINCT feature, level AS kept_level FROM levels WHERE source = 'train')
-    QUALIFY row_number() OVER (PARTITION BY feature ORDER BY kept_level != 'Unknown', kept_level) > 1
+    QUALIFY
+        row_number() OVER (PARTITION BY feature ORDER BY kept_level != 'Unknown', kept_level) > 1
 ),
 one_hot AS (
     SELECT source, row_id, list((level = kept_level)::DOUBLE ORDER BY place, kept_level) AS dummies

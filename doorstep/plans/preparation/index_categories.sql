@@ -14,13 +14,13 @@ levels AS (
         row_id,
         unnest([4, 5, 6, 7]) AS place,
         unnest(['weather', 'traffic_level', 'time_of_day', 'vehicle_type']) AS feature,
-        unnest([coalesce(x, 'Unknown') FOR x IN [weather, traffic_level, time_of_day, vehicle_type]])
-            AS level
+        unnest([coalesce(x, 'Unknown')
+            FOR x IN [weather, traffic_level, time_of_day, vehicle_type]]) AS level
     FROM both_sources
 ),
 dictionary AS (
-    SELECT place, feature, level, row_number() OVER (PARTITION BY feature ORDER BY level) - 1 AS code
-    FROM (SELECT DISTINCT place, feature, level FROM levels WHERE source = 'train')
+    SELECT feature, level, row_number() OVER (PARTITION BY feature ORDER BY level) - 1 AS code
+    FROM (SELECT DISTINCT feature, level FROM levels WHERE source = 'train')
 ),
 coded AS (
     SELECT

@@ -63,6 +63,21 @@ def test_intake_keeps_each_report_once_however_late_it_is_resent(spark, tmp_path
     assert intake.result().count() == 5
 
 
+def test_a_job_with_an_interval_picks_up_files_as_they_arrive(spark, tmp_path):
+    feed, intake = tmp_path / "feed", DeliveryIntake(spark, str(tmp_path / "output"))
+    feed.mkdir()
+    running = intake.start(str(feed), Pace(interval="200 milliseconds"))
+    try:
+        for day in (1, 2):
+            report = {"delivery_id": "a", "recorded_at": datetime(2024, 1, day)}
+            table(spark, "deliveries", [report]).write.parquet(str(feed), mode="append")
+            running.processAllAvailable()
+        running.processAllAvailable()
+        assert running.isActive and intake.result().count() == 2
+    finally:
+        running.stop()
+
+
 def test_a_late_delivery_corrects_every_board_that_it_belongs_to(spark, tmp_path):
     def delivery(area, placed, time):
         return {"customer_area": area, "order_placed_at": placed, "delivery_time_min": time}
