@@ -1,6 +1,6 @@
 """Working folders and checkpoints, on storage that outlives any executor."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,29 +10,42 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.doorstep.output.dir"
+LOCAL_HOME_VARIABLE = "DOORSTEP_LOCAL_HOME"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints.
-
-    Only a local session may go without the setting; it then gets a temporary folder.
-    """
+    """The folder that the cluster names for checkpoints. Only a local session may go without."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="doorstep-")
+        folder = files.join(_home(spark), "checkpoints")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
-    """The folder that the caller chose, or else a new one for this job in the shared folder."""
+    """The folder that the caller chose, or else a new one for this job below the root for results.
+
+    That root is apart from the checkpoints, so those can expire without taking results along.
+    """
     if chosen:
         return str(chosen)
-    return files.join(shared_folder(spark), f"{job}-{uuid.uuid4().hex}")
+    root = spark.conf.get(OUTPUT_SETTING, None) or files.join(_home(spark), "results")
+    return files.join(root, f"{job}-{uuid.uuid4().hex}")
+
+
+def _home(spark: SparkSession) -> str:
+    """The library's folder in the warehouse, unless a local session's caller names another."""
+    chosen = _is_local(spark) and os.environ.get(LOCAL_HOME_VARIABLE)
+    return chosen or files.join(spark.conf.get("spark.sql.warehouse.dir"), "doorstep")
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
