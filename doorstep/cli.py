@@ -20,9 +20,9 @@ from doorstep.plans.exploration import queries as exploration
 from doorstep.plans.ingestion import jobs as ingestion
 from doorstep.plans.ingestion import loads
 from doorstep.plans.preparation import queries as preparation
+from doorstep.plans.training import analysis, experiments, retraining, tuning
 from doorstep.plans.training import jobs as training_jobs
 from doorstep.plans.training import queries as training
-from doorstep.plans.training import retraining, tuning
 from doorstep.plans.training.run import STAGES, ModellingRun
 from doorstep.session import build_session
 from doorstep.settings import DEFAULTS, MODELS, Parameters, override
@@ -41,7 +41,7 @@ _AREAS = {
     "ingestion": (ingestion, loads),
     "preparation": (preparation,),
     "exploration": (exploration, exploration_jobs),
-    "training": (training, tuning, training_jobs, retraining),
+    "training": (training, tuning, experiments, training_jobs, analysis, retraining),
     "evaluation": (evaluation, evaluation_jobs),
     "explanation": (explanation, explanation_jobs),
 }
@@ -99,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder to write to")
     run.add_argument("--as-of", type=date.fromisoformat, help="report date (default: today)")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    run.add_argument("--model", choices=MODELS, help="for the queries that can use any model")
 
     train = add("train", _train)
     train.add_argument("--input", help="folder of source tables; optional once inputs are prepared")
@@ -108,6 +109,16 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--models", nargs="+", choices=MODELS, default=MODELS, metavar="MODEL")
     train.add_argument("--redo", action="store_true", help="redo these stages even if up to date")
 
+    tune = add("tune", _tune)
+    tune.add_argument("--input", required=True, help="folder of source tables")
+    tune.add_argument("--output", required=True, help="folder to write the reports to")
+    tune.add_argument("--models", nargs="+", choices=tuning.SWEEPS, metavar="MODEL")
+    tune.add_argument("--sweeps", type=_yaml, help="YAML file of values by model and setting")
+
+    analyze = add("analyze", _analyze)
+    analyze.add_argument("--run", required=True, help="folder of a finished run")
+    analyze.add_argument("--output", required=True, help="folder to write the reports to")
+
     score = add("score", _score)
     score.add_argument("--input", required=True, help="folder that holds eta_requests")
     score.add_argument("--model", required=True, help="folder of a saved model")
@@ -122,17 +133,25 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="keep running, with a batch this often, e.g. '1 minute'")
     stream.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
 
-    for subparser in (run, train):
+    for subparser in (run, train, tune):
         subparser.add_argument(
             "--parameters", type=_parameters, default=DEFAULTS, help="YAML file of changed settings"
         )
+    run.set_defaults(parameters=None)
     return parser
 
 
+def _yaml(path: str) -> dict:
+    try:
+        return yaml.safe_load(Path(path).read_text(encoding="utf-8")) or {}
+    except (OSError, ValueError, yaml.YAMLError) as problem:
+        raise argparse.ArgumentTypeError(str(problem)) from problem
+
+
 def _parameters(path: str) -> Parameters:
     try:
-        return override(DEFAULTS, yaml.safe_load(Path(path).read_text(encoding="utf-8")) or {})
-    except (OSError, ValueError, TypeError, yaml.YAMLError) as problem:
+        return override(DEFAULTS, _yaml(path))
+    except (ValueError, TypeError) as problem:
         raise argparse.ArgumentTypeError(str(problem)) from problem
 
 
@@ -148,14 +167,15 @@ def _run(arguments: argparse.Namespace) -> None:
     """Run a query or job, and print the start of its result."""
     query = QUERIES[arguments.name]
     accepted = inspect.signature(query).parameters
-    options = {
-        "output_dir": arguments.output,
-        "as_of": arguments.as_of,
-        "parameters": arguments.parameters,
-        "columns": arguments.parameters.columns,
-    }
-    if arguments.parameters != DEFAULTS and not {"parameters", "columns"} & set(accepted):
-        raise SystemExit(f"{arguments.name} takes no --parameters")
+    options = {"output_dir": arguments.output, "as_of": arguments.as_of}
+    if arguments.parameters:
+        if not {"parameters", "columns"} & set(accepted):
+            raise SystemExit(f"{arguments.name} takes no --parameters")
+        options |= {"parameters": arguments.parameters, "columns": arguments.parameters.columns}
+    if arguments.model:
+        if "model" not in accepted:
+            raise SystemExit(f"{arguments.name} takes no --model")
+        options["model"] = arguments.model
     options = {name: value for name, value in options.items() if name in accepted}
     result = query(build_session(), arguments.input, **options)
     if arguments.output and "output_dir" not in accepted:
@@ -174,6 +194,22 @@ def _train(arguments: argparse.Namespace) -> None:
         run.summary().orderBy("dataset", "metric").show()
 
 
+def _tune(arguments: argparse.Namespace) -> None:
+    """Sweep and cross-validate model settings around the given parameters."""
+    sweeps = arguments.sweeps or tuning.SWEEPS
+    chosen = {model: sweeps.get(model) or tuning.SWEEPS[model] for model in arguments.models or []}
+    curves = tuning.write_tuning_report(
+        build_session(), arguments.input, arguments.output, arguments.parameters, chosen or sweeps
+    )
+    curves.where("is_best").orderBy("model", "param").show()
+
+
+def _analyze(arguments: argparse.Namespace) -> None:
+    """Report on the errors and effects of a finished run's models."""
+    reports = analysis.write_run_analysis(build_session(), arguments.run, arguments.output)
+    reports["segment_error_report"].orderBy("feature", "place").show()
+
+
 def _score(arguments: argparse.Namespace) -> None:
     """Answer the prediction requests with a saved model."""
     responses = training.score_requests(

@@ -1,5 +1,6 @@
 """Calendar arithmetic on wall-clock timestamps; none of it depends on the session time zone."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -38,6 +39,18 @@ def midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 
 
+def in_months(moment: str, months: Iterable[int | None]) -> Column:
+    """Whether a moment's :func:`year_month` is among some, in a form that reaches the scan."""
+    column, inside = F.col(moment), F.lit(False)
+    for month in months:
+        if month is None:
+            inside |= column.isNull()
+        else:
+            first = F.lit(date(month // 100, month % 100, 1))
+            inside |= (column >= midnight(first)) & (column < midnight(F.add_months(first, 1)))
+    return inside
+
+
 def year_quarter(moment: Column | str) -> Column:
     """The quarter as ``year * 10 + quarter``."""
     return F.year(moment) * 10 + F.quarter(moment)

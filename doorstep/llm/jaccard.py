@@ -155,48 +155,65 @@ def _shared_prefixes(rows: DataFrame, ratio: Fraction) -> DataFrame:
 def _tile_seats(prefixes: DataFrame, ratio: Fraction, block_rows: int) -> DataFrame:
     """For each ``node``, every ``tile`` (two blocks) in which it takes part, and on which side.
 
+    Each anchor's rows go to the crowd of its largest neighbour, which is mostly itself. Otherwise
+    every stray near copy would be a block of its own, and need its own copy of the whole crowd. A
+    crowd is dealt into as many blocks as its rows and their sizes demand.
+    """
+    anchored, anchors, neighbours = _anchors(prefixes, ratio)
+    crowd = F.max(F.struct("n_other", "other"))["other"].alias("crowd")
+    moved = anchors.join(neighbours.groupBy("anchor").agg(crowd), "anchor")
+    n_blocks = F.ceil(F.greatest(F.sum("n") / block_rows, F.sum("n_entries") / _BLOCK_ENTRIES))
+    homes = settled(moved.join(moved.groupBy("crowd").agg(n_blocks.alias("n_blocks")), "crowd"))
+
+    seated = join_salted(anchored, homes, ["anchor"], "n", by="node").selectExpr(
+        "node", "array(crowd, pmod(xxhash64(node), n_blocks)) AS block"
+    )
+    tiles = (
+        neighbours.join(homes, "anchor")
+        .join(homes.selectExpr("anchor AS other", "struct(crowd, n_blocks) AS facing"), "other")
+        .select("crowd", "n_blocks", "facing")
+        .distinct()
+        .withColumn("block", _each_block("crowd", "n_blocks"))
+        .withColumn("other_block", _each_block("facing.crowd", "facing.n_blocks"))
+        .selectExpr("block", "sort_array(array(block, other_block)) AS tile")
+    )
+    return seated.join(tiles, "block").selectExpr(
+        "node", "tile", "block = tile[0] AS is_left", "block = tile[1] AS is_right"
+    )
+
+
+def _anchors(prefixes: DataFrame, ratio: Fraction) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's anchor, the anchors' sizes, and the pairs of anchors whose rows may link.
+
     A row's anchor is the least row in the longest of its prefix columns, by order of magnitude.
-    Near copies thus have one anchor, and a long column reaches few. The rows of an anchor are dealt
-    into as many blocks as their number and size demand.
+    Near copies thus tend to have one anchor, and a long column reaches few.
     """
     columns = prefixes.groupBy("ngram").agg(F.min("node").alias("first"), F.count("*").alias("n"))
     met = settled(join_salted(prefixes, settled(columns.where("n > 1")), ["ngram"], "n", by="node"))
     anchor = F.min(F.struct(-F.floor(F.log(8.0, "n")), "first"))["first"]
     anchored = settled(met.groupBy("node", "n_shingles").agg(anchor.alias("anchor")))
-    n_blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("n_shingles") / _BLOCK_ENTRIES))
-    anchors = settled(
-        anchored.groupBy("anchor").agg(
-            F.count("*").alias("n"),
-            n_blocks.alias("n_blocks"),
-            F.min("n_shingles").cast("long").alias("smallest"),
-            F.max("n_shingles").cast("long").alias("largest"),
-        )
+    anchors = anchored.groupBy("anchor").agg(
+        F.count("*").alias("n"),
+        F.sum("n_shingles").alias("n_entries"),
+        F.min("n_shingles").cast("long").alias("smallest"),
+        F.max("n_shingles").cast("long").alias("largest"),
     )
-    seated = join_salted(anchored, anchors, ["anchor"], "n", by="node").selectExpr(
-        "node", "array(anchor, pmod(xxhash64(node), n_blocks)) AS block"
-    )
-
     reach = met.join(anchored, "node").select("ngram", "anchor").distinct()
-    facing = anchors.selectExpr("anchor AS other", "struct(*) AS facing")
-    tiles = (
+    neighbours = (
         reach.join(reach.withColumnRenamed("anchor", "other"), "ngram")
         .select("anchor", "other")
         .distinct()
         .join(anchors, "anchor")
-        .join(facing, "other")
+        .join(anchors.selectExpr("anchor AS other", "struct(*) AS facing"), "other")
         .where(f"largest * {ratio.denominator} >= facing.smallest * {ratio.numerator}")
         .where(f"facing.largest * {ratio.denominator} >= smallest * {ratio.numerator}")
-        .withColumn("block", _each_block("anchor", "n_blocks"))
-        .withColumn("other_block", _each_block("other", "facing.n_blocks"))
-        .selectExpr("block", "sort_array(array(block, other_block)) AS tile")
-    )
-    return seated.join(tiles, "block").selectExpr(
-        "node", "tile", "block = tile[0] AS is_left", "block = tile[1] AS is_right"
+        .selectExpr("anchor", "other", "facing.n AS n_other")
     )
+    return anchored, anchors, settled(neighbours)
 
 
-def _each_block(anchor: str, n_blocks: str) -> Column:
-    return F.explode(F.expr(f"transform(sequence(0L, {n_blocks} - 1), n -> array({anchor}, n))"))
+def _each_block(crowd: str, n_blocks: str) -> Column:
+    return F.explode(F.expr(f"transform(sequence(0L, {n_blocks} - 1), n -> array({crowd}, n))"))
 
 
 def _tile_links(tile: pa.Table, ratio: Fraction) -> pa.Table:

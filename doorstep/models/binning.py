@@ -9,16 +9,10 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.names import as_number
 from doorstep.operators.encoding import Encoding, NumericStats, fit_levels
-from doorstep.operators.profiling import long_numbers
-from doorstep.operators.ranking import with_ranges
+from doorstep.operators.profiling import value_counts
+from doorstep.operators.ranking import running_totals, with_ranges
 from doorstep.session import concurrently
-from doorstep.settings import FeatureSpec
-
-MAX_BINS = 64
-
-# Values are counted in steps of 1/512 on a log scale (0.2%) to find thresholds. Unlike a sketch,
-# this does not depend on the order of the rows, and the range of a double bounds the steps.
-_STEPS_PER_LOG_UNIT = 512
+from doorstep.settings import MAX_BINS, FeatureSpec
 
 
 @dataclass(frozen=True)
@@ -49,44 +43,41 @@ class Binning:
         return with_ranges(rows, ranges).withColumns(codes)
 
 
-def fit_binning(train: DataFrame, spec: FeatureSpec) -> Binning:
-    """Choose thresholds that cut each number into bins of about equal count."""
-    steps, levels = concurrently(
+def fit_binning(train: DataFrame, spec: FeatureSpec, max_bins: int = MAX_BINS) -> Binning:
+    """Choose thresholds that cut each number into bins of about equal count.
+
+    The cuts go by exact rank, so neither a number's scale and origin nor the order of the rows
+    matters. A number with no more values than ``max_bins`` gets a bin for each.
+    """
+    bins, levels = concurrently(
         train.sparkSession,
-        lambda: _count_value_steps(train, spec.numeric),
-        lambda: fit_levels(train, spec.categorical),
+        lambda: _bins_by_rank(train, spec.numeric, max_bins),
+        lambda: fit_levels(train, spec.categorical, spec.max_levels),
     )
     numeric, thresholds = {}, {}
     for name in spec.numeric:
-        found = sorted(tuple(step[1:]) for step in steps if step.feature == name)
+        found = sorted(tuple(row[1:]) for row in bins if row.feature == name)
         if not found:
             numeric[name], thresholds[name] = NumericStats(None, None, None), []
             continue
         lo, hi, n, total = np.array(found).T
         numeric[name] = NumericStats(float(total.sum() / n.sum()), float(lo[0]), float(hi[-1]))
-        ends = _last_steps_of_bins(n)
-        thresholds[name] = (hi[ends] / 2 + lo[ends + 1] / 2).tolist()
+        middles = hi[:-1] / 2 + lo[1:] / 2
+        thresholds[name] = np.where(middles < lo[1:], middles, hi[:-1]).tolist()
     return Binning(Encoding(numeric, levels), thresholds)
 
 
-def _last_steps_of_bins(n: np.ndarray) -> np.ndarray:
-    """The steps after which to cut: all if they are few, and else the one at each quantile."""
-    if len(n) <= MAX_BINS:
-        return np.arange(len(n) - 1)
-    at_quantiles = np.searchsorted(n.cumsum(), n.sum() * np.arange(1, MAX_BINS) / MAX_BINS)
-    return np.unique(np.minimum(at_quantiles, len(n) - 2))
-
-
-def _count_value_steps(train: DataFrame, columns: Sequence[str]) -> list[Row]:
-    """Each feature's occupied steps, with their least and greatest value, count and sum."""
+def _bins_by_rank(train: DataFrame, columns: Sequence[str], max_bins: int) -> list[Row]:
+    """Each feature's bins, with their least and greatest value, count and sum."""
     if not columns:
         return []
-    step = F.expr(f"floor(ln(abs(value)) * {_STEPS_PER_LOG_UNIT})")
+    counts = value_counts(train, columns).withColumn("kinds", F.lit(1))
+    by_share = f"(2 * n_running - n) * {max_bins:d} DIV (2 * n_total)"
+    number = F.expr(f"if(kinds_total <= {max_bins:d}, kinds_running, {by_share}) AS bin")
     return (
-        train.select(long_numbers(columns))
-        .where("value IS NOT NULL")
-        .groupBy("feature", F.signum("value").alias("sign"), step.alias("step"))
-        .agg(F.min("value"), F.max("value"), F.count("value"), F.sum("value"))
-        .drop("sign", "step")
+        running_totals(counts, ["feature"], "value", ["n", "kinds"])
+        .groupBy("feature", number)
+        .agg(F.min("value"), F.max("value"), F.sum("n"), F.sum("mass"))
+        .drop("bin")
         .collect()
     )

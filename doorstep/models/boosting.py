@@ -1,18 +1,21 @@
-"""Squared-error boosting that takes one Spark job per stage of trees, not one per tree level.
+"""Greedy squared-error boosting, in which every node chooses among all bins of all features.
 
-A stage fixes a small grid of candidate splits. Spark sums the residuals of all cells into that
-grid, and since the stage's trees cannot tell apart rows in the same grid cell, these sums give
-their splits and leaves exactly. All requested models share each job. Residuals are worked out
-afresh from the earlier stages' lookup tables, so there is no state to lose with an executor.
+Each tree level is one Spark job, shared by all requested models: the blocks of cells histogram
+their residuals, and the histograms are merged in steps of bounded fan-in. Every few trees the cells
+are checkpointed with their running predictions, so a job replays only the trees since then.
+
+If all cells fit in one block, there is nothing to merge. Each model then gets a task of its own
+that takes the same steps without a job in between, and the trees are the same.
 
 Gradient boosting splits a category into sets of levels. Categorical boosting grows symmetric trees
 and sees a level through its mean label, as :mod:`doorstep.models.label_statistics` describes.
 """
 
 import math
+import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +24,18 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.names import quoted
 from doorstep.models.binning import Binning
-from doorstep.models.cells import Block, Cells, add_up, cached_cells
-from doorstep.models.grid import Grid, draw_grid, single_cell_grid
-from doorstep.models.growth import NODE, Rule, new_nodes
-from doorstep.models.label_statistics import COHORTS, label_statistics
+from doorstep.models.boosted_tree import BoostedTree, Kind
+from doorstep.models.cells import BLOCK_CELLS, Block, Cells, cached_cells
+from doorstep.models.growth import STORED_NODE, JointBins, Rule, Splitter
+from doorstep.models.label_statistics import COHORTS, LabelStatistics, label_statistics
 from doorstep.settings import CategoricalBoostingSettings, FeatureSpec, Fit
 from doorstep.sources.schemas import TABLES, ddl
+from doorstep.sources.workspace import cached, checkpointed
 
-# Later trees change the residuals less, so stages lengthen from the first figure to the second.
-_FIRST_STAGE_TREES, _LONGEST_STAGE_TREES = 20, 100
+LEVELS_PER_CHECKPOINT = 16
 
-# A stage's lookup table keeps this many binary digits of the mean label. Residuals of whole-number
-# labels then add up without rounding, so the trees do not depend on how the cells are partitioned.
+# While fitting, a tree's steps keep this many binary digits of the mean label. Residuals of
+# whole-number labels then add up without rounding, so the trees do not depend on partitioning.
 _STEP_BITS = 26
 
 
@@ -46,54 +49,128 @@ class _Recipe:
     held_out: int | None
 
 
-@dataclass(frozen=True)
-class _Progress:
-    """What it takes to sum a model's residuals. A layout maps feature codes to grid offsets."""
+class _Booster:
+    """All that stays fixed for a sequence of trees. ``lengths`` gives each of its fits' tree count.
+
+    ``label_sums`` holds, for each feature, the count and label sum of each of its codes.
+    """
+
+    def __init__(
+        self, recipe: _Recipe, lengths: dict[str, int], binning: Binning, label_sums: list
+    ):
+        self.recipe, self.lengths, self.binning = recipe, lengths, binning
+        self.names, self.sizes = list(binning.sizes), list(binning.sizes.values())
+        self.n, self.total = label_sums[0].sum(axis=1)
+        if not self.n:
+            raise ValueError("there are no rows to fit a model on")
+        self.step_unit = 2.0 ** (math.frexp(self.total / self.n)[1] - _STEP_BITS)
+
+        self.kinds: list[Kind] = []
+        self.bin_of_code: list[np.ndarray] = []
+        self.statistics: dict[str, LabelStatistics] = {}
+        for name, size, sums in zip(self.names, self.sizes, label_sums):
+            kind = "number" if name in binning.thresholds else "levels"
+            bins = np.arange(sums.shape[1]) % size
+            if kind == "levels" and recipe.rule.symmetric:
+                self.statistics[name] = found = label_statistics(*sums.reshape(2, -1, size))
+                kind, bins = "ranked levels", np.argsort(found.order)[found.seen_as.ravel()]
+            self.kinds.append(kind)
+            self.bin_of_code.append(bins)
+
+    @property
+    def length(self) -> int:
+        return max(self.lengths.values())
+
+    def seedling(self) -> BoostedTree:
+        return BoostedTree.leaf(max(self.sizes))
+
+    def is_grown(self, tree: BoostedTree) -> bool:
+        return tree.depth == self.recipe.depth or not tree.n_open
+
+    def deepened(self, tree: BoostedTree, histogram: np.ndarray) -> BoostedTree:
+        by_slot = histogram.reshape(tree.n_open, 2, -1).swapaxes(0, 1)
+        by_feature = np.split(by_slot, np.cumsum(self.sizes[:-1], dtype=int), axis=2)
+        return tree.deepened(by_feature, self.kinds, self.recipe.rule)
+
+    def steps(self, tree: BoostedTree) -> np.ndarray:
+        """What each node adds to the prediction of the cells that end there."""
+        return self.rounded(self.recipe.learning_rate * self.recipe.rule.value(tree.n, tree.total))
+
+    def rounded(self, values: np.ndarray) -> np.ndarray:
+        return np.rint(values / self.step_unit) * self.step_unit
+
+    def stored(self, tree: BoostedTree, rule: Rule | None = None) -> pa.Array:
+        """A tree as one value of the ``nodes`` column of a table of saved trees."""
+        values = (rule or self.recipe.rule).value(tree.n, tree.total)
+        nodes = [
+            {"cover": int(tree.n[at])}
+            | ({"leaf_value": values[at]} if left == at else self._stored_split(tree, at))
+            for at, left in enumerate(tree.left.tolist())
+        ]
+        return pa.array([nodes], pa.list_(STORED_NODE))
 
-    held_out: int | None
-    finished_stages: list[tuple[list[np.ndarray], np.ndarray]]
-    layout: list[np.ndarray]
-    grid_size: int
-
-    def residual_sums(self, block: Block, codes: np.ndarray) -> np.ndarray:
-        """A row of counts and one of residual sums: by each feature's code, then by grid cell."""
-
-        def grid_cell(layout: list[np.ndarray]) -> np.ndarray:
-            return sum(offsets.take(of_feature) for offsets, of_feature in zip(layout, codes))
-
-        fitted = sum(steps.take(grid_cell(layout)) for layout, steps in self.finished_stages)
-        used = block.outside(self.held_out)
-        groupings = [*zip(codes, map(len, self.layout)), (grid_cell(self.layout), self.grid_size)]
-        return np.array(
-            [
-                np.concatenate([np.bincount(index, weight, size) for index, size in groupings])
-                for weight in (block.n * used, (block.total - block.n * fitted) * used)
-            ]
+    def table(self, trees: Sequence[pa.Array]) -> pa.Table:
+        """For each fit, a constant first tree and as many of the stored trees as it asks for."""
+        mean = self.stored(BoostedTree.leaf(1, self.n, self.total), Rule(0))
+        numbers = np.concatenate([np.arange(length + 1) for length in self.lengths.values()])
+        return pa.table(
+            {
+                "tree_id": numbers,
+                "model": [name for name, length in self.lengths.items() for _ in range(length + 1)],
+                "weight": np.where(numbers > 0, float(self.recipe.learning_rate), 1.0),
+                "nodes": pa.concat_arrays([mean, *trees]).take(numbers),
+            }
         )
 
+    def _stored_split(self, tree: BoostedTree, at: int) -> dict:
+        name, left = self.names[tree.feature[at]], int(tree.left[at])
+        goes_right, flipped = tree.goes_right[at, : self.sizes[tree.feature[at]]], False
+        node = {"feature": name, "input_column": name, "gain": tree.gain[at]}
+        if name in self.binning.thresholds:
+            limits = [-sys.float_info.max, *self.binning.thresholds[name], sys.float_info.max]
+            n_left = np.count_nonzero(~goes_right[:-1])
+            node |= {"threshold": limits[n_left], "null_left": not goes_right[-1]}
+        else:
+            # An unlisted level goes right, so the side meant for unseen levels is stored there.
+            if name in self.statistics:
+                statistics = self.statistics[name]
+                goes_right = goes_right[np.argsort(statistics.order)]
+                flipped = not goes_right[statistics.unseen_like]
+            else:
+                flipped = bool(tree.n[left] > tree.n[left + 1])
+            levels = self.binning.encoding.levels[name]
+            node["left_levels"] = [levels[code] for code in np.flatnonzero(goes_right == flipped)]
+        return node | {"left_child": left + flipped, "right_child": left + (not flipped)}
+
+
+class _View:
+    """A block of cells as one booster sees it."""
+
+    def __init__(self, booster: _Booster, block: Block):
+        used = block.outside(booster.recipe.held_out)
+        self.bins = np.array([bins.take(of) for bins, of in zip(booster.bin_of_code, block.bins)])
+        self.joint = JointBins(Splitter(booster.sizes, []), self.bins)
+        self.n = block.n * used
+        self.off_mean = block.total * used - self.n * booster.rounded(booster.total / booster.n)
+
+    def histogram(self, tree: BoostedTree, node: np.ndarray, fitted: np.ndarray) -> np.ndarray:
+        """The open nodes' sums, given where the cells are and what earlier trees add for them."""
+        place = np.maximum(node - (tree.first_open - 1), 0)
+        residuals = self.off_mean - self.n * fitted
+        return self.joint.histogram(place, tree.n_open + 1, self.n, residuals)[1:]
+
+
+@dataclass
+class _Progress:
+    """A booster's tree in the making, and the finished ones that the checkpoint does not hold."""
 
-@dataclass(frozen=True)
-class _Stage:
-    """The next trees of a model, which are grown on one grid."""
-
-    recipe: _Recipe
-    grid: Grid
-    n_trees: int
-
-    def grow(self, sums: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """The trees, and what they add to the prediction in each grid cell."""
-        recipe, splitter, by_cell = self.recipe, self.grid.splitter, sums[:, -self.grid.size :]
-        occupied = np.flatnonzero(by_cell[0])
-        segments = np.array(np.unravel_index(occupied, self.grid.shape))
-        (n, residual), added, trees = by_cell[:, occupied], 0.0, []
-        for _ in range(self.n_trees):
-            tree = splitter.grow(1, recipe.depth, segments, n, residual - n * added, recipe.rule)
-            values = recipe.learning_rate * recipe.rule.value(tree["n"], tree["total"])
-            added = added + values[splitter.locate(tree, segments)]
-            trees.append(tree)
-        steps = np.zeros(self.grid.size)
-        steps[occupied] = added
-        return trees, steps
+    booster: _Booster
+    tree: BoostedTree
+    recent: list[BoostedTree] = field(default_factory=list)
+
+    def fitted(self, view: _View, checkpointed_part: np.ndarray) -> np.ndarray:
+        steps = (self.booster.steps(tree).take(tree.locate(view.bins)) for tree in self.recent)
+        return sum(steps, checkpointed_part)
 
 
 def fit_boosted(
@@ -105,23 +182,17 @@ def fit_boosted(
         recipe, length = _recipe_of(fit)
         lengths[recipe][fit.name] = length
     cohorts = COHORTS if any(recipe.rule.symmetric for recipe in lengths) else 1
-    boosters = [
-        _Booster(recipe, max(wanted.values()), binning, cohorts)
-        for recipe, wanted in lengths.items()
+    code_counts = [
+        size * (cohorts if name in binning.encoding.levels else 1)
+        for name, size in binning.sizes.items()
     ]
 
     rows = _with_cohorts(binning.with_bins(train), binning, spec.key, seed, cohorts)
-    code_counts = dict(zip(binning.columns, map(len, boosters[0].bin_of_code)))
-    with cached_cells(rows, code_counts, spec.label) as cells:
-        while active := [booster for booster in boosters if booster.n_trees < booster.length]:
-            _add_stage(cells, active)
-
-    tables = [
-        booster.table(name, length)
-        for booster in boosters
-        for name, length in lengths[booster.recipe].items()
-    ]
-    return train.sparkSession.createDataFrame(pa.concat_tables(tables), ddl(TABLES["model_trees"]))
+    with cached_cells(rows, dict(zip(binning.columns, code_counts)), spec.label) as cells:
+        sums = _label_sums(cells, code_counts, list({recipe.held_out for recipe in lengths}))
+        boosters = [_Booster(r, wanted, binning, sums[r.held_out]) for r, wanted in lengths.items()]
+        boost = _boost_side_by_side if cells.count <= BLOCK_CELLS else _boost_level_by_level
+        return boost(cells, boosters)
 
 
 def _recipe_of(fit: Fit) -> tuple[_Recipe, int]:
@@ -147,112 +218,74 @@ def _with_cohorts(
     return rows.withColumns(codes)
 
 
-def _add_stage(cells: Cells, boosters: Sequence["_Booster"]) -> None:
-    """One job: the blocks sum each model's residuals, and a task per model grows its next trees."""
-    progress = [booster.progress() for booster in boosters]
-    stages = [booster.next_stage() for booster in boosters]
-
-    def residual_sums(block: Block) -> Iterator[tuple]:
-        codes = block.bins.astype(np.intp)
-        for model, so_far in enumerate(progress):
-            yield model, so_far.residual_sums(block, codes).tobytes()
-
-    def grow(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        model, sums = key[0].as_py(), add_up(batches, "sums").reshape(2, -1)
-        trees, steps = stages[model].grow(sums)
-        yield pa.record_batch(
-            {
-                "model": [model],
-                "sums": [sums.tobytes()],
-                "steps": [steps.tobytes()],
-                "trees": pa.array([[tree.tobytes() for tree in trees]], pa.list_(pa.binary())),
-            }
-        )
-
-    partials = cells.map_blocks(residual_sums, "model bigint, sums binary")
-    grown = (
-        partials.selectExpr("int(model) AS model", "sums")
-        .repartitionById(len(boosters), "model")
-        .groupBy("model")
-        .applyInArrow(grow, "model bigint, sums binary, steps binary, trees array<binary>")
-    )
-    for model, sums, steps, trees in grown.collect():
-        trees = [np.frombuffer(tree, NODE) for tree in trees]
-        boosters[model].advance(np.frombuffer(sums).reshape(2, -1), trees, np.frombuffer(steps))
-
-
-class _Booster:
-    """One sequence of trees. Its first job has a grid of one cell, and yields the mean label."""
-
-    def __init__(self, recipe: _Recipe, length: int, binning: Binning, cohorts: int):
-        self.recipe, self.length, self.binning = recipe, length, binning
-        self.bin_of_code = [
-            np.tile(np.arange(size), cohorts if name in binning.encoding.levels else 1)
-            for name, size in binning.sizes.items()
-        ]
-        self.grid = single_cell_grid(binning)
-        self.level_orders, self.unseen_like = {}, {}
-        self.finished_stages, self.stored, self.n_trees, self.step_unit = [], [], 0, 1.0
-
-    def progress(self) -> _Progress:
-        return _Progress(self.recipe.held_out, self.finished_stages, self._layout(), self.grid.size)
-
-    def next_stage(self) -> _Stage:
-        count = min(max(_FIRST_STAGE_TREES, self.n_trees // 3), _LONGEST_STAGE_TREES)
-        remaining = self.length - self.n_trees if self.stored else 0
-        return _Stage(self.recipe, self.grid, min(count, remaining))
-
-    def advance(self, sums: np.ndarray, trees: list[np.ndarray], steps: np.ndarray) -> None:
-        """Take in a grown stage and the sums behind it, and draw the grid of the next."""
-        *by_code, by_cell = np.split(sums, np.cumsum([*map(len, self.bin_of_code)]), axis=1)
-        if trees:
-            self.stored.append(self.grid.splitter.stored(trees, self.recipe.rule))
-            self.n_trees += len(trees)
-        else:
-            steps = self._start(by_code, *by_cell)
-        steps = np.rint(steps / self.step_unit) * self.step_unit
-        self.finished_stages.append((self._layout(), steps))
-
-        # The new trees' effect on a bin is known only per segment. That is enough to draw a grid.
-        margins = []
-        for bins, size, (count, total), shift in zip(
-            self.bin_of_code,
-            self.binning.sizes.values(),
-            by_code,
-            self.grid.mean_per_bin(by_cell[0], steps),
-        ):
-            count, total = np.bincount(bins, count, size), np.bincount(bins, total, size)
-            margins.append(np.array([count, total - count * shift]))
-        rule = self.recipe.rule
-        self.grid = draw_grid(self.binning, margins, rule, self.level_orders, self.unseen_like)
-
-    def table(self, name: str, length: int) -> pa.Table:
-        """The constant first tree and the ``length`` trees after it, in stored form."""
-        return pa.table(
-            {
-                "tree_id": np.arange(length + 1),
-                "model": [name] * (length + 1),
-                "weight": [1.0] + [float(self.recipe.learning_rate)] * length,
-                "nodes": pa.concat_arrays(self.stored).take(np.arange(length + 1)),
-            }
-        )
-
-    def _layout(self) -> list[np.ndarray]:
-        return [offsets[bins] for offsets, bins in zip(self.grid.offsets(), self.bin_of_code)]
-
-    def _start(self, by_code: list[np.ndarray], n: np.ndarray, total: np.ndarray) -> np.ndarray:
-        """Begin with the mean label. Nothing is fitted yet, so the sums are those of the labels."""
-        if not n.any():
-            raise ValueError("there are no rows to fit a model on")
-        self.stored.append(self.grid.splitter.stored([new_nodes([1], n, total)], Rule(0)))
-        self.step_unit = 2.0 ** (math.frexp(total[0] / n[0])[1] - _STEP_BITS)
-        if self.recipe.rule.symmetric:
-            for feature, (name, size) in enumerate(self.binning.sizes.items()):
-                if name in self.binning.encoding.levels:
-                    statistics = label_statistics(*by_code[feature].reshape(2, -1, size))
-                    self.bin_of_code[feature] = statistics.seen_as.ravel()
-                    self.level_orders[name] = statistics.order
-                    self.unseen_like[name] = statistics.unseen_like
-        return total / n
+def _label_sums(cells: Cells, code_counts: list[int], held_out: list[int | None]) -> dict:
+    """Without each fold: for every feature, the count and label sum of each of its codes."""
+
+    def by_code(block: Block) -> Iterator[tuple[int, np.ndarray]]:
+        codes = block.bins + np.cumsum([0, *code_counts[:-1]])[:, None]
+        for key, used in enumerate(map(block.outside, held_out)):
+            weights = (np.tile(of * used, len(codes)) for of in (block.n, block.total))
+            yield key, np.array([np.bincount(codes.ravel(), w, sum(code_counts)) for w in weights])
+
+    sums, ends = cells.sum_blocks(by_code), np.cumsum(code_counts[:-1], dtype=int)
+    return {fold: np.hsplit(sums[key].reshape(2, -1), ends) for key, fold in enumerate(held_out)}
+
+
+def _boost_level_by_level(cells: Cells, boosters: list[_Booster]) -> DataFrame:
+    growing = {model: _Progress(b, b.seedling()) for model, b in enumerate(boosters)}
+    finished = [[] for _ in boosters]
+
+    def running_predictions(block: Block) -> np.ndarray:
+        fitted = np.zeros((len(boosters), len(block.n))) if block.fitted is None else block.fitted
+        for model, progress in growing.items():
+            fitted[model] = progress.fitted(_View(progress.booster, block), fitted[model])
+        return fitted
+
+    while growing:
+        cells = cells.with_fitted(running_predictions, len(boosters))
+        for progress in growing.values():
+            progress.recent = []
+        with cached(cells.table):
+            for _ in range(LEVELS_PER_CHECKPOINT):
+                for model, tree in _add_level(cells, growing) if growing else []:
+                    finished[model].append(boosters[model].stored(tree))
+                    if len(finished[model]) == boosters[model].length:
+                        del growing[model]
+    table = pa.concat_tables(booster.table(trees) for booster, trees in zip(boosters, finished))
+    return cells.table.sparkSession.createDataFrame(table, ddl(TABLES["model_trees"]))
+
+
+def _add_level(cells: Cells, growing: dict[int, _Progress]) -> list[tuple[int, BoostedTree]]:
+    """One job, which deepens every model's tree. Returns the trees that this completes."""
+
+    def histograms(block: Block) -> Iterator[tuple[int, np.ndarray]]:
+        for model, progress in growing.items():
+            view, tree = _View(progress.booster, block), progress.tree
+            fitted = progress.fitted(view, block.fitted[model])
+            yield model, view.histogram(tree, tree.locate(view.bins), fitted)
+
+    completed = []
+    for model, histogram in cells.sum_blocks(histograms).items():
+        progress, booster = growing[model], growing[model].booster
+        progress.tree = booster.deepened(progress.tree, histogram)
+        if booster.is_grown(progress.tree):
+            completed.append((model, progress.tree))
+            progress.recent.append(progress.tree)
+            progress.tree = booster.seedling()
+    return completed
+
+
+def _boost_side_by_side(cells: Cells, boosters: list[_Booster]) -> DataFrame:
+    def boost(model: int, block: Block) -> pa.Table:
+        booster, view = boosters[model], _View(boosters[model], block)
+        fitted, trees = np.zeros(len(block.n)), []
+        for _ in range(booster.length):
+            tree, node = booster.seedling(), np.zeros(len(block.n), np.intp)
+            while not booster.is_grown(tree):
+                tree = booster.deepened(tree, view.histogram(tree, node, fitted))
+                node = tree.descend(node, view.bins)
+            fitted += booster.steps(tree).take(node)
+            trees.append(booster.stored(tree))
+        return booster.table(trees)
+
+    return checkpointed(cells.map_as_one_block(boost, len(boosters), ddl(TABLES["model_trees"])))

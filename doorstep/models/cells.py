@@ -6,9 +6,10 @@ pass reads only the cells, whose number stops growing however many orders there
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +28,29 @@ _PACKET_CELLS = 512
 # Results leave a task in batches of about this size.
 _BATCH_BYTES = 2**20
 
+# The blocks' arrays are added up in strips of so many numbers, and so many blocks at a time.
+_STRIP_NUMBERS = 2**13
+FAN_IN = 64
+
 
 @dataclass(frozen=True)
 class Block:
-    """One partition of the cells inside a task; ``bins`` has a row per feature."""
+    """One partition of the cells inside a task; ``bins`` has a row per feature.
+
+    ``fitted`` has a row per model, once :meth:`Cells.with_fitted` has given the cells predictions.
+    """
 
     bins: np.ndarray
     fold: np.ndarray
     hash: np.ndarray
     n: np.ndarray
     total: np.ndarray
+    fitted: np.ndarray | None = None
+
+    @classmethod
+    def unpack(cls, packets: Iterable[bytes], record: np.dtype) -> "Block":
+        cells = np.frombuffer(b"".join(packets), record)
+        return cls(*(cells[name].T.copy() for name in record.names))
 
     def outside(self, fold: int | None) -> np.ndarray:
         """1 for the cells that a model which holds this fold out may learn from, else 0."""
@@ -60,12 +74,67 @@ class Cells:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             packets = (packet for batch in batches for packet in batch["cells"].to_pylist())
-            cells = np.frombuffer(b"".join(packets), record)
-            if len(cells):
-                yield from _in_batches(work(Block(*(cells[n].T.copy() for n in record.names))))
+            block = Block.unpack(packets, record)
+            if len(block.n):
+                yield from _in_batches(work(block))
 
         return self.table.mapInArrow(run, schema)
 
+    def map_as_one_block(
+        self, work: Callable[[int, Block], pa.Table], n_tasks: int, schema: str
+    ) -> DataFrame:
+        """Give all cells, which must fit in a block, to each of several numbered tasks."""
+        record = self.record
+
+        def run(key: tuple[pa.Scalar, ...], packets: pa.Table) -> pa.Table:
+            return work(key[0].as_py(), Block.unpack(packets["cells"].to_pylist(), record))
+
+        copies = self.table.selectExpr("cells", f"explode(sequence(0, {n_tasks - 1})) AS task")
+        return copies.repartitionById(n_tasks, "task").groupBy("task").applyInArrow(run, schema)
+
+    def sum_blocks(
+        self, work: Callable[[Block], Iterable[tuple[int, np.ndarray]]]
+    ) -> dict[int, np.ndarray]:
+        """The flattened sums of the model-sized arrays that ``work`` yields under each key."""
+        schema = "key bigint, strip bigint, share bigint, sums binary"
+
+        def strips(block: Block) -> Iterator[tuple]:
+            for key, numbers in work(block):
+                for start in range(0, numbers.size, _STRIP_NUMBERS):
+                    yield key, start, numbers.flat[start : start + _STRIP_NUMBERS].tobytes()
+
+        def merge(
+            group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            row = [*(part.as_py() for part in group), add_up(batches, "sums").tobytes()]
+            yield pa.record_batch([[value] for value in row], ["key", "strip", "share", "sums"])
+
+        sums = self.map_blocks(strips, "key bigint, strip bigint, sums binary")
+        sums, shares = sums.withColumn("share", F.spark_partition_id()), self.blocks
+        while shares > 1:
+            merged = sums.withColumn("share", F.expr(f"share DIV {FAN_IN}"))
+            sums = merged.groupBy("key", "strip", "share").applyInArrow(merge, schema)
+            shares = math.ceil(shares / FAN_IN)
+        found = defaultdict(list)
+        for row in sorted(sums.collect()):
+            found[row.key].append(row.sums)
+        return {key: np.frombuffer(b"".join(parts)) for key, parts in found.items()}
+
+    def with_fitted(self, predict: Callable[[Block], np.ndarray], n_models: int) -> "Cells":
+        """A checkpoint of the same blocks, in which each cell has its models' predictions."""
+        fields = [field for field in self.record.descr if field[0] != "fitted"]
+        record = np.dtype([*fields, ("fitted", "f8", (n_models,))])
+
+        def repack(block: Block) -> Iterator[tuple]:
+            block, cells = replace(block, fitted=predict(block)), np.empty(len(block.n), record)
+            for name in record.names:
+                cells[name] = getattr(block, name).T
+            for start in range(0, len(cells), _PACKET_CELLS):
+                yield (cells[start : start + _PACKET_CELLS].tobytes(),)
+
+        table = checkpointed(self.map_blocks(repack, "cells binary"))
+        return replace(self, table=table, record=record)
+
     def grouped(self, parts: DataFrame, *keys: str) -> GroupedData:
         """Group the blocks' results. Few bytes stand for much work, so no tasks are merged."""
         return parts.repartition(self.blocks, *keys).groupBy(*keys)

@@ -1,6 +1,6 @@
 """Reports on what models rely on, from coefficients, saved trees and Shapley values."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -84,6 +84,11 @@ def effect_sums(
     """
     categorical = spec.categorical if by_level else ()
     explained = explain_trees(rows, trees, [key, *categorical], spec.features, always=categorical)
+    return sum_effects(explained, categorical)
+
+
+def sum_effects(explained: DataFrame, categorical: Sequence[str] = ()) -> DataFrame:
+    """:func:`effect_sums` of rows that are already explained, by level for these categories."""
     own_level = [F.when(F.col("feature") == name, level_of(name)) for name in categorical]
     level = F.coalesce(*own_level, F.lit(None).cast("string")).alias("category_value")
     return (
@@ -111,22 +116,21 @@ def shap_by_category(sums: DataFrame) -> DataFrame:
     )
 
 
+def split_inputs(trees: DataFrame) -> DataFrame:
+    """Each ``feature`` that a forest splits on, its ``input_column`` and, if 0/1, its ``level``."""
+    column, level = "min(input_column) AS input_column", "min(get(left_levels, 0)) AS level"
+    return trees.selectExpr("inline(nodes)").groupBy("feature").agg(F.expr(column), F.expr(level))
+
+
 def shap_distribution(
-    explained: DataFrame, trees: DataFrame, spec: FeatureSpec, bins: int = 10
+    explained: DataFrame, inputs: DataFrame, spec: FeatureSpec, bins: int = 10
 ) -> DataFrame:
     """A histogram of each feature's contributions under one model, with the mean value per bin.
 
-    The value of a 0/1 input is whether the row has its level. The contributions are computed twice,
-    first for their range, which is cheaper than storing one per row and feature.
+    ``inputs`` is as :func:`split_inputs` gives it. The value of a 0/1 input is whether the row has
+    its level. ``explained`` is read twice, first for the ranges, so it should be checkpointed.
     """
     effects = contribution_rows(explained)
-    inputs = (
-        trees.selectExpr("inline(nodes)")
-        .groupBy("feature")
-        .agg(
-            F.expr("min(input_column) AS input_column"), F.expr("min(get(left_levels, 0)) AS level")
-        )
-    )
     scales = (
         effects.groupBy("feature")
         .agg(F.expr("min(contribution) AS lo"), F.expr("max(contribution) AS hi"))

@@ -1,29 +1,23 @@
 """Training any mix of models together, and applying, saving and loading the result."""
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.names import as_number
-from doorstep.models.binning import fit_binning
+from doorstep.models.binning import Binning, fit_binning
 from doorstep.models.boosting import fit_boosted
 from doorstep.models.forest import fit_forests
 from doorstep.models.linear import LinearModel, fit_linear, predict_linear
 from doorstep.models.scoring import predict_trees
 from doorstep.operators.frames import union_all
 from doorstep.session import concurrently
-from doorstep.settings import (
-    ORDERS,
-    SEED,
-    FeatureSpec,
-    Fit,
-    ForestSettings,
-    LinearSettings,
-    override,
-)
+from doorstep.settings import ORDERS, SEED, FeatureSpec, Fit, ForestSettings, override
 from doorstep.sources import files
 from doorstep.sources.schemas import TABLES, ddl
 from doorstep.sources.tables import write_parquet
@@ -63,7 +57,7 @@ class Models:
         )
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, which must identify a row, with ``model`` and ``y_pred``."""
+        """The ``keep`` columns with ``model`` and ``y_pred``."""
         parts = []
         if self.linear:
             parts.append(predict_linear(rows, self.linear, keep, self.held_out))
@@ -104,31 +98,46 @@ def load_models(spark: SparkSession, folders: Iterable[str]) -> Models:
 
 
 def fit_models(
-    train: DataFrame, fits: Sequence[Fit], spec: FeatureSpec = ORDERS, seed: int = SEED
+    train: DataFrame,
+    fits: Sequence[Fit],
+    spec: FeatureSpec = ORDERS,
+    seed: int = SEED,
+    when_fitted: Callable[[Models, list[str]], object] | None = None,
 ) -> Models:
     """Train all the fits. Those of a kind share their passes, and the kinds run side by side.
 
     Rows without a label are ignored. If any fit holds a fold out, the rows need a ``fold`` column.
+    ``when_fitted`` gets each kind's models and their names as soon as they are done, even if
+    another kind fails.
     """
-    spark = train.sparkSession
-    held_out = {fit.name: fit.held_out for fit in fits if fit.held_out is not None}
-    fold = "coalesce(fold, -1)" if held_out or "fold" in train.columns else "0"
+    fold = "coalesce(fold, -1)" if "fold" in train.columns else "0"
+    if fold == "0" and any(fit.held_out is not None for fit in fits):
+        raise ValueError("a fold cannot be held out of rows that have none")
     train = train.where(f"{as_number(spec.label)} IS NOT NULL").withColumn("fold", F.expr(fold))
-    linear = [fit for fit in fits if isinstance(fit.settings, LinearSettings)]
-    forests = [fit for fit in fits if isinstance(fit.settings, ForestSettings)]
-    boosted = [fit for fit in fits if fit not in linear + forests]
-
-    def fit_trees() -> DataFrame | None:
-        if not forests + boosted:
-            return None
-        binning, growing = fit_binning(train, spec), []
-        if forests:
-            growing.append(partial(fit_forests, train, binning, spec.label, forests, seed))
-        if boosted:
-            growing.append(partial(fit_boosted, train, binning, spec, boosted, seed))
-        return union_all(concurrently(spark, *growing))
-
-    lines, trees = concurrently(
-        spark, lambda: fit_linear(train, spec, linear) if linear else {}, fit_trees
-    )
-    return Models(spec, lines, trees, held_out)
+
+    def finished(own: list[Fit], **fitted) -> Models:
+        held_out = {fit.name: fit.held_out for fit in own if fit.held_out is not None}
+        models = Models(spec, held_out=held_out, **fitted)
+        if when_fitted:
+            when_fitted(models, [fit.name for fit in own])
+        return models
+
+    def side_by_side(fit_group: Callable, own: Iterable[Fit], group_of: Callable) -> Models:
+        groups = defaultdict(list)
+        for fit in own:
+            groups[group_of(fit.settings)].append(fit)
+        tasks = (partial(fit_group, *group) for group in groups.items())
+        return reduce(or_, concurrently(train.sparkSession, *tasks), Models(spec))
+
+    def fit_trees(binning: Binning, are_forests: bool, own: list[Fit]) -> Models:
+        if are_forests:
+            return finished(own, trees=fit_forests(train, binning, spec.label, own, seed))
+        return finished(own, trees=fit_boosted(train, binning, spec, own, seed))
+
+    def fit_with_bins(max_bins: int | None, own: list[Fit]) -> Models:
+        if max_bins is None:
+            return finished(own, linear=fit_linear(train, spec, own))
+        grow = partial(fit_trees, fit_binning(train, spec, max_bins))
+        return side_by_side(grow, own, lambda settings: isinstance(settings, ForestSettings))
+
+    return side_by_side(fit_with_bins, fits, lambda settings: getattr(settings, "max_bins", None))

@@ -27,9 +27,19 @@ STORED_TEST = pa.struct(
         "left_levels": pa.list_(pa.string()),
     }
 )
+STORED_NODE = pa.struct(
+    [
+        *STORED_TEST,
+        ("left_child", pa.int32()),
+        ("right_child", pa.int32()),
+        ("cover", pa.int64()),
+        ("gain", pa.float64()),
+        ("leaf_value", pa.float64()),
+    ]
+)
 
 # A gain below this share of a node's score is rounding noise.
-_MIN_RELATIVE_GAIN = 1e-12
+MIN_RELATIVE_GAIN = 1e-12
 
 # The gains of this many nodes fit in the processor's cache.
 _NODES_AT_ONCE = 128
@@ -117,7 +127,7 @@ class Splitter:
         right = whole - left
         unsplit = rule.score(*whole)
         gains = rule.score(*left) + rule.score(*right) - unsplit
-        noise = _MIN_RELATIVE_GAIN * unsplit[:, 0]
+        noise = MIN_RELATIVE_GAIN * unsplit[:, 0]
         if rule.symmetric:
             best = np.full(len(paths), gains.sum(axis=0).argmax())
             worthwhile = (nodes["n"] > 0) & (gains[:, best[0]].sum() > noise.sum())

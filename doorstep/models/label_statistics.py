@@ -13,10 +13,6 @@ COHORTS = 8
 # A level's mean is pulled towards the overall mean as if by this many more rows.
 _PRIOR_ROWS = 1.0
 
-# Two neighbouring means are told apart only if the rows that the cohorts put on the wrong side are
-# no more than this share of the smaller side. Otherwise a split there would fit noise.
-_MAX_CROSSING_SHARE = 0.25
-
 
 @dataclass(frozen=True)
 class LabelStatistics:
@@ -42,9 +38,7 @@ def label_statistics(n: np.ndarray, total: np.ndarray) -> LabelStatistics:
     order = np.argsort(final, kind="stable")
     borders = (final[order][:-1] + final[order][1:]) / 2
 
-    below = level_n[order].cumsum()[:-1]
-    crossing = [n[(fitting <= border) != (final <= border)].sum() for border in borders]
-    stable = np.array(crossing) <= _MAX_CROSSING_SHARE * np.minimum(below, n.sum() - below)
-    borders, stand_ins = borders[stable], order[np.append(stable, True)]
-    seen_as, unseen_like = (stand_ins[np.searchsorted(borders, at)] for at in (fitting, prior))
-    return LabelStatistics(order, seen_as, int(unseen_like))
+    # A mean that lies on a border stays with its own level, which keeps tied levels apart.
+    lowest, highest = (np.searchsorted(borders, fitting, side) for side in ("left", "right"))
+    seen_as = order[np.clip(np.argsort(order), lowest, highest)]
+    return LabelStatistics(order, seen_as, int(order[np.searchsorted(borders, prior)]))

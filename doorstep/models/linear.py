@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.names import as_number, quoted
 from doorstep.models.terms import Moments, TermSums
-from doorstep.operators.encoding import Encoding
+from doorstep.operators.encoding import Encoding, fit_levels
 from doorstep.settings import FeatureSpec, Fit
 
 _RANK_TOLERANCE = 1e-11
@@ -56,6 +56,23 @@ def fit_linear(train: DataFrame, spec: FeatureSpec, fits: Sequence[Fit]) -> dict
     return {fit.name: _solve(moments(fit.held_out), fit.settings.alpha) for fit in fits}
 
 
+def fit_plain_and_balanced(
+    train: DataFrame, spec: FeatureSpec, by: str, alpha: float
+) -> tuple[dict[str, LinearModel], float]:
+    """A ``plain`` model, and a ``balanced`` one in which all levels of a category weigh the same.
+
+    Both come from one set of sums, kept apart by level, and share the unweighted encoding. Also
+    returns what each level weighs, in rows.
+    """
+    levels = fit_levels(train, [by], spec.max_levels)
+    sums = TermSums(train.withColumn("fold", Encoding({}, levels).code(by)), spec)
+    models = {
+        "plain": _solve(sums.moments(None), alpha),
+        "balanced": _solve(sums.moments(None, balanced=True), alpha),
+    }
+    return models, train.count() / len(levels[by])
+
+
 def predict_linear(
     rows: DataFrame,
     models: Mapping[str, LinearModel],

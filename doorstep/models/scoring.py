@@ -1,51 +1,59 @@
-"""Applying a table of saved trees to a table of rows.
+"""Applying a table of saved trees to a table or stream of rows, which stay where they lie.
 
-Models that prove small enough are sent to every task, and the rows are scored where they lie.
-Larger ones stay distributed: they are cut into shards, and every shard meets every block of rows in
-a cogroup. The shards' results add up, since predictions and Shapley values are sums over trees.
+Models that prove small enough are sent to every task. Larger ones are flattened in pieces into the
+shared folder, and a task reads one piece after another for each large batch of its rows. The
+pieces' results add up, since predictions and Shapley values are sums over trees.
 """
 
 import math
+import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import ParquetFile
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.names import quoted
 from doorstep.models.ensemble import Ensemble, to_ensembles
 from doorstep.models.shapley import Explainer
 from doorstep.operators.evaluation import MAX_MODELS
-from doorstep.operators.frames import collect_at_most, small_frame, spread, union_all
+from doorstep.operators.frames import collect_at_most, small_frame, spread
 from doorstep.settings import ORDERS
+from doorstep.sources import files
 from doorstep.sources.schemas import ddl
+from doorstep.sources.tables import store_parquet
+from doorstep.sources.workspace import shared_folder
 
 MAX_BROADCAST_NODES = 500_000
 
-# Larger models are flattened in pieces, which shrinks them to a quarter; a shard holds several.
 _PIECE_NODES = 500_000
-_PIECES_PER_SHARD = 8
-_ROWS_PER_BLOCK = 1_000_000
 
-# Every node costs a few array operations per batch, so small batches are joined up to this size.
-_ROWS_PER_BATCH = 30_000
+# Every node costs a few array operations per batch, so small batches are joined up to this size, and
+# up to the second where each batch has to read the pieces.
+_ROWS_PER_BATCH, _ROWS_PER_READING = 30_000, 300_000
+
+# What some trees add for each row: under None to the prediction or base value, else to a feature.
+_Terms = dict[str | None, np.ndarray]
 
 
 @dataclass(frozen=True)
 class _Kernel:
-    """What to compute. ``prepare`` turns an ensemble into a function from rows to result columns.
+    """What to compute. ``prepare`` turns an ensemble into a function from rows to terms.
 
-    ``types`` declares these columns, and ``sums`` are the aggregates that add them up over shards.
+    ``finish`` makes the result columns, which ``types`` declares, from a whole model's terms.
     """
 
-    prepare: Callable[[Ensemble], Callable[[pa.RecordBatch], dict]]
+    prepare: Callable[[Ensemble], Callable[[pa.RecordBatch], _Terms]]
+    finish: Callable[[_Terms], list]
     types: dict[str, str]
-    sums: list[str]
 
 
 def predict_trees(
@@ -54,13 +62,14 @@ def predict_trees(
     keep: Sequence[str],
     features: Sequence[str] = ORDERS.features,
     held_out: Mapping[str, int] | None = None,
+    max_models: int = MAX_MODELS,
 ) -> DataFrame:
-    """The ``keep`` columns, which must identify a row, with ``model`` and ``y_pred``.
+    """The ``keep`` columns with ``model`` and ``y_pred``.
 
     A model named in ``held_out`` predicts only the rows whose ``fold`` it names.
     """
-    kernel = _Kernel(_predictor, {"y_pred": "double"}, ["sum(y_pred)"])
-    return _apply(kernel, rows, trees, keep, features, dict(held_out or {}))
+    kernel = _Kernel(_predictor, lambda terms: [terms[None]], {"y_pred": "double"})
+    return _apply(kernel, rows, trees, keep, features, dict(held_out or {}), max_models)
 
 
 def explain_trees(
@@ -69,46 +78,50 @@ def explain_trees(
     keep: Sequence[str],
     features: Sequence[str] = ORDERS.features,
     always: Sequence[str] = (),
+    max_models: int = MAX_MODELS,
 ) -> DataFrame:
     """The ``keep`` columns with ``model``, ``base_value`` and ``contributions``.
 
     ``contributions`` maps each feature that the model splits on to its Shapley value. Features in
     ``always`` are there in any case, with null if the model never splits on them.
     """
-    map_sum = """aggregate(collect_list(contributions), CAST(map() AS map<string, double>),
-        (sums, piece) -> map_zip_with(sums, piece, (key, a, b) -> coalesce(a + b, a, b)))"""
     types = {"base_value": "double", "contributions": "map<string, double>"}
-    kernel = _Kernel(partial(_explainer, list(always)), types, ["sum(base_value)", map_sum])
-    return _apply(kernel, rows, trees, keep, features, {})
+    kernel = _Kernel(_explainer, partial(_explanation_columns, list(always)), types)
+    return _apply(kernel, rows, trees, keep, features, {}, max_models)
 
 
-def _predictor(ensemble: Ensemble) -> Callable[[pa.RecordBatch], dict]:
-    def predict(rows: pa.RecordBatch) -> dict:
-        return {"y_pred": np.concatenate([*map(ensemble.predict, ensemble.outcomes(rows))])}
+def _predictor(ensemble: Ensemble) -> Callable[[pa.RecordBatch], _Terms]:
+    def predict(rows: pa.RecordBatch) -> _Terms:
+        return {None: np.concatenate([*map(ensemble.predict, ensemble.outcomes(rows))])}
 
     return predict
 
 
-def _explainer(always: list[str], ensemble: Ensemble) -> Callable[[pa.RecordBatch], dict]:
+def _explainer(ensemble: Ensemble) -> Callable[[pa.RecordBatch], _Terms]:
     explainer = Explainer(ensemble)
-    names = pa.array(dict.fromkeys(explainer.features + always), pa.string())
-    unused = np.arange(len(names)) >= len(explainer.features)
 
-    def explain(rows: pa.RecordBatch) -> dict:
-        values = np.zeros((len(rows), len(names)))
+    def explain(rows: pa.RecordBatch) -> _Terms:
         by_feature = np.hstack([*map(explainer.contributions, ensemble.outcomes(rows))])
-        values[:, : len(by_feature)] = by_feature.T
-        contributions = pa.MapArray.from_arrays(
-            np.arange(len(rows) + 1, dtype=np.int32) * len(names),
-            names.take(np.tile(np.arange(len(names)), len(rows))),
-            pa.array(values.ravel(), mask=np.tile(unused, len(rows)) if unused.any() else None),
-        )
         base_value = np.full(len(rows), explainer.base_value)
-        return {"base_value": base_value, "contributions": contributions}
+        return {None: base_value} | dict(zip(explainer.features, by_feature))
 
     return explain
 
 
+def _explanation_columns(always: list[str], terms: _Terms) -> list:
+    base_value = terms.pop(None)
+    names, n_rows = pa.array(dict.fromkeys([*terms, *always]), pa.string()), len(base_value)
+    values, unused = np.zeros((n_rows, len(names))), np.arange(len(names)) >= len(terms)
+    for place, contribution in enumerate(terms.values()):
+        values[:, place] = contribution
+    contributions = pa.MapArray.from_arrays(
+        np.arange(n_rows + 1, dtype=np.int32) * len(names),
+        names.take(np.tile(np.arange(len(names)), n_rows)),
+        pa.array(values.ravel(), mask=np.tile(unused, n_rows) if unused.any() else None),
+    )
+    return [base_value, contributions]
+
+
 def _apply(
     kernel: _Kernel,
     rows: DataFrame,
@@ -116,104 +129,82 @@ def _apply(
     keep: Sequence[str],
     features: Sequence[str],
     held_out: dict[str, int],
+    max_models: int,
 ) -> DataFrame:
     needed = dict.fromkeys([*keep, *features, *(["fold"] if held_out else [])])
     rows = rows.selectExpr(*map(quoted, needed))
-    keys = dict(rows.dtypes[: len(keep)]) | {"model": "string"}
-    run, schema = partial(_run_kernel, kernel, list(keep), held_out), ddl(keys | kernel.types)
+    schema = ddl(dict(rows.dtypes[: len(keep)]) | {"model": "string"} | kernel.types)
 
     by_model = trees.groupBy("model").agg(F.expr("sum(size(nodes)) AS nodes"))
-    sizes = sorted(collect_at_most(by_model, MAX_MODELS, "models"), key=lambda row: row.nodes)
+    sizes = sorted(collect_at_most(by_model, max_models, "models"), key=lambda row: row.nodes)
     so_far = accumulate(row.nodes for row in sizes)
     large = dict(row for row, nodes in zip(sizes, so_far) if nodes > MAX_BROADCAST_NODES)
-    is_large = F.col("model").isin(list(large))
-
-    results = []
-    if len(large) < len(sizes) or not sizes:
-        ensembles = to_ensembles(trees.where(~is_large).toArrow())
-        results.append(spread(rows).mapInArrow(partial(run, ensembles), schema))
-    if large:
+    small = to_ensembles(trees.where(~F.col("model").isin(list(large))).toArrow())
+    piece_files = _store_pieces(trees, large) if large else []
+    run = partial(_run_kernel, kernel, list(keep), held_out, small, piece_files)
+    return spread(rows).mapInArrow(run, schema)
 
-        def run_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-            pieces = [Ensemble.unpack(piece.as_buffer()) for piece in shard["ensemble"]]
-            batches = list(run(pieces, block.to_batches()))
-            return pa.Table.from_batches(batches) if batches else pa.table({})
 
-        blocks, shards = _blocks_and_shards(rows, keep, trees.where(is_large), large)
-        sums = [F.expr(total).alias(name) for name, total in zip(kernel.types, kernel.sums)]
-        by_piece = blocks.cogroup(shards).applyInArrow(run_shard, schema)
-        results.append(by_piece.groupBy(*map(quoted, keys)).agg(*sums))
-    return union_all(results)
-
-
-def _blocks_and_shards(
-    rows: DataFrame, keys: Sequence[str], trees: DataFrame, sizes: dict[str, int]
-) -> tuple[GroupedData, GroupedData]:
-    """Both sides grouped by task, of which there is one for each block of rows and each shard.
-
-    The models fill the pieces one after another, so that few pieces share a model.
-    """
-    spark = rows.sparkSession
-    n_pieces = math.ceil(sum(sizes.values()) / _PIECE_NODES)
-    n_shards = math.ceil(n_pieces / _PIECES_PER_SHARD)
-    cores_per_shard = math.ceil(spark.sparkContext.defaultParallelism / n_shards)
-    n_blocks = max(math.ceil(rows.count() / _ROWS_PER_BLOCK), cores_per_shard, 2)
+def _store_pieces(trees: DataFrame, sizes: dict[str, int]) -> list[str]:
+    """Flatten the named models into files. They fill the pieces in turn, so few share a model."""
 
     def flatten(piece: pa.Table) -> pa.Table:
-        packed = [ensemble.pack() for ensemble in to_ensembles(piece)]
-        return pa.table({"piece": piece["piece"][: len(packed)], "ensemble": packed})
+        return pa.table({"ensemble": [ensemble.pack() for ensemble in to_ensembles(piece)]})
 
+    spark = trees.sparkSession
     extents = zip(sizes, accumulate(sizes.values(), initial=0), sizes.values())
     extents = small_frame(spark, extents, {"model": "string", "start": "bigint", "size": "bigint"})
     piece = F.expr(f"int((start + pmod(xxhash64(tree_id), size)) DIV {_PIECE_NODES})")
-    shards = (
+    pieces = (
         trees.join(F.broadcast(extents), "model")
         .withColumn("piece", piece)
-        .repartitionById(n_pieces, "piece")
+        .repartitionById(math.ceil(sum(sizes.values()) / _PIECE_NODES), "piece")
         .groupBy("piece")
-        .applyInArrow(flatten, "piece int, ensemble binary")
-        .selectExpr(
-            "ensemble",
-            f"piece % {n_shards} AS shard",
-            f"explode(sequence(0, {n_blocks - 1})) AS block",
-        )
-    )
-    blocks = rows.selectExpr(
-        "*",
-        f"explode(sequence(0, {n_shards - 1})) AS shard",
-        f"pmod(xxhash64({', '.join(map(quoted, keys))}), {n_blocks}) AS block",
+        .applyInArrow(flatten, "ensemble binary")
     )
+    folder = files.join(shared_folder(spark), f"model-pieces-{uuid.uuid4().hex}")
+    return sorted(store_parquet(pieces, folder).inputFiles())
 
-    def by_task(side: DataFrame) -> GroupedData:
-        numbered = side.withColumn("task", F.expr(f"int(shard * {n_blocks} + block)"))
-        return numbered.repartitionById(n_shards * n_blocks, "task").groupBy("task")
 
-    return by_task(blocks), by_task(shards)
+def _read_pieces(uris: Iterable[str]) -> Iterator[Ensemble]:
+    for file_system, path in map(FileSystem.from_uri, uris):
+        with ParquetFile(path, filesystem=file_system) as file:
+            packed = file.read(use_threads=False)["ensemble"]
+        yield from (Ensemble.unpack(piece.as_buffer()) for piece in packed)
 
 
 def _run_kernel(
     kernel: _Kernel,
     keep: list[str],
     held_out: dict[str, int],
-    ensembles: list[Ensemble],
+    small: list[Ensemble],
+    piece_files: list[str],
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    prepared = cache(lambda position: kernel.prepare(ensembles[position]))
-    for batch in _larger(batches):
-        for position, model in enumerate(ensemble.model for ensemble in ensembles):
-            rows = batch
-            if model in held_out:
-                rows = batch.filter(pc.equal(batch["fold"], held_out[model]))
-            if len(rows):
-                kept = {name: rows[name] for name in keep} | {"model": pa.repeat(model, len(rows))}
-                yield pa.record_batch(kept | prepared(position)(rows))
-
-
-def _larger(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prepared(ensembles: Iterable[Ensemble]) -> Iterator[tuple[str, Callable]]:
+        return ((ensemble.model, kernel.prepare(ensemble)) for ensemble in ensembles)
+
+    def rows_of(batch: pa.RecordBatch, fold: int | None) -> pa.RecordBatch:
+        return batch if fold is None else batch.filter(pc.equal(batch["fold"], fold))
+
+    at_hand = cache(lambda: list(prepared(small)))
+    for batch in _larger(batches, _ROWS_PER_READING if piece_files else _ROWS_PER_BATCH):
+        in_fold, sums = cache(partial(rows_of, batch)), defaultdict(dict)
+        for model, terms_of in chain(at_hand(), prepared(_read_pieces(piece_files))):
+            if len(rows := in_fold(held_out.get(model))):
+                for name, term in terms_of(rows).items():
+                    sums[model][name] = sums[model].get(name, 0) + term
+        for model, terms in sums.items():
+            rows = in_fold(held_out.get(model)).select(keep)
+            columns = [*rows.columns, pa.repeat(model, len(rows)), *kernel.finish(terms)]
+            yield pa.record_batch(columns, [*keep, "model", *kernel.types])
+
+
+def _larger(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
     waiting = []
     for batch in batches:
         waiting.append(batch)
-        if sum(map(len, waiting)) >= _ROWS_PER_BATCH:
+        if sum(map(len, waiting)) >= n_rows:
             yield pa.concat_batches(waiting)
             waiting = []
     if waiting:

@@ -15,9 +15,11 @@ from doorstep.models.fitted import Models, fit_models
 from doorstep.operators.evaluation import METRICS, regression_metrics, train_and_test_errors
 from doorstep.operators.frames import small_frame
 from doorstep.operators.splitting import IS_TEST, IS_TRAIN
-from doorstep.settings import DEFAULTS, Fit, ModelSettings, Parameters
+from doorstep.settings import DEFAULTS, Fit, ModelSettings, Parameters, override
 
 _FOLD_MARK = " without fold "
+# Beyond these decimal places, the errors of equal models differ by the order of summing.
+_RELIABLE_PLACES = 10
 _SEARCH_FIGURES = {
     "n_train": "bigint",
     "cv_rmse": "double",
@@ -91,6 +93,64 @@ def validation_curves(
     return Curves(labels.join(errors, "model"), models)
 
 
+def sweep_points(
+    sweeps: Mapping[str, Mapping[str, Sequence[float]]], parameters: Parameters
+) -> dict[tuple[str, str, float], ModelSettings]:
+    """The settings at each model, setting and value. An unknown model or setting is an error."""
+    points = {
+        (model, param, float(value)): override(parameters.of(model), {param: value})
+        for model, swept in sweeps.items()
+        for param, values in swept.items()
+        for value in values
+    }
+    if not points:
+        raise ValueError("there is nothing to sweep")
+    return points
+
+
+def cross_validated_curves(
+    rows: DataFrame,
+    points: Mapping[tuple[str, str, float], ModelSettings],
+    parameters: Parameters = DEFAULTS,
+) -> DataFrame:
+    """Each of the :func:`sweep_points` with its training, test and cross-validated errors.
+
+    ``is_best`` marks the lowest ``cv_rmse`` of each sweep; a tie goes to the smaller value.
+    """
+    names = {settings: " ".join(map(str, point)) for point, settings in points.items()}
+    candidates = {name: settings for settings, name in names.items()}
+    fits = [Fit(*pair) for pair in candidates.items()] + fold_fits(candidates, parameters.folds)
+    models = fit_models(rows.where(IS_TRAIN), fits, parameters.columns, parameters.seed)
+
+    def of_whole_fit(figure: str, side: str) -> Column:
+        return F.expr(f"max({figure}) FILTER (WHERE model = candidate AND {side})")
+
+    errors = (
+        regression_metrics(models.predict_labelled(rows, "dataset"), "model", "dataset")
+        .withColumn("candidate", candidate_of("model"))
+        .groupBy("candidate")
+        .agg(
+            of_whole_fit("n", IS_TRAIN).alias("n_train"),
+            of_whole_fit("n", IS_TEST).alias("n_test"),
+            F.lit(parameters.folds).alias("n_folds"),
+            of_whole_fit("rmse", IS_TRAIN).alias("train_rmse"),
+            of_whole_fit("rmse", IS_TEST).alias("test_rmse"),
+            *(F.expr(f"avg({m}) FILTER (WHERE model != candidate) AS cv_{m}") for m in METRICS),
+        )
+    )
+    labels = small_frame(
+        rows.sparkSession,
+        [(names[settings], *point) for point, settings in points.items()],
+        {"candidate": "string", "model": "string", "param": "string", "param_value": "double"},
+    )
+    place = "row_number() OVER (PARTITION BY model, param ORDER BY cv_rmse, param_value)"
+    return (
+        labels.join(errors, "candidate")
+        .withColumn("cv_rmse", F.round("cv_rmse", _RELIABLE_PLACES))
+        .selectExpr("* EXCEPT (candidate)", f"{place} = 1 AS is_best")
+    )
+
+
 @dataclass(frozen=True)
 class Search:
     """The outcome of a grid search: a row per combination, and the refitted winner."""

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from doorstep.models.fitted import Models
 from doorstep.operators.cleaning import plausible_distance
+from doorstep.operators.dictionaries import Dictionaries
 from doorstep.settings import ORDERS
 
 
-def check_requests(requests: DataFrame, known_levels: dict[str, list[str]]) -> DataFrame:
+def check_requests(requests: DataFrame, known: Dictionaries) -> DataFrame:
     """Add ``failed_columns``, in table order, and ``is_valid``.
 
     A request needs a positive distance. Other numbers must not be negative, and levels must be
@@ -18,11 +19,13 @@ def check_requests(requests: DataFrame, known_levels: dict[str, list[str]]) -> D
     """
     failures = {name: F.col(name) < 0 for name in ORDERS.numeric}
     failures["distance_km"] = ~F.coalesce(plausible_distance(), F.lit(False))
-    for name, levels in known_levels.items():
-        failures[name] = F.isnotnull(name) & ~F.col(name).isin(levels)
+    for name, size in known.sizes.items():
+        failures[name] = F.isnotnull(name) & (F.col(f"{name}_code") == size)
     failed = [F.when(failures[name], name) for name in requests.columns if name in failures]
-    return requests.withColumn("failed_columns", F.array_compact(F.array(*failed))).selectExpr(
-        "*", "size(failed_columns) = 0 AS is_valid"
+    return (
+        known.with_codes(requests)
+        .select(*requests.columns, F.array_compact(F.array(*failed)).alias("failed_columns"))
+        .selectExpr("*", "size(failed_columns) = 0 AS is_valid")
     )
 
 

@@ -19,9 +19,8 @@ from doorstep.operators.encoding import Encoding, NumericStats, level_of
 from doorstep.operators.frames import TooLargeError, collect_at_most
 from doorstep.settings import FeatureSpec
 
-# Models are solved from a dense square matrix with a row per term.
-MAX_TERMS = 4096
-_MAX_PRODUCTS = 2_000_000
+# A collected product takes the memory of at least this many entries of the dense matrix.
+_ENTRIES_PER_PRODUCT = 8
 _GLIMPSE_ROWS = 25
 
 
@@ -66,7 +65,8 @@ class TermSums:
         sums = _sum_by_entry(_sum_by_pattern(train, spec, self.origins), spec, pairs)
 
         products, self.extremes = [], []
-        for row in collect_at_most(sums, _MAX_PRODUCTS, "combinations of two levels"):
+        max_products = spec.max_terms**2 // _ENTRIES_PER_PRODUCT
+        for row in collect_at_most(sums, max_products, "combinations of two levels"):
             if row.entry < len(pairs):
                 a, b = (term._replace(level=v) for term, v in zip(pairs[row.entry], (row.a, row.b)))
                 products.append((row.fold, a, b, row.total))
@@ -75,30 +75,39 @@ class TermSums:
                 self.extremes += [(row.fold, name, row.lo), (row.fold, name, row.hi)]
 
         terms = sorted({*fixed, *(a for _, a, _, _ in products)})
-        if len(terms) > MAX_TERMS:
-            raise TooLargeError(f"more than {MAX_TERMS:,} inputs to a linear model")
+        if len(terms) > spec.max_terms:
+            raise TooLargeError(f"more than {spec.max_terms:,} inputs to a linear model")
         self.place = {term: place for place, term in enumerate(terms)}
         self.products = np.array(
             [(fold, self.place[a], self.place[b], total) for fold, a, b, total in products],
             dtype=[("fold", int), ("a", int), ("b", int), ("total", float)],
         )
 
-    def moments(self, held_out: int | None) -> Moments:
-        """The encoding that the rows outside a fold give, and their moments under it."""
+    def moments(self, held_out: int | None, balanced: bool = False) -> Moments:
+        """The encoding that the rows outside a fold give, and their moments under it.
+
+        If ``balanced``, every fold counts alike in the moments, however many rows it has.
+        """
         products = self.products[self.products["fold"] != held_out]
         if not len(products):
             raise ValueError("there are no rows to fit a model on")
-        sums = np.zeros((len(self.place), len(self.place)))
-        np.add.at(sums, (products["a"], products["b"]), products["total"])
         one = self.place[ONE]
-        mean_products = (sums + sums.T - np.diag(sums.diagonal())) / sums[one, one]
-        means = mean_products[one]
-
-        encoding = self._encoding(dict(zip(self.place, means.tolist())), held_out)
-        mixing, constants = self._inputs_from_terms(encoding)
+        mean_products = self._mean_products(products)
+        encoding = self._encoding(dict(zip(self.place, mean_products[one].tolist())), held_out)
+        if balanced:
+            sizes = np.sort(products[(products["a"] == one) & (products["b"] == one)])
+            products["total"] /= sizes["total"][np.searchsorted(sizes["fold"], products["fold"])]
+            mean_products = self._mean_products(products)
+
+        means, (mixing, constants) = mean_products[one], self._inputs_from_terms(encoding)
         covariance = mixing @ (mean_products - np.outer(means, means)) @ mixing.T
         return Moments(encoding, mixing @ means + constants, covariance)
 
+    def _mean_products(self, products: np.ndarray) -> np.ndarray:
+        sums, one = np.zeros((len(self.place), len(self.place))), self.place[ONE]
+        np.add.at(sums, (products["a"], products["b"]), products["total"])
+        return (sums + sums.T - np.diag(sums.diagonal())) / sums[one, one]
+
     def _encoding(self, means: dict[Term, float], held_out: int | None) -> Encoding:
         numeric = dict.fromkeys(self.spec.numeric, NumericStats(None, None, None))
         for name in numeric:

@@ -38,7 +38,7 @@ def pearson_correlation(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def contingency_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Row counts for all level combinations of every two categorical columns, empty ones too."""
-    cells = checkpointed(_occupied_cells(rows, columns))
+    cells = checkpointed(_occupied_cells(_cell_moments(rows, columns, []), columns))
     levels_a, levels_b = (cells.select(*_PAIR, side).distinct() for side in ("level_a", "level_b"))
     return (
         levels_a.join(levels_b, list(_PAIR))
@@ -54,14 +54,18 @@ def cramers_v(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     expect whatever the occupied cells do not. In a 2-by-2 table all four cells are equally far from
     their expectation, so Yates' correction is a factor on the whole sum.
     """
+    return _cramers_v(_cell_moments(rows, columns, []), columns)
+
+
+def _cramers_v(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     pair = Window.partitionBy(*_PAIR)
     expected = (
         F.sum("n").over(Window.partitionBy(*_PAIR, "level_a"))
         / F.sum("n").over(pair)
         * F.sum("n").over(Window.partitionBy(*_PAIR, "level_b"))
     )
-    cells = _occupied_cells(rows, columns).repartition(*_PAIR).withColumn("expected", expected)
-    every_pair = small_frame(rows.sparkSession, combinations(columns, 2), _PAIR)
+    cells = _occupied_cells(counts, columns).repartition(*_PAIR).withColumn("expected", expected)
+    every_pair = small_frame(counts.sparkSession, combinations(columns, 2), _PAIR)
     chi2 = """CASE WHEN least(height, width) < 2 OR gap = 0 THEN 0d
                    WHEN height = 2 AND width = 2 THEN plain * pow(greatest(1 - 0.5 / gap, 0), 2)
                    ELSE plain END"""
@@ -92,27 +96,30 @@ def correlation_ratio(
     rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str]
 ) -> DataFrame:
     """The root of the share of a number's variance that lies between the levels of a category."""
+    cells = checkpointed(_cell_moments(rows, categorical, list(zip(numeric, numeric))))
+    return _correlation_ratio(_about_origins(cells), categorical, numeric)
+
+
+def _correlation_ratio(
+    sums: DataFrame, categorical: Sequence[str], numeric: Sequence[str]
+) -> DataFrame:
+    """From :func:`_about_origins`, in which the first pairs are each number with itself."""
     levels = as_rows({"categorical_feature": F.lit(n), "level": level_of(n)} for n in categorical)
-    moments = as_rows(
-        {
-            "numeric_feature": F.lit(name),
-            "n": F.expr(f"count({value})"),
-            "mean": F.expr(f"avg({value})"),
-            "variance": F.expr(f"var_pop({value})"),
-            "lo": F.expr(f"min({value})"),
-            "hi": F.expr(f"max({value})"),
-        }
-        for name, value in zip(numeric, map(as_number, numeric))
-    )
     pair = Window.partitionBy(*_MIXED_PAIR)
     per_level = (
-        rows.select(*map(quoted, numeric), levels)
-        .groupBy("categorical_feature", "level")
-        .agg(moments)
-        .where("n > 0")
+        sums.where(F.col("pair") < len(numeric))
+        .select(F.get(F.lit(list(numeric)), "pair").alias("numeric_feature"), "sums.*", levels)
+        .groupBy(*_MIXED_PAIR, "level")
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("sum(x) / sum(n) AS mean"),
+            F.expr("greatest(sum(xx) / sum(n) - pow(sum(x) / sum(n), 2), 0) AS variance"),
+            F.expr("min(x_lo) AS lo"),
+            F.expr("max(x_hi) AS hi"),
+        )
         .withColumn("centre", F.expr("sum(n * mean)").over(pair) / F.sum("n").over(pair))
     )
-    every_pair = small_frame(rows.sparkSession, product(categorical, numeric), _MIXED_PAIR)
+    every_pair = small_frame(sums.sparkSession, product(categorical, numeric), _MIXED_PAIR)
     return (
         union_all([per_level, every_pair])
         .groupBy(*_MIXED_PAIR)
@@ -131,15 +138,21 @@ def correlation_ratio(
 
 
 def association_matrix(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Every ordered pair of features, with the measure that suits their kinds."""
+    """Every ordered pair of features, with the measure that suits their kinds.
+
+    All three measures follow from one scan, which takes the numbers' moments by all categories.
+    """
+    pairs = [*zip(spec.numeric, spec.numeric), *combinations(spec.numeric, 2)]
+    cells = checkpointed(_cell_moments(rows, spec.categorical, pairs))
+    sums = _about_origins(cells) if pairs else None
     itself = small_frame(rows.sparkSession, zip(spec.features, spec.features), _PAIR)
     measures = {"identity": itself.withColumn("association", F.lit(1.0))}
     if len(spec.numeric) > 1:
-        measures["pearson"] = pearson_correlation(rows, spec.numeric).drop("n")
+        measures["pearson"] = _pearson(sums, pairs).where("feature_a != feature_b")
     if len(spec.categorical) > 1:
-        measures["cramers_v"] = cramers_v(rows, spec.categorical).drop("n", "chi2")
+        measures["cramers_v"] = _cramers_v(cells, spec.categorical).drop("n", "chi2")
     if spec.numeric and spec.categorical:
-        ratios = correlation_ratio(rows, spec.categorical, spec.numeric)
+        ratios = _correlation_ratio(sums, spec.categorical, spec.numeric)
         measures["correlation_ratio"] = ratios.drop("n")
     renamed = {method: pairs.toDF("a", "b", "association") for method, pairs in measures.items()}
     both_ways = """inline(array_distinct(array(named_struct('feature_a', a, 'feature_b', b),
@@ -147,8 +160,55 @@ def association_matrix(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     return stack_labelled(renamed, "method").selectExpr(both_ways, "method", "association")
 
 
-def _occupied_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Counts per pair and occurring levels. Rows are counted by all columns first, then paired."""
+def _cell_moments(
+    rows: DataFrame, categorical: Sequence[str], pairs: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """The ``count`` of each combination of levels, and the ``moments`` of pairs of numbers."""
+
+    def moments(x: str, y: str) -> str:
+        both = f"FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"
+        return f"""struct(count(*) {both} AS n, avg({x}) {both} AS x, avg({y}) {both} AS y,
+            var_pop({x}) {both} AS xx, var_pop({y}) {both} AS yy, covar_pop({x}, {y}) AS xy,
+            min({x}) {both} AS x_lo, max({x}) {both} AS x_hi,
+            min({y}) {both} AS y_lo, max({y}) {both} AS y_hi)"""
+
+    listed = ", ".join(moments(as_number(x), as_number(y)) for x, y in pairs)
+    figures = F.expr("count(*) AS count"), F.expr(f"array({listed}) AS moments")
+    return rows.groupBy(*map(quoted, categorical)).agg(*figures)
+
+
+def _about_origins(cells: DataFrame) -> DataFrame:
+    """A row per cell and ``pair`` with ``sums`` that can be added over cells.
+
+    They are taken about the pair's means, so they do not cancel if a number lies far from zero.
+    """
+    listed = cells.selectExpr("* EXCEPT (moments)", "posexplode(moments) AS (pair, m)")
+    listed = listed.where("m.n > 0")
+    origins = listed.groupBy("pair").agg(
+        *(F.expr(f"sum(m.n * m.{axis}) / sum(m.n) AS {axis}_origin") for axis in "xy")
+    )
+    x, y = "(m.x - x_origin)", "(m.y - y_origin)"
+    sums = f"""struct(m.n, m.n * {x} AS x, m.n * {y} AS y, m.n * (m.xx + {x} * {x}) AS xx,
+        m.n * (m.yy + {y} * {y}) AS yy, m.n * (m.xy + {x} * {y}) AS xy,
+        m.x_lo, m.x_hi, m.y_lo, m.y_hi)"""
+    return listed.join(F.broadcast(origins), "pair").withColumn("sums", F.expr(sums))
+
+
+def _pearson(sums: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    def centred(a: str, b: str) -> str:
+        return f"(sum({a}{b}) - sum({a}) * sum({b}) / sum(n))"
+
+    spread = f"sqrt({centred('x', 'x')}) * sqrt({centred('y', 'y')})"
+    defined = f"min(x_lo) < max(x_hi) AND min(y_lo) < max(y_hi) AND {spread} > 0"
+    coefficient = f"if({defined}, greatest(-1d, least(1d, {centred('x', 'y')} / ({spread}))), NULL)"
+    numbered = [(number, *names) for number, names in enumerate(pairs)]
+    found = sums.select("pair", "sums.*").groupBy("pair").agg(F.expr(coefficient))
+    every_pair = small_frame(sums.sparkSession, numbered, {"pair": "int"} | _PAIR)
+    return every_pair.join(found, "pair", "left").drop("pair")
+
+
+def _occupied_cells(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Counts per pair and occurring levels. The input counts the rows by all columns at once."""
     pairs = as_rows(
         {
             "feature_a": F.lit(first),
@@ -159,9 +219,7 @@ def _occupied_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         for first, second in combinations(columns, 2)
     )
     return (
-        rows.groupBy(*map(quoted, columns))
-        .count()
-        .select("count", pairs)
+        counts.select("count", pairs)
         .groupBy(*_PAIR, "level_a", "level_b")
         .agg(F.sum("count").alias("n"))
     )

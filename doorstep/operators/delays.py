@@ -43,11 +43,8 @@ def time_by_area_cuisine_traffic(
 ) -> DataFrame:
     """Mean time by the restaurant's area and cuisine and by traffic condition."""
     keys = ["area", "cuisine_type", "traffic_condition"]
-    sums = service.combine_sums(
-        service.delivery_sums(deliveries, "delivery_id", "traffic_condition"),
-        service.order_sums(orders, restaurants, "area", "cuisine_type"),
-        *keys,
-    )
+    per_order = service.order_sums(orders, restaurants, "area", "cuisine_type")
+    sums = service.matched_sums(deliveries, per_order, *keys)
     return sums.select(*keys, *service.means("avg_time")).orderBy(*map(F.asc_nulls_last, keys))
 
 

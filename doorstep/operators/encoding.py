@@ -10,10 +10,7 @@ from doorstep.functions.names import as_number, quoted
 from doorstep.operators.cleaning import UNKNOWN
 from doorstep.operators.frames import collect_at_most
 from doorstep.session import concurrently
-from doorstep.settings import ORDERS, FeatureSpec
-
-# Levels become part of a model. A column with more than this is an identifier, not a category.
-MAX_LEVELS = 10_000
+from doorstep.settings import MAX_LEVELS, ORDERS, FeatureSpec
 
 
 @dataclass(frozen=True)
@@ -141,12 +138,14 @@ def fit_numeric(train: DataFrame, columns: Sequence[str]) -> dict[str, NumericSt
     return {name: NumericStats(*values) for name, values in zip(columns, found)}
 
 
-def fit_levels(train: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The distinct levels of each categorical column, in code-point order."""
+def fit_levels(
+    train: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS
+) -> dict[str, list[str]]:
+    """The distinct levels of each categorical column, in code-point order, for a model to hold."""
     if not columns:
         return {}
     seen = train.select(F.posexplode(F.array(*map(level_of, columns)))).distinct()
-    found = collect_at_most(seen, MAX_LEVELS, "levels in the categorical features")
+    found = collect_at_most(seen, max_levels, "levels in the categorical features")
     return {
         name: sorted(level for position, level in found if position == index)
         for index, name in enumerate(columns)
@@ -158,7 +157,7 @@ def fit_encoding(train: DataFrame, spec: FeatureSpec = ORDERS) -> Encoding:
     numeric, levels = concurrently(
         train.sparkSession,
         lambda: fit_numeric(train, spec.numeric),
-        lambda: fit_levels(train, spec.categorical),
+        lambda: fit_levels(train, spec.categorical, spec.max_levels),
     )
     return Encoding(numeric, levels)
 

@@ -91,10 +91,10 @@ def model_summary(predictions: DataFrame, models: Sequence[str] = MODELS) -> Dat
     )
 
 
-def rank_models(predictions: DataFrame) -> DataFrame:
+def rank_models(predictions: DataFrame, max_models: int = MAX_MODELS) -> DataFrame:
     """The models that have test rows, best first, with the gap between test and training RMSE."""
     errors = train_and_test_errors(predictions).where("n_test > 0")
-    found = collect_at_most(errors, MAX_MODELS, "models")
+    found = collect_at_most(errors, max_models, "models")
     ranked = enumerate(sorted(found, key=lambda row: (row.test_rmse, row.model)), start=1)
     return small_frame(
         predictions.sparkSession,
@@ -108,13 +108,41 @@ def rank_models(predictions: DataFrame) -> DataFrame:
     )
 
 
+def paired_comparison(predictions: DataFrame, margin: float = 1.96) -> DataFrame:
+    """Every two models' errors on the orders that both predicted, once each.
+
+    The gap is ``model_a``'s squared error less ``model_b``'s. ``better_model`` is null unless the
+    mean gap exceeds ``margin`` standard errors; the default is the 95% level.
+    """
+    errors = F.sort_array(F.collect_list(F.struct("model", F.expr(SQUARED_ERROR).alias("squared"))))
+    better = f"if(abs(mean_gap) > {margin}d * std_error, if(mean_gap < 0, model_a, model_b), NULL)"
+    return (
+        predictions.groupBy("order_id")
+        .agg(errors.alias("errors"))
+        .selectExpr("errors", "posexplode(errors) AS (place, a)")
+        .selectExpr("a", "explode(slice(errors, place + 2, size(errors))) AS b")
+        .groupBy(F.expr("a.model AS model_a"), F.expr("b.model AS model_b"))
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("sqrt(avg(a.squared)) AS rmse_a"),
+            F.expr("sqrt(avg(b.squared)) AS rmse_b"),
+            F.expr("avg(a.squared - b.squared) AS mean_gap"),
+            F.expr("stddev_samp(a.squared - b.squared) / sqrt(count(*)) AS std_error"),
+        )
+        .withColumn("better_model", F.expr(better))
+    )
+
+
 def tested_orders(
-    predictions: DataFrame, orders: DataFrame, features: Sequence[str] = SEGMENT_FEATURES
+    predictions: DataFrame,
+    orders: DataFrame,
+    features: Sequence[str] = SEGMENT_FEATURES,
+    key: str = "order_id",
 ) -> DataFrame:
     """The test predictions, each with its order's features and whether it ``matched`` an order."""
     return (
         predictions.where(IS_TEST)
-        .join(orders.withColumn("matched", F.lit(True)), "order_id", "left")
+        .join(orders.withColumn("matched", F.lit(True)), key, "left")
         .select("model", "y_true", "y_pred", "matched", *features)
     )
 

@@ -1,44 +1,42 @@
 """Orders joined to what is known about them, for storage and export.
 
-These joins return every matching row, so nothing can be summed beforehand. Both sides reach them
-straight from a shuffle, which lets adaptive execution split a chain's or a delivery's hot key.
+These joins return every matching row, so nothing can be summed beforehand. A chain's or a
+delivery's hot key is split instead.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.dates import day_type, year_month
+from doorstep.operators.frames import join_splitting
 
 
 def order_facts(deliveries: DataFrame, orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """A row for every combination of a delivery row, an order on it and the order's restaurant."""
-    return (
-        deliveries.join(orders, "delivery_id")
-        .join(restaurants, "restaurant_id")
-        .select(
-            "order_id",
-            "delivery_id",
-            "restaurant_id",
-            "delivery_person_id",
-            "customer_area",
-            "area",
-            "cuisine_type",
-            "traffic_condition",
-            "weather_condition",
-            "order_value",
-            "delivery_rating",
-            "delivery_time_min",
-            "delivery_distance_km",
-            year_month("order_placed_at").alias("year_month"),
-            day_type("order_placed_at").alias("day_type"),
-            F.expr("delivery_time_min - avg_preparation_time_min AS actual_delivery_time_min"),
-            F.expr("try_divide(delivery_distance_km, delivery_time_min) AS speed_km_per_min"),
-        )
+    placed = join_splitting(orders, restaurants, "restaurant_id", by="order_id")
+    return join_splitting(deliveries, placed, "delivery_id", by="recorded_at").select(
+        "order_id",
+        "delivery_id",
+        "restaurant_id",
+        "delivery_person_id",
+        "customer_area",
+        "area",
+        "cuisine_type",
+        "traffic_condition",
+        "weather_condition",
+        "order_value",
+        "delivery_rating",
+        "delivery_time_min",
+        "delivery_distance_km",
+        year_month("order_placed_at").alias("year_month"),
+        day_type("order_placed_at").alias("day_type"),
+        F.expr("delivery_time_min - avg_preparation_time_min AS actual_delivery_time_min"),
+        F.expr("try_divide(delivery_distance_km, delivery_time_min) AS speed_km_per_min"),
     )
 
 
 def orders_with_restaurants(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Every order row with its restaurant's details, or nulls if the restaurant is unknown."""
-    return orders.join(restaurants, "restaurant_id", "left").select(
+    return join_splitting(orders, restaurants, "restaurant_id", by="order_id", how="left").select(
         *orders.columns, "name", "area", "cuisine_type", "avg_preparation_time_min"
     )

@@ -13,9 +13,13 @@ from doorstep.sources.schemas import Columns, ddl
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
 
-_SMALL_INPUT_BYTES = 128 * 2**20
+SMALL_INPUT_BYTES = 128 * 2**20
 _MAX_SHARES = 64
 
+# A key is hot if it turns up this often among rows drawn from about this many bytes of a table.
+_HOT_HITS, _PROBE_BYTES = 100, 4 * 2**20
+_MAX_HOT_KEYS = 1000
+
 
 class TooLargeError(ValueError):
     """Something that has to be part of a model is far larger than a model can hold."""
@@ -46,7 +50,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Such an input may lie in a row group or two, and is cheap to shuffle. A large one is left alone.
     """
-    if rows.isStreaming or _estimated_bytes(rows) > _SMALL_INPUT_BYTES:
+    if rows.isStreaming or _estimated_bytes(rows) > SMALL_INPUT_BYTES:
         return rows
     return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SHARES))
 
@@ -81,6 +85,34 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys with enough rows to hold up a task, by an estimate. A small table has none."""
+    size = _estimated_bytes(rows)
+    if size <= SMALL_INPUT_BYTES:
+        return []
+    probes = rows.select(key).dropna().sample(min(_PROBE_BYTES / size, 1.0), seed=0)
+    frequent = probes.groupBy(key).count().where(F.col("count") >= _HOT_HITS)
+    return [row[key] for row in frequent.orderBy(F.desc("count")).head(_MAX_HOT_KEYS)]
+
+
+def join_splitting(
+    rows: DataFrame, other: DataFrame, key: str, by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left equi-join in which no hot key of ``rows`` ends up in a single task.
+
+    A hot key's rows are dealt out by their column ``by``, and its rows in ``other`` go to every
+    share. Adaptive execution cannot do that when a side comes straight from an aggregate.
+    """
+    hot = hot_keys(rows, key)
+    if not hot:
+        return rows.join(other, key, how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.when(F.col(key).isin(hot), 4 * partitions).otherwise(1)
+    dealt = rows.withColumn("_share", F.pmod(F.hash(by), shares))
+    repeated = other.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.join(repeated, [key, "_share"], how).drop("_share")
+
+
 def within_key_range(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a table that could join a batch, judging by the batch's least and greatest key.
 

@@ -9,6 +9,13 @@ from doorstep.operators.frames import join_null_safe, within_key_range
 from doorstep.sources.versioned import VersionedTable
 from doorstep.sources.workspace import checkpointed
 
+_MAX_RANGES = 4096
+
+
+def range_partition(key_range: Column) -> Column:
+    """A partition for each range of keys. Ranges share them if there are very many."""
+    return F.pmod(F.xxhash64(key_range), _MAX_RANGES)
+
 
 def latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     """Each key's whole row with the greatest ``order``. Tasks keep one per key before shuffling."""
@@ -28,6 +35,20 @@ def upsert(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -> No
         table.replace(kept.unionByName(changes), touched)
 
 
+def earlier_rows(history: VersionedTable, partitions: Sequence[str], batch_id: int) -> DataFrame:
+    """What earlier batches put in some partitions of a table that has a ``batch`` column."""
+    return history.read(partitions).where(F.col("batch") < batch_id)
+
+
+def append_batch(
+    history: VersionedTable, rows: DataFrame, partitions: Sequence[str], batch_id: int
+) -> None:
+    """Merge a batch into its partitions, which thus stay compact. A replay replaces the batch."""
+    if partitions:
+        added = rows.withColumn("batch", F.lit(batch_id)).select(*history.columns)
+        history.replace(earlier_rows(history, partitions, batch_id).union(added), partitions)
+
+
 def accumulate(
     table: VersionedTable,
     sums: DataFrame,

@@ -26,18 +26,22 @@ def long_numbers(columns: Sequence[str]) -> Column:
     return as_rows({"feature": F.lit(name), "value": F.expr(as_number(name))} for name in columns)
 
 
-def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Mean, exact median, sample standard deviation and three-sigma bounds, to two places.
-
-    The table is read once, into a count per distinct value; the rest comes from those counts.
-    """
-    counts = checkpointed(
+def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``feature``'s distinct values with their count ``n`` and sum ``mass``, checkpointed."""
+    return checkpointed(
         rows.select(long_numbers(columns))
         .where("value IS NOT NULL")
         .groupBy("feature", "value")
         .agg(F.expr("count(*) AS n"), F.expr("count(*) * value AS mass"))
     )
-    ranked = running_totals(counts, ["feature"], "value", ["n", "mass"])
+
+
+def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Mean, exact median, sample standard deviation and three-sigma bounds, to two places.
+
+    The table is read once, into a count per distinct value; the rest comes from those counts.
+    """
+    ranked = running_totals(value_counts(rows, columns), ["feature"], "value", ["n", "mass"])
     every_feature = small_frame(rows.sparkSession, zip(columns), {"feature": "string"})
     figures = {
         "mean": "mean",
@@ -129,21 +133,25 @@ def pairwise_density(rows: DataFrame, spec: FeatureSpec, bins: int = 20) -> Data
     """Row counts for every two columns among the features and the label.
 
     Numbers fall into equal-width bins; categories keep their levels. A missing number leaves the
-    row out of that column's pairs only.
+    row out of that column's pairs only. Rows are counted by all their cells before they are paired,
+    so the pairing stops growing with the table.
     """
     names = [*spec.features, spec.label]
     cells = {name: F.expr(quoted(name)) for name in spec.categorical}
     for name, stats in fit_numeric(rows, spec.numeric_and_label).items():
-        number = equal_width_bin(F.expr(as_number(name)), F.lit(stats.lo), F.lit(stats.hi), bins)
-        cells[name] = number.cast("string")
-    pairs = [f"{a}, {b}, cell_{a}, cell_{b}" for a, b in combinations(range(len(names)), 2)]
+        value = F.expr(as_number(name))
+        cells[name] = equal_width_bin(value, F.lit(stats.lo), F.lit(stats.hi), bins)
+    places = range(len(names))
+    pairs = [f"{a}, {b}, cell_{a}, cell_{b}" for a, b in combinations(places, 2)]
     return (
-        spread(rows)
-        .select(*(cells[name].alias(f"cell_{place}") for place, name in enumerate(names)))
-        .selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (a, b, cell_a, cell_b)")
+        rows.groupBy(*(cells[name].alias(f"cell_{place}") for place, name in enumerate(names)))
+        .count()
+        .selectExpr("count", *(f"string(cell_{place}) AS cell_{place}" for place in places))
+        .transform(spread)
+        .selectExpr("count", f"stack({len(pairs)}, {', '.join(pairs)}) AS (a, b, cell_a, cell_b)")
         .dropna()
         .groupBy("a", "b", "cell_a", "cell_b")
-        .agg(F.expr("count(*) AS n"))
+        .agg(F.expr("sum(count) AS n"))
         .select(
             F.get(F.lit(names), "a").alias("feature_a"),
             F.get(F.lit(names), "b").alias("feature_b"),

@@ -22,10 +22,13 @@ _FEW_RANGES = 32
 _MIN_RANGE_ROWS = 50_000
 _PROBES_PER_RANGE = 100
 
+# So few rows need no ranges, which saves the jobs that find the cuts and the offsets.
+SINGLE_RANGE_ROWS = 50_000
 
-def range_cuts(rows: DataFrame, value: str) -> list[float]:
+
+def range_cuts(rows: DataFrame, value: str, n_rows: int | None = None) -> list[float]:
     """Ascending values that cut the rows into ranges of about equal size."""
-    n_rows = rows.count()
+    n_rows = rows.count() if n_rows is None else n_rows
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = max(min(_RANGES_PER_PARTITION * partitions, n_rows // _MIN_RANGE_ROWS), _FEW_RANGES)
     shares = ", ".join(f"{step / ranges}d" for step in range(1, ranges))
@@ -74,7 +77,11 @@ def running_totals(
     ``rows`` must hold each value once per key, which also keeps a frequent value from filling a
     range. It is read several times, so it should be checkpointed.
     """
-    cuts = range_cuts(rows, value) if cuts is None else cuts
+    if cuts is None:
+        n_rows = rows.count()
+        if n_rows <= SINGLE_RANGE_ROWS:
+            return _totals_in_one_range(rows, keys, value, weights)
+        cuts = range_cuts(rows, value, n_rows)
     ranged = with_ranges(rows, {"value_range": (value, cuts)})
 
     across = Window.partitionBy(*keys).orderBy("value_range")
@@ -99,3 +106,14 @@ def running_totals(
         .withColumns({f"{w}_running": F.expr(f"{w}_running + {w}_offset") for w in weights})
         .drop("value_range", *(f"{w}_offset" for w in weights))
     )
+
+
+def _totals_in_one_range(
+    rows: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str]
+) -> DataFrame:
+    ordered = Window.partitionBy(*keys).orderBy(value)
+    ends = {"running": Window.currentRow, "total": Window.unboundedFollowing}
+    frames = {name: ordered.rowsBetween(Window.unboundedPreceding, to) for name, to in ends.items()}
+    return rows.withColumns(
+        {f"{w}_{name}": F.sum(w).over(frame) for name, frame in frames.items() for w in weights}
+    )

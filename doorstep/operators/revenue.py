@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.dates import day_or_today, midnight
 from doorstep.functions.numbers import round_half_away
-from doorstep.operators.frames import within_key_range
+from doorstep.operators.frames import join_splitting, within_key_range
 from doorstep.operators.service import ORDER_CENTS
 
 _TOTAL_CENTS = f"sum(bigint({ORDER_CENTS})) AS cents"
@@ -18,17 +18,16 @@ def top_revenue_areas(
 ) -> DataFrame:
     """The ``k`` pick-up areas with the most order value since ``months`` before ``as_of``.
 
-    Both sides are reduced per delivery first, so repeated keys multiply numbers and not rows.
+    Orders are summed per delivery first, so an id that repeats on both sides multiplies no rows.
     """
     since = midnight(F.add_months(day_or_today(as_of), -months))
     recent = deliveries.where(F.col("order_placed_at") >= since)
-    reports = recent.groupBy("delivery_id", "restaurant_area").agg(F.expr("count(*) AS n_reports"))
     candidates = within_key_range(orders, recent, "delivery_id")
     values = candidates.groupBy("delivery_id").agg(F.expr(_TOTAL_CENTS))
     return (
-        reports.join(values, "delivery_id")
+        join_splitting(recent, values, "delivery_id", by="recorded_at")
         .groupBy("restaurant_area")
-        .agg(F.expr("sum(CAST(cents AS decimal(20)) * n_reports) AS cents"))
+        .agg(F.expr("sum(CAST(cents AS decimal(20))) AS cents"))
         .orderBy(F.desc_nulls_last("cents"), F.asc_nulls_last("restaurant_area"))
         .limit(k)
         .selectExpr("restaurant_area", "cents / 100d AS total")
@@ -68,7 +67,7 @@ def top_customers_by_area_cuisine(
         F.desc("is_market"), F.desc_nulls_last("cents"), F.asc_nulls_last("customer_id")
     )
     return (
-        orders.join(restaurants, "restaurant_id")
+        join_splitting(orders, restaurants, "restaurant_id", by="order_id")
         .groupingSets([[*market, "customer_id"], market], *market, "customer_id")
         .agg(
             F.grouping("customer_id").alias("is_market"),

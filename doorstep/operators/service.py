@@ -2,8 +2,8 @@
 
 A measure ``m`` travels as ``m_sum`` and ``m_n``, the sum and the count of its non-null values.
 Reports count every combination of a delivery row with an order row, but never build the
-combinations: each side is summed per delivery first, and the join multiplies the sums. A delivery
-that is repeated a million times on both sides therefore costs one joined row.
+combinations: the orders are summed per delivery first, and each delivery row multiplies those sums.
+The deliveries are thus shuffled once, however often an id repeats among the orders.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.numbers import round_half_away
+from doorstep.operators.frames import hot_keys, join_splitting
 from doorstep.sources.workspace import checkpointed
 
 # Whole cents add up exactly, as decimals do, but several times faster.
@@ -46,18 +47,23 @@ def delivery_sums(deliveries: DataFrame, *keys: Column | str) -> DataFrame:
 
 def order_sums(orders: DataFrame, restaurants: DataFrame, *keys: Column | str) -> DataFrame:
     """Value and kitchen-time sums of the orders from known restaurants, per delivery and key."""
-    return (
-        orders.where("delivery_id IS NOT NULL")
-        .join(restaurants, "restaurant_id")
-        .groupBy("delivery_id", *keys)
-        .agg(
-            F.expr("count(*) AS n_orders"),
-            *_sum_and_count("cents", ORDER_CENTS),
-            *_sum_and_count("kitchen", "avg_preparation_time_min"),
-        )
+    orders = orders.where("delivery_id IS NOT NULL")
+    known = join_splitting(orders, restaurants, "restaurant_id", by="order_id")
+    if keys and not hot_keys(orders, "delivery_id"):
+        # Rows dealt by the id alone are ready both for this aggregate and for the join after it.
+        known = known.repartition("delivery_id")
+    return known.groupBy("delivery_id", *keys).agg(
+        F.expr("count(*) AS n_orders"),
+        *_sum_and_count("cents", ORDER_CENTS),
+        *_sum_and_count("kitchen", "avg_preparation_time_min"),
     )
 
 
+def matched_sums(deliveries: DataFrame, per_order: DataFrame, *keys: str) -> DataFrame:
+    """:func:`combine_sums` for deliveries that are not summed."""
+    return _matched(deliveries, per_order).groupBy(*keys).agg(*_combined_sums())
+
+
 def combine_sums(per_delivery: DataFrame, per_order: DataFrame, *keys: str) -> DataFrame:
     """Sums per key over every combination of a delivery row and one of its order rows."""
     return per_delivery.join(per_order, "delivery_id").groupBy(*keys).agg(*_combined_sums())
@@ -67,24 +73,17 @@ def ordered_delivery_sums(
     deliveries: DataFrame, orders: DataFrame, restaurants: DataFrame, *keys: str
 ) -> DataFrame:
     """All measures of deliveries matched to orders and restaurants, by delivery columns."""
-    per_delivery = delivery_sums(deliveries, "delivery_id", *keys)
-    return combine_sums(per_delivery, order_sums(orders, restaurants), *keys)
+    return matched_sums(deliveries, order_sums(orders, restaurants), *keys)
 
 
 def ordered_delivery_sums_by_each(
     deliveries: DataFrame, orders: DataFrame, restaurants: DataFrame, *key_sets: Sequence[str]
 ) -> list[DataFrame]:
-    """:func:`ordered_delivery_sums` for several sets of keys, none shared, from a single join.
-
-    With so many keys, a placeholder id can keep many rows after summing. Adaptive execution splits
-    such a key only if both sides come straight from a shuffle, so the orders get a further key.
-    """
-    per_order = order_sums(orders, restaurants, F.isnull("order_value"))
+    """:func:`ordered_delivery_sums` for several sets of keys, none shared, from a single join."""
     keys = [key for key_set in key_sets for key in key_set]
     which = F.coalesce(*(F.when(F.grouping(own[0]) == 0, n) for n, own in enumerate(key_sets)))
     sums = checkpointed(
-        delivery_sums(deliveries, "delivery_id", *keys)
-        .join(per_order, "delivery_id")
+        _matched(deliveries, order_sums(orders, restaurants))
         .groupingSets([list(key_set) for key_set in key_sets], *keys)
         .agg(which.alias("key_set"), *_combined_sums())
     )
@@ -101,6 +100,15 @@ def means(*columns: str, rounded: bool = True) -> list[Column]:
     return result
 
 
+def _matched(deliveries: DataFrame, per_order: DataFrame) -> DataFrame:
+    """Each delivery row, as sums over itself alone, beside the sums of its orders."""
+    own = {"n_deliveries": F.lit(1)}
+    for measure, value in _DELIVERY_MEASURES.items():
+        own[f"{measure}_sum"] = F.expr(value)
+        own[f"{measure}_n"] = F.expr(f"int({value} IS NOT NULL)")
+    return join_splitting(deliveries, per_order, "delivery_id", by="recorded_at").withColumns(own)
+
+
 def _combined_sums() -> list[Column]:
     """``travel`` is the delivery time less the restaurant's usual kitchen time."""
     products = {

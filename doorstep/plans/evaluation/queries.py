@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.operators import calibration, evaluation, monitoring
 from doorstep.operators.cleaning import clean_orders, fill_unknown, usable_requests
+from doorstep.operators.splitting import IS_TEST
 from doorstep.sources.tables import read_table, read_tables
 from doorstep.sources.workspace import checkpointed
 
@@ -22,6 +23,12 @@ def model_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return evaluation.model_summary(predictions).drop("n_rows")
 
 
+def paired_model_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether one model really beats another on the same test orders, or leads by chance."""
+    predictions = read_table(spark, input_dir, "logged_predictions")
+    return evaluation.paired_comparison(predictions.where(IS_TEST))
+
+
 def segment_r2(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each model is weak: its test R2 by traffic level, weather and vehicle."""
     return evaluation.segment_r2(_tested_orders(spark, input_dir))

@@ -12,6 +12,7 @@ from doorstep.operators.cleaning import usable_requests
 from doorstep.plans.preparation.inputs import read_clean_orders
 from doorstep.settings import BOOSTED_MODELS, DEFAULTS, LINEAR_MODELS, ORDERS, Fit
 from doorstep.sources.tables import read_table, read_tables
+from doorstep.sources.workspace import checkpointed
 
 
 def coefficient_table(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -52,8 +53,8 @@ def shap_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
 def shap_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """The counts behind a violin plot of the forest's contributions, coloured by feature value."""
     requests, trees = _requests_and_trees(spark, input_dir, ["random_forest"])
-    explained = explain_trees(requests, trees, ["request_id", *ORDERS.features])
-    return explanation.shap_distribution(explained, trees, ORDERS)
+    explained = checkpointed(explain_trees(requests, trees, ORDERS.features))
+    return explanation.shap_distribution(explained, explanation.split_inputs(trees), ORDERS)
 
 
 def _requests_and_trees(

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.functions.dates import in_months
 from doorstep.operators import audit, facts, merging
 from doorstep.operators.frames import stack_labelled
 from doorstep.plans.business.queries import ORDER_TABLES, SOURCE_TABLES
@@ -24,6 +25,8 @@ from doorstep.sources.tables import (
 from doorstep.sources.versioned import VersionedTable
 from doorstep.sources.workspace import checkpointed, output_folder
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def ingest_delivery_times_csv(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -92,19 +95,24 @@ def order_facts_table(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    months: Sequence[int] | None = None,
+    months: Sequence[int | None] | None = None,
 ) -> DataFrame:
     """Write ``order_facts``, the joined table behind the reports, with a folder for each month.
 
-    With ``months`` (as ``year * 100 + month``), only those folders are replaced.
+    With ``months`` (as ``year * 100 + month``, or None for the undated), only the deliveries of
+    those months are read, and only their folders are replaced.
     """
-    rows = facts.order_facts(*read_tables(spark, input_dir, *ORDER_TABLES))
+    deliveries, orders, restaurants = read_tables(spark, input_dir, *ORDER_TABLES)
     path = files.join(output_folder(spark, output_dir, "order-facts"), "order_facts")
     if months is None:
+        rows = facts.order_facts(deliveries, orders, restaurants)
         return store_parquet(rows.hint("rebalance", "year_month"), path, ["year_month"])
+
+    chosen = deliveries.where(in_months("order_placed_at", months))
+    rows = checkpointed(facts.order_facts(chosen, orders, restaurants))
     for month in months:
-        one_month = rows.where(F.col("year_month") == month).drop("year_month")
-        write_parquet(one_month, files.join(path, f"year_month={month:d}"))
+        one_month = rows.where(F.col("year_month").eqNullSafe(month)).drop("year_month")
+        write_parquet(one_month, files.join(path, f"year_month={month or _NULL_PARTITION}"))
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.operators.cleaning import clean_orders, usable_requests
 from doorstep.operators.frames import stack_labelled
-from doorstep.settings import ORDERS, FeatureSpec
+from doorstep.operators.splitting import assign_folds
+from doorstep.settings import ORDERS, FeatureSpec, Parameters
 from doorstep.sources.schemas import TABLES
 from doorstep.sources.tables import read_table, read_tables
 
@@ -24,6 +25,12 @@ def read_clean_orders(spark: SparkSession, input_dir: str, spec: FeatureSpec = O
     return clean_orders(orders, spec.categorical)
 
 
+def read_folded_orders(spark: SparkSession, input_dir: str, parameters: Parameters) -> DataFrame:
+    """The clean orders with the ``dataset`` and ``fold`` that the parameters give them."""
+    cleaned, key = read_clean_orders(spark, input_dir, parameters.columns), parameters.columns.key
+    return assign_folds(cleaned, key, parameters.test_share, parameters.seed, parameters.folds)
+
+
 def read_train_and_new(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
     """The clean orders to learn from, and those orders together with the usable requests.
 

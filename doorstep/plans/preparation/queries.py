@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.operators import cleaning, splitting
+from doorstep.operators.dictionaries import Dictionaries
 from doorstep.operators.encoding import Encoding, fit_encoding, fit_levels, fit_numeric
 from doorstep.operators.frames import as_rows
 from doorstep.plans.preparation.inputs import read_clean_orders, read_train_and_new
 from doorstep.settings import ORDERS
 from doorstep.sources import files
-from doorstep.sources.tables import read_table, store_parquet
+from doorstep.sources.tables import read_table, store_parquet, store_reports
 from doorstep.sources.workspace import output_folder
 
 _ROW = ("source", "row_id")
@@ -65,13 +66,14 @@ def index_categories(spark: SparkSession, input_dir: str) -> DataFrame:
     Levels that only requests have share one code per feature, after those of the training levels.
     """
     train, rows = read_train_and_new(spark, input_dir)
-    encoding = Encoding({}, fit_levels(train, ORDERS.categorical))
     codes = as_rows(
-        {"feature": F.lit(name), "category_value": F.col(name), "code": encoding.code(name)}
+        {"feature": F.lit(name), "category_value": F.col(name), "code": F.col(f"{name}_code")}
         for name in ORDERS.categorical
     )
     return (
-        rows.select("source", codes)
+        Dictionaries(train, ORDERS.categorical)
+        .with_codes(rows)
+        .select("source", codes)
         .groupBy("feature", "category_value", "code")
         .agg(
             F.expr("count_if(source = 'train') AS n_train"),
@@ -83,13 +85,14 @@ def index_categories(spark: SparkSession, input_dir: str) -> DataFrame:
 def native_model_input(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write unscaled numbers and coded categories as Parquet that remembers the levels."""
+    """Write unscaled numbers and coded categories as ``native``, beside their ``levels``."""
     train, rows = read_train_and_new(spark, input_dir)
-    coded = Encoding({}, fit_levels(train, ORDERS.categorical)).with_codes(rows)
+    dictionaries = Dictionaries(train, ORDERS.categorical)
     distance, *other_numbers = ORDERS.numeric
     codes = [f"{name}_code" for name in ORDERS.categorical]
-    path = files.join(output_folder(spark, output_dir, "native-input"), "native")
-    return store_parquet(coded.select(*_ROW, distance, *codes, *other_numbers), path)
+    coded = dictionaries.with_codes(rows).select(*_ROW, distance, *codes, *other_numbers)
+    tables = {"native": coded, "levels": dictionaries.levels}
+    return store_reports(tables, output_folder(spark, output_dir, "native-input"))["native"]
 
 
 def one_hot_encode(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,11 +7,15 @@ from doorstep.models.scoring import predict_trees
 from doorstep.models.serving import answer_requests, check_requests
 from doorstep.operators import segment_models, transfer
 from doorstep.operators.cleaning import clean_orders, usable_requests
-from doorstep.operators.encoding import fit_levels
+from doorstep.operators.dictionaries import Dictionaries
 from doorstep.operators.frames import union_all
 from doorstep.operators.splitting import IS_TRAIN, split_train_test
-from doorstep.plans.preparation.inputs import read_clean_orders, read_train_and_new
-from doorstep.settings import DEFAULTS, ORDERS, Fit
+from doorstep.plans.preparation.inputs import (
+    read_clean_orders,
+    read_folded_orders,
+    read_train_and_new,
+)
+from doorstep.settings import DEFAULTS, ORDERS, Fit, Parameters
 from doorstep.sources import files
 from doorstep.sources.tables import read_table, read_tables, store_parquet, store_reports
 from doorstep.sources.workspace import output_folder
@@ -61,11 +65,22 @@ def score_stored_trees(spark: SparkSession, input_dir: str) -> DataFrame:
     return predict_trees(usable_requests(requests), trees, ["request_id"])
 
 
-def predict(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The saved ensembles' predictions for the split orders, in the form that evaluation takes."""
-    orders, trees = read_tables(spark, input_dir, "delivery_times", "model_trees")
-    rows = split_train_test(clean_orders(orders))
-    return Models(ORDERS, trees=trees).predict_labelled(rows, "dataset")
+def predict(
+    spark: SparkSession,
+    input_dir: str,
+    model: str = "lasso_regression",
+    model_dir: str | None = None,
+    parameters: Parameters = DEFAULTS,
+) -> DataFrame:
+    """A model's predictions for its training and test orders, in the form that evaluation takes.
+
+    The model is fitted to the training side, or else loaded from ``model_dir``; the parameters must
+    then be those of the run that saved it, so that the split is its own.
+    """
+    rows = read_folded_orders(spark, input_dir, parameters)
+    if model_dir:
+        return load_models(spark, [model_dir]).predict_labelled(rows, "dataset")
+    return _fit(rows.where(IS_TRAIN), model, parameters).predict_labelled(rows, "dataset")
 
 
 def validate_eta_requests(
@@ -73,7 +88,7 @@ def validate_eta_requests(
 ) -> DataFrame:
     """Sort requests into ``valid`` and ``quarantine``, and say which columns failed for each."""
     orders, requests = read_tables(spark, input_dir, "delivery_times", "eta_requests")
-    checked = check_requests(requests, fit_levels(clean_orders(orders), ORDERS.categorical))
+    checked = check_requests(requests, Dictionaries(clean_orders(orders), ORDERS.categorical))
     tables = {"valid": checked.where("is_valid"), "quarantine": checked.where("NOT is_valid")}
     written = store_reports(tables, output_folder(spark, output_dir, "checked-requests"))
     return union_all(written.values()).select("request_id", "is_valid", "failed_columns")
@@ -104,8 +119,9 @@ def saved_model_scoring(
     return score_requests(spark, input_dir, files.join(folder, "model"), folder)
 
 
-def _fit(train: DataFrame, model: str) -> Models:
-    return fit_models(train, [Fit(model, DEFAULTS.of(model))])
+def _fit(train: DataFrame, model: str, parameters: Parameters = DEFAULTS) -> Models:
+    fit = Fit(model, parameters.of(model))
+    return fit_models(train, [fit], parameters.columns, parameters.seed)
 
 
 def _predict_train_and_new(spark: SparkSession, input_dir: str, model: str) -> DataFrame:

@@ -1,25 +1,25 @@
 """Replacing a deployed model whose error has grown."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.dates import midnight
 from doorstep.models.fitted import Models, fit_models
 from doorstep.operators.cleaning import clean_orders
-from doorstep.operators.evaluation import rank_models, regression_metrics
-from doorstep.operators.frames import small_frame
-from doorstep.operators.splitting import IS_TEST
+from doorstep.operators.evaluation import SQUARED_ERROR, paired_comparison, rank_models
+from doorstep.operators.frames import small_frame, union_all
+from doorstep.operators.splitting import IS_TEST, IS_TRAIN, split_train_test
 from doorstep.settings import DEFAULTS, Fit, Parameters
 from doorstep.sources import files
-from doorstep.sources.tables import read_tables
+from doorstep.sources.tables import read_table, read_tables
 from doorstep.sources.workspace import checkpointed, output_folder
 
-CHALLENGERS = ("linear_regression", "lasso_regression", "categorical_boosting")
-
 _DECISION = {
     "role": "string",
     "model": "string",
@@ -32,6 +32,22 @@ _DECISION = {
 }
 
 
+@dataclass(frozen=True)
+class Policy:
+    """The last ``recent_months`` are recent. A difference counts beyond ``margin`` standard errors."""
+
+    recent_months: int = 3
+    margin: float = 2.0
+    challengers: Sequence[str] = ("linear_regression", "lasso_regression", "categorical_boosting")
+
+    def recent_from(self, rows: DataFrame) -> date:
+        first = f"add_months(trunc(date(max(ordered_at)), 'month'), {1 - self.recent_months:d})"
+        return rows.selectExpr(first).first()[0] or date.today()
+
+
+USUAL_POLICY = Policy()
+
+
 class _Contender(NamedTuple):
     role: str
     model: str
@@ -44,62 +60,113 @@ def retrain_on_decay(
     input_dir: str,
     output_dir: str | None = None,
     deployed: str | None = None,
-    recent_months: int = 6,
-    tolerance: float = 0.0,
-    challengers: Sequence[str] = CHALLENGERS,
+    policy: Policy = USUAL_POLICY,
     parameters: Parameters = DEFAULTS,
 ) -> DataFrame:
-    """Check the deployed model for decay and, if it has decayed, let challengers compete with it.
-
-    The log's last ``recent_months`` are recent, and the months before are history. The deployed
-    model, unless named, is the one that was best in history. It has decayed if its recent test RMSE
-    exceeds that of its history by more than the share ``tolerance``.
+    """Check a logged model for decay and, if it has decayed, let challengers compete with it.
 
-    Challengers learn from the newer orders: the recent training orders, and those not yet in the
-    log. All models are judged on the same recent test orders, which no challenger has seen. The
-    best one is named in ``champion.json``; if that is a challenger, it is saved as ``model``.
-
-    Returns a row for the deployed model and one for each challenger that was trained. There are no
-    rows if the log lacks either a history or recent test orders to compare.
+    The deployed model, unless named, is the one that was best before the recent months. It is
+    judged, then and now, on its test predictions for clean orders. Challengers learn from the
+    recent training orders and from those not yet in the log. See :func:`challenge` for the outcome.
     """
     log, orders = read_tables(spark, input_dir, "logged_predictions", "delivery_times")
-    orders, tested = clean_orders(orders), log.where(IS_TEST)
-    first_day = f"add_months(trunc(date(max(ordered_at)), 'month'), {1 - recent_months:d})"
-    recent_from = log.selectExpr(first_day).first()[0] or date.today()
-    is_recent = F.col("ordered_at") >= midnight(F.lit(recent_from))
-
-    eligible = tested.where(F.col("model") == deployed) if deployed else tested
-    history = rank_models(eligible.where(~is_recent)).first()
-    if history is None:
-        return small_frame(spark, [], _DECISION)
-    logged = tested.where(is_recent & (F.col("model") == history.model))
-    trial = checkpointed(logged.select("order_id", "y_true", "y_pred").join(orders, "order_id"))
-    recent = regression_metrics(trial).first()
-    if recent.n == 0:
+    orders, recent_from = clean_orders(orders), policy.recent_from(log)
+    is_recent, tested = _since(recent_from), log.where(IS_TEST)
+    tested = tested.where(F.col("model") == deployed) if deployed else tested
+    tested = checkpointed(tested.join(orders, "order_id"))
+    best = rank_models(tested.where(~is_recent)).first()
+    if best is None:
         return small_frame(spark, [], _DECISION)
 
-    contenders = [_Contender("deployed", history.model, history.test_rmse, recent.rmse)]
-    decayed = recent.rmse > (1 + tolerance) * history.test_rmse
-    excluded = log.where(~is_recent | F.expr(IS_TEST))
-    trained = _train(orders, excluded, challengers, parameters) if decayed else None
-    if trained:
-        scores = regression_metrics(trained.predict(trial, ["order_id", "y_true"]), "model")
-        for row in sorted(scores.collect()):
-            contenders.append(_Contender("challenger", row.model, None, row.rmse))
-
-    best = min(contenders, key=lambda contender: contender.recent_rmse)
-    _record_champion(spark, output_folder(spark, output_dir, "retraining"), best, trained)
-    rows = [(*entry, recent_from, recent.n, decayed, entry is best) for entry in contenders]
+    judged = tested.where(F.col("model") == best.model).drop("model")
+    newer = orders.join(log.where(~is_recent | F.expr(IS_TEST)), "order_id", "left_anti")
+    folder = output_folder(spark, output_dir, "retraining")
+    return challenge(best.model, judged, newer, recent_from, folder, policy, parameters)
+
+
+def retrain_on_served_orders(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    policy: Policy = USUAL_POLICY,
+    parameters: Parameters = DEFAULTS,
+) -> DataFrame:
+    """Check the live model's answers for decay, and replace it if a newer model does better.
+
+    The model is judged on all clean orders that it answered. The recent orders are split, and
+    challengers learn from the training side. See :func:`challenge` for the outcome.
+    """
+    served = clean_orders(read_table(spark, input_dir, "served_orders"))
+    recent_from = policy.recent_from(served)
+    rows = split_train_test(served, test_share=parameters.test_share, seed=parameters.seed)
+    judged = rows.where("y_pred IS NOT NULL").selectExpr("*", "double(delivery_time_min) AS y_true")
+    newer = rows.where(_since(recent_from)).where(IS_TRAIN)
+    folder = output_folder(spark, output_dir, "retraining")
+    return challenge("deployed", judged, newer, recent_from, folder, policy, parameters)
+
+
+def challenge(
+    deployed: str,
+    judged: DataFrame,
+    newer: DataFrame,
+    recent_from: date,
+    folder: str,
+    policy: Policy = USUAL_POLICY,
+    parameters: Parameters = DEFAULTS,
+) -> DataFrame:
+    """Decide on a model from the orders that it is ``judged`` on, which have its ``y_pred``.
+
+    It has decayed if its recent mean squared error exceeds the earlier one by the policy's margin.
+    Challengers are then fitted to the ``newer`` orders, and meet it on the recent test orders. The
+    best of those that beat it by the margin is saved as ``model``; ``champion.json`` names the
+    winner.
+
+    Returns a row per model, with ``recent_rmse`` on the ``n_recent`` orders of the last comparison.
+    There are no rows without two earlier and two recent orders to compare.
+    """
+    spark, is_recent = judged.sparkSession, _since(recent_from)
+    periods = judged.groupBy(is_recent.alias("is_recent")).agg(
+        F.expr("count(*) AS n"),
+        F.expr(f"avg({SQUARED_ERROR}) AS mse"),
+        F.expr(f"var_samp({SQUARED_ERROR}) / count(*) AS noise"),
+    )
+    found = sorted(periods.where("n > 1").collect())
+    if len(found) < 2:
+        return small_frame(spark, [], _DECISION)
+    history, recent = found
+    decayed = recent.mse - history.mse > policy.margin * math.sqrt(recent.noise + history.noise)
+
+    champion = _Contender("deployed", deployed, math.sqrt(history.mse), math.sqrt(recent.mse))
+    contenders, n_recent = [champion], recent.n
+    trained = _train(newer, policy.challengers, parameters) if decayed else None
+    if trained and (duels := _duels(trained, judged.where(is_recent).where(IS_TEST), policy)):
+        holder, n_recent = champion._replace(recent_rmse=duels[0].rmse_a), duels[0].n
+        rivals = [_Contender("challenger", duel.model_b, None, duel.rmse_b) for duel in duels]
+        winners = [rival for rival, duel in zip(rivals, duels) if duel.better_model == rival.model]
+        champion = min(winners, key=lambda rival: rival.recent_rmse, default=holder)
+        contenders = [holder, *rivals]
+
+    _record_champion(spark, folder, champion, trained)
+    rows = [(*entry, recent_from, n_recent, decayed, entry is champion) for entry in contenders]
     return small_frame(spark, rows, _DECISION)
 
 
-def _train(
-    orders: DataFrame, excluded: DataFrame, names: Sequence[str], parameters: Parameters
-) -> Models | None:
-    """The challengers, fitted to the orders that are not excluded, if there are any."""
-    newer = orders.join(excluded.select("order_id").distinct(), "order_id", "left_anti")
-    newer, fits = checkpointed(newer), [Fit(name, parameters.of(name)) for name in names]
-    return None if newer.isEmpty() else fit_models(newer, fits, parameters.columns, parameters.seed)
+def _since(day: date) -> Column:
+    return F.col("ordered_at") >= midnight(F.lit(day))
+
+
+def _train(orders: DataFrame, names: Sequence[str], parameters: Parameters) -> Models | None:
+    orders, fits = checkpointed(orders), [Fit(name, parameters.of(name)) for name in names]
+    if orders.isEmpty():
+        return None
+    return fit_models(orders, fits, parameters.columns, parameters.seed)
+
+
+def _duels(challengers: Models, trial: DataFrame, policy: Policy) -> list:
+    """Each challenger against the deployed model, which has no name here and so comes first."""
+    held = trial.select("order_id", "y_true", "y_pred", F.lit("").alias("model"))
+    predictions = union_all([held, challengers.predict(trial, ["order_id", "y_true"])])
+    return sorted(paired_comparison(predictions, policy.margin).where("model_a = ''").collect())
 
 
 def _record_champion(

@@ -142,8 +142,12 @@ class ModellingRun:
         fits = [Fit(name, self.settings[name]) for name in to_fit]
         fits += selection.fold_fits(validated, self.parameters.folds)
         train = self.inputs().where(IS_TRAIN)
-        fitted = fit_models(train, fits, self.spec, self.parameters.seed)
-        concurrently(self.spark, *(partial(self._save_model, fitted, name) for name in to_fit))
+
+        def save(models: Models, names: list[str]) -> None:
+            wanted = (name for name in names if name in to_fit)
+            concurrently(self.spark, *(partial(self._save_model, models, name) for name in wanted))
+
+        fitted = fit_models(train, fits, self.spec, self.parameters.seed, when_fitted=save)
         self.fitted += to_fit
         if to_score:
             self._save_scores(train, to_score, fitted.only(fitted.held_out))

@@ -13,15 +13,25 @@ FOLDS = 5
 # A node's path from the root has to fit in a 64-bit number.
 MAX_DEPTH = 60
 
+MAX_BINS = 256
+MAX_LEVELS = 10_000
+MAX_TERMS = 4096
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """Which column identifies a row, which is predicted, and which are the features."""
+    """Which column identifies a row, which is predicted, and which are the features.
+
+    A model holds its levels, and a linear one is solved from a square matrix with a row per term.
+    More than ``max_levels`` or ``max_terms`` therefore stops a fit before it runs out of memory.
+    """
 
     key: str = "order_id"
     label: str = "delivery_time_min"
     numeric: tuple[str, ...] = ("distance_km", "preparation_time_min", "courier_experience_yrs")
     categorical: tuple[str, ...] = ("weather", "traffic_level", "time_of_day", "vehicle_type")
+    max_levels: int = MAX_LEVELS
+    max_terms: int = MAX_TERMS
 
     def __post_init__(self):
         roles = (self.key, self.label, *self.features)
@@ -36,6 +46,13 @@ class FeatureSpec:
     def numeric_and_label(self) -> tuple[str, ...]:
         return (*self.numeric, self.label)
 
+    def without(self, feature: str | None) -> "FeatureSpec":
+        return replace(
+            self,
+            numeric=tuple(name for name in self.numeric if name != feature),
+            categorical=tuple(name for name in self.categorical if name != feature),
+        )
+
 
 @dataclass(frozen=True)
 class LinearSettings:
@@ -54,9 +71,10 @@ class ForestSettings:
     trees: int = 100
     max_depth: int = 5
     min_samples_leaf: int = 10
+    max_bins: int = MAX_BINS
 
     def __post_init__(self):
-        _require_positive(self, "trees", "max_depth", "min_samples_leaf")
+        _require_positive(self, "trees", "max_depth", "min_samples_leaf", "max_bins")
         _require(self.max_depth <= MAX_DEPTH, f"max_depth cannot exceed {MAX_DEPTH}")
 
 
@@ -68,9 +86,10 @@ class GradientBoostingSettings:
     max_depth: int = 3
     learning_rate: float = 0.05
     l2_leaf_reg: float = 1.0
+    max_bins: int = MAX_BINS
 
     def __post_init__(self):
-        _require_positive(self, "trees", "max_depth", "learning_rate")
+        _require_positive(self, "trees", "max_depth", "learning_rate", "max_bins")
         _require(self.max_depth <= MAX_DEPTH, f"max_depth cannot exceed {MAX_DEPTH}")
         _require(self.l2_leaf_reg >= 0, "l2_leaf_reg cannot be negative")
 
@@ -83,9 +102,10 @@ class CategoricalBoostingSettings:
     depth: int = 3
     learning_rate: float = 0.1
     l2_leaf_reg: float = 10.0
+    max_bins: int = MAX_BINS
 
     def __post_init__(self):
-        _require_positive(self, "iterations", "depth", "learning_rate")
+        _require_positive(self, "iterations", "depth", "learning_rate", "max_bins")
         _require(self.depth <= MAX_DEPTH, f"depth cannot exceed {MAX_DEPTH}")
         _require(self.l2_leaf_reg >= 0, "l2_leaf_reg cannot be negative")
 

@@ -77,6 +77,13 @@ TABLES: dict[str, Columns] = {
         "y_pred": "double",
         "ordered_at": "timestamp_ntz",
     },
+    "served_orders": {
+        "order_id": "bigint",
+        "ordered_at": "timestamp_ntz",
+        **_FEATURES,
+        "delivery_time_min": "bigint",
+        "y_pred": "double",
+    },
     "model_trees": {
         "tree_id": "bigint",
         "model": "string",
@@ -87,6 +94,9 @@ TABLES: dict[str, Columns] = {
     "roster_lines": _UPLOADED_LINES,
 }
 
+# The tables with free text, in which a field may hold a line break.
+MULTI_LINE_TABLES = {"restaurants", "delivery_persons", "delivery_time_lines", "roster_lines"}
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""

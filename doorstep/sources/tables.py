@@ -9,7 +9,7 @@ from doorstep.functions.names import quoted
 from doorstep.session import concurrently
 from doorstep.sources import files
 from doorstep.sources.csv_files import read_csv
-from doorstep.sources.schemas import TABLES, Columns, conform
+from doorstep.sources.schemas import MULTI_LINE_TABLES, TABLES, Columns, conform
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
@@ -22,13 +22,22 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, folder: str, name: str, columns: Columns | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    columns: Columns | None = None,
+    multi_line: bool | None = None,
 ) -> DataFrame:
-    """A source table's declared columns; a missing or mistyped one raises ``SchemaError``."""
+    """A source table's declared columns; a missing or mistyped one raises ``SchemaError``.
+
+    A CSV file is split among tasks unless its fields may hold line breaks, as those of the tables
+    with free text do. ``multi_line`` overrides that.
+    """
     columns = columns or TABLES[name]
     path = table_path(spark, folder, name)
     if path.endswith(".csv"):
-        return read_csv(spark, path, columns)
+        multi_line = name in MULTI_LINE_TABLES if multi_line is None else multi_line
+        return read_csv(spark, path, columns, multi_line)
     return conform(spark.read.parquet(path), columns, name)
 
 

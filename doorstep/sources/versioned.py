@@ -28,6 +28,7 @@ class VersionedTable:
         """``partition`` is a whole number worked out from a row; its text names the partition."""
         self.spark, self.path, self.columns = spark, str(path), columns
         self.partition = F.coalesce(F.lit(partition).cast("bigint").cast("string"), F.lit("none"))
+        self._dealt_by = [] if partition is None else ["part"]
         names = files.list_names(spark, files.join(self.path, "versions"))
         numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self._version = max(numbers, default=0)
@@ -67,7 +68,8 @@ class VersionedTable:
         """Make ``rows`` the whole content of the given partitions, or of the table."""
         version, folder = self.version, f"data/{uuid.uuid4().hex}"
         labelled = rows.select(*map(quoted, self.columns), self.partition.alias("part"))
-        write_parquet(labelled.hint("rebalance", "part"), files.join(self.path, folder), ["part"])
+        dealt = labelled.hint("rebalance", *self._dealt_by)
+        write_parquet(dealt, files.join(self.path, folder), ["part"])
 
         earlier = {} if partitions is None else self._state(version)["folders"]
         folders = {name: place for name, place in earlier.items() if name not in partitions}

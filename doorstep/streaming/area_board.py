@@ -45,10 +45,11 @@ class AreaBoard:
         self.boards = VersionedTable(spark, boards, _BOARD, year_quarter("as_of"))
 
     def start(self, deliveries_feed: str, pace: feeds.Pace = feeds.CATCH_UP) -> StreamingQuery:
-        deliveries = feeds.read_feed(self.spark, deliveries_feed, "deliveries", pace)
+        session = feeds.state_session(self.spark, _STATE_PARTITIONS)
+        deliveries = feeds.read_feed(session, deliveries_feed, "deliveries", pace)
         dated = deliveries.withColumn("day", F.to_date("order_placed_at")).where("day IS NOT NULL")
         sums = service.delivery_sums(dated, "day", "customer_area").select(*_DAILY)
-        return feeds.start_aggregation(sums, self.store, self.output_dir, pace, _STATE_PARTITIONS)
+        return feeds.start_aggregation(sums, self.store, self.output_dir, pace)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
         changed = checkpointed(changed)

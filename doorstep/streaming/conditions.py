@@ -3,16 +3,18 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorstep.operators import service
 from doorstep.operators.delays import CONDITION_MEANS, CONDITIONS
-from doorstep.operators.frames import stack_labelled, within_key_range
-from doorstep.operators.merging import accumulate
+from doorstep.operators.frames import stack_labelled, union_all
+from doorstep.operators.merging import accumulate, append_batch, earlier_rows, range_partition
 from doorstep.session import concurrently
 from doorstep.sources import files
 from doorstep.sources.schemas import TABLES, empty_table
-from doorstep.sources.versioned import BatchTable, VersionedTable
+from doorstep.sources.versioned import VersionedTable
+from doorstep.sources.workspace import checkpointed
 from doorstep.streaming import feeds
 
 
@@ -20,16 +22,32 @@ class ConditionsSummary:
     """Keeps ``summary`` current, whichever of a delivery and its order arrives first.
 
     A stream-to-stream join without a watermark would hold every row in executor state, and pair
-    every repeat of a key with every other. Instead, each batch is summed per delivery and appended
-    to a Parquet table for its side. What it adds to the summary is its deliveries against all
+    every repeat of a key with every other. Instead, each batch is summed per delivery and merged
+    into a Parquet table for its side. What it adds to the summary is its deliveries against all
     orders, plus its orders against the earlier deliveries.
+
+    Both tables are stored in ranges of ids that differ only in their last ``range_characters``. A
+    batch reads and rewrites just the ranges that it has rows in, so a late row costs one more
+    range.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, restaurants: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        restaurants: DataFrame,
+        range_characters: int = 4,
+    ):
         self.spark, self.output_dir, self.restaurants = spark, output_dir, restaurants
         sides = self._sums(*(empty_table(spark, TABLES[n]) for n in ("deliveries", "food_orders")))
+        stem = F.left("delivery_id", F.length("delivery_id") - range_characters)
         self.deliveries, self.orders = (
-            BatchTable(spark, files.join(output_dir, name), dict(side.dtypes))
+            VersionedTable(
+                spark,
+                files.join(output_dir, name),
+                dict(side.dtypes) | {"batch": "bigint"},
+                range_partition(stem),
+            )
             for name, side in zip(("delivery_sums", "order_sums"), sides)
         )
         self.figures = service.means(*CONDITION_MEANS)
@@ -47,27 +65,22 @@ class ConditionsSummary:
         return feeds.start(writer, self.output_dir, pace)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        delivered, ordered = self._sums(
-            batch.where("feed = 'deliveries'"), batch.where("feed = 'orders'")
+        sides = self._sums(batch.where("feed = 'deliveries'"), batch.where("feed = 'orders'"))
+        delivered, ordered = concurrently(self.spark, *(partial(checkpointed, s) for s in sides))
+        ranges = self.orders.partitions_of(union_all([delivered, ordered]))
+        past_deliveries, past_orders = (
+            earlier_rows(history, ranges, batch_id).drop("batch")
+            for history in (self.deliveries, self.orders)
         )
-        concurrently(
-            self.spark,
-            partial(self.deliveries.write, batch_id, delivered),
-            partial(self.orders.write, batch_id, ordered),
+        added = service.combine_sums(delivered, past_orders.union(ordered), *CONDITIONS).union(
+            service.combine_sums(past_deliveries, ordered, *CONDITIONS)
         )
-
-        deliveries, orders = self.deliveries.read(), self.orders.read()
-        new, earlier = f"batch = {batch_id}", f"batch < {batch_id}"
-        delivered, ordered = deliveries.where(new), orders.where(new)
-        their_orders, their_deliveries = concurrently(
+        concurrently(
             self.spark,
-            partial(within_key_range, orders, delivered, "delivery_id"),
-            partial(within_key_range, deliveries.where(earlier), ordered, "delivery_id"),
-        )
-        added = service.combine_sums(delivered, their_orders, *CONDITIONS).union(
-            service.combine_sums(their_deliveries, ordered, *CONDITIONS)
+            partial(append_batch, self.deliveries, delivered, ranges, batch_id),
+            partial(append_batch, self.orders, ordered, ranges, batch_id),
+            partial(accumulate, self.summary, added, CONDITIONS, self.figures, batch_id),
         )
-        accumulate(self.summary, added, CONDITIONS, self.figures, batch_id)
 
     def result(self) -> DataFrame:
         return self.summary.read().select(*CONDITIONS, "n_deliveries", *CONDITION_MEANS)

@@ -1,11 +1,15 @@
 """Each courier's month-on-month trend, kept current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorstep.operators.couriers import latest_trend, monthly_courier_times
-from doorstep.operators.merging import upsert
+from doorstep.operators.frames import join_null_safe
+from doorstep.operators.merging import range_partition, upsert
+from doorstep.session import concurrently
 from doorstep.sources import files
 from doorstep.sources.versioned import VersionedTable
 from doorstep.sources.workspace import checkpointed
@@ -27,27 +31,39 @@ _TREND = {
 class CourierTrend:
     """Keeps ``monthly``, every courier's mean time by month, and ``trend``, their latest change.
 
-    The stream updates the months that a batch touches, however old. The trend is then worked out
-    again for the couriers in that batch only.
+    The stream updates the months that a batch touches, however old. A trend needs only a courier's
+    two latest months, which are kept beside it, so no batch reads further back. Both are stored in
+    ranges of courier ids, and only the ranges in a batch are rewritten.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, couriers: DataFrame):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, couriers: DataFrame, ids_per_range: int = 4096
+    ):
         self.spark, self.output_dir, self.couriers = spark, output_dir, couriers
-        monthly, trend = files.join(output_dir, "monthly"), files.join(output_dir, "trend")
-        self.monthly = VersionedTable(spark, monthly, _MONTHLY, F.expr("year_month DIV 100"))
-        self.trend = VersionedTable(spark, trend, _TREND)
+        place = partial(files.join, output_dir)
+        id_range = range_partition(F.expr(f"{_COURIER} DIV {ids_per_range:d}"))
+        self.monthly = VersionedTable(spark, place("monthly"), _MONTHLY, F.col("year_month"))
+        self.latest = VersionedTable(spark, place("latest_months"), _MONTHLY, id_range)
+        self.trend = VersionedTable(spark, place("trend"), _TREND, id_range)
 
     def start(self, deliveries_feed: str, pace: feeds.Pace = feeds.CATCH_UP) -> StreamingQuery:
-        deliveries = feeds.read_feed(self.spark, deliveries_feed, "deliveries", pace)
-        means, cores = monthly_courier_times(deliveries), self.spark.sparkContext.defaultParallelism
-        return feeds.start_aggregation(means, self.store, self.output_dir, pace, cores)
+        session = feeds.state_session(self.spark, self.spark.sparkContext.defaultParallelism)
+        means = monthly_courier_times(feeds.read_feed(session, deliveries_feed, "deliveries", pace))
+        return feeds.start_aggregation(means, self.store, self.output_dir, pace)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        changed = checkpointed(changed)
-        upsert(self.monthly, changed, [_COURIER, "year_month"])
-        histories = self.monthly.read().join(changed, _COURIER, "left_semi")
-        trends = latest_trend(histories, self.couriers).select(*_TREND)
-        upsert(self.trend, checkpointed(trends), [_COURIER])
+        changed, keys = checkpointed(changed), [_COURIER, "year_month"]
+        ranges = self.latest.partitions_of(changed)
+        unchanged = join_null_safe(self.latest.read(ranges), changed.select(keys), keys, "anti")
+        age = f"row_number() OVER (PARTITION BY {_COURIER} ORDER BY year_month DESC NULLS LAST)"
+        ranked = unchanged.unionByName(changed).withColumn("age", F.expr(age))
+        latest = checkpointed(ranked.where("age <= 2"))
+        concurrently(
+            self.spark,
+            partial(upsert, self.monthly, changed, keys),
+            partial(self.latest.replace, latest, ranges),
+            partial(self.trend.replace, latest_trend(latest, self.couriers), ranges),
+        )
 
     def result(self) -> DataFrame:
         return self.trend.read()

@@ -7,7 +7,6 @@ its progress in its output folder, and writes a replayed batch to the same effec
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,8 +25,6 @@ class Pace:
 
 CATCH_UP = Pace()
 
-_CHANGING_SETTINGS = Lock()
-
 
 def read_feed(spark: SparkSession, path: str, table: str, pace: Pace) -> DataFrame:
     """The Parquet files that arrive in a folder, with the declared columns of a source table."""
@@ -42,24 +39,22 @@ def start(writer: DataStreamWriter, output_dir: str, pace: Pace) -> StreamingQue
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
-def start_aggregation(
-    aggregates: DataFrame,
-    store: Callable[[DataFrame, int], None],
-    output_dir: str,
-    pace: Pace,
-    state_partitions: int,
-) -> StreamingQuery:
-    """Start a job that hands the aggregates changed by each batch to ``store``.
+def state_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session for one aggregating job: the same settings, but at most so many partitions.
 
     Spark commits a state store per shuffle partition in every batch, and a session that is sized
     for raw rows has far more of those than aggregates need. The job keeps the count it starts with.
     """
-    settings, name = aggregates.sparkSession.conf, "spark.sql.shuffle.partitions"
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
-    with _CHANGING_SETTINGS:
-        usual = settings.get(name)
-        settings.set(name, min(state_partitions, int(usual)))
-        try:
-            return start(writer, output_dir, pace)
-        finally:
-            settings.set(name, usual)
+    own, name = spark.newSession(), "spark.sql.shuffle.partitions"
+    for setting, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        if own.conf.isModifiable(setting):
+            own.conf.set(setting, value)
+    own.conf.set(name, min(state_partitions, int(spark.conf.get(name))))
+    return own
+
+
+def start_aggregation(
+    aggregates: DataFrame, store: Callable[[DataFrame, int], None], output_dir: str, pace: Pace
+) -> StreamingQuery:
+    """Start a job that hands the aggregates changed by each batch to ``store``."""
+    return start(aggregates.writeStream.outputMode("update").foreachBatch(store), output_dir, pace)

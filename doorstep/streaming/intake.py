@@ -8,10 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from doorstep.functions.dates import year_month
 from doorstep.operators.cleaning import plausible_time
+from doorstep.operators.merging import append_batch, earlier_rows
 from doorstep.session import concurrently
 from doorstep.sources import files
 from doorstep.sources.schemas import TABLES
-from doorstep.sources.versioned import BatchTable
+from doorstep.sources.versioned import BatchTable, VersionedTable
+from doorstep.sources.workspace import checkpointed
 from doorstep.streaming import feeds
 
 _REPORT = ["delivery_id", "recorded_at"]
@@ -20,9 +22,9 @@ _REPORT = ["delivery_id", "recorded_at"]
 class DeliveryIntake:
     """Appends each distinct report, once, to ``accepted`` or to ``quarantine``.
 
-    A resent row keeps its ``recorded_at``, so it can only repeat a row stored under the same month.
-    The two tables are thus the memory of what has been seen, however long ago, and a batch reads
-    just the keys of the months that it has rows for.
+    A resent row keeps its ``recorded_at``, so it can only repeat a row recorded on the same day.
+    The keys of all reports are kept by day in ``seen``, and a batch reads and rewrites just its own
+    days.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -32,6 +34,9 @@ class DeliveryIntake:
             BatchTable(spark, files.join(output_dir, name), columns, ["recorded_month"])
             for name in ("accepted", "quarantine")
         )
+        keys = {name: columns[name] for name in _REPORT} | {"batch": "bigint"}
+        day = F.unix_date(F.to_date("recorded_at"))
+        self.seen = VersionedTable(spark, files.join(output_dir, "seen"), keys, day)
 
     def start(self, deliveries_feed: str, pace: feeds.Pace = feeds.CATCH_UP) -> StreamingQuery:
         reports = feeds.read_feed(self.spark, deliveries_feed, "deliveries", pace)
@@ -45,17 +50,14 @@ class DeliveryIntake:
                 "recorded_month": year_month("recorded_at"),
             }
         )
-        months = [month for (month,) in reports.select("recorded_month").distinct().collect()]
-
-        def append(table: BatchTable, rows: DataFrame) -> None:
-            seen = table.read().where(F.col("recorded_month").isin(months))
-            seen = seen.where(f"batch < {batch_id}")
-            table.write(batch_id, rows.dropDuplicates(_REPORT).join(seen, _REPORT, "left_anti"))
-
+        days = self.seen.partitions_of(reports)
+        seen = earlier_rows(self.seen, days, batch_id)
+        new = checkpointed(reports.dropDuplicates(_REPORT).join(seen, _REPORT, "left_anti"))
         concurrently(
             self.spark,
-            partial(append, self.accepted, reports.where("status = 'accepted'")),
-            partial(append, self.quarantine, reports.where("status != 'accepted'")),
+            partial(self.accepted.write, batch_id, new.where("status = 'accepted'")),
+            partial(self.quarantine.write, batch_id, new.where("status != 'accepted'")),
+            partial(append_batch, self.seen, new, days, batch_id),
         )
 
     def result(self) -> DataFrame:

@@ -9,7 +9,7 @@ from doorstep.models.fitted import load_models
 from doorstep.operators import calibration, evaluation, monitoring
 from doorstep.plans import sql_definition
 from doorstep.plans.evaluation import jobs, queries
-from doorstep.plans.training.retraining import retrain_on_decay
+from doorstep.plans.training.retraining import Policy, retrain_on_decay, retrain_on_served_orders
 from doorstep.settings import MODELS
 from tests.support import (
     assert_matches_sql,
@@ -24,6 +24,7 @@ from tests.support import (
 
 DEFINED_IN_SQL = [
     queries.regression_metrics,
+    queries.paired_model_comparison,
     queries.segment_r2,
     queries.segment_r2_across_models,
     queries.predicted_vs_actual,
@@ -193,10 +194,36 @@ def test_a_challenger_is_promoted_only_after_decay_and_a_win(
     spark, tmp_path, recent_error, n_rows, promoted
 ):
     folder = ageing_log(spark, tmp_path, recent_error)
-    decision = retrain_on_decay(spark, folder, folder, challengers=["lasso_regression"]).collect()
+    policy = Policy(recent_months=6, challengers=["lasso_regression"])
+    decision = retrain_on_decay(spark, folder, folder, policy=policy).collect()
     figures = 1.0, recent_error, date(2024, 7, 1), 60, recent_error > 1, not promoted
     assert len(decision) == n_rows and decision[0] == ("deployed", "better", *figures)
     assert json.loads((tmp_path / "champion.json").read_text())["promoted"] == promoted
     assert (tmp_path / "model").exists() == promoted
     if promoted:
         assert list(load_models(spark, [f"{folder}/model"]).linear) == ["lasso_regression"]
+
+
+def test_noise_is_not_decay(spark, tmp_path):
+    rows = [
+        order
+        | {
+            "ordered_at": datetime(2024, 1 + n // 50, 1),
+            "y_pred": order["delivery_time_min"] + (n % 10) * (1.03 if n >= 450 else 1.0),
+        }
+        for n, order in enumerate(random_orders(600))
+    ]
+    folder = write_tables(tmp_path, served_orders=table(spark, "served_orders", rows))
+    (decision,) = retrain_on_served_orders(spark, folder).collect()
+    assert decision.recent_rmse > decision.history_rmse
+    assert decision.is_champion and not decision.has_decayed
+
+
+def test_all_usual_challengers_beat_a_model_that_has_aged(spark, small_dir, tmp_path):
+    decision = by_key(retrain_on_served_orders(spark, small_dir, str(tmp_path)), "model")
+    deployed = decision.pop("deployed")
+    assert set(decision) == set(Policy().challengers) and deployed.has_decayed
+    assert all(row.recent_rmse < deployed.recent_rmse for row in decision.values())
+    (champion,) = [row for row in decision.values() if row.is_champion]
+    assert champion.recent_rmse == min(row.recent_rmse for row in decision.values())
+    assert json.loads((tmp_path / "model" / "model.json").read_text())["name"] == champion.model

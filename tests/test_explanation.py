@@ -28,14 +28,13 @@ def ensembles():
     }
 
 
-@pytest.mark.parametrize("broadcast_limit", [10**6, 25, 1], ids=["broadcast", "mixed", "sharded"])
+@pytest.mark.parametrize("broadcast_limit", [10**6, 25, 1], ids=["broadcast", "mixed", "in pieces"])
 def test_predictions_and_shapley_values_match_brute_force(
     spark, ensembles, monkeypatch, broadcast_limit
 ):
     monkeypatch.setattr(scoring, "MAX_BROADCAST_NODES", broadcast_limit)
     monkeypatch.setattr(ensemble, "SMALL_TREE_NODES", 20)
     monkeypatch.setattr(scoring, "_PIECE_NODES", 40)
-    monkeypatch.setattr(scoring, "_PIECES_PER_SHARD", 2)
     rows = random_orders(12)
     orders = table(spark, "delivery_times", rows)
     trees = plain.tree_table(spark, sum(ensembles.values(), []))
@@ -132,7 +131,7 @@ def test_summaries_average_the_contributions(spark, tiny_dir, contributions):
     assert_same_rows(queries.shap_by_category(spark, tiny_dir).collect(), by_level)
 
 
-@pytest.mark.parametrize("broadcast_limit", [10**6, 1], ids=["broadcast", "sharded"])
+@pytest.mark.parametrize("broadcast_limit", [10**6, 1], ids=["broadcast", "in pieces"])
 def test_a_category_that_is_never_split_on_contributes_nothing(
     spark, ensembles, monkeypatch, broadcast_limit
 ):

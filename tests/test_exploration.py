@@ -78,7 +78,9 @@ def test_running_totals_equal_a_plain_window_and_split_a_dominant_group(spark):
     )
     group = Window.partitionBy("kind")
     plain = rows.select("*", F.sum("w").over(group.orderBy("value")), F.sum("w").over(group))
-    assert_same_rows(running_totals(rows, ["kind"], "value", ["w"]).collect(), plain.collect())
+    for cuts in (None, range_cuts(rows, "value")):
+        totals = running_totals(rows, ["kind"], "value", ["w"], cuts)
+        assert_same_rows(totals.collect(), plain.collect())
     ranged = with_ranges(rows, {"part": ("value", range_cuts(rows, "value"))})
     assert max(count for _, count in ranged.groupBy("part").count().collect()) < 400
 

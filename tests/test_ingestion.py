@@ -58,8 +58,9 @@ def data_files(folder):
 def test_one_month_of_facts_can_be_replaced_alone(spark, tiny_dir, tmp_path):
     jobs.order_facts_table(spark, tiny_dir, str(tmp_path))
     before = data_files(tmp_path)
-    facts = jobs.order_facts_table(spark, tiny_dir, str(tmp_path), months=[202403])
-    assert {path.parent.name for path in before ^ data_files(tmp_path)} == {"year_month=202403"}
+    facts = jobs.order_facts_table(spark, tiny_dir, str(tmp_path), months=[202403, None])
+    changed = {path.parent.name for path in before ^ data_files(tmp_path)}
+    assert changed == {"year_month=202403", "year_month=__HIVE_DEFAULT_PARTITION__"}
     assert_matches_sql(facts, tiny_dir, sql_definition("order_facts_table"))
 
 

@@ -7,6 +7,7 @@ from doorstep.models.fitted import fit_models, load_models
 from doorstep.models.serving import answer_requests, check_requests
 from doorstep.operators import segment_models, transfer
 from doorstep.operators.cleaning import clean_orders
+from doorstep.operators.dictionaries import Dictionaries
 from doorstep.operators.splitting import IS_TRAIN, assign_folds
 from doorstep.plans import sql_definition
 from doorstep.plans.explanation.queries import coefficient_table
@@ -172,7 +173,7 @@ def test_only_requests_without_a_distance_are_rejected(spark):
     assert [row[1:] for row in responses[:4]] == [("rejected", None)] * 4
     assert responses[4][1] == "scored" and responses[4][2] > 1000
 
-    checked = check_requests(requests, model.linear["lasso"].encoding.levels).collect()
+    checked = check_requests(requests, Dictionaries(train, ORDERS.categorical)).collect()
     assert checked[0].failed_columns == ["distance_km", "weather", "courier_experience_yrs"]
     assert checked[4].failed_columns == ["weather", "courier_experience_yrs"]
 

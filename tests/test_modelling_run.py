@@ -4,9 +4,11 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from doorstep.models import fitted
 from doorstep.models.fitted import Models
 from doorstep.operators.encoding import stored_levels
-from doorstep.plans.training import jobs
+from doorstep.plans.training import analysis, jobs
+from doorstep.plans.training.queries import predict
 from doorstep.plans.training.run import ModellingRun
 from doorstep.settings import (
     BOOSTED_MODELS,
@@ -18,6 +20,7 @@ from doorstep.settings import (
     override,
 )
 from doorstep.sources import ledger
+from tests import trees as plain
 from tests.support import (
     assert_same_rows,
     by_key,
@@ -142,6 +145,60 @@ def test_a_stopped_run_redoes_only_the_unfinished(spark, source, finished, tmp_p
     assert_same_rows(second.summary().collect(), finished.summary().collect())
 
 
+def test_a_failure_while_fitting_the_forest_loses_no_other(spark, source, tmp_path, monkeypatch):
+    def fail(*arguments):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(fitted, "fit_forests", fail)
+        ModellingRun(spark, source, str(tmp_path), QUICK).run(resume=True)
+    second = ModellingRun(spark, source, str(tmp_path), QUICK)
+    second.run("predict", "predict")
+    assert second.fitted == ["random_forest"]
+
+
+def test_training_alone_gives_the_scores_of_a_whole_run(spark, source, finished):
+    scores = jobs.train_all_models(spark, source, None, QUICK)
+    assert_same_rows(scores.collect(), finished.scores().collect())
+    train = finished.inputs().where("dataset = 'Train'").toPandas()
+    x, y = encode_by_hand(train, train).assign(one=1.0), train.delivery_time_min
+    by_hand = rmse(y - x @ np.linalg.lstsq(x, y)[0])
+    assert by_key(scores, "model")["linear_regression"][1:3] == pytest.approx((400, by_hand))
+
+
+def test_a_saved_model_predicts_its_own_split(spark, source, finished):
+    expected = finished.predictions().where("model = 'lasso_regression'").collect()
+    for folder in (None, finished.path("models", "lasso_regression")):
+        assert_same_rows(predict(spark, source, model_dir=folder).collect(), expected)
+
+
+def test_analysis_equals_a_plain_computation_and_leaves_the_run_alone(spark, finished, tmp_path):
+    before = file_times(finished.output_dir)
+    reports = analysis.write_run_analysis(spark, finished.output_dir, str(tmp_path))
+    assert file_times(finished.output_dir) == before
+
+    orders = finished.inputs().where("dataset = 'Test'")
+    tested, expected = finished.predictions().toPandas().merge(orders.toPandas()), []
+    for feature in ("traffic_level", "weather", "vehicle_type"):
+        for (model, level), rows in tested.groupby(["model", feature]):
+            r2 = 1 - rmse(rows.y_true - rows.y_pred) ** 2 / rows.y_true.var(ddof=0)
+            expected.append((model, feature, level, len(rows), r2))
+    assert_same_rows(reports["segment_r2"].collect(), expected)
+    grids = reports["predicted_vs_actual"].groupBy("model", "feature").sum("n")
+    spreads = reports["shap_distribution"].groupBy("feature").sum("n")
+    assert {row[-1] for row in grids.collect() + spreads.collect()} == {101}
+
+    forest = finished.models(["random_forest"]).trees.collect()
+    effects = [plain.shapley_values(forest, order) for order in orders.collect()]
+    compared = by_key(reports["feature_comparison"], "feature")
+    assert set(compared) == set(encode_by_hand(tested, tested)) == set(dict(spreads.collect()))
+    for feature, row in compared.items():
+        by_hand = np.mean([abs(effect.get(feature, 0)) for effect in effects])
+        assert row.forest_mean_abs_shap == pytest.approx(by_hand, abs=0.00051)
+    with pytest.raises(FileNotFoundError, match="models/random_forest"):
+        analysis.write_run_analysis(spark, str(tmp_path), str(tmp_path))
+
+
 def test_a_change_of_parameters_or_input_is_never_reused(spark, tmp_path):
     folder = orders_in(spark, tmp_path, 60)
 

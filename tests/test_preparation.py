@@ -12,8 +12,9 @@ from doorstep.operators.frames import TooLargeError
 from doorstep.plans import sql_definition
 from doorstep.plans.preparation import queries
 from doorstep.plans.preparation.inputs import read_clean_orders
+from doorstep.plans.training.queries import validate_eta_requests
 from doorstep.settings import ORDERS, FeatureSpec
-from tests.support import assert_matches_sql, assert_same_rows, table, tuples
+from tests.support import assert_matches_sql, assert_same_rows, table, tuples, write_tables
 
 
 @pytest.mark.parametrize(
@@ -129,3 +130,20 @@ def test_stored_native_input_remembers_its_levels(spark, tiny_dir, tmp_path):
 def test_an_identifier_is_refused_as_a_category(spark):
     with pytest.raises(TooLargeError):
         fit_levels(spark.range(200_000).selectExpr("string(id) AS id"), ["id"])
+
+
+def test_coding_and_checking_take_fifty_thousand_levels(spark, tmp_path):
+    shared = {"distance_km": 1.0, "vehicle_type": "Bike"}
+    known = [{"order_id": n, "weather": f"w{n:05d}"} for n in range(50_000)]
+    asked = [{"request_id": 0, "weather": "w49999"}, {"request_id": 1, "weather": "new"}]
+    folder = write_tables(
+        tmp_path,
+        delivery_times=table(spark, "delivery_times", known, delivery_time_min=30, **shared),
+        eta_requests=table(spark, "eta_requests", asked, **shared),
+    )
+    coded = queries.native_model_input(spark, folder, folder).where("weather_code != row_id")
+    assert sorted(tuples(coded, "source", "weather_code")) == [("new", 49_999), ("new", 50_000)]
+    assert spark.read.parquet(f"{folder}/levels").count() == 50_003
+    assert queries.index_categories(spark, folder).count() == 50_004
+    checked = tuples(validate_eta_requests(spark, folder))
+    assert sorted(checked) == [(0, True, []), (1, False, ["weather"])]

@@ -8,22 +8,24 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from doorstep.models import boosting, forest
 from doorstep.models.ensemble import to_ensembles
 from doorstep.models.fitted import fit_models
 from doorstep.models.growth import Splitter
 from doorstep.models.shapley import Explainer
-from doorstep.operators import service, splitting
+from doorstep.operators import association, facts, frames, splitting
 from doorstep.operators.cleaning import clean_orders
 from doorstep.operators.frames import broadcast_if_small
+from doorstep.plans import sql_definition
 from doorstep.plans.business import queries as business
 from doorstep.plans.evaluation import queries as evaluation
 from doorstep.plans.exploration import queries as exploration
 from doorstep.settings import Fit, ForestSettings, GradientBoostingSettings
-from doorstep.sources.tables import read_tables
-from doorstep.sources.workspace import shared_folder
-from tests.support import random_orders, table
+from doorstep.sources.tables import read_table, read_tables
+from doorstep.sources.workspace import checkpointed, output_folder, shared_folder
+from tests.support import assert_matches_sql, random_orders, table, write_tables
 
 
 @pytest.fixture
@@ -90,42 +92,76 @@ def test_a_lookup_is_broadcast_only_if_it_proves_small(spark, plan_of):
         assert small.count() == large.count() == 50
 
 
-def test_a_placeholder_delivery_id_is_split_in_the_shared_join(
-    spark, small_dir, plan_of, monkeypatch
-):
-    deliveries, orders, restaurants = read_tables(spark, small_dir, *business.ORDER_TABLES)
-    hot = orders.dropna().first().delivery_id
-    placeholder = f"if(hash(delivery_id) % 3 = 0, '{hot}', delivery_id) AS delivery_id"
-    skewed = deliveries.selectExpr("* EXCEPT (delivery_id)", placeholder)
-    monkeypatch.setattr(service, "checkpointed", lambda rows: rows)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-    }
+@pytest.mark.parametrize(
+    "query",
+    [
+        business.time_by_area_cuisine_traffic,
+        business.top_revenue_areas,
+        business.courier_dashboard,
+        business.weekday_weekend_by_area,
+        business.traffic_weather_summary,
+    ],
+)
+def test_deliveries_and_orders_are_each_dealt_by_delivery_once(spark, tiny_dir, plan_of, query):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert plan_of(query(spark, tiny_dir)).count("hashpartitioning(delivery_id") == 2
+
+
+@pytest.fixture(scope="module")
+def skewed_dir(spark, small_dir, tmp_path_factory):
+    """A third of the deliveries have one id, and a third of the orders one restaurant."""
+    tables = {name: read_table(spark, small_dir, name) for name in business.ORDER_TABLES}
+    hot = tables["food_orders"].join(tables["restaurants"], "restaurant_id").dropna().first()
+    for name, key in [("deliveries", "delivery_id"), ("food_orders", "restaurant_id")]:
+        crowded = F.when(F.hash("delivery_id") % 3 == 0, hot[key]).otherwise(F.col(key))
+        tables[name] = tables[name].withColumn(key, crowded)
+    return write_tables(tmp_path_factory.mktemp("skewed"), **tables)
+
+
+def test_a_hot_delivery_and_a_hot_restaurant_are_split(spark, skewed_dir, monkeypatch):
+    monkeypatch.setattr(frames, "SMALL_INPUT_BYTES", 0)
+    deliveries, orders, restaurants = read_tables(spark, skewed_dir, *business.ORDER_TABLES)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
     with configured(spark, settings):
-        key_sets = ["recorded_at"], ["customer_area"]
-        sums, _ = service.ordered_delivery_sums_by_each(skewed, orders, restaurants, *key_sets)
-        sums.collect()
-        assert "skew=true" in plan_of(sums)
+        by_delivery = facts.order_facts(deliveries, orders, restaurants)
+        for joined in (by_delivery, facts.orders_with_restaurants(orders, restaurants)):
+            loads = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+            assert max(loads) < sum(loads) / 5
+        for query in (business.traffic_weather_summary, business.top_revenue_areas):
+            assert_matches_sql(query(spark, skewed_dir), skewed_dir, sql_definition(query.__name__))
+
+
+def test_the_association_matrix_scans_its_table_once(spark, tiny_dir, plan_of, monkeypatch):
+    plans = []
+
+    def noting_its_plan(rows):
+        plans.append(plan_of(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(association, "checkpointed", noting_its_plan)
+    plans.append(plan_of(exploration.association_matrix(spark, tiny_dir)))
+    assert "".join(plans).count("ReadSchema") == 1
 
 
 def test_training_survives_the_loss_of_all_cached_blocks(spark, monkeypatch):
     train = clean_orders(table(spark, "delivery_times", random_orders(200)))
-    fits = [Fit("forest", ForestSettings(3, 3, 2)), Fit("boosted", GradientBoostingSettings(25))]
+    fits = [Fit("forest", ForestSettings(3, 3, 2)), Fit("boosted", GradientBoostingSettings(2))]
     undisturbed = sorted(fit_models(train, fits).trees.collect())
-    for module, step in [(forest, "_split_open_nodes"), (boosting, "_add_stage")]:
+    monkeypatch.setattr(boosting, "BLOCK_CELLS", 0)
+    for module, step in [(forest, "_split_open_nodes"), (boosting, "_add_level")]:
 
         def after_a_loss(cells, state, original=getattr(module, step)):
             cells.table.unpersist(blocking=True)
-            original(cells, state)
+            return original(cells, state)
 
         monkeypatch.setattr(module, step, after_a_loss)
     assert sorted(fit_models(train, fits).trees.collect()) == undisturbed
 
 
+def test_results_are_kept_apart_from_checkpoints(spark):
+    assert not output_folder(spark, None, "job").startswith(shared_folder(spark))
+
+
 def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
     load = "import pickle, sys; sys.modules['doorstep'] = None; pickle.load(sys.stdin.buffer)"
     shipped = cloudpickle.dumps([Explainer, to_ensembles, Splitter])

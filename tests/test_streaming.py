@@ -6,9 +6,13 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from doorstep.models import scoring
 from doorstep.operators import couriers, delays
+from doorstep.operators.frames import stack_labelled
 from doorstep.plans.training.queries import save_model, score_requests
+from doorstep.session import concurrently
 from doorstep.sources.tables import read_table, read_tables
+from doorstep.sources.versioned import VersionedTable
 from doorstep.streaming.area_board import AreaBoard
 from doorstep.streaming.conditions import ConditionsSummary
 from doorstep.streaming.courier_trend import CourierTrend
@@ -136,3 +140,55 @@ def test_every_request_gets_one_response_across_restarts(spark, tiny_dir, tmp_pa
         job.start(feed, Pace(files_per_batch=1)).awaitTermination()
     expected = score_requests(spark, tiny_dir, saved, str(tmp_path / "batch"))
     assert_same_rows(tuples(job.result(), *expected.columns), expected.collect())
+
+
+def test_a_stream_scores_a_model_too_large_to_broadcast(spark, tiny_dir, tmp_path, monkeypatch):
+    saved, feed, output = (str(tmp_path / name) for name in ("model", "feed", "output"))
+    save_model(spark, tiny_dir, saved, "gradient_boosting")
+    expected = score_requests(spark, tiny_dir, saved, str(tmp_path / "batch"))
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_NODES", 100)
+    read_table(spark, tiny_dir, "eta_requests").write.parquet(feed)
+    job = RequestScoring(spark, output, saved)
+    job.start(feed).awaitTermination()
+    assert_same_rows(tuples(job.result(), *expected.columns), expected.collect())
+
+
+def test_files_read_and_rewritten_per_batch_stay_flat(spark, tmp_path, monkeypatch):
+    """Twenty batches each bring a new month, id range and courier range, and one late row."""
+    read, original = [], VersionedTable.read
+
+    def noting_files(stored, partitions=None):
+        rows = original(stored, partitions)
+        read.extend(rows.inputFiles())
+        return rows
+
+    def report(step, minute):
+        moment = datetime(2020 + step, 1, 1, 0, minute)
+        keys = {"delivery_id": f"D{step:02d}0000", "delivery_person_id": 4096 * step}
+        return keys | {"order_placed_at": moment, "recorded_at": moment}
+
+    monkeypatch.setattr(VersionedTable, "read", noting_files)
+    persons = [{"delivery_person_id": 4096 * step} for step in range(20)]
+    kitchens = table(spark, "restaurants", [{"restaurant_id": "R"}])
+    intake = DeliveryIntake(spark, f"{tmp_path}/intake")
+    trend = CourierTrend(spark, f"{tmp_path}/trend", table(spark, "delivery_persons", persons))
+    summary = ConditionsSummary(spark, f"{tmp_path}/summary", kitchens)
+
+    costs, n_files = [], 0
+    for step in range(20):
+        rows = [report(step, 0), report(0, step + 1)]
+        deliveries = table(spark, "deliveries", rows, delivery_time_min=30.0)
+        order = {"delivery_id": rows[0]["delivery_id"], "restaurant_id": "R"}
+        feeds = {"deliveries": deliveries, "orders": table(spark, "food_orders", [order])}
+        read.clear()
+        concurrently(
+            spark,
+            partial(intake.store, deliveries, step),
+            partial(trend.store, couriers.monthly_courier_times(deliveries), step),
+            partial(summary.store, stack_labelled(feeds, "feed"), step),
+        )
+        before, n_files = n_files, len(list(tmp_path.rglob("part-*.parquet")))
+        costs.append((len(read), n_files - before))
+    assert set(costs[1:]) == {costs[1]} and costs[1][0] == 5
+    assert intake.result().count() == summary.result().first().n_deliveries == 40
+    assert trend.result().count() == 20

@@ -1,11 +1,14 @@
 from collections import defaultdict
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from doorstep.models import forest, selection
+from doorstep.models import boosting, cells, forest, selection
+from doorstep.models.binning import fit_binning
 from doorstep.models.bootstrap import Bootstrap
 from doorstep.models.fitted import fit_models, load_models
 from doorstep.models.label_statistics import label_statistics
@@ -15,6 +18,8 @@ from doorstep.operators.splitting import IS_TEST, IS_TRAIN, assign_folds, split_
 from doorstep.plans.preparation.inputs import read_clean_orders
 from doorstep.plans.training import queries, tuning
 from doorstep.settings import (
+    ORDERS,
+    SEED,
     CategoricalBoostingSettings,
     FeatureSpec,
     Fit,
@@ -23,7 +28,15 @@ from doorstep.settings import (
     LinearSettings,
 )
 from tests import trees as plain
-from tests.support import assert_same_rows, by_key, random_orders, rmse, table, tuples
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    encode_by_hand,
+    random_orders,
+    rmse,
+    table,
+    tuples,
+)
 
 SMALL = {
     "forest": ForestSettings(trees=6, max_depth=7, min_samples_leaf=4),
@@ -84,36 +97,111 @@ def test_boosted_leaves_are_shrunken_means_of_the_rows_that_reach_them(orders, m
         residuals = residuals - tree.weight * reached
 
 
-def greedy_tree(x, residual, depth):
-    """Fitted values of the best tree found by trying every split on the rows themselves."""
-
-    def score(rows):
-        return residual[rows].sum() ** 2 / (rows.sum() + 1)
-
-    sides = [column <= value for column in x.T for value in np.unique(column)[:-1]]
-    left = max(sides, key=lambda side: score(side) + score(~side), default=None)
-    if depth == 0 or left is None or score(left) + score(~left) <= score(left | ~left):
-        return np.full(len(x), residual.sum() / (len(x) + 1))
-    fitted = np.empty(len(x))
-    for side in (left, ~left):
-        fitted[side] = greedy_tree(x[side], residual[side], depth - 1)
+def possible_splits(rows, features):
+    """Every way to part rows: at any number, with the missing on either side, or by levels."""
+    for column in (rows[name].to_numpy() for name in features):
+        if column.dtype == object:
+            first, *others = sorted(set(column))
+            subsets = (some for size in range(len(others)) for some in combinations(others, size))
+            yield from (np.isin(column, [first, *chosen]) for chosen in subsets)
+        else:
+            for value in np.unique(column[~np.isnan(column)]):
+                yield from (column <= value, ~(column > value))
+
+
+def greedy_tree(sides, target, weights, depth, l2=0, min_leaf=1):
+    """Fitted values of the tree found by trying every split on the rows themselves."""
+    n, total = weights.sum(), weights @ target
+    left_n, left_total = sides @ weights, sides @ (weights * target)
+    scores = left_total**2 / np.maximum(left_n + l2, 1)
+    scores += (total - left_total) ** 2 / np.maximum(n - left_n + l2, 1)
+    scores *= np.minimum(left_n, n - left_n) >= min_leaf
+    fitted = np.full(len(target), total / (n + l2))
+    if depth and scores.max() > total**2 / (n + l2) * (1 + 1e-12):
+        for own in (sides[scores.argmax()], ~sides[scores.argmax()]):
+            rest = sides[:, own], target[own], weights[own]
+            fitted[own] = greedy_tree(*rest, depth - 1, l2, min_leaf)
     return fitted
 
 
-def test_boosting_equals_the_textbook_when_the_grid_holds_every_split(spark):
-    random = np.random.default_rng(3)
-    x = random.integers(0, [12, 9, 5], size=(800, 3)).astype(float)
-    y = 3 * x[:, 0] + x[:, 1] * x[:, 2] + random.normal(0, 2, len(x))
+def assert_boosts_greedily(train, spec, depth):
+    rows = train.toPandas()
+    y, sides = rows[spec.label].to_numpy(), np.array([*possible_splits(rows, spec.features)])
     expected = np.full(len(y), y.mean())
-    for _ in range(25):
-        expected += 0.2 * greedy_tree(x, y - expected, 3)
+    for _ in range(8):
+        expected += 0.3 * greedy_tree(sides, y - expected, np.ones(len(y)), depth, l2=1)
+    fitted = fit_models(train, [Fit("boosted", GradientBoostingSettings(8, depth, 0.3))], spec)
+    predicted = tuples(fitted.predict(train, [spec.key]), spec.key, "y_pred")
+    assert_same_rows(predicted, zip(rows[spec.key].tolist(), expected), tolerance=1e-5)
+
+
+@pytest.fixture(scope="module")
+def untied(spark, tiny_dir):
+    """Orders whose distances fit the bins, with labels nudged so that no two splits tie."""
+    rounded = read_clean_orders(spark, tiny_dir).withColumn("distance_km", F.round("distance_km"))
+    return rounded.withColumn(ORDERS.label, F.col(ORDERS.label) + F.sin("order_id"))
+
+
+@pytest.mark.parametrize("depth", [3, 8])
+def test_boosting_equals_plain_greedy_boosting_on_the_seven_features(untied, depth):
+    assert_boosts_greedily(untied, ORDERS, depth)
+
+
+def test_boosting_equals_plain_greedy_boosting_on_sixteen_features(spark):
+    random, names = np.random.default_rng(3), tuple("abcdefghijklmnop")
+    x = random.integers(0, 40, size=(500, 16)).astype(float)
+    y = x.sum(axis=1) + x[:, 1] * x[:, 15] / 20 + random.normal(0, 2, len(x))
+    train = spark.createDataFrame(pd.DataFrame(x, columns=names).assign(id=range(len(x)), y=y))
+    assert_boosts_greedily(train, FeatureSpec("id", "y", names, ()), 4)
+
 
-    rows = [(key, *map(float, row)) for key, row in enumerate(np.column_stack([x, y]))]
-    train = spark.createDataFrame(rows, "id bigint, a double, b double, c double, y double")
-    fit = Fit("boosted", GradientBoostingSettings(trees=25, learning_rate=0.2))
-    fitted = fit_models(train, [fit], FeatureSpec("id", "y", ("a", "b", "c"), ()))
-    predicted = tuples(fitted.predict(train, ["id"]), "id", "y_pred")
-    assert_same_rows(predicted, enumerate(expected), tolerance=1e-5)
+def test_a_forest_tree_equals_a_brute_force_tree_on_its_bootstrap_weights(untied):
+    binning = fit_binning(untied, ORDERS)
+    cell = F.xxhash64(*binning.columns, F.lit(0), ORDERS.label).alias("cell")
+    rows = binning.with_bins(binning.encoding.impute(untied)).select("*", cell).toPandas()
+    weights = Bootstrap(np.ones(len(rows)), rows.cell.to_numpy(), SEED).draw(0)
+    inputs = encode_by_hand(rows, rows)
+    bins = [*binning.columns[:3], *inputs.columns[3:]]
+    sides = np.array([*possible_splits(inputs.join(rows[bins[:3]].astype(float)), bins)])
+    expected = greedy_tree(sides, rows[ORDERS.label].to_numpy(), weights, 6, min_leaf=5)
+
+    fitted = fit_models(untied, [Fit("forest", ForestSettings(1, 6, 5))])
+    predicted = dict(tuples(fitted.predict(untied, ["order_id"]), "order_id", "y_pred"))
+    drawn = weights > 0
+    assert rows.order_id.map(predicted)[drawn].tolist() == pytest.approx(expected[drawn])
+
+
+def test_boosting_level_by_level_gives_the_same_trees(orders, monkeypatch):
+    settings = GradientBoostingSettings(3, 2, 0.3), CategoricalBoostingSettings(2, 2, 0.3)
+    fits = [Fit("gradient", settings[0], held_out=1), Fit("symmetric", settings[1])]
+    side_by_side = trees_of(fit_models(orders.where(IS_TRAIN), fits))
+    monkeypatch.setattr(boosting, "BLOCK_CELLS", 0)
+    monkeypatch.setattr(boosting, "LEVELS_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(cells, "BLOCK_CELLS", 100)
+    monkeypatch.setattr(cells, "FAN_IN", 3)
+    assert trees_of(fit_models(orders.where(IS_TRAIN), fits)) == side_by_side
+
+
+def test_shifting_a_feature_far_from_zero_changes_no_prediction(orders, models):
+    shifted = orders.withColumn("distance_km", F.col("distance_km") + 1e6)
+    moved = fit_models(shifted.where(IS_TRAIN), FITS).predict(shifted, ["order_id"])
+    assert_same_rows(moved.collect(), models.predict(orders, ["order_id"]).collect())
+
+
+def test_the_bin_count_is_a_setting_and_bins_are_of_equal_rank(spark):
+    train = spark.range(1024).selectExpr("id", "1e9 + pow(id, 2) AS x", "id AS y")
+    fits = [Fit(str(n), GradientBoostingSettings(1, 9, 1.0, 0, max_bins=n)) for n in (4, 256)]
+    predicted = fit_models(train, fits, FeatureSpec("id", "y", ("x",), ())).predict(train, ["id"])
+    sizes = set(tuples(predicted.groupBy("model", "y_pred").count(), "model", "count"))
+    assert sizes == {("4", 256), ("256", 4)}
+
+
+def test_levels_with_equal_means_and_opposite_slopes_are_told_apart(spark):
+    train = spark.range(4000).selectExpr("id", "id DIV 2 % 40 AS x", "string(id % 2) AS kind")
+    train = train.withColumn("y", F.expr("50 + if(kind = '0', x, 39 - x)"))
+    fit = Fit("symmetric", CategoricalBoostingSettings())
+    fitted = fit_models(train, [fit], FeatureSpec("id", "y", ("x",), ("kind",)))
+    assert rmse([row.y_true - row.y_pred for row in fitted.predict_labelled(train).collect()]) < 4
 
 
 def test_delegated_subtrees_equal_those_grown_from_histograms(orders, models, monkeypatch):
@@ -186,12 +274,6 @@ def test_a_cohort_sees_a_level_without_its_own_labels():
     assert statistics.seen_as[0, 3] == statistics.unseen_like
 
 
-def test_levels_that_the_cohorts_rank_differently_are_not_told_apart():
-    n = np.full((2, 3), 100.0)
-    statistics = label_statistics(n, n * [[50, 53, 90], [52, 50, 90]])
-    assert statistics.seen_as.tolist() == [[1, 1, 2]] * 2
-
-
 def test_a_fold_is_predicted_without_its_own_labels(orders):
     marked = orders.withColumn("delivery_time_min", F.expr("if(fold = 2, 300, delivery_time_min)"))
     held_out = selection.cross_validate(marked, SMALL).toPandas()
