@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ _LEAST_RUN = 3
 _WORD = re.compile(r"[al]?gpl|[^\W\d_]+|\d+(?:\.\d+)*", re.IGNORECASE)
 _FILLERS = frozenset(["the", "a", "version", "v"])
 _NEGATIONS = frozenset(["not", "no", "never", "non", "neither", "nor"])
+_SENTENCE_END = re.compile(r"[.!?]|\n\s*\n|\n\W*[A-Z][a-z]")
 _DECISIVE = _NEGATIONS | {"lesser", "library", "affero", "noncommercial", "only", "except"}
 # With something to compress, even a short block is coded in the form in which savings show.
 _PADDING = bytes(128)
@@ -71,7 +73,8 @@ def scan_licenses(
     Both are empty for a text that is null or has no notice. Case, punctuation, line breaks and
     articles do not count. A long notice may differ from its template in the share ``tolerance`` of
     its words, but in no version number or word that changes its sense; one that follows a negation
-    is no notice. Where templates overlap, the one that saves most wins. Each must match ``cues``.
+    in its sentence is no notice. Where templates overlap, the one that saves most wins. Each must
+    match ``cues``.
     """
     if not all(re.search(cues, template.wording, re.IGNORECASE) for template in templates):
         raise ValueError("a template without a cue would never be found")
@@ -113,6 +116,8 @@ class Scanner:
             claimed = np.zeros(len(words), bool)
             for saved, template, first in sorted(self._winners(words), key=lambda win: -win[0]):
                 for start, stop, missing, added in self._confirmed(template, words, claimed, first):
+                    if _is_negated(text, words, places, start):
+                        continue
                     span = places[start][0], places[stop - 1][1]
                     passage = text[slice(*span)]
                     name = self._licenses[template]
@@ -164,8 +169,15 @@ class Scanner:
                 return
             start, stop = first + start, first + stop
             claimed[start:stop] = True
-            if not _NEGATIONS.intersection(words[max(start - 2, 0) : start]):
-                yield start, stop, missing, added
+            yield start, stop, missing, added
+
+
+def _is_negated(text: str, words: Sequence[str], places: Sequence[tuple], start: int) -> bool:
+    """Whether one of the two words before a notice is a negation in the same sentence."""
+    return any(
+        words[n] in _NEGATIONS and not _SENTENCE_END.search(text, places[n][1], places[start][1])
+        for n in range(max(start - 2, 0), start)
+    )
 
 
 def _differences(wording: list[str], block: list[str]) -> tuple[int, int, list[str], list[str]]:
@@ -191,7 +203,12 @@ def _words(text: str, start: int = 0, stop: int | None = None) -> list[tuple[str
 
 
 def _spelled(words: Sequence[str]) -> bytes:
-    return f" {' '.join(words)} ".encode()
+    """The words, each followed by its hash in place of a space.
+
+    The size of an entropy-coded block wavers by some bytes, which would drown what a few short
+    words save.
+    """
+    return b"".join(word + xxhash.xxh3_64_digest(word) for word in map(str.encode, words))
 
 
 def _compressor(dictionary: bytes | None) -> zstandard.ZstdCompressor:

@@ -37,6 +37,13 @@ def test_every_template_is_found_wherever_it_stands(scanner):
         assert finding.bytes_saved > 0
 
 
+@pytest.mark.parametrize("line, name", ONE_LINE_NOTICES.items())
+def test_a_notice_is_found_however_little_text_surrounds_it(scanner, line, name):
+    for seed in range(200):
+        text = f"{prose(seed % 25, seed)}.\n{line}"
+        assert [finding.license for finding in scanner.scan(text)] == [name]
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [
@@ -46,6 +53,9 @@ def test_every_template_is_found_wherever_it_stands(scanner):
         (f"{notice('ISC')}\n" * 12, ["ISC"] * 12),
         ("All rights reserved. " * 500, [ALL_RIGHTS_RESERVED] * 500),
         ("This file is not licensed under the MIT License.", []),
+        ("# This file is not\n# licensed under the MIT License.", []),
+        ("Warranty? No. Released under the MIT License.", ["MIT"]),
+        ("Stable: not\nReleased under the MIT License.", ["MIT"]),
         (notice("MIT").replace("is hereby", "is not"), []),
         (notice("GPL-3.0").replace("version 3", "version 7"), []),
         ("A driving license was checked with permission at MIT, where rights are reserved.", []),
