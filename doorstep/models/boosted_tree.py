@@ -19,7 +19,7 @@ Kind = Literal["number", "levels", "ranked levels"]
 
 @dataclass(frozen=True)
 class BoostedTree:
-    """Nodes level by level. A leaf is its own ``left`` child, and a right child follows its sibling.
+    """Nodes level by level. A leaf is its own ``left`` child; a right child follows its sibling.
 
     ``goes_right`` has a row per node and a column per bin of the node's feature. The nodes from
     ``first_open`` on are still to be decided.
@@ -57,10 +57,15 @@ class BoostedTree:
     def deepened(
         self, histograms: Sequence[np.ndarray], kinds: Sequence[Kind], rule: Rule
     ) -> "BoostedTree":
-        """Decide the open nodes, from each feature's counts and sums by node and bin."""
+        """Decide the open nodes, from each feature's counts and sums by node and bin.
+
+        A symmetric level takes its best split even if that gains nothing by itself, which opens the
+        way to an interaction. A node that no row reached stays a leaf.
+        """
         whole, rows = histograms[0].sum(axis=2), np.arange(self.n_open)
         unsplit = rule.score(*whole)
-        merit = MIN_RELATIVE_GAIN * (np.full(len(rows), unsplit.sum()) if rule.symmetric else unsplit)
+        least_gain = -np.inf if rule.symmetric else MIN_RELATIVE_GAIN * unsplit
+        merit = np.where(whole[0] > 0, least_gain, np.inf)
         feature, left = np.full(len(rows), -1), np.zeros_like(whole)
         goes_right = np.zeros((len(rows), self.goes_right.shape[1]), bool)
 
@@ -69,9 +74,11 @@ class BoostedTree:
                 running = lined_up.cumsum(axis=2)
                 rest = whole[:, :, None] - running
                 gains = rule.score(*running) + rule.score(*rest) - unsplit[:, None]
-                gains *= np.minimum(running[0], rest[0]) >= rule.min_leaf
+                smaller_side = np.minimum(running[0], rest[0])
+                gains *= smaller_side >= rule.min_leaf
                 if rule.symmetric:
-                    gains = np.broadcast_to(gains.sum(axis=0), gains.shape)
+                    shared = np.where(smaller_side.any(axis=0), gains.sum(axis=0), -np.inf)
+                    gains = np.broadcast_to(shared, gains.shape)
                 last = gains.argmax(axis=1)
                 if len(won := np.flatnonzero(gains[rows, last] > merit)):
                     merit[won], feature[won] = gains[won, last[won]], candidate

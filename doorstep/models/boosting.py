@@ -68,12 +68,12 @@ class _Booster:
         self.kinds: list[Kind] = []
         self.bin_of_code: list[np.ndarray] = []
         self.statistics: dict[str, LabelStatistics] = {}
-        for name, size, sums in zip(self.names, self.sizes, label_sums):
+        for feature, ((name, size), sums) in enumerate(zip(binning.sizes.items(), label_sums)):
             kind = "number" if name in binning.thresholds else "levels"
             bins = np.arange(sums.shape[1]) % size
             if kind == "levels" and recipe.rule.symmetric:
                 self.statistics[name] = found = label_statistics(*sums.reshape(2, -1, size))
-                kind, bins = "ranked levels", np.argsort(found.order)[found.seen_as.ravel()]
+                kind, bins, self.sizes[feature] = "ranked levels", found.fitting.ravel(), found.size
             self.kinds.append(kind)
             self.bin_of_code.append(bins)
 
@@ -134,8 +134,8 @@ class _Booster:
             # An unlisted level goes right, so the side meant for unseen levels is stored there.
             if name in self.statistics:
                 statistics = self.statistics[name]
-                goes_right = goes_right[np.argsort(statistics.order)]
-                flipped = not goes_right[statistics.unseen_like]
+                flipped = not goes_right[statistics.unseen]
+                goes_right = goes_right[statistics.final]
             else:
                 flipped = bool(tree.n[left] > tree.n[left + 1])
             levels = self.binning.encoding.levels[name]

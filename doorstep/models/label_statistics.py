@@ -2,8 +2,12 @@
 
 A mean that included a row's own label would leak it (Prokhorenkova et al., 2018). So rows are
 dealt into cohorts, and while fitting, a row's level has its mean over the other cohorts only.
+
+Levels are lined up by that mean, taken in steps, and within a step by their codes. Two levels thus
+never share a place, and noise does not shuffle those with equal means from cohort to cohort.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,32 +17,43 @@ COHORTS = 8
 # A level's mean is pulled towards the overall mean as if by this many more rows.
 _PRIOR_ROWS = 1.0
 
+_STEPS_PER_DEVIATION = 16
+
 
 @dataclass(frozen=True)
 class LabelStatistics:
-    """The levels in order of their final mean label, between which splits can fall.
+    """Places on a line of ``size``, between any two of which a split can fall.
 
-    Any other mean acts like a level on its side of every split. ``seen_as`` gives that level for
-    each cohort and level during the fit, and ``unseen_like`` for a level that training never had.
+    ``fitting`` has the place of each cohort and level during the fit, ``final`` that of each level
+    afterwards, and ``unseen`` that of a level which training never had.
     """
 
-    order: np.ndarray
-    seen_as: np.ndarray
-    unseen_like: int
+    fitting: np.ndarray
+    final: np.ndarray
+    unseen: int
+    size: int
 
 
 def label_statistics(n: np.ndarray, total: np.ndarray) -> LabelStatistics:
     """From the count and label sum of each cohort (rows) and level (columns)."""
-    level_n, level_total, prior = n.sum(axis=0), total.sum(axis=0), total.sum() / n.sum()
-
-    def mean(count: np.ndarray, label_sum: np.ndarray) -> np.ndarray:
-        return (label_sum + _PRIOR_ROWS * prior) / (count + _PRIOR_ROWS)
-
-    final, fitting = mean(level_n, level_total), mean(level_n - n, level_total - total)
-    order = np.argsort(final, kind="stable")
-    borders = (final[order][:-1] + final[order][1:]) / 2
-
-    # A mean that lies on a border stays with its own level, which keeps tied levels apart.
-    lowest, highest = (np.searchsorted(borders, fitting, side) for side in ("left", "right"))
-    seen_as = order[np.clip(np.argsort(order), lowest, highest)]
-    return LabelStatistics(order, seen_as, int(order[np.searchsorted(borders, prior)]))
+    n_levels, off_prior = n.shape[1], total - n * (total.sum() / n.sum())
+    step = _deviation(n, off_prior) / _STEPS_PER_DEVIATION or 1.0
+
+    def spots(count: np.ndarray, label_sum: np.ndarray) -> np.ndarray:
+        steps = np.rint(label_sum / (count + _PRIOR_ROWS) / step)
+        return steps * (n_levels + 1) + np.arange(n_levels)
+
+    level_n, level_sum = n.sum(axis=0), off_prior.sum(axis=0)
+    known = np.vstack([spots(level_n - n, level_sum - off_prior), spots(level_n, level_sum)])
+    line = np.unique(np.append(known, n_levels))
+    places = np.searchsorted(line, known)
+    return LabelStatistics(places[:-1], places[-1], int(np.searchsorted(line, n_levels)), len(line))
+
+
+def _deviation(n: np.ndarray, off_prior: np.ndarray) -> float:
+    """The label's standard deviation, by how the levels differ and the cohorts within a level."""
+    level_n = n.sum(axis=0)
+    between = (np.square(off_prior.sum(axis=0)) / np.maximum(level_n, 1)).sum()
+    within = max((np.square(off_prior) / np.maximum(n, 1)).sum() - between, 0)
+    freedom = np.count_nonzero(n) - np.count_nonzero(level_n)
+    return math.sqrt(between / n.sum() + within / max(freedom, 1))
