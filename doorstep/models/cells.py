@@ -52,6 +52,12 @@ class Block:
         cells = np.frombuffer(b"".join(packets), record)
         return cls(*(cells[name].T.copy() for name in record.names))
 
+    def packed(self, record: np.dtype) -> np.ndarray:
+        cells = np.empty(len(self.n), record)
+        for name in record.names:
+            cells[name] = getattr(self, name).T
+        return cells
+
     def outside(self, fold: int | None) -> np.ndarray:
         """1 for the cells that a model which holds this fold out may learn from, else 0."""
         return np.ones(len(self.fold)) if fold is None else (self.fold != fold).astype(float)
@@ -126,9 +132,7 @@ class Cells:
         record = np.dtype([*fields, ("fitted", "f8", (n_models,))])
 
         def repack(block: Block) -> Iterator[tuple]:
-            block, cells = replace(block, fitted=predict(block)), np.empty(len(block.n), record)
-            for name in record.names:
-                cells[name] = getattr(block, name).T
+            cells = replace(block, fitted=predict(block)).packed(record)
             for start in range(0, len(cells), _PACKET_CELLS):
                 yield (cells[start : start + _PACKET_CELLS].tobytes(),)
 

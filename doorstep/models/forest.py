@@ -3,13 +3,15 @@
 All requested forests share each pass, and those that differ only in tree count or depth share their
 trees, so cross-validation or a whole validation curve takes as many passes as one forest. Deep in a
 tree, histograms outweigh the cells that they describe. A node that has become small enough is then
-delegated: its cells are shuffled to one task, which finishes that subtree.
+delegated: its cells are shuffled to one task, which finishes that subtree for a grove of trees.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, lru_cache
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -38,8 +40,11 @@ from doorstep.sources.workspace import checkpointed
 # A level's histograms are summed in groups of this many nodes.
 _NODES_PER_GROUP = 32
 
-# No task is given more cells than this, nor more than a third of all cells.
-MAX_DELEGATED_CELLS = 2**20
+# No delegated node has more cells than this, nor more than a third of all cells.
+MAX_DELEGATED_CELLS = 2**18
+
+# A grove is the trees of this many bootstrap samples.
+GROVE_SAMPLES = 16
 
 # Delegating takes one more pass. This near the leaves, that pays only if most nodes are small.
 _FEW_LEVELS = 5
@@ -62,6 +67,10 @@ class _Tree:
     def rule(self) -> Rule:
         return Rule(self.fits[0].settings.min_samples_leaf)
 
+    @property
+    def grove(self) -> int:
+        return self.number // GROVE_SAMPLES
+
     @property
     def max_depth(self) -> int:
         return max(fit.settings.max_depth for fit in self.fits)
@@ -77,6 +86,14 @@ class _Sample(NamedTuple):
     paths: np.ndarray  # of the nodes in question
     node: np.ndarray  # which of them each cell is in; their count, if none
     n: np.ndarray  # how often each cell is drawn
+    grove: int
+
+    def members(self) -> dict[int, np.ndarray]:
+        """The drawn cells of each node, by its path."""
+        count = len(self.paths)
+        node = np.where(self.n > 0, self.node, count).astype(np.min_scalar_type(count))
+        ends = np.bincount(node, minlength=count)[:count].cumsum()
+        return dict(zip(self.paths.tolist(), np.split(np.argsort(node, kind="stable"), ends)))
 
 
 @dataclass
@@ -90,14 +107,14 @@ class _Woods:
     def has(self, mark: int) -> bool:
         return any(len(tree.marked(mark)) for tree in self.trees)
 
-    def samples(self, block: Block, mark: int) -> Iterator[_Sample]:
-        """The block as each tree sees it that has nodes with the mark.
+    def samples(self, block: Block, mark: int, grove: int | None = None) -> Iterator[_Sample]:
+        """The block as each tree, of one grove or all, sees it that has nodes with the mark.
 
         Trees that differ only in leaf size are the same until it matters, and share the work.
         """
         alike = defaultdict(list)
         for index, tree in enumerate(self.trees):
-            if len(tree.marked(mark)):
+            if grove in (None, tree.grove) and len(tree.marked(mark)):
                 shape = tree.nodes["split"].tobytes()
                 alike[tree.number, tree.fits[0].held_out, shape].append(index)
 
@@ -110,7 +127,7 @@ class _Woods:
             numbering[marked] = np.arange(len(marked))
             node = numbering.take(self.splitter.locate(tree.nodes, block.bins))
             n = draw(number) * outside(held_out)
-            yield _Sample(indexes, tree.nodes["path"][marked], node, n)
+            yield _Sample(indexes, tree.nodes["path"][marked], node, n, tree.grove)
 
 
 def fit_forests(
@@ -168,7 +185,7 @@ def _split_open_nodes(cells: Cells, woods: _Woods) -> None:
     def histograms(block: Block) -> Iterator[tuple]:
         """A block's histogram of each open node, followed by the node's number of cells."""
         bins, labels = JointBins(splitter, block.bins), block.total / block.n
-        for indexes, paths, node, n in woods.samples(block, OPEN):
+        for indexes, paths, node, n, _ in woods.samples(block, OPEN):
             histogram = bins.histogram(node, len(paths) + 1, n, n * labels)
             sizes = np.bincount(node, minlength=len(histogram))
             sums = np.column_stack([histogram.reshape(len(histogram), -1), sizes])[:-1]
@@ -206,30 +223,39 @@ def _split_open_nodes(cells: Cells, woods: _Woods) -> None:
 
 
 def _grow_delegated(cells: Cells, woods: _Woods) -> DataFrame:
-    """The subtree below each delegated node, grown by the task that gathers the node's cells."""
-    sampled = np.dtype([("bins", cells.record["bins"]), ("n", "f8"), ("label", "f8")])
+    """The subtree below each delegated node, grown by the task that gathers the node's cells.
+
+    The tops of a forest's trees are much alike. So a task takes the same node of a whole grove, is
+    sent each of their cells once, and draws every tree's sample from them itself.
+    """
+    record = cells.record
 
     def pieces(block: Block) -> Iterator[tuple]:
-        sample = np.empty(len(block.n), sampled)
-        sample["bins"], sample["label"] = block.bins.T, block.total / block.n
-        for indexes, paths, node, n in woods.samples(block, DELEGATED):
-            sample["n"], node[n == 0] = n, len(paths)
-            ends = np.bincount(node, minlength=len(paths))[: len(paths)].cumsum()
-            order = np.argsort(node.astype(np.min_scalar_type(len(paths))), kind="stable")
-            for path, members in zip(paths, np.split(sample.take(order[: ends[-1]]), ends[:-1])):
-                yield from ((index, path, members.tobytes()) for index in indexes)
-
-    def subtree(key: _Key, gathered: pa.Table) -> pa.Table:
-        index, path = (part.as_py() for part in key)
-        tree = woods.trees[index]
-        sample = np.frombuffer(b"".join(gathered["sample"].to_pylist()), sampled)
-        bins, n, total = sample["bins"].T.copy(), sample["n"].copy(), sample["n"] * sample["label"]
-        levels = tree.max_depth - depth_of(path)
-        nodes = woods.splitter.grow(path, levels, bins, n, total, tree.rule)
-        return pa.table({"tree": [index], "nodes": [nodes.tobytes()]})
-
-    scattered = cells.map_blocks(pieces, "tree bigint, path bigint, sample binary")
-    return cells.grouped(scattered, "tree", "path").applyInArrow(subtree, _PARTS)
+        packed = block.packed(record)
+        for grove, samples in groupby(woods.samples(block, DELEGATED), attrgetter("grove")):
+            wanted = defaultdict(list)
+            for sample in samples:
+                for path, members in sample.members().items():
+                    wanted[path].append(members)
+            for path, members in wanted.items():
+                yield grove, path, packed.take(np.unique(np.concatenate(members))).tobytes()
+
+    def subtrees(key: _Key, gathered: _Batches) -> _Batches:
+        grove, path = (part.as_py() for part in key)
+        block = Block.unpack((p for batch in gathered for p in batch["cells"].to_pylist()), record)
+        labels = block.total / block.n
+        for sample in woods.samples(block, DELEGATED, grove):
+            if (members := sample.members().get(path)) is None:
+                continue
+            bins, n = block.bins.take(members, axis=1), sample.n.take(members)
+            for index in sample.trees:
+                tree = woods.trees[index]
+                levels = tree.max_depth - depth_of(path)
+                nodes = woods.splitter.grow(path, levels, bins, n, n * labels[members], tree.rule)
+                yield pa.record_batch({"tree": [index], "nodes": [nodes.tobytes()]})
+
+    scattered = cells.map_blocks(pieces, "grove bigint, path bigint, cells binary")
+    return cells.grouped(scattered, "grove", "path").applyInArrow(subtrees, _PARTS)
 
 
 def _assemble(parts_by_tree: GroupedData, woods: _Woods) -> DataFrame:

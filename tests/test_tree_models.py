@@ -210,6 +210,22 @@ def test_delegated_subtrees_equal_those_grown_from_histograms(orders, models, mo
     assert trees_of(by_histograms)["forest"] == trees_of(models)["forest"]
 
 
+def test_trees_of_a_grove_share_the_cells_that_are_shuffled(orders, monkeypatch):
+    sent, grouped = [], cells.Cells.grouped
+
+    def noting_bytes(self, parts, *keys):
+        if "grove" in keys:
+            sent.append(parts.agg(F.sum(F.length("cells"))).first()[0])
+        return grouped(self, parts, *keys)
+
+    monkeypatch.setattr(cells.Cells, "grouped", noting_bytes)
+    fits = [Fit("forest", ForestSettings(trees=32, max_depth=12, min_samples_leaf=4))]
+    together = trees_of(fit_models(orders, fits))
+    monkeypatch.setattr(forest._Tree, "grove", property(lambda tree: tree.number))
+    assert trees_of(fit_models(orders, fits)) == together
+    assert sent[0] < sent[1] / 3
+
+
 def test_models_depend_on_neither_layout_nor_test_rows(orders, models):
     label = F.expr(f"if({IS_TEST}, 299, delivery_time_min)")
     changed = orders.withColumn("delivery_time_min", label).repartition(5)
@@ -269,9 +285,17 @@ def test_bootstrap_draws_are_poisson_and_independent_between_trees(rows_per_cell
 def test_a_cohort_sees_a_level_without_its_own_labels():
     n = np.array([[50.0, 50, 50, 1], [50, 50, 50, 0], [50, 50, 50, 0]])
     statistics = label_statistics(n, n * [90, 10, 50, 290])
-    assert statistics.order.tolist() == [1, 2, 0, 3] and statistics.unseen_like == 2
-    assert statistics.seen_as[:, 1:3].tolist() == [[1, 2]] * 3
-    assert statistics.seen_as[0, 3] == statistics.unseen_like
+    assert np.argsort(statistics.final).tolist() == [1, 2, 0, 3]
+    assert statistics.final[2] < statistics.unseen < statistics.final[0]
+    assert np.argsort(statistics.fitting[:, :3]).tolist() == [[1, 2, 0]] * 3
+    assert statistics.fitting[0, 3] == statistics.unseen - 1
+
+
+def test_no_two_levels_share_a_place_in_any_cohort():
+    n = np.full((8, 5), 40.0)
+    statistics = label_statistics(n, np.random.default_rng(2).normal(50 * n, 10 * np.sqrt(n)))
+    places = [set(own) for own in np.vstack([statistics.fitting, statistics.final]).T]
+    assert all(first.isdisjoint(second) for first, second in combinations(places, 2))
 
 
 def test_a_fold_is_predicted_without_its_own_labels(orders):
