@@ -103,15 +103,23 @@ def test_contributions_add_up_to_the_stored_trees_predictions(spark, tiny_dir, c
     assert_same_rows(score_stored_trees(spark, tiny_dir).collect(), expected)
 
 
-def test_stored_trees_predict_split_orders(spark, tiny_dir):
+def test_stored_trees_predict_what_a_plain_walk_does(spark, tiny_dir):
     trees = read_table(spark, tiny_dir, "model_trees").collect()
+    requests = by_key(read_table(spark, tiny_dir, "eta_requests"), "request_id")
+    scored = score_stored_trees(spark, tiny_dir).collect()
+    assert {row.model for row in scored} == set(TREE_MODELS)
+    for row in scored:
+        own = [tree for tree in trees if tree.model == row.model]
+        assert row.y_pred == pytest.approx(plain.predict(own, requests[row.request_id]))
+
+
+def test_a_model_predicts_both_sides_of_the_split_that_it_was_fitted_to(spark, tiny_dir):
     orders = by_key(read_table(spark, tiny_dir, "delivery_times"), "order_id")
-    tested = predict(spark, tiny_dir).where("dataset = 'Test'").collect()
-    assert {row.model for row in tested} == set(TREE_MODELS)
-    for row in tested:
-        own, order = [tree for tree in trees if tree.model == row.model], orders[row.order_id]
-        assert row.y_true == order.delivery_time_min
-        assert row.y_pred == pytest.approx(plain.predict(own, order))
+    predicted = predict(spark, tiny_dir).toPandas()
+    assert set(predicted.model) == {"lasso_regression"}
+    assert predicted.y_true.tolist() == [orders[n].delivery_time_min for n in predicted.order_id]
+    bias = (predicted.y_true - predicted.y_pred).groupby(predicted.dataset).mean().abs()
+    assert bias["Train"] < 1e-9 < bias["Test"]
 
 
 def mean_effects(rows):

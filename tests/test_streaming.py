@@ -188,7 +188,8 @@ def test_files_read_and_rewritten_per_batch_stay_flat(spark, tmp_path, monkeypat
             partial(summary.store, stack_labelled(feeds, "feed"), step),
         )
         before, n_files = n_files, len(list(tmp_path.rglob("part-*.parquet")))
-        costs.append((len(read), n_files - before))
-    assert set(costs[1:]) == {costs[1]} and costs[1][0] == 5
+        costs.append((len(set(read)), len(read), n_files - before))
+    # One file each of the seen keys, the months, the latest months, both sums and the summary.
+    assert set(costs[1:]) == {costs[1]} and costs[1][0] == 6
     assert intake.result().count() == summary.result().first().n_deliveries == 40
     assert trend.result().count() == 20
