@@ -36,8 +36,8 @@ MAX_BROADCAST_NODES = 500_000
 
 _PIECE_NODES = 500_000
 
-# Every node costs a few array operations per batch, so small batches are joined up to this size, and
-# up to the second where each batch has to read the pieces.
+# Every node costs a few array operations per batch, so small batches are joined up to this size,
+# and up to the second where each batch has to read the pieces.
 _ROWS_PER_BATCH, _ROWS_PER_READING = 30_000, 300_000
 
 # What some trees add for each row: under None to the prediction or base value, else to a feature.

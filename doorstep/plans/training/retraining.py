@@ -34,7 +34,7 @@ _DECISION = {
 
 @dataclass(frozen=True)
 class Policy:
-    """The last ``recent_months`` are recent. A difference counts beyond ``margin`` standard errors."""
+    """The last ``recent_months`` are recent. A gap counts beyond ``margin`` standard errors."""
 
     recent_months: int = 3
     margin: float = 2.0
