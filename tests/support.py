@@ -92,13 +92,10 @@ def rmse(errors):
 
 
 def duckdb_over(folder):
-    """A connection in which each table of a folder is a view."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            pattern = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {name} AS FROM '{pattern}'")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 
