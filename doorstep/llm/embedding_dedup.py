@@ -168,27 +168,34 @@ def _fit_quantizer(
 
 
 def _indexed(distinct: DataFrame, quantizer: Broadcast) -> DataFrame:
-    """Add the lists that a vector ``probes``, its ``codes`` and their ``error``."""
+    """Add the lists that a vector ``probes``, its ``codes`` and their ``error``.
+
+    The ``vector`` itself goes on as bytes, which reach a task far faster than an array does.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for mixed in batches:
             widths = mixed["width"].to_numpy()
             for width in np.unique(widths):
                 batch = mixed.filter(widths == width)
-                units = unit_length(_vectors(batch["embedding"]))
-                probes, codes, errors = quantizer.value.encode(units)
+                vectors = _vectors(batch["embedding"])
+                probes, codes, errors = quantizer.value.encode(unit_length(vectors))
+                if batch["embedding"].type.value_type == pa.float32():
+                    vectors = vectors.astype(np.float32)
+                batch = batch.drop_columns("embedding")
                 rows = np.arange(len(batch) + 1, dtype=np.int32)
                 added = [
+                    binary_array(vectors.ravel(), rows * width),
                     pa.ListArray.from_arrays(rows * probes.shape[1], probes.ravel()),
                     binary_array(codes.ravel(), rows * codes.shape[1]),
                     errors,
                 ]
-                names = [*batch.column_names, "probes", "codes", "error"]
+                names = [*batch.column_names, "vector", "probes", "codes", "error"]
                 yield pa.record_batch([*batch.columns, *added], names)
 
     rows = distinct.select("node", "copies", "embedding", F.size("embedding").alias("width"))
-    schema = f"{rows.schema.toDDL()}, probes array<int>, codes binary, error float"
-    return rows.mapInArrow(encode, schema)
+    added_columns = "vector binary, probes array<int>, codes binary, error float"
+    return rows.mapInArrow(encode, f"node long, copies long, width int, {added_columns}")
 
 
 def _tiles(indexed: DataFrame, block_rows: int) -> DataFrame:
@@ -223,8 +230,9 @@ def _seated(members: DataFrame, queries: DataFrame) -> DataFrame:
 
 
 def _tile_links(tile: pa.Table, quantizer: Quantizer, threshold: float) -> pa.Table:
-    ids, vectors = tile["node"].to_numpy(), _vectors(tile["embedding"].combine_chunks())
-    asks = tile["is_query"].to_numpy()
+    ids, asks = tile["node"].to_numpy(), tile["is_query"].to_numpy()
+    packed = text_bytes(tile["vector"].combine_chunks())[0].reshape(len(ids), -1)
+    vectors = packed.view(f"f{packed.shape[1] // tile['width'][0].as_py()}")
     queries, members = np.flatnonzero(asks), np.flatnonzero(~asks)
     if not len(queries) or not len(members):
         return summarise_links(members[:0], queries[:0], ids, tile["copies"].to_numpy())
@@ -245,5 +253,6 @@ def _tile_links(tile: pa.Table, quantizer: Quantizer, threshold: float) -> pa.Ta
         meets_again |= probed[:, None] == homes
     near &= ~meets_again | (ids[members, None] < ids[queries])
 
-    i, j = np.nonzero(near & (_cosines(vectors[members], vectors[queries]) >= threshold))
+    cosines = _cosines(*(vectors[side].astype(np.float64) for side in (members, queries)))
+    i, j = np.nonzero(near & (cosines >= threshold))
     return summarise_links(members[i], queries[j], ids, tile["copies"].to_numpy())

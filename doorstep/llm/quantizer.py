@@ -11,6 +11,8 @@ _CODEBOOK_SAMPLE = 8192
 _TRIAL_PAIRS = 8192
 _LLOYD_STEPS = 6
 _SCORES_AT_ONCE = 2**20
+# The lookup tables of this many queries stay in the processor's cache.
+_QUERIES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -50,12 +52,14 @@ class Quantizer:
     def squared_distances(self, list_id: int, codes: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """From each coded member of a list to each query, which is not coded, by table lookup."""
         residuals = _resized(queries, self.centroids.shape[1]) - self.centroids[list_id]
-        total = np.tile(np.square(residuals).sum(1), (len(codes), 1))
-        for part, codebook, code in zip(_subspaces(residuals), self.codebooks, codes.T):
-            table = (-2 * codebook) @ part.T
-            table += np.square(codebook).sum(1, keepdims=True)
-            total += table.take(code, axis=0)
-        return total
+        codes, doubled, distances = codes.T.astype(np.intp), -2 * self.codebooks, []
+        coded_norms = np.take_along_axis(np.square(self.codebooks).sum(2), codes, 1).sum(0)
+        for some in np.split(residuals, range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE)):
+            total = np.add.outer(coded_norms, np.square(some).sum(1))
+            for part, codebook, code in zip(_subspaces(some), doubled, codes):
+                total += (codebook @ part.T).take(code, axis=0)
+            distances.append(total)
+        return np.hstack(distances)
 
     def _probes_needed(
         self, points: np.ndarray, threshold: float, recall: float, random: np.random.Generator
