@@ -26,10 +26,16 @@ class Quantizer:
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_lists: int, threshold: float, recall: float) -> "Quantizer":
-        """Fit on unit vectors, with probes enough to find ``recall`` of pairs at the threshold."""
+        """Fit on unit vectors, with probes enough to find ``recall`` of pairs at the threshold.
+
+        Up to a quarter of the sample is set aside for that trial: a vector that has shaped its own
+        centroid is easier to find than the rest of the table will be.
+        """
         random = np.random.default_rng(0)
         width = _SUBSPACE_WIDTH * math.ceil(sample.shape[1] / _SUBSPACE_WIDTH)
         points = _resized(random.permutation(sample), width)
+        n_unseen = min(len(points) // 4, _TRIAL_PAIRS)
+        unseen, points = points[: max(n_unseen, 1)], points[n_unseen:]
         centroids = _without_twins(_k_means(points, n_lists), threshold)
         directions = unit_length(centroids)
 
@@ -37,7 +43,7 @@ class Quantizer:
         residuals = few - centroids[_nearest(few, directions)[:, 0]]
         codebooks = np.stack([_k_means(part, _CODEWORDS) for part in _subspaces(residuals)])
         fitted = cls(directions, centroids, codebooks)
-        return replace(fitted, n_probes=fitted._probes_needed(points, threshold, recall, random))
+        return replace(fitted, n_probes=fitted._probes_needed(unseen, threshold, recall, random))
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's nearest lists (its own first), its codes, and how far off those are."""
@@ -64,14 +70,18 @@ class Quantizer:
     def _probes_needed(
         self, points: np.ndarray, threshold: float, recall: float, random: np.random.Generator
     ) -> int:
-        """Turn vectors towards others by the threshold's angle, and see which lists they reach."""
+        """Pair vectors with copies turned by the threshold's angle. Either may find the other."""
         start, goal = points[random.integers(len(points), size=(2, _TRIAL_PAIRS))]
         aside = unit_length(goal - start * (start * goal).sum(1, keepdims=True))
         turned = threshold * start + math.sqrt(1 - threshold**2) * aside
-        reached = (start * self.directions[_nearest(turned, self.directions)[:, 0]]).sum(1)
-        places = [(self.directions @ point >= at - 1e-6).sum() for point, at in zip(start, reached)]
+        places = np.minimum(self._places(start, turned), self._places(turned, start))
         return max(int(np.quantile(places, recall, method="higher")), 1)
 
+    def _places(self, queries: np.ndarray, members: np.ndarray) -> list[int]:
+        """How many lists each query has to probe to reach that of its member."""
+        reached = (queries * self.directions[_nearest(members, self.directions)[:, 0]]).sum(1)
+        return [(self.directions @ query >= at - 1e-6).sum() for query, at in zip(queries, reached)]
+
 
 def unit_length(vectors: np.ndarray) -> np.ndarray:
     norms = np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -40,6 +40,21 @@ def test_table_distances_are_within_the_coding_error_of_true_ones(vectors):
     assert quantizer.n_probes < len(quantizer.centroids) and errors.mean() < 0.5
 
 
+@pytest.mark.parametrize("rows_per_list", [8, 100])
+def test_probes_suffice_for_unseen_pairs_at_the_threshold(rows_per_list):
+    random, n_lists = np.random.default_rng(1), 200
+    sample = unit_length(random.normal(size=(rows_per_list * n_lists, 64)))
+    quantizer = Quantizer.fit(sample, n_lists, threshold=0.95, recall=0.999)
+
+    first, goal = (unit_length(random.normal(size=(20_000, 64))) for _ in range(2))
+    aside = unit_length(goal - first * (first * goal).sum(1, keepdims=True))
+    second = 0.95 * first + math.sqrt(1 - 0.95**2) * aside
+    own, other = (quantizer.encode(side)[0] for side in (first, second))
+    met = (own == other[:, :1]).any(1) | (other == own[:, :1]).any(1)
+    assert met.mean() >= 0.998
+    assert quantizer.n_probes <= n_lists / 20
+
+
 def test_recall_against_brute_force(spark, vectors):
     close = unit_length(vectors) @ unit_length(vectors).T >= 0.95
     expected = links_and_components(range(len(vectors)), lambda a, b: close[a, b])
@@ -72,7 +87,7 @@ def test_odd_rows(spark):
     assert linked == {0: (2, 0), 1: (2, 0), 2: (2, 0), 4: (1, 4), 99: (1, 4)}
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None)]])
-def test_no_usable_rows(spark, rows):
+@pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [0.5, 2.0])]])
+def test_nothing_to_compare(spark, rows):
     found = embedding_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
     assert tuples(found) == [(1, 0, 1, True)] * len(rows)
