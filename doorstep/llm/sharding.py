@@ -10,9 +10,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorstep.llm.steps import settled
-from doorstep.operators.frames import broadcast_if_small
+from doorstep.operators.frames import BROADCAST_ROWS
 from doorstep.sources import files
+from doorstep.sources.workspace import checkpointed
 
 SHARD_BYTES = 16 * 2**20
 SHARD_COLUMNS = ("shard_id", "depth", "shard_rows", "shard_bytes", "oversized")
@@ -38,9 +38,9 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "doc
         _address(key).alias("address"),
         F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
     )
-    levels = _directory_levels(settled(rows.drop("row")), max_bytes)
+    levels = _directory_levels(checkpointed(rows.drop("row")), max_bytes)
     for depth, slots in levels.items():
-        named = broadcast_if_small(slots.selectExpr("slot", f"shard AS shard_{depth}"))
+        named = _broadcast_if_few(slots.selectExpr("slot", f"shard AS shard_{depth}"))
         rows = rows.withColumn("slot", _prefix(depth)).join(named, "slot", "left")
     shard = F.coalesce(*(f"shard_{depth}" for depth in levels))
     row = F.col("row").withField("n_bytes", F.col("n_bytes"))
@@ -89,14 +89,19 @@ def _directory_levels(sizes: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
         wanted = math.ceil(math.log2(largest / max_bytes)) + 2
         depth = min(top + min(max(wanted, _LEAST_STEP), _GREATEST_STEP), _ADDRESS_BITS)
         sizes = sizes.withColumn("slot", _prefix(depth))
-        slots = settled(_slots(sizes, top, depth, max_bytes))
+        slots = checkpointed(_slots(sizes, top, depth, max_bytes))
         levels[depth] = slots.where("shard IS NOT NULL")
         crowded = slots.where("shard IS NULL")
         largest = crowded.agg(F.max("slot_bytes")).first()[0]
         if largest is None:
             return levels
-        sizes = settled(sizes.join(broadcast_if_small(crowded.select("slot")), "slot", "left_semi"))
-        top = depth
+        deeper = sizes.join(_broadcast_if_few(crowded.select("slot")), "slot", "left_semi")
+        sizes, top = checkpointed(deeper), depth
+
+
+def _broadcast_if_few(slots: DataFrame) -> DataFrame:
+    """Slots are checkpointed and of fixed width, so a count is cheap and bounds their size."""
+    return F.broadcast(slots) if slots.count() <= BROADCAST_ROWS else slots
 
 
 def _slots(sizes: DataFrame, top: int, depth: int, max_bytes: int) -> DataFrame:
