@@ -52,7 +52,11 @@ def test_probes_suffice_for_unseen_pairs_at_the_threshold(rows_per_list):
     own, other = (quantizer.encode(side)[0] for side in (first, second))
     met = (own == other[:, :1]).any(1) | (other == own[:, :1]).any(1)
     assert met.mean() >= 0.998
-    assert quantizer.n_probes <= n_lists / 20
+
+    orders = [np.argsort(-side @ quantizer.directions.T) for side in (first, second)]
+    meets = (orders[0] == orders[1][:, :1]) | (orders[1] == orders[0][:, :1])
+    fewest = np.quantile(meets.argmax(1) + 1, 0.999, method="higher")
+    assert abs(quantizer.n_probes - fewest) <= 1
 
 
 def test_recall_against_brute_force(spark, vectors):
