@@ -6,6 +6,7 @@ from itertools import chain, count
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.functions.names import quoted
+from doorstep.sources import files
 from doorstep.sources.schemas import Columns, conform, ddl
 
 # RFC 4180: inner quotes are doubled, a backslash is an ordinary character, and spaces are data.
@@ -23,6 +24,7 @@ _ROWS_PER_FILE = 1_000_000
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the CSV table at ``path``. Every file has a header, and a null is an empty field."""
+    files.require_replaceable(rows.sparkSession, path)
     (
         rows.write.mode("overwrite")
         .partitionBy(*partition_by)

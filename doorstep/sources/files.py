@@ -1,11 +1,17 @@
 """Small metadata files on whatever file system a path names (local, HDFS or an object store)."""
 
 import json
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# What a table's folder may hold: data files, partitions, checksums, markers and committers' drafts.
+_TABLE_ENTRY = re.compile(
+    r"part-.+|.+=.*|\..+\.crc|_[A-Z_]+(\.json)?|_temporary|__magic.*|\.spark-staging-.+"
+)
+
 
 def join(folder: str, *names: str) -> str:
     """A path below a folder, which may be a URI."""
@@ -31,6 +37,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds more than a table written by Spark, lest a write delete it."""
+    foreign = [name for name in list_names(spark, path) if not _TABLE_ENTRY.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"cannot replace {path}: {min(foreign)} is no part of a table")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

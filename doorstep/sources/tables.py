@@ -48,6 +48,7 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the Parquet table at ``path``, with a folder per value of ``partition_by``."""
+    files.require_replaceable(rows.sparkSession, path)
     (
         rows.write.mode("overwrite")
         .partitionBy(*partition_by)

@@ -13,7 +13,7 @@ from doorstep.plans.ingestion import jobs, loads
 from doorstep.sources import files, uploads
 from doorstep.sources.csv_files import distinct_names, read_csv, store_csv
 from doorstep.sources.schemas import TABLES, SchemaError
-from doorstep.sources.tables import read_table
+from doorstep.sources.tables import read_table, store_parquet
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -255,3 +255,19 @@ def test_a_version_cannot_be_published_twice(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.publish_json(spark, str(tmp_path / "1.json"), {})
     assert files.read_json(spark, str(tmp_path / "1.json")) == {"value": math.pi}
+
+
+@pytest.mark.parametrize("store", [store_parquet, store_csv])
+def test_a_write_replaces_a_table_but_nothing_else(spark, tmp_path, store):
+    rows, path = spark.range(4).selectExpr("id", "id % 2 AS side"), tmp_path / "report"
+    store(rows, str(path))
+    store(rows, str(path), ["side"])
+    (path / "_temporary").mkdir()
+    assert store(rows.where("id = 0"), str(path)).count() == 1
+
+    notes = path / "notes.txt"
+    notes.write_text("keep")
+    for target in (path, notes, tmp_path):
+        with pytest.raises(FileExistsError):
+            store(rows, str(target))
+    assert notes.read_text() == "keep"
