@@ -1,27 +1,24 @@
-"""Interleaving sources at target weights by Pfair scheduling (Baruah et al., 1996).
+"""Interleaving sources at target weights.
 
-The mix is a row of slots that each take one block of one source. With weight ``w``, a source's
-block ``k`` (from 0) is released at slot ``floor(k / w)`` and due before slot ``ceil((k + 1) / w)``.
-Every slot goes to the released block with the earliest deadline. All deadlines are then met, so
-after any number of slots each source is less than one block away from its share.
-
-With whole-number weights the order repeats after as many slots as they sum to. One such period is
-worked out from the weights alone; each document then finds its slot by arithmetic.
+The mix is a row of slots that each take one block of one source, in the order that
+:mod:`doorstep.llm.pfair` works out from the weights alone. After any number of slots, each source
+is less than one block away from its share. Documents are numbered within their source, which gives
+their block, and a join gives its slot.
 """
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.llm.pfair import Pfair, timetable
 from doorstep.llm.steps import numbered, one_row_per_id, settled
 from doorstep.operators.frames import collect_at_most, join_null_safe, small_frame
 
 BLOCK_DOCS = 4
-MAX_PERIOD = 2**16
+MAX_SOURCES = 2**16
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None, int]:
@@ -46,13 +43,13 @@ def mix_sources(
 
     A source's documents are shuffled by ``seed`` and cut into blocks of ``block_docs``; its last
     block may be short. The mix ends at the first slot whose source has no block left. Rows that it
-    does not reach are not ``selected`` and have no ``slot``; ``place`` orders those within a slot.
-    The other columns are ``doc_id``, ``source``, ``weight``, ``epoch``, ``block``, ``release`` and
-    ``deadline``.
+    does not reach are not ``selected`` and have no ``slot``, ``release`` or ``deadline``; ``place``
+    orders the rows of a slot. The other columns are ``doc_id``, ``source``, ``weight``, ``epoch``
+    and ``block``.
 
     A null source is a source of its own, and one without a weight gets none. Weights are relative
-    among the sources that have documents, and are rounded down to parts of ``MAX_PERIOD`` if their
-    proportions are finer than that. Of equal deadlines, the source that sorts first goes first.
+    among the sources that have documents, and are never rounded. Of equal deadlines, the source
+    that sorts first goes first. More than ``MAX_SOURCES`` sources are an error.
     """
     if block_docs < 1 or epochs < 1 or not all(0 <= w < math.inf for w in weights.values()):
         raise ValueError("block_docs and epochs must be positive, and no weight may be negative")
@@ -60,23 +57,12 @@ def mix_sources(
     rows = settled(one_row_per_id(docs, content="source").select("doc_id", "source"))
     sizes = _source_sizes(rows)
     parts = _whole_parts([weights.get(source, 0) for source in sizes])
-    period, turns = sum(parts), pfair_turns(parts)
-
-    def slot_of(source: int, block: int) -> int:
-        return block // parts[source] * period + turns[source][block % parts[source]]
-
-    supplies = [math.ceil(size * epochs / block_docs) for size in sizes.values()]
-    end = min((slot_of(s, supply) for s, supply in enumerate(supplies) if parts[s]), default=0)
-
+    supplies = [-(-size * epochs // block_docs) for size in sizes.values()]
+    total = sum(parts) or 1
     sources = small_frame(
         spark,
-        [(name, code, size, parts[code]) for code, (name, size) in enumerate(sizes.items())],
-        {"source": "string", "code": "int", "n_docs": "long", "parts": "long"},
-    )
-    timetable = small_frame(
-        spark,
-        [(code, turn, slot) for code, own in enumerate(turns) for turn, slot in enumerate(own)],
-        {"code": "int", "turn": "long", "slot_in_period": "long"},
+        zip(sizes, range(len(sizes)), sizes.values(), (part / total for part in parts)),
+        {"source": "string", "code": "long", "n_docs": "long", "weight": "double"},
     )
     shuffled = numbered(rows, "source", F.xxhash64("doc_id", F.lit(seed)))
     return (
@@ -84,20 +70,18 @@ def mix_sources(
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("number", F.expr("epoch * n_docs + number"))
         .withColumn("block", F.expr(f"number DIV {block_docs}"))
-        .withColumn("turn", F.try_mod("block", "parts"))
-        .join(F.broadcast(timetable), ["code", "turn"], "left")
-        .withColumn("slot", F.expr(f"block DIV nullif(parts, 0) * {period} + slot_in_period"))
+        .join(_slots_while_supplied(spark, parts, supplies), ["code", "block"], "left")
         .selectExpr(
             "doc_id",
             "source",
-            f"parts / {max(period, 1)} AS weight",
+            "weight",
             "epoch",
             "block",
-            f"block * {period} DIV nullif(parts, 0) AS release",
-            f"((block + 1) * {period} + parts - 1) DIV nullif(parts, 0) AS deadline",
-            f"if(slot < {end}, slot, NULL) AS slot",
+            "release",
+            "deadline",
+            "slot",
             f"int(number % {block_docs}) AS place",
-            f"ifnull(slot < {end}, false) AS selected",
+            "slot IS NOT NULL AS selected",
         )
     )
 
@@ -109,30 +93,27 @@ def mixed_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     return rows.join(chosen, "doc_id").orderBy("slot", "place").select("row.*")
 
 
-def pfair_turns(parts: Sequence[int]) -> list[list[int]]:
-    """For each source, its slots within a period of ``sum(parts)``, earliest deadline first."""
-    period, turns = sum(parts), [[] for _ in parts]
-    unreleased, ready = [(0, source) for source, part in enumerate(parts) if part], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source = heapq.heappop(unreleased)
-            deadline = -(-(len(turns[source]) + 1) * period // parts[source])
-            heapq.heappush(ready, (deadline, source))
-        _, source = heapq.heappop(ready)
-        turns[source].append(slot)
-        heapq.heappush(unreleased, (len(turns[source]) * period // parts[source], source))
-    return turns
+def _slots_while_supplied(
+    spark: SparkSession, parts: Sequence[int], supplies: Sequence[int]
+) -> DataFrame:
+    """The timetable up to the first slot that asks a source for more blocks than it has."""
+    rule = Pfair(parts)
+    horizon = min((rule.deadline(code, supplies[code]) for code in rule.parts), default=0)
+    slots = settled(timetable(spark, parts, horizon))
+    lacking = small_frame(spark, enumerate(supplies), {"code": "long", "block": "long"})
+    (end,) = slots.join(F.broadcast(lacking), ["code", "block"]).agg(F.min("slot")).first()
+    return slots.where(F.col("slot") < (end or 0))
 
 
 def _source_sizes(docs: DataFrame) -> dict[str | None, int]:
-    counts = collect_at_most(docs.groupBy("source").count(), MAX_PERIOD, "sources")
+    counts = collect_at_most(docs.groupBy("source").count(), MAX_SOURCES, "sources")
     return dict(sorted(counts, key=lambda row: (row[0] is not None, row[0])))
 
 
 def _whole_parts(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the proportions of the weights, summing to a period at most."""
+    """The smallest whole numbers in exactly the proportions of the weights."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact) or 1
     shares = [weight / total for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
-    return [math.floor(share * period) for share in shares]
+    period = math.lcm(*(share.denominator for share in shares))
+    return [int(share * period) for share in shares]

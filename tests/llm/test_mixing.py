@@ -1,11 +1,14 @@
+import math
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from doorstep.llm import queries
-from doorstep.llm.mixing import mix_sources, mixed_documents, pfair_turns, tempered_weights
+from doorstep.llm.mixing import mix_sources, mixed_documents, tempered_weights
+from doorstep.llm.pfair import Pfair, timetable
 from tests.llm.corpus import ODD_IDS, documents, odd_documents
 from tests.support import tuples
 
@@ -20,12 +23,46 @@ def assert_fair(order, weights):
         assert all(abs(served[s] - slots * weight) < 1 - 1e-9 for s, weight in weights.items())
 
 
+def earliest_deadline_first(parts, n_slots):
+    weights, served = [Fraction(part, sum(parts)) for part in parts], Counter()
+    for slot in range(n_slots):
+        released = [(s, w) for s, w in enumerate(weights) if w and served[s] // w <= slot]
+        deadline, source = min((math.ceil((served[s] + 1) / w), s) for s, w in released)
+        yield slot, source, served[source], served[source] // weights[source], deadline
+        served[source] += 1
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 60), min_size=1, max_size=12).filter(any))
 def test_no_source_is_ever_a_whole_block_from_its_share(parts):
-    slots = sorted((slot, source) for source, own in enumerate(pfair_turns(parts)) for slot in own)
-    assert [slot for slot, _ in slots] == list(range(sum(parts)))
-    assert_fair([s for _, s in slots] * 2, {s: part / sum(parts) for s, part in enumerate(parts)})
+    slots, order, *_ = zip(*Pfair(parts).turns(0, 2 * sum(parts), {}))
+    assert slots == tuple(range(2 * sum(parts)))
+    assert_fair(order, {s: part / sum(parts) for s, part in enumerate(parts)})
+
+
+@settings(deadline=None)
+@given(
+    st.lists(st.integers(0, 9) | st.integers(0, 3000), min_size=1, max_size=12).filter(any),
+    st.integers(0, 200),
+)
+def test_a_stretch_goes_on_as_a_run_from_the_first_slot_would(parts, start):
+    rule, stop = Pfair(parts), start + 40
+    resumed = rule.turns(start, stop, rule.last_backlogs(0, start))
+    assert list(resumed) == list(earliest_deadline_first(parts, stop))[start:]
+
+
+@pytest.mark.parametrize("parts", [[700, 0, 211, 211, 53, 2, 1], [10**30 + 1, 10**29, 7], [1]])
+def test_tasks_side_by_side_give_the_order_of_a_single_run(spark, parts):
+    found = sorted(tuples(timetable(spark, parts, 3_001, stretch_slots=100)))
+    assert found == list(earliest_deadline_first(parts, 3_001))
+
+
+def test_a_tiny_source_gets_its_turn_in_a_large_corpus(spark):
+    source = "CASE WHEN id = 0 THEN 'rare' WHEN id % 3 = 0 THEN 'books' ELSE 'web' END AS source"
+    docs = spark.range(200_000).selectExpr("id AS doc_id", source)
+    schedule = mix_sources(docs, dict(docs.groupBy("source").count().collect()), block_docs=1)
+    figures = schedule.selectExpr("count_if(selected)", "count(DISTINCT slot)", "max(slot) + 1")
+    assert tuples(figures) == [(200_000,) * 3]
 
 
 @pytest.fixture(scope="module")
