@@ -27,7 +27,7 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None,
     A source weighs its number of documents, but what it has beyond the mean source counts only to
     the power ``exponent``: with 0.5, nine times the mean size weighs three times the mean.
     """
-    sizes = _source_sizes(docs)
+    sizes = _source_sizes(_sources_by_id(docs))
     mean = sum(sizes.values()) / max(len(sizes), 1)
     return {s: min(n, math.ceil(mean * (n / mean) ** exponent)) for s, n in sizes.items()}
 
@@ -54,7 +54,7 @@ def mix_sources(
     if block_docs < 1 or epochs < 1 or not all(0 <= w < math.inf for w in weights.values()):
         raise ValueError("block_docs and epochs must be positive, and no weight may be negative")
     spark = docs.sparkSession
-    rows = settled(one_row_per_id(docs, content="source").select("doc_id", "source"))
+    rows = settled(_sources_by_id(docs))
     sizes = _source_sizes(rows)
     parts = _whole_parts([weights.get(source, 0) for source in sizes])
     supplies = [-(-size * epochs // block_docs) for size in sizes.values()]
@@ -105,6 +105,10 @@ def _slots_while_supplied(
     return slots.where(F.col("slot") < (end or 0))
 
 
+def _sources_by_id(docs: DataFrame) -> DataFrame:
+    return one_row_per_id(docs.select("doc_id", "source"), content="source")
+
+
 def _source_sizes(docs: DataFrame) -> dict[str | None, int]:
     counts = collect_at_most(docs.groupBy("source").count(), MAX_SOURCES, "sources")
     return dict(sorted(counts, key=lambda row: (row[0] is not None, row[0])))

@@ -98,6 +98,11 @@ def test_tempering_trims_only_large_sources(corpus):
     assert tempered_weights(corpus) == SIZES | {"web": 492}
 
 
+def test_repeated_rows_add_no_weight(corpus):
+    repeated = corpus.union(corpus.where("source = 'books'"))
+    assert tempered_weights(repeated) == tempered_weights(corpus)
+
+
 def test_odd_rows_and_no_weights(spark):
     docs = odd_documents(spark)
     schedule = mix_sources(docs, {"web": 1, "books": 1, None: 1})
