@@ -5,7 +5,7 @@ over rows.
 """
 
 from collections.abc import Sequence
-from itertools import combinations, product
+from itertools import chain, combinations, product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -163,18 +163,23 @@ def association_matrix(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
 def _cell_moments(
     rows: DataFrame, categorical: Sequence[str], pairs: Sequence[tuple[str, str]]
 ) -> DataFrame:
-    """The ``count`` of each combination of levels, and the ``moments`` of pairs of numbers."""
+    """The ``count`` of each combination of levels, and the ``moments`` of pairs of numbers.
+
+    Rows that lack different numbers go to different cells. A number's moments then serve all of its
+    pairs, which keeps the aggregate narrow enough for Spark to compile it.
+    """
 
     def moments(x: str, y: str) -> str:
-        both = f"FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"
-        return f"""struct(count(*) {both} AS n, avg({x}) {both} AS x, avg({y}) {both} AS y,
-            var_pop({x}) {both} AS xx, var_pop({y}) {both} AS yy, covar_pop({x}, {y}) AS xy,
-            min({x}) {both} AS x_lo, max({x}) {both} AS x_hi,
-            min({y}) {both} AS y_lo, max({y}) {both} AS y_hi)"""
+        covariance = f"var_pop({x})" if x == y else f"covar_pop({x}, {y})"
+        return f"""struct(least(count({x}), count({y})) AS n, avg({x}) AS x, avg({y}) AS y,
+            var_pop({x}) AS xx, var_pop({y}) AS yy, {covariance} AS xy,
+            min({x}) AS x_lo, max({x}) AS x_hi, min({y}) AS y_lo, max({y}) AS y_hi)"""
 
+    levels = list(map(quoted, categorical))
+    gaps = [F.expr(f"{as_number(name)} IS NULL") for name in dict.fromkeys(chain(*pairs))]
     listed = ", ".join(moments(as_number(x), as_number(y)) for x, y in pairs)
     figures = F.expr("count(*) AS count"), F.expr(f"array({listed}) AS moments")
-    return rows.groupBy(*map(quoted, categorical)).agg(*figures)
+    return rows.groupBy(*levels, *gaps).agg(*figures).select(*levels, "count", "moments")
 
 
 def _about_origins(cells: DataFrame) -> DataFrame:

@@ -121,6 +121,24 @@ def test_constant_and_far_off_columns(spark):
     assert sorted(cells) == [("1", "1", 74), ("1", "20", 73)]
 
 
+def test_each_pair_of_the_matrix_uses_all_rows_that_have_both_values(spark):
+    rows = spark.range(300, numPartitions=3).selectExpr(
+        "id",
+        "string(id % 4) AS kind",
+        "if(id % 3 = 0, NULL, sin(id) + id % 4) AS a",
+        "if(id % 5 = 0, double('NaN'), sin(id) + cos(id * 7)) AS b",
+        "if(id % 7 < 2, NULL, id % 8) AS c",
+    )
+    spec, frame = FeatureSpec("id", "label", ("a", "b", "c"), ("kind",)), rows.toPandas()
+    found = by_key(association.association_matrix(rows, spec), "feature_a", "feature_b")
+    for first, second in ["ab", "ac", "bc"]:
+        assert found[first, second].association == pytest.approx(frame[first].corr(frame[second]))
+    for name in spec.numeric:
+        known = frame.dropna(subset=name)
+        ratio = known.groupby("kind")[name].transform("mean").std() / known[name].std()
+        assert found["kind", name].association == pytest.approx(ratio)
+
+
 def test_job_returns_the_figures_of_its_written_reports(spark, tiny_dir, tmp_path):
     jobs.eda_report(spark, tiny_dir, str(tmp_path), FeatureSpec(categorical=("weather",)))
     assert spark.read.parquet(str(tmp_path / "association_matrix")).count() == 16
