@@ -89,8 +89,8 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     """The selected documents, with their columns as they were, in the order of the mix."""
     rows = one_row_per_id(docs, content="source").select("doc_id", F.struct("*").alias("row"))
-    chosen = schedule.where("selected").select("doc_id", "slot", "place")
-    return rows.join(chosen, "doc_id").orderBy("slot", "place").select("row.*")
+    chosen = schedule.where("selected").selectExpr("doc_id AS chosen_id", "slot", "place")
+    return rows.join(chosen, F.expr("doc_id = chosen_id")).orderBy("slot", "place").select("row.*")
 
 
 def _slots_while_supplied(
@@ -106,7 +106,8 @@ def _slots_while_supplied(
 
 
 def _sources_by_id(docs: DataFrame) -> DataFrame:
-    return one_row_per_id(docs.select("doc_id", "source"), content="source")
+    """Aliases make these new columns, which Spark cannot confuse with those of ``docs``."""
+    return one_row_per_id(docs.selectExpr("doc_id AS doc_id", "source AS source"), content="source")
 
 
 def _source_sizes(docs: DataFrame) -> dict[str | None, int]:

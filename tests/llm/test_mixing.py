@@ -94,6 +94,12 @@ def test_the_mix_depends_on_the_seed_and_not_on_partitioning(corpus):
     assert order(corpus.repartition(3), 0) == first != order(corpus, 1)
 
 
+def test_a_schedule_shares_no_column_with_its_documents(corpus):
+    frames = corpus, mix_sources(corpus, WEIGHTS)
+    own, scheduled = (frame._jdf.queryExecution().analyzed().outputSet() for frame in frames)
+    assert own.intersect(scheduled).isEmpty()
+
+
 def test_tempering_trims_only_large_sources(corpus):
     assert tempered_weights(corpus) == SIZES | {"web": 492}
 
