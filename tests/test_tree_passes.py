@@ -49,6 +49,17 @@ def test_more_boosted_trees_take_no_more_queries_over_the_cells(train, monkeypat
     assert queries[0] == queries[1]
 
 
+def test_deep_boosted_trees_are_the_same_and_do_not_travel_in_the_plan(train, monkeypatch, capsys):
+    fits = [Fit(str(depth), GradientBoostingSettings(2, depth, 0.3, 0)) for depth in (2, 5, 10)]
+    expected = trees(train, fits)
+    assert max(len(tree.nodes) for tree in expected) > 255
+    treat_as_large(monkeypatch)
+    found = fit_models(train, fits).trees
+    found.explain()
+    assert "LocalTableScan" not in capsys.readouterr().out
+    assert sorted(found.collect()) == expected
+
+
 def test_passes_cope_with_many_levels_missing_numbers_and_crowded_cells(spark, monkeypatch):
     rows = spark.range(6000).selectExpr(
         "id",
