@@ -2,7 +2,7 @@
 
 import pytest
 
-from doorstep.models import boosting, cells
+from doorstep.models import boosting, cells, residuals
 from doorstep.models.fitted import fit_models
 from doorstep.operators.cleaning import clean_orders
 from doorstep.operators.splitting import IS_TRAIN, assign_folds
@@ -60,6 +60,23 @@ def test_deep_boosted_trees_are_the_same_and_do_not_travel_in_the_plan(train, mo
     assert sorted(found.collect()) == expected
 
 
+def test_a_long_sequence_of_trees_is_checkpointed_only_now_and_then(train, monkeypatch):
+    fits = [Fit(str(n), CategoricalBoostingSettings(n, depth)) for n, depth in [(5, 3), (2, 10)]]
+    expected, saved, add_level = trees(train, fits), [], boosting._add_level
+
+    def noting_checkpoints(state, growing):
+        completed = add_level(state, growing)
+        saved.append(state.table.isCheckpointed())
+        return completed
+
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(boosting, "_add_level", noting_checkpoints)
+    monkeypatch.setattr(boosting, "LEVELS_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(residuals, "UPDATES_PER_CHECKPOINT", 8)
+    assert trees(train, fits) == expected
+    assert [level for level, is_saved in enumerate(saved) if is_saved] == [8, 16]
+
+
 def test_passes_cope_with_many_levels_missing_numbers_and_crowded_cells(spark, monkeypatch):
     rows = spark.range(6000).selectExpr(
         "id",
