@@ -77,6 +77,19 @@ def test_a_long_sequence_of_trees_is_checkpointed_only_now_and_then(train, monke
     assert [level for level, is_saved in enumerate(saved) if is_saved] == [8, 16]
 
 
+def test_folds_part_no_cells_for_boosters_that_hold_none_out(spark, monkeypatch):
+    counts, boost = [], boosting._boost_side_by_side
+
+    def counted(folded, boosters):
+        counts.append(folded.count)
+        return boost(folded, boosters)
+
+    monkeypatch.setattr(boosting, "_boost_side_by_side", counted)
+    rows = spark.range(700).selectExpr("id", "id % 7 AS x", "id AS y", "int(id % 5) AS fold")
+    fit_models(rows, [Fit("a", GradientBoostingSettings(1))], FeatureSpec("id", "y", ("x",), ()))
+    assert counts == [7]
+
+
 def test_passes_cope_with_many_levels_missing_numbers_and_crowded_cells(spark, monkeypatch):
     rows = spark.range(6000).selectExpr(
         "id",
