@@ -90,6 +90,20 @@ def test_folds_part_no_cells_for_boosters_that_hold_none_out(spark, monkeypatch)
     assert counts == [7]
 
 
+def test_a_fold_model_keeps_residuals_only_for_the_rows_it_learns_from(train, monkeypatch):
+    fits = [Fit(str(fold), CategoricalBoostingSettings(2, 1), fold) for fold in range(5)]
+    expected, kept, add_level = trees(train, fits), set(), boosting._add_level
+
+    def counted(state, growing):
+        kept.add(state.table.map(lambda sheet: int(sheet[1].sum()) * len(sheet[2])).sum())
+        return add_level(state, growing)
+
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(boosting, "_add_level", counted)
+    assert trees(train, fits) == expected
+    assert kept == {4 * train.count()}
+
+
 def test_passes_cope_with_many_levels_missing_numbers_and_crowded_cells(spark, monkeypatch):
     rows = spark.range(6000).selectExpr(
         "id",
