@@ -117,3 +117,20 @@ def test_passes_cope_with_many_levels_missing_numbers_and_crowded_cells(spark, m
     expected = trees(rows, fits, spec)
     treat_as_large(monkeypatch)
     assert trees(rows, fits, spec) == expected
+
+
+def test_a_fit_that_is_stopped_leaves_no_residuals_cached(train, monkeypatch):
+    tables, add_level = [], boosting._add_level
+
+    def stopping(state, growing):
+        tables.append(state.table)
+        if len(tables) == 3:
+            raise InterruptedError
+        return add_level(state, growing)
+
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(boosting, "_add_level", stopping)
+    monkeypatch.setattr(boosting, "LEVELS_PER_CHECKPOINT", 1)
+    with pytest.raises(InterruptedError):
+        fit_models(train, [Fit("a", GradientBoostingSettings(2))])
+    assert not any(kept.is_cached for kept in tables)
