@@ -10,6 +10,7 @@ from doorstep.settings import (
     CategoricalBoostingSettings,
     FeatureSpec,
     Fit,
+    ForestSettings,
     GradientBoostingSettings,
 )
 from doorstep.sources.workspace import checkpointed
@@ -134,3 +135,22 @@ def test_a_fit_that_is_stopped_leaves_no_residuals_cached(train, monkeypatch):
     with pytest.raises(InterruptedError):
         fit_models(train, [Fit("a", GradientBoostingSettings(2))])
     assert not any(kept.is_cached for kept in tables)
+
+
+@pytest.fixture
+def histograms_sent(monkeypatch):
+    sent, grouped = [], cells.Cells.grouped
+
+    def counted(self, parts, *keys):
+        if "first" in keys:
+            sent.append(parts.count())
+        return grouped(self, parts, *keys)
+
+    monkeypatch.setattr(cells.Cells, "grouped", counted)
+    return sent
+
+
+def test_identical_forest_trees_send_one_histogram(train, histograms_sent):
+    fits = [Fit(str(leaf), ForestSettings(3, 1, leaf)) for leaf in (1, 200)]
+    assert sorted(trees(train, fits[:1]) + trees(train, fits[1:])) == trees(train, fits)
+    assert len(set(histograms_sent)) == 1
