@@ -2,7 +2,7 @@
 
 import pytest
 
-from doorstep.models import boosting, cells, residuals
+from doorstep.models import boosting, cells, forest, residuals
 from doorstep.models.fitted import fit_models
 from doorstep.operators.cleaning import clean_orders
 from doorstep.operators.splitting import IS_TRAIN, assign_folds
@@ -154,3 +154,13 @@ def test_identical_forest_trees_send_one_histogram(train, histograms_sent):
     fits = [Fit(str(leaf), ForestSettings(3, 1, leaf)) for leaf in (1, 200)]
     assert sorted(trees(train, fits[:1]) + trees(train, fits[1:])) == trees(train, fits)
     assert len(set(histograms_sent)) == 1
+
+
+def test_a_forest_adds_up_its_runs_of_cells_before_the_shuffle(train, histograms_sent, monkeypatch):
+    fits = [Fit(str(fold), ForestSettings(2, 2, 5), fold) for fold in (None, 0, 3)]
+    monkeypatch.setattr(cells, "_PACKET_CELLS", 20)
+    expected = trees(train, fits)
+    monkeypatch.setattr(cells, "BLOCK_CELLS", 30)
+    monkeypatch.setattr(forest, "_RUN_CELLS", 30)
+    assert trees(train, fits) == expected
+    assert histograms_sent[:2] == histograms_sent[2:]
