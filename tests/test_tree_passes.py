@@ -2,7 +2,7 @@
 
 import pytest
 
-from doorstep.models import boosting, cells, forest, residuals
+from doorstep.models import boosting, cells, ensemble, forest, residuals
 from doorstep.models.fitted import fit_models
 from doorstep.operators.cleaning import clean_orders
 from doorstep.operators.splitting import IS_TRAIN, assign_folds
@@ -14,6 +14,7 @@ from doorstep.settings import (
     GradientBoostingSettings,
 )
 from doorstep.sources.workspace import checkpointed
+from tests import trees as plain
 from tests.support import random_orders, table
 
 
@@ -27,7 +28,7 @@ def treat_as_large(monkeypatch):
     monkeypatch.setattr(boosting, "BLOCK_CELLS", 0)
     monkeypatch.setattr(cells, "BLOCK_CELLS", 200)
     monkeypatch.setattr(cells, "_PACKET_CELLS", 20)
-    monkeypatch.setattr(cells, "FAN_IN", 4)
+    monkeypatch.setattr(cells, "FAN_IN", 3)
 
 
 def trees(train, fits, *spec):
@@ -164,3 +165,20 @@ def test_a_forest_adds_up_its_runs_of_cells_before_the_shuffle(train, histograms
     monkeypatch.setattr(forest, "_RUN_CELLS", 30)
     assert trees(train, fits) == expected
     assert histograms_sent[:2] == histograms_sent[2:]
+
+
+def test_the_top_of_a_large_tree_is_applied_to_all_rows_at_once(train, monkeypatch):
+    saved = fit_models(train, [Fit("forest", ForestSettings(2, 20, 1))]).trees.toArrow()
+    assert min(map(len, saved["nodes"])) > ensemble.SMALL_TREE_NODES
+    walked, walk = [], ensemble.walk_small_tree
+
+    def counted(splits, goes_right):
+        walked.append(len(splits))
+        return walk(splits, goes_right)
+
+    monkeypatch.setattr(ensemble, "walk_small_tree", counted)
+    (model,), (rows,) = ensemble.to_ensembles(saved), train.toArrow().combine_chunks().to_batches()
+    listed = saved.to_pylist()
+    expected = [plain.predict(listed, row) for row in rows.to_pylist()]
+    assert model.predict(*model.outcomes(rows)).tolist() == pytest.approx(expected)
+    assert walked == [63, 63]
