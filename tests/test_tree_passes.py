@@ -182,3 +182,39 @@ def test_the_top_of_a_large_tree_is_applied_to_all_rows_at_once(train, monkeypat
     expected = [plain.predict(listed, row) for row in rows.to_pylist()]
     assert model.predict(*model.outcomes(rows)).tolist() == pytest.approx(expected)
     assert walked == [63, 63]
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    made, histograms = [], residuals.Residuals.histograms
+
+    def counted(self, requests):
+        made.append(requests)
+        return histograms(self, requests)
+
+    monkeypatch.setattr(residuals.Residuals, "histograms", counted)
+    return made
+
+
+def test_most_boosted_trees_take_a_single_pass(train, passes, monkeypatch):
+    fits = [Fit("a", CategoricalBoostingSettings(20)), Fit("b", CategoricalBoostingSettings(6, 5))]
+    expected = trees(train, fits)
+    treat_as_large(monkeypatch)
+    assert trees(train, fits) == expected
+    assert 20 <= len(passes) < 36
+
+
+def test_a_wrong_forecast_changes_no_tree_and_takes_no_extra_pass(train, passes, monkeypatch):
+    fits = [Fit("a", GradientBoostingSettings(4), 2), Fit("b", CategoricalBoostingSettings(4))]
+    expected, histogram = trees(train, fits), boosting.Forecast.histogram
+
+    def misleading(self, tree):
+        sums = histogram(self, tree)
+        if tree.depth or len(passes) % 2:
+            sums[:, 1] = sums[:, 1, ::-1] * (sums[:, 0] > 0)
+        return sums
+
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(boosting.Forecast, "histogram", misleading)
+    assert trees(train, fits) == expected
+    assert 8 <= len(passes) <= 12
