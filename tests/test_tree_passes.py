@@ -218,3 +218,32 @@ def test_a_wrong_forecast_changes_no_tree_and_takes_no_extra_pass(train, passes,
     monkeypatch.setattr(boosting.Forecast, "histogram", misleading)
     assert trees(train, fits) == expected
     assert 8 <= len(passes) <= 12
+
+
+def test_the_forests_of_all_folds_add_up_a_cell_once(train, monkeypatch):
+    added, add, map_blocks = [], forest.Tally.add, cells.Cells.map_blocks
+
+    def counted(self, joint, place, weights):
+        added.append(len(weights))
+        add(self, joint, place, weights)
+
+    def also_here(self, work, schema):
+        if "first" in schema:
+            block = cells.Block.unpack((row.cells for row in self.table.collect()), self.record)
+            added.clear()
+            assert len(list(work(block))) == 6
+            assert sum(added) == self.count
+        return map_blocks(self, work, schema)
+
+    monkeypatch.setattr(forest, "MAX_DELEGATED_CELLS", 0)
+    monkeypatch.setattr(forest.Tally, "add", counted)
+    monkeypatch.setattr(cells.Cells, "map_blocks", also_here)
+    trees(train, [Fit(str(fold), ForestSettings(1, 3, 5), fold) for fold in (None, *range(5))])
+    assert added
+
+
+def test_a_fold_forest_is_the_same_alone_and_among_the_others(train, monkeypatch):
+    fits = [Fit(str(fold), ForestSettings(3, 6, 3), fold) for fold in (None, *range(5))]
+    alone = trees(train, fits[3:4])
+    monkeypatch.setattr(forest, "MAX_DELEGATED_CELLS", 0)
+    assert [tree for tree in trees(train, fits) if tree.model == fits[3].name] == alone
