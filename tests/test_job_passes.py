@@ -36,3 +36,9 @@ def test_an_analysis_makes_its_run_in_few_passes(spark, tiny_dir, passes):
     figures = QUERIES["analyze_training_run"](spark, tiny_dir, parameters=SHORT)
     assert figures.select("report").distinct().count() == 5
     assert TREES <= len(passes) <= LEVELS * 2 / 3
+
+
+def test_the_boosters_of_a_whole_run_share_few_passes(spark, tiny_dir, passes):
+    assert QUERIES["train_and_report"](spark, tiny_dir, parameters=SHORT).count() == 8
+    assert passes[:TREES] == [2 * (1 + SHORT.folds)] * TREES
+    assert len(passes) <= LEVELS * 2 / 3
