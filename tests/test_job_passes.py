@@ -42,3 +42,20 @@ def test_the_boosters_of_a_whole_run_share_few_passes(spark, tiny_dir, passes):
     assert QUERIES["train_and_report"](spark, tiny_dir, parameters=SHORT).count() == 8
     assert passes[:TREES] == [2 * (1 + SHORT.folds)] * TREES
     assert len(passes) <= LEVELS * 2 / 3
+
+
+def test_a_decayed_model_is_challenged_in_few_passes(spark, tiny_dir, tmp_path, passes):
+    orders = spark.read.parquet(f"{tiny_dir}/delivery_times.parquet")
+    orders.write.parquet(str(tmp_path / "delivery_times.parquet"))
+    # A log made up for the test, of a model that has lately been half an hour off.
+    orders.where("delivery_time_min IS NOT NULL").selectExpr(
+        "order_id",
+        "'lasso_regression' AS model",
+        "if(order_id % 5 = 0, 'Test', 'Train') AS dataset",
+        "double(delivery_time_min) AS y_true",
+        "double(delivery_time_min + if(hash(order_id) % 4 = 0, 1, 30)) AS y_pred",
+        "to_timestamp_ntz(if(hash(order_id) % 4 = 0, '2024-01-15', '2025-06-15')) AS ordered_at",
+    ).write.parquet(str(tmp_path / "logged_predictions.parquet"))
+    decision = QUERIES["retrain_on_decay"](spark, str(tmp_path), parameters=SHORT).collect()
+    assert [row.role for row in decision if row.is_champion] == ["challenger"]
+    assert TREES <= len(passes) <= LEVELS * 2 / 3
