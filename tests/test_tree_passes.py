@@ -247,3 +247,20 @@ def test_a_fold_forest_is_the_same_alone_and_among_the_others(train, monkeypatch
     alone = trees(train, fits[3:4])
     monkeypatch.setattr(forest, "MAX_DELEGATED_CELLS", 0)
     assert [tree for tree in trees(train, fits) if tree.model == fits[3].name] == alone
+
+
+@pytest.mark.parametrize("label, width", [("50 + id % 7", 4), ("1 + (id % 7 - 3) * 100000", 8)])
+def test_a_pass_reads_four_bytes_per_model_where_that_is_exact(spark, monkeypatch, label, width):
+    rows = spark.range(700).selectExpr("id", "id % 7 AS x", f"{label} AS y")
+    fits, spec = [Fit("a", CategoricalBoostingSettings(3, 2))], FeatureSpec("id", "y", ("x",), ())
+    expected, widths, add_level = trees(rows, fits, spec), set(), boosting._add_level
+
+    def measured(state, growing):
+        widths.update(state.table.map(lambda sheet: sheet[2][0].itemsize).collect())
+        return add_level(state, growing)
+
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(boosting, "_add_level", measured)
+    monkeypatch.setattr(boosting, "LEVELS_PER_CHECKPOINT", 1)
+    assert trees(rows, fits, spec) == expected
+    assert max(widths) == width
