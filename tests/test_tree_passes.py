@@ -1,5 +1,6 @@
 """What the passes over large tables cost, and that they grow the trees that small tables get."""
 
+import numpy as np
 import pytest
 
 from doorstep.models import boosting, cells, ensemble, forest, residuals
@@ -264,3 +265,20 @@ def test_a_pass_reads_four_bytes_per_model_where_that_is_exact(spark, monkeypatc
     monkeypatch.setattr(boosting, "LEVELS_PER_CHECKPOINT", 1)
     assert trees(rows, fits, spec) == expected
     assert max(widths) == width
+
+
+def test_all_features_of_a_boosted_node_are_weighed_at_once(monkeypatch):
+    calls, score = [], boosting.Rule.score
+
+    def counted(self, n, total):
+        calls[-1] += 1
+        return score(self, n, total)
+
+    monkeypatch.setattr(boosting.Rule, "score", counted)
+    histogram = np.array([[[5.0, 5, 5, 0]], [[-9, -8, 17, 0]]])
+    for features in (1, 20):
+        calls.append(0)
+        root = boosting.BoostedTree.leaf(4)
+        tree = root.deepened([histogram] * features, ["number"] * features, boosting.Rule(1))
+        assert (tree.feature[0], tree.n.tolist()) == (0, [15, 10, 5])
+    assert calls[0] == calls[1]
