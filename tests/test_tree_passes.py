@@ -282,3 +282,15 @@ def test_all_features_of_a_boosted_node_are_weighed_at_once(monkeypatch):
         tree = root.deepened([histogram] * features, ["number"] * features, boosting.Rule(1))
         assert (tree.feature[0], tree.n.tolist()) == (0, [15, 10, 5])
     assert calls[0] == calls[1]
+
+
+@pytest.mark.parametrize("cohorts", [1, 8])
+def test_any_set_of_a_few_levels_is_told_by_comparisons(cohorts):
+    class ComparedOnly(np.ndarray):
+        tobytes = None
+
+    codes = np.arange(7 * cohorts, dtype=np.uint8).view(ComparedOnly)
+    outcome = residuals.outcomes([codes])
+    for chosen in range(1, 2**7 - 1):
+        sides = [chosen >> level & 1 for level in range(7)] * cohorts
+        assert outcome((0, bytes(sides))).tolist() == sides
