@@ -147,7 +147,7 @@ class ModellingRun:
             wanted = (name for name in names if name in to_fit)
             concurrently(self.spark, *(partial(self._save_model, models, name) for name in wanted))
 
-        fitted = fit_models(train, fits, self.spec, self.parameters.seed, when_fitted=save)
+        fitted = fit_models(train, fits, self.spec, self.parameters.seed, save, boost_last=True)
         self.fitted += to_fit
         if to_score:
             self._save_scores(train, to_score, fitted.only(fitted.held_out))
