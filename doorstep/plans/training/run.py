@@ -26,12 +26,13 @@ from doorstep.operators.frames import small_frame
 from doorstep.operators.splitting import IS_TEST, IS_TRAIN, assign_folds
 from doorstep.plans.explanation.jobs import publish_reports, tree_reports
 from doorstep.plans.preparation.inputs import order_columns, read_clean_orders
-from doorstep.session import concurrently
+from doorstep.session import concurrently, unsorted_writes
 from doorstep.settings import DEFAULTS, MODELS, TREE_MODELS, Fit, Parameters
 from doorstep.sources import files, ledger
 from doorstep.sources.csv_files import distinct_names, read_written_csv, write_csv
 from doorstep.sources.schemas import ddl
 from doorstep.sources.tables import table_path, write_parquet
+from doorstep.sources.workspace import checkpointed
 
 STAGES = ("prepare", "train", "predict", "report")
 
@@ -70,9 +71,10 @@ class ModellingRun:
             raise ValueError(f"{first} comes after {last}")
         # Scores take five more fits per tree model, so they are not made only in order to predict.
         train = partial(self._train, with_scores=(first, last) != ("predict", "predict"))
-        for position, step in enumerate([self._prepare, train, self._predict, self._report]):
-            if position <= end:
-                step(reuse=resume or position < start)
+        with unsorted_writes(self.spark):
+            for position, step in enumerate([self._prepare, train, self._predict, self._report]):
+                if position <= end:
+                    step(reuse=resume or position < start)
 
     def inputs(self) -> DataFrame:
         """The prepared orders, with their ``dataset`` and ``fold``."""
@@ -184,18 +186,23 @@ class ModellingRun:
     def _report(self, reuse: bool) -> None:
         if reuse and self._is_current("reports", self.settings):
             return
-        models = self.models()
-        reports = {
-            "model_summary": model_summary(self.predictions(), list(self.settings)),
-            "training_scores": self.scores().hint("rebalance"),
-        }
+        summary, reports = concurrently(
+            self.spark,
+            lambda: checkpointed(model_summary(self.predictions(), list(self.settings))),
+            self._feature_reports,
+        )
+        reports |= {"model_summary": summary, "training_scores": self.scores().hint("rebalance")}
+        with ledger.making(self.spark, self.path("reports"), self._ingredients(self.settings)):
+            publish_reports(reports, self.path("reports"))
+
+    def _feature_reports(self) -> dict[str, DataFrame]:
+        models, reports = self.models(), {}
         if models.linear:
             reports["coefficients"] = explanation.coefficient_table(self.spark, models.linear)
         if models.trees is not None:
             tested = self.inputs().where(IS_TEST)
             reports |= tree_reports(models.trees, tested, self.spec.key, self.spec)
-        with ledger.making(self.spark, self.path("reports"), self._ingredients(self.settings)):
-            publish_reports(reports, self.path("reports"))
+        return reports
 
     def _is_current(self, output: str, models: Sequence[str]) -> bool:
         return ledger.is_current(self.spark, self.path(output), self._ingredients(models))
