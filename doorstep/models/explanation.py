@@ -5,6 +5,7 @@ from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from doorstep.functions.names import as_number
 from doorstep.functions.numbers import equal_width_bin, round_half_even
@@ -69,9 +70,14 @@ def feature_importance(trees: DataFrame) -> DataFrame:
 
 
 def contribution_rows(explained: DataFrame) -> DataFrame:
-    """A row per ``feature`` and ``contribution``, in place of the map of contributions."""
+    """A row per ``feature`` and ``contribution``, in place of the map of contributions.
+
+    If the contributions are an array instead, a feature is its position there.
+    """
+    is_array = isinstance(explained.schema["contributions"].dataType, ArrayType)
+    generator = "posexplode" if is_array else "explode"
     return explained.selectExpr(
-        "* EXCEPT (contributions)", "explode(contributions) AS (feature, contribution)"
+        "* EXCEPT (contributions)", f"{generator}(contributions) AS (feature, contribution)"
     )
 
 

@@ -19,7 +19,7 @@ from doorstep.sources.tables import store_reports
 from doorstep.sources.workspace import checkpointed, output_folder
 
 _KEYS = ("model", "feature", "category_value", "true_bin", "pred_bin", "bin")
-_INPUTS = {"feature": "string", "input_column": "string", "level": "string"}
+_INPUTS = {"feature": "int", "input_column": "string", "level": "string"}
 
 
 def write_run_analysis(spark: SparkSession, run_dir: str, output_dir: str) -> dict[str, DataFrame]:
@@ -72,26 +72,35 @@ def _error_reports(predictions: DataFrame, orders: DataFrame, key: str) -> dict[
 
 
 def _effect_reports(models: Models, orders: DataFrame) -> dict[str, DataFrame]:
-    """Every encoded input is reported; one that the forest never splits on counts as 0."""
+    """Every encoded input is reported; one that the forest never splits on counts as 0.
+
+    Features go by number until they are summed up, so that no order carries all their names.
+    """
     spark, spec, forest = orders.sparkSession, models.spec, models.only(["random_forest"]).trees
     encoding = models.linear["linear_regression"].encoding
+    names = list(dict.fromkeys(encoding.input_names()))
     inputs = [(name, name, None) for name in encoding.numeric]
     inputs += [(f"{name}_{level}", name, level) for name, _, level in encoding.dummy_levels()]
-    inputs = small_frame(spark, inputs, _INPUTS)
+    inputs = small_frame(spark, [(names.index(name), *rest) for name, *rest in inputs], _INPUTS)
+
+    def named(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("feature", F.get(F.lit(names).cast("array<string>"), "feature"))
 
-    explained = explain_trees(orders, forest, spec.features, spec.features, encoding.input_names())
-    filled = F.transform_values("contributions", lambda _, value: F.zeroifnull(value))
-    explained = checkpointed(explained.withColumn("contributions", filled))
+    explained = explain_trees(orders, forest, spec.features, spec.features, names)
+    values = F.transform(F.slice(F.map_values("contributions"), 1, len(names)), F.zeroifnull)
+    explained = explained.withColumn("contributions", values).drop("model", "base_value")
+    explained = checkpointed(explained).withColumn("model", F.lit("random_forest"))
     importance = (
-        inputs.select(F.lit("random_forest").alias("model"), "feature")
+        named(inputs)
+        .select(F.lit("random_forest").alias("model"), "feature")
         .join(explanation.feature_importance(forest), ["model", "feature"], "left")
         .fillna(0.0, "importance")
     )
     return {
-        "shap_distribution": explanation.shap_distribution(explained, inputs, spec),
+        "shap_distribution": named(explanation.shap_distribution(explained, inputs, spec)),
         "feature_comparison": explanation.feature_comparison(
             explanation.coefficient_table(spark, models.linear),
             importance,
-            explanation.shap_summary(explanation.sum_effects(explained)),
+            named(explanation.shap_summary(explanation.sum_effects(explained))),
         ),
     }
